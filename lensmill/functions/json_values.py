@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lensmill.functions.times import digits_to_ms, iso_to_ms
 
-_END_MARK = "~end of text~"
+_END_MARK = "end_of_text"
 
 
 def parse_text(text: Column) -> Column:
@@ -22,12 +22,12 @@ def parse_text(text: Column) -> Column:
     The text is parsed as the first element of an array whose second is an end mark. The mark
     arrives in that place only if the text is exactly one value with nothing after it.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]')))
 
 
 def is_one_value(parsed: Column) -> Column:
     """Whether the text given to ``parse_text`` was exactly one JSON value; never null."""
-    return F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(_END_MARK)
+    return F.try_variant_get(parsed, f"$[1].{_END_MARK}", "variant").isNotNull()
 
 
 @dataclass(frozen=True, eq=False)

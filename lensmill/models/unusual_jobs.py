@@ -15,7 +15,6 @@ from lensmill.operators.evaluation import cached
 from lensmill.operators.lookups import as_lookup
 from lensmill.operators.messages import POSITION, decode_jobs
 from lensmill.session import work_folder
-from lensmill.sinks.batches import BatchLog
 from lensmill.sinks.folders import Layout
 from lensmill.sinks.published import PublishedTable
 from lensmill.sources.tables import read_table, stream_table
@@ -88,8 +87,8 @@ class JobScoring(StreamJob):
     )
 
     def __init__(self, spark: SparkSession, path: str, model: UsualPrescriptions):
-        super().__init__(path)
-        self.scores = BatchLog(spark, f"{path}/scores", self._LAYOUT)
+        super().__init__(spark, path)
+        self.scores = self.output("scores", self._LAYOUT)
         self._model = model
 
     def transform(self, source: DataFrame) -> DataFrame:

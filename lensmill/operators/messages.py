@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lensmill.functions.job_data import JOB_DATA_PATTERN, prescription_from_data
 from lensmill.functions.json_values import Json, is_one_value, parse_text
-from lensmill.functions.optics import index_band, is_finite, job_meridian, prescription
+from lensmill.functions.optics import index_band, is_finite, job_meridian, max_power_meridian, prescription
 from lensmill.functions.point_lines import fits_on_a_line
 from lensmill.functions.times import is_job_time
 from lensmill.operators.evaluation import with_columns_once
@@ -32,40 +32,33 @@ def decode_jobs(records: DataFrame, text: str = "payload", *, strict: bool = Fal
     The job's columns are null unless the status is ``OK``. Time, axis and addition are optional
     and become null on their own when unreadable. With ``strict`` a bad message raises instead.
     """
-    parsed = F.col("_parsed")
-    job = Json.document(parsed)
-    values = job["prescription"]
-    checked = with_columns_once(
-        with_columns_once(records, _parsed=parse_text(F.col(text))),
-        _is_object=is_one_value(parsed) & job.is_object(),
-        _lab_id=job["lab_id"].string(),
-        _n_index=job["index"].string(),
-        _sph=values["sph"].number(),
-        _cyl=values["cyl"].number(),
-    )
-    status = _first_fault(
-        malformed=~F.col("_is_object"),
-        bad_lab=F.col("_lab_id").isNull(),
-        bad_index=F.col("_n_index").isNull(),
-        bad_prescription=~(is_finite(F.col("_sph")) & is_finite(F.col("_cyl"))),
-    )
-    checked = checked.withColumn("status", status)
+    checked = _check_jobs(records, text)
     if strict:
-        complaint = F.concat_ws(": ", "status", text)
-        checked = checked.where(F.assert_true(is_accepted(), complaint).isNull())
+        checked = checked.where(F.assert_true(is_accepted(), F.concat_ws(": ", "status", text)).isNull())
+    job = Json.document(F.col("_parsed"))
+    axis, addition = job["prescription"]["axis"].integer("int"), job["prescription"]["add"].number()
     typed = {
         "ts_ms": job["timestamp"].epoch_ms(),
         "lab_id": F.col("_lab_id"),
         "n_index": F.col("_n_index"),
-        "prescription": prescription(
-            F.col("_sph"), F.col("_cyl"), values["axis"].integer("int"), values["add"].number()
-        ),
+        "prescription": prescription(F.col("_sph"), F.col("_cyl"), axis, addition),
     }
-    return checked.select(
-        *records.columns,
-        "status",
-        *(F.when(is_accepted(), column).alias(name) for name, column in typed.items()),
-    )
+    return checked.select(*records.columns, "status", *_if_accepted(typed))
+
+
+def decode_keys(records: DataFrame, text: str = "payload") -> DataFrame:
+    """Like ``decode_jobs``, but add only what the views are keyed by: ``meridian``, ``n_index`` and ``lab``."""
+    keys = {
+        "meridian": max_power_meridian(F.col("_sph"), F.col("_cyl")),
+        "n_index": F.col("_n_index"),
+        "lab": F.col("_lab_id"),
+    }
+    return _check_jobs(records, text).select(*records.columns, "status", *_if_accepted(keys))
+
+
+def keyed_messages(records: DataFrame, text: str = "payload") -> DataFrame:
+    """The records that hold a valid job, with its view keys."""
+    return accepted(decode_keys(records, text))
 
 
 def decode_envelopes(records: DataFrame) -> DataFrame:
@@ -83,19 +76,13 @@ def decode_envelopes(records: DataFrame) -> DataFrame:
 
 def decode_raw(records: DataFrame) -> DataFrame:
     """Add ``ts_ms``, ``lab_id``, ``data`` and a ``status`` that is ``OK`` if a point line can be written."""
-    status = _first_fault(
-        malformed=~F.col("is_object"),
-        bad_timestamp=~is_job_time(F.col("ts_ms")),
-        bad_lab=~fits_on_a_line(F.col("lab_id")),
-    )
-    return decode_envelopes(records).withColumn("status", status).drop("is_object")
+    return _check_raw(records)
 
 
 def enrich_raw(records: DataFrame) -> DataFrame:
     """Decode raw messages and give each accepted one the prescription in its data and the index to suit."""
     has_data = F.coalesce(F.col("data").rlike(JOB_DATA_PATTERN), F.lit(False))
-    status = F.when(is_accepted() & ~has_data, "bad_data").otherwise(F.col("status"))
-    checked = decode_raw(records).withColumn("status", status)
+    checked = _check_raw(records, bad_data=~has_data)
     enriched = with_columns_once(
         checked, prescription=F.when(is_accepted(), prescription_from_data(F.col("data")))
     )
@@ -142,6 +129,42 @@ def on_one_line(payload: Column) -> Column:
     return F.replace(F.replace(payload, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
 
 
+def _check_jobs(records: DataFrame, text: str) -> DataFrame:
+    """Parse enriched jobs, and add the values that a job must have and the ``status`` that follows."""
+    parsed = F.col("_parsed")
+    job = Json.document(parsed)
+    required = with_columns_once(
+        with_columns_once(records, _parsed=parse_text(F.col(text))),
+        _is_object=is_one_value(parsed) & job.is_object(),
+        _lab_id=job["lab_id"].string(),
+        _n_index=job["index"].string(),
+        _sph=job["prescription"]["sph"].number(),
+        _cyl=job["prescription"]["cyl"].number(),
+    )
+    status = _first_fault(
+        malformed=~F.col("_is_object"),
+        bad_lab=F.col("_lab_id").isNull(),
+        bad_index=F.col("_n_index").isNull(),
+        bad_prescription=~(is_finite(F.col("_sph")) & is_finite(F.col("_cyl"))),
+    )
+    return with_columns_once(required, status=status)
+
+
+def _check_raw(records: DataFrame, **further_faults: Column) -> DataFrame:
+    status = _first_fault(
+        malformed=~F.col("is_object"),
+        bad_timestamp=~is_job_time(F.col("ts_ms")),
+        bad_lab=~fits_on_a_line(F.col("lab_id")),
+        **further_faults,
+    )
+    return with_columns_once(decode_envelopes(records), status=status).drop("is_object")
+
+
+def _if_accepted(columns: dict[str, Column]) -> list[Column]:
+    is_ok = is_accepted()
+    return [F.when(is_ok, column).alias(name) for name, column in columns.items()]
+
+
 def _first_fault(**faults: Column) -> Column:
     """The name of the first condition that holds, or ``OK``."""
     return F.coalesce(*(F.when(holds, name) for name, holds in faults.items()), F.lit(OK))

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lensmill.functions.optics import STANDARD_INDEXES
-from lensmill.operators.counts import power_counts, sum_by
-from lensmill.operators.messages import decode_jobs
+from lensmill.operators.counts import POWER_KEY, power_counts, sum_by
+from lensmill.operators.messages import keyed_messages
 from lensmill.operators.ranking import running_sum, share_within
-from lensmill.schemas import JOB_COLUMNS
 from lensmill.sources.tables import read_table
 
 
@@ -55,9 +54,9 @@ def index_mix(power_view: DataFrame) -> DataFrame:
 
 def power_distribution_by_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of power within each index, over the history and the live messages together."""
-    history = read_table(spark, data_dir, "master_jobs").select(*JOB_COLUMNS)
-    live = decode_jobs(read_table(spark, data_dir, "job_messages")).select(*JOB_COLUMNS)
-    return power_distribution(power_counts(history).unionByName(power_counts(live)))
+    history = power_counts(read_table(spark, data_dir, "master_jobs"))
+    live = keyed_messages(read_table(spark, data_dir, "job_messages")).groupBy(*POWER_KEY).count()
+    return power_distribution(history.unionByName(live))
 
 
 def lab_index_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lensmill.operators.counts import merge_views, power_counts
-from lensmill.operators.messages import decode_jobs
+from lensmill.operators.counts import POWER_KEY, index_from_power, merge_views, power_counts
+from lensmill.operators.messages import keyed_messages
 from lensmill.plans.batch_layer import covered_speed_batch
 from lensmill.plans.views import power_view_table
 from lensmill.schemas import TOTAL_VIEW
@@ -50,6 +50,10 @@ class ServingLayer:
         self.total.publish(merge_views(batch, realtime, known_keys_only=self._known_keys_only), about=inputs)
         return True
 
+    def total_by_index(self) -> DataFrame:
+        """The served total by index and lab."""
+        return index_from_power(self.total.read())
+
 
 def serving_total_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the history's counts plus those of the live messages, for the keys of either."""
@@ -66,7 +70,8 @@ def _serve_recorded_tables(spark: SparkSession, data_dir: str, known_keys_only:
     batch_view = power_view_table(spark, f"{root}/batch_view")
     batch_view.publish(power_counts(read_table(spark, data_dir, "master_jobs")))
     realtime_view = RealTimeView.by_power(spark, f"{root}/speed")
-    realtime_view.append(power_counts(decode_jobs(read_table(spark, data_dir, "job_messages"))), batch_id=0)
+    live_jobs = keyed_messages(read_table(spark, data_dir, "job_messages"))
+    realtime_view.append(live_jobs.groupBy(*POWER_KEY).count(), batch_id=0)
     serving = ServingLayer(spark, batch_view, realtime_view, f"{root}/total", known_keys_only=known_keys_only)
     serving.refresh()
     return serving.total.read()

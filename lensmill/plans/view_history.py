@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lensmill.operators.counts import POWER_KEY, power_counts, sum_by, upsert_outcome
 from lensmill.operators.evaluation import cached
-from lensmill.operators.messages import decode_jobs
+from lensmill.operators.messages import keyed_messages
 from lensmill.operators.ranking import running_sum
 from lensmill.schemas import POWER_VIEW
 from lensmill.session import work_folder
@@ -106,6 +106,6 @@ def view_upsert_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history's power view and add the landed folders to it, inserting keys that are new."""
     view = IncrementedPowerView(spark, work_folder(spark, "incremented-view"))
     view.start_from(power_counts(read_table(spark, data_dir, "master_jobs")))
-    landed = decode_jobs(data_lines(read_table(spark, data_dir, "landing_lines")), "line_text")
-    view.apply(power_counts(landed, "dir_name"))
+    landed = keyed_messages(data_lines(read_table(spark, data_dir, "landing_lines")), "line_text")
+    view.apply(landed.groupBy("dir_name", *POWER_KEY).count())
     return view.read()

@@ -6,25 +6,53 @@ import tempfile
 from collections.abc import Mapping
 from uuid import uuid4
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Results don't depend on any of these; they make jobs quicker and their output easier to read.
+# Results don't depend on any of these settings, so the jobs also run in a session made elsewhere.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams share the session's compiled code instead of each compiling its own.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A long batch run must not hold up the micro-batches that run beside it.
+    "spark.scheduler.mode": "FAIR",
+}
+
+CLUSTER_DEFAULTS = {
+    # Streaming state lies on disk, so it may outgrow the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Shuffles start wide enough for the whole history; adaptive execution narrows the small ones.
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "32768",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+}
+
+LOCAL_DEFAULTS = {
+    # Listing a local folder is quicker than starting a job to list it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the library's defaults; without ``master``, spark-submit's choice holds."""
-    builder = SparkSession.builder.appName("lensmill").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Return a session. ``settings`` win over spark-submit's, and both win over the library's defaults."""
+    given = SparkConf().setAll(list((settings or {}).items()))
+    if master:
+        given.setMaster(master)
+    # What spark-submit was given can only be read once the JVM is connected.
+    SparkContext._ensure_initialized(conf=given)
+    conf = SparkConf().setAll(given.getAll())
+    by_place = LOCAL_DEFAULTS if _is_local(conf.get("spark.master", "local")) else CLUSTER_DEFAULTS
+    for key, value in {**SESSION_DEFAULTS, **by_place}.items():
+        conf.setIfMissing(key, value)
+    return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,7 +65,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not _is_local(context.master):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="lensmill-"))
     return context.getCheckpointDir()
@@ -46,3 +74,7 @@ def shared_folder(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """Return an unused path in the shared folder, for a job that was given no output location."""
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
+
+
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"

@@ -39,6 +39,10 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        """The length of a file in bytes."""
+        return self._files.getFileStatus(self._path).getLen()
+
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names in this folder that start with ``prefix``; none if the folder is missing."""
         if not self.exists():

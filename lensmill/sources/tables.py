@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from lensmill.schemas import TABLES
+from lensmill.schemas import TABLES, TOPIC_RECORD
 from lensmill.sinks.folders import Location
 
 # A backlog is worked off in micro-batches of about this size, which bounds what a stop can cost.
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
+# A Parquet file under this size is usually one row group, which only one task can read.
+SMALL_FILE_BYTES = 128 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -18,12 +21,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A whole table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    return _spread_messages(spark.read.schema(TABLES[name]).parquet(path), path, name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A whole table as a stream, read where it lies."""
-    return stream_parquet(spark, table_path(data_dir, name), TABLES[name])
+    path = table_path(data_dir, name)
+    return _spread_messages(stream_parquet(spark, path, TABLES[name]), path, name)
 
 
 def stream_parquet(
@@ -42,3 +47,12 @@ def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None)
     if files_per_batch:
         return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     return spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+
+
+def _spread_messages(rows: DataFrame, path: str, name: str) -> DataFrame:
+    """Deal a topic that was recorded in one small file out to all cores: parsing costs far more than that."""
+    spark = rows.sparkSession
+    table = Location(spark, path)
+    if TABLES[name] == TOPIC_RECORD and table.is_file() and table.size() < SMALL_FILE_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lensmill.functions.times import HOUR, US_PER_SECOND, floor_div
 from lensmill.operators.counts import INDEX_KEY, sum_by
 from lensmill.operators.evaluation import cached
-from lensmill.operators.messages import decode_jobs
+from lensmill.operators.messages import decode_keys
 from lensmill.schemas import INDEX_VIEW
 from lensmill.session import work_folder
 from lensmill.sinks.batches import NO_BATCH
@@ -45,14 +45,14 @@ class AlternatingViews(StreamJob):
     _LAYOUT = Layout(f"view_no int, is_active boolean, cycle bigint, {INDEX_VIEW}")
 
     def __init__(self, spark: SparkSession, path: str, cycle_seconds: int = HOUR):
-        super().__init__(path)
+        super().__init__(spark, path)
         self._views = PublishedTable(spark, f"{path}/views", self._LAYOUT)
         self._cycle_seconds = cycle_seconds
 
     def transform(self, source: DataFrame) -> DataFrame:
         """Invalid records stay, without a key: they count for nothing but they show the time."""
         cycle = floor_div(F.unix_micros("arrived_at"), self._cycle_seconds * US_PER_SECOND)
-        return decode_jobs(source).select(cycle.alias("cycle"), "n_index", F.col("lab_id").alias("lab"))
+        return decode_keys(source).select(cycle.alias("cycle"), *INDEX_KEY)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         stored = self._views.current()

@@ -7,14 +7,20 @@ from pyspark.sql import functions as F
 
 from lensmill.functions.point_lines import point_line
 from lensmill.operators.evaluation import cached
-from lensmill.operators.messages import POSITION, WIRE_JOB, accepted, enrich_raw, is_accepted, job_json, rejected
-from lensmill.schemas import REJECTED_RECORD
+from lensmill.operators.messages import (
+    POSITION,
+    WIRE_JOB,
+    accepted,
+    enrich_raw,
+    is_accepted,
+    job_json,
+    rejected,
+)
 from lensmill.session import work_folder
-from lensmill.sinks.batches import BatchLog
-from lensmill.sinks.folders import TEXT_LINES, Layout
+from lensmill.sinks.folders import TEXT_LINES
 from lensmill.sources.tables import stream_table
 from lensmill.sources.topics import FolderTopic, Topic
-from lensmill.streaming.jobs import StreamJob
+from lensmill.streaming.jobs import QUARANTINE, StreamJob
 
 ENRICHED_TOPIC = "enriched_jobs"
 
@@ -26,9 +32,9 @@ class Enrichment(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, path: str, jobs_topic: Topic):
-        super().__init__(path)
-        self.points = BatchLog(spark, f"{path}/points", TEXT_LINES)
-        self.quarantine = BatchLog(spark, f"{path}/quarantine", Layout(REJECTED_RECORD))
+        super().__init__(spark, path)
+        self.points = self.output("points", TEXT_LINES)
+        self.quarantine = self.output("quarantine", QUARANTINE)
         self._jobs_topic = jobs_topic
 
     def transform(self, source: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from lensmill.operators.messages import POSITION
 from lensmill.operators.ranking import top_places
 from lensmill.session import work_folder
-from lensmill.sinks.batches import BatchLog
 from lensmill.sinks.folders import Layout
 from lensmill.sources.tables import stream_table
 from lensmill.streaming.intervals import arrival_interval
@@ -25,8 +24,8 @@ class RecordDump(StreamJob):
     _LAYOUT = Layout("partition_id bigint, msg_offset bigint, record_text string, payload_bytes bigint")
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(path)
-        self.records = BatchLog(spark, f"{path}/records", self._LAYOUT)
+        super().__init__(spark, path)
+        self.records = self.output("records", self._LAYOUT)
 
     def transform(self, source: DataFrame) -> DataFrame:
         key, payload = (F.coalesce(name, F.lit(ABSENT)) for name in ("msg_key", "payload"))
@@ -40,6 +39,20 @@ class RecordDump(StreamJob):
         self.records.append(rows, batch_id)
 
 
+class ConsoleTail(StreamJob):
+    """Prints the first ``size`` records of every micro-batch and stores nothing but its position."""
+
+    def __init__(self, spark: SparkSession, path: str, size: int = 10):
+        super().__init__(spark, path)
+        self._size = size
+
+    def transform(self, source: DataFrame) -> DataFrame:
+        return source.select("arrived_at", *POSITION, "payload")
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        rows.orderBy("arrived_at", *POSITION).show(self._size, truncate=False)
+
+
 class StreamPreview(SummaryJob):
     """Keeps the first ``size`` records of each interval, and one more to know whether that was all."""
 

@@ -10,7 +10,6 @@ from lensmill.operators.evaluation import cached
 from lensmill.operators.messages import accepted, decode_jobs, is_accepted, rejected
 from lensmill.schemas import JOB_COLUMNS
 from lensmill.session import work_folder
-from lensmill.sinks.batches import BatchLog
 from lensmill.sinks.folders import Layout
 from lensmill.sources.landing import LandingZone
 from lensmill.sources.master import MasterData
@@ -32,9 +31,9 @@ class LandingIntake(StreamJob):
     _QUARANTINE = Layout("dir_name string, file_name string, line_text string, reason string")
 
     def __init__(self, spark: SparkSession, landing: LandingZone, master: MasterData):
-        super().__init__(f"{master.path}/intake")
-        self.ledger = BatchLog(spark, f"{self.path}/ledger", self._LEDGER)
-        self.quarantine = BatchLog(spark, f"{self.path}/quarantine", self._QUARANTINE)
+        super().__init__(spark, f"{master.path}/intake")
+        self.ledger = self.output("ledger", self._LEDGER)
+        self.quarantine = self.output("quarantine", self._QUARANTINE)
         self._landing = landing
         self._master = master
 

@@ -8,14 +8,11 @@ from pyspark.sql import functions as F
 from lensmill.functions.json_values import Json, parse_text
 from lensmill.functions.times import STREAM_INTERVAL, bucket_of, folder_label, plus_seconds
 from lensmill.operators.evaluation import cached
-from lensmill.operators.messages import POSITION, accepted, decode_jobs, on_one_line, rejected
-from lensmill.schemas import REJECTED_RECORD
+from lensmill.operators.messages import POSITION, accepted, decode_keys, on_one_line, rejected
 from lensmill.session import work_folder
-from lensmill.sinks.batches import BatchLog
-from lensmill.sinks.folders import Layout
 from lensmill.sources.landing import LandingZone
 from lensmill.sources.tables import stream_table
-from lensmill.streaming.jobs import StreamJob
+from lensmill.streaming.jobs import QUARANTINE, StreamJob
 
 
 class IntervalLanding(StreamJob):
@@ -25,15 +22,15 @@ class IntervalLanding(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, path: str, landing: LandingZone, seconds: int = STREAM_INTERVAL):
-        super().__init__(path)
-        self.quarantine = BatchLog(spark, f"{path}/quarantine", Layout(REJECTED_RECORD))
+        super().__init__(spark, path)
+        self.quarantine = self.output("quarantine", QUARANTINE)
         self._landing = landing
         self._seconds = seconds
 
     def transform(self, source: DataFrame) -> DataFrame:
         interval_end = plus_seconds(bucket_of(F.col("arrived_at"), self._seconds), self._seconds)
         dir_name = folder_label(interval_end).alias("dir_name")
-        return decode_jobs(source).select(*POSITION, "payload", "status", dir_name)
+        return decode_keys(source).select(*POSITION, "payload", "status", dir_name)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         with cached(rows):

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lensmill.functions.times import STREAM_INTERVAL, bucket_of
-from lensmill.operators.counts import INDEX_KEY, POWER_KEY, keyed_jobs, sum_by
-from lensmill.operators.messages import decode_jobs
+from lensmill.operators.counts import INDEX_KEY, POWER_KEY, sum_by
+from lensmill.operators.messages import keyed_messages
 from lensmill.operators.ranking import BOARD_SIZE, board_order, running_sum, top_places, with_place
 from lensmill.schemas import POWER_VIEW
 from lensmill.session import work_folder
@@ -28,7 +28,7 @@ class IntervalPowerCounts(SummaryJob):
     schema = f"interval_start timestamp, {POWER_VIEW}"
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return keyed_jobs(decode_jobs(source)).select(arrival_interval(), *POWER_KEY, F.lit(1).alias("count"))
+        return keyed_messages(source).select(arrival_interval(), *POWER_KEY, F.lit(1).alias("count"))
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return sum_by(rows, ["interval_start", *POWER_KEY], "count")
@@ -49,7 +49,7 @@ class IndexChangeLog(SummaryJob):
         self._log = PublishedTable(spark, f"{path}/change_log", layout)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return keyed_jobs(decode_jobs(source)).select(arrival_interval(), *INDEX_KEY, F.lit(1).alias("added"))
+        return keyed_messages(source).select(arrival_interval(), *INDEX_KEY, F.lit(1).alias("added"))
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return sum_by(rows, ["interval_start", *INDEX_KEY], "added")
@@ -69,7 +69,7 @@ class LiveLeaderboards(SummaryJob):
     schema = "n_index string, lab string, scored_at timestamp, score bigint"
 
     def transform(self, source: DataFrame) -> DataFrame:
-        jobs = keyed_jobs(decode_jobs(source))
+        jobs = keyed_messages(source)
         return jobs.select(*INDEX_KEY, arrival_interval().alias("scored_at"), F.lit(1).alias("score"))
 
     def merge(self, rows: DataFrame) -> DataFrame:

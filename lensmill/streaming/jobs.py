@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lensmill.functions.times import STREAM_INTERVAL
-from lensmill.sinks.batches import UpsertTable
+from lensmill.schemas import REJECTED_RECORD
+from lensmill.sinks.batches import BatchLog, UpsertTable
+from lensmill.sinks.folders import Layout
+
+QUARANTINE = Layout(REJECTED_RECORD)
 
 
 class StreamJob(ABC):
@@ -20,7 +24,8 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
-    def __init__(self, path: str):
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = path
 
     @abstractmethod
@@ -31,6 +36,10 @@ class StreamJob(ABC):
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Store one micro-batch in such a way that storing it again changes nothing."""
 
+    def output(self, name: str, layout: Layout) -> BatchLog:
+        """An append-only output in the job's folder."""
+        return BatchLog(self.spark, f"{self.path}/{name}", layout)
+
     def start(self, source: DataFrame, interval: float = STREAM_INTERVAL) -> StreamingQuery:
         """Run in the background, taking what is new every ``interval`` seconds."""
         return self._writer(source).trigger(processingTime=f"{interval * 1000:.0f} milliseconds").start()
@@ -57,7 +66,7 @@ class SummaryJob(StreamJob):
     schema: str
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(path)
+        super().__init__(spark, path)
         self.summary = UpsertTable(spark, f"{path}/summary", self.schema, self.merge)
 
     @abstractmethod

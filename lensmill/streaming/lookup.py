@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lensmill.operators.counts import POWER_KEY, keyed_jobs, power_counts
+from lensmill.operators.counts import POWER_KEY, power_counts
 from lensmill.operators.lookups import as_lookup
-from lensmill.operators.messages import POSITION, decode_jobs
+from lensmill.operators.messages import POSITION, keyed_messages
 from lensmill.plans.views import power_view_table
 from lensmill.session import work_folder
-from lensmill.sinks.batches import BatchLog
 from lensmill.sinks.folders import Layout
 from lensmill.sinks.published import PublishedTable
 from lensmill.sources.tables import read_table, stream_table
@@ -26,12 +25,12 @@ class BatchViewLookup(StreamJob):
     )
 
     def __init__(self, spark: SparkSession, path: str, batch_view: PublishedTable):
-        super().__init__(path)
-        self.results = BatchLog(spark, f"{path}/results", self._LAYOUT)
+        super().__init__(spark, path)
+        self.results = self.output("results", self._LAYOUT)
         self._batch_view = batch_view
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return keyed_jobs(decode_jobs(source)).select(*POSITION, *POWER_KEY)
+        return keyed_messages(source).select(*POSITION, *POWER_KEY)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         batch_count = F.coalesce("count", F.lit(0))

@@ -12,12 +12,11 @@ from lensmill.operators.evaluation import cached
 from lensmill.operators.messages import POSITION, accepted, decode_raw, is_accepted, rejected
 from lensmill.operators.points import is_production_point, production_points
 from lensmill.operators.ranking import share_within
-from lensmill.schemas import REJECTED_RECORD, TABLES
+from lensmill.schemas import TABLES
 from lensmill.session import work_folder
-from lensmill.sinks.batches import BatchLog
 from lensmill.sinks.folders import TEXT_LINES, Layout
 from lensmill.sources.tables import stream_table
-from lensmill.streaming.jobs import SummaryJob
+from lensmill.streaming.jobs import QUARANTINE, SummaryJob
 from lensmill.streaming.windows import WindowedTotals
 
 BUCKET_KEY = ("bucket_start", "lab")
@@ -65,7 +64,7 @@ class ClosingBuckets(SummaryJob):
         self, spark: SparkSession, path: str, bucket_seconds: int = 10 * MINUTE, grace_seconds: int = 2 * HOUR
     ):
         super().__init__(spark, path)
-        self.late_points = BatchLog(spark, f"{path}/late_points", Layout(TABLES["production_points"]))
+        self.late_points = self.output("late_points", Layout(TABLES["production_points"]))
         self._bucket_seconds = bucket_seconds
         self._grace_seconds = grace_seconds
 
@@ -109,8 +108,8 @@ class RawMonitoring(SummaryJob):
 
     def __init__(self, spark: SparkSession, path: str, bucket_seconds: int = 5 * MINUTE):
         super().__init__(spark, path)
-        self.points = BatchLog(spark, f"{path}/points", TEXT_LINES)
-        self.quarantine = BatchLog(spark, f"{path}/quarantine", Layout(REJECTED_RECORD))
+        self.points = self.output("points", TEXT_LINES)
+        self.quarantine = self.output("quarantine", QUARANTINE)
         self._bucket_seconds = bucket_seconds
 
     def transform(self, source: DataFrame) -> DataFrame:

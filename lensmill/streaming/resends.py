@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lensmill.operators.counts import INDEX_KEY, keyed_jobs
+from lensmill.operators.counts import INDEX_KEY
 from lensmill.operators.evaluation import cached
-from lensmill.operators.messages import decode_jobs
+from lensmill.operators.messages import keyed_messages
 from lensmill.session import work_folder
-from lensmill.sinks.batches import BatchLog
 from lensmill.sinks.folders import Layout
 from lensmill.sources.tables import stream_table
 from lensmill.streaming.jobs import SummaryJob
@@ -28,7 +27,7 @@ class ResendFilter(SummaryJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.jobs = BatchLog(spark, f"{path}/jobs", Layout("n_index string, lab string, payload string"))
+        self.jobs = self.output("jobs", Layout("n_index string, lab string, payload string"))
 
     def transform(self, source: DataFrame) -> DataFrame:
         """Rows for the payloads that a micro-batch held and, with no payload, for their index and lab.
@@ -36,7 +35,7 @@ class ResendFilter(SummaryJob):
         ``current_timestamp`` is the micro-batch's own time, also when it is repeated. A payload
         that has met only one such time is therefore new.
         """
-        jobs = keyed_jobs(decode_jobs(source)).withColumn("batch_time", F.current_timestamp())
+        jobs = keyed_messages(source).withColumn("batch_time", F.current_timestamp())
         return jobs.groupingSets([[*INDEX_KEY, "payload"], INDEX_KEY], *INDEX_KEY, "payload").agg(
             F.count("*").alias("records"), (F.min("batch_time") == F.max("batch_time")).alias("is_new")
         )

@@ -6,8 +6,9 @@ import logging
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from threading import Event, Thread
+from threading import Event
 
+from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,22 +25,29 @@ from lensmill.streaming.monitoring import ProductionTotals
 
 log = logging.getLogger(__name__)
 
-_POLL_SECONDS = 0.1
+_POOL_PROPERTY = "spark.scheduler.pool"
 
 
 @dataclass(frozen=True)
 class Cadence:
-    """Seconds between the micro-batches of each stream, and the pauses after a batch run and a refresh."""
+    """Seconds between each stream's micro-batches, and the pauses after a batch run and after a refresh.
+
+    ``None`` switches a part off.
+    """
+
+    enrichment: float | None = 10
+    speed: float | None = STREAM_INTERVAL
+    monitoring: float | None = 60
+    batch: float | None = 60
+    serving: float | None = 10
 
-    enrichment: float = 10
-    speed: float = STREAM_INTERVAL
-    monitoring: float = 60
-    batch: float = 60
-    serving: float = 10
+
+# For recorded messages, which are all there at once: the streams don't wait for more to gather.
+REPLAY_CADENCE = Cadence(enrichment=0.2, speed=0.2, monitoring=0.2)
 
 
 class ProductionService:
-    """Runs enrichment, the three layers and monitoring side by side in one Spark application.
+    """Runs enrichment, the three layers and monitoring side by side, each in its own scheduler pool.
 
     A batch run or refresh that fails has published nothing; it is logged and tried again after its
     pause. A stream that fails ends the service, and a new service on the same folder resumes it.
@@ -50,79 +58,107 @@ class ProductionService:
         self.enrichment = Enrichment(spark, f"{root}/enrichment", self.jobs_topic)
         self.layers = Layers(spark, root, history)
         self.monitoring = ProductionTotals(spark, f"{root}/monitoring")
+        self._spark = spark
         self._raw_records = raw_records
 
-    def run(self, cadence: Cadence = Cadence(), until: Callable[[], bool] = lambda: False) -> None:
-        """Keep everything running, without end unless ``until`` comes true.
+    def run_forever(self, cadence: Cadence = Cadence()) -> None:
+        with self.running(cadence) as streams:
+            while all(stream.isActive for stream in streams):
+                self._spark.streams.awaitAnyTermination()
+                self._spark.streams.resetTerminated()
+
+    def run_until_idle(self, cadence: Cadence = REPLAY_CADENCE) -> None:
+        """Run until every raw record that has arrived is in the total."""
+        with self.running(cadence) as streams:
+            for stream in streams:
+                stream.processAllAvailable()
 
-        Work that is under way then is finished, and the total is refreshed a last time.
+    @contextmanager
+    def running(self, cadence: Cadence) -> Iterator[list[StreamingQuery]]:
+        """Keep all parts going while the block lasts, and yield the streams in the order in which jobs flow.
+
+        On leaving, a batch run that is under way is finished and the total is refreshed a last time.
         """
-        with ExitStack() as running:
-            streams = [
-                running.enter_context(_streaming(job.start(source, interval)))
-                for job, source, interval in (
-                    (self.enrichment, self._raw_records, cadence.enrichment),
-                    (self.layers.speed, self.jobs_topic.stream(), cadence.speed),
-                    (self.monitoring, self._points(), cadence.monitoring),
-                )
-            ]
-            running.enter_context(_repeating("batch run", self.layers.batch.run, cadence.batch))
-            running.enter_context(_repeating("serving refresh", self.layers.hand_off, cadence.serving))
-            while not until() and not any(stream.awaitTermination(_POLL_SECONDS) for stream in streams):
-                continue
-        self.layers.hand_off()
-
-    def catch_up(self) -> None:
-        """Take all that has arrived through every part once, and stop: for a backlog or a nightly schedule."""
-        self.enrichment.drain(self._raw_records)
-        self.layers.run_once(self.jobs_topic.stream())
-        self.monitoring.drain(self._points())
-
-    def _points(self) -> DataFrame:
-        """A point per enriched job. Point lines escape nothing, so they can't all be read back."""
-        return accepted(decode_raw(self.jobs_topic.stream())).select(
-            F.lit(PRODUCTION_SERIES).alias("series"),
-            "lab_id",
-            ms_to_ns(F.col("ts_ms")).alias("ts_ns"),
-            F.lit(1).alias("amount"),
-        )
+        spark, layers = self._spark, self.layers
+        streams: list[StreamingQuery] = []
+        with ExitStack() as parts:
+            if cadence.batch is not None:
+                parts.enter_context(_repeating(spark, "batch", layers.batch.run, cadence.batch))
+            if cadence.serving is not None:
+                parts.enter_context(_repeating(spark, "serving", layers.hand_off, cadence.serving))
+            for name, job, source, interval in (
+                ("enrichment", self.enrichment, self._raw_records, cadence.enrichment),
+                ("speed", layers.speed, self.jobs_topic.stream(), cadence.speed),
+                ("monitoring", self.monitoring, _points_of(self.jobs_topic.stream()), cadence.monitoring),
+            ):
+                if interval is not None:
+                    with _scheduler_pool(spark, name):
+                        streams.append(job.start(source, interval))
+                    parts.callback(streams[-1].stop)
+            yield streams
+            for stream in streams:
+                if failure := stream.exception():
+                    raise failure
+        layers.hand_off(serving=cadence.serving is not None)
 
 
 def live_layers_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start the service on the recorded history, let it work off the raw messages, and return its total."""
+    """Run the whole service on the recorded tables until the raw messages are served, and return the total."""
     raw_records = stream_table(spark, data_dir, "raw_messages")
     history = table_path(data_dir, "master_jobs")
     service = ProductionService(spark, raw_records, work_folder(spark, "service"), history)
     service.layers.landing.restore(read_table(spark, data_dir, "landing_lines"))
-    service.catch_up()
-    return service.layers.serving.total.read()
+    service.run_until_idle()
+    return service.layers.serving.total.read().drop("count_x", "count_y")
+
+
+def _points_of(jobs: DataFrame) -> DataFrame:
+    """A point per enriched job. Point lines escape nothing, so they can't all be read back."""
+    return accepted(decode_raw(jobs)).select(
+        F.lit(PRODUCTION_SERIES).alias("series"),
+        "lab_id",
+        ms_to_ns(F.col("ts_ms")).alias("ts_ns"),
+        F.lit(1).alias("amount"),
+    )
 
 
 @contextmanager
-def _streaming(query: StreamingQuery) -> Iterator[StreamingQuery]:
+def _scheduler_pool(spark: SparkSession, name: str) -> Iterator[None]:
+    """Streams and threads that are started in the block run their Spark jobs in the named pool."""
+    context = spark.sparkContext
+    previous = context.getLocalProperty(_POOL_PROPERTY)
+    context.setLocalProperty(_POOL_PROPERTY, name)
     try:
-        yield query
+        yield
     finally:
-        query.stop()
+        context.setLocalProperty(_POOL_PROPERTY, previous)
 
 
 @contextmanager
-def _repeating(name: str, step: Callable[[], object], pause: float) -> Iterator[None]:
-    """Repeat a step in the background, with a pause after each time, for as long as the block lasts."""
+def _repeating(spark: SparkSession, name: str, step: Callable[[], object], pause: float) -> Iterator[None]:
+    """Repeat a step in the background while the block lasts. If the last attempt failed, leaving raises."""
     stopping = Event()
+    failure: Exception | None = None
 
     def repeat() -> None:
-        while not stopping.is_set():
+        nonlocal failure
+        while True:
             try:
                 step()
-            except Exception:
-                log.exception("The %s failed and will be tried again in %s seconds.", name, pause)
-            stopping.wait(pause)
-
-    thread = Thread(target=repeat, name=name)
-    thread.start()
+                failure = None
+            except Exception as error:
+                failure = error
+                log.exception("The %s layer failed and will try again in %s seconds.", name, pause)
+            if stopping.wait(pause):
+                return
+
+    with _scheduler_pool(spark, name):
+        thread = InheritableThread(target=repeat, name=name, session=spark)
+        thread.start()
     try:
         yield
     finally:
         stopping.set()
         thread.join()
+    if failure:
+        raise failure

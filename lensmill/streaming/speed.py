@@ -7,18 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lensmill.functions.optics import job_meridian
 from lensmill.functions.times import folder_label_now
 from lensmill.operators.counts import INDEX_KEY, POWER_KEY, index_from_power, sum_by
 from lensmill.operators.evaluation import cached
-from lensmill.operators.messages import POSITION, accepted, decode_jobs, on_one_line, rejected
-from lensmill.schemas import INDEX_VIEW, POWER_VIEW, REJECTED_RECORD
+from lensmill.operators.messages import POSITION, accepted, decode_keys, on_one_line, rejected
+from lensmill.schemas import INDEX_VIEW, POWER_VIEW
 from lensmill.session import work_folder
 from lensmill.sinks.batches import NO_BATCH, BatchLog
 from lensmill.sinks.folders import Layout
 from lensmill.sources.landing import LandingZone
 from lensmill.sources.tables import stream_table
-from lensmill.streaming.jobs import StreamJob
+from lensmill.streaming.jobs import QUARANTINE, StreamJob
 
 # A landing folder is named after the time of landing, this mark and its micro-batch.
 _BATCH_MARK = "_speed"
@@ -53,15 +52,14 @@ class SpeedLayer(StreamJob):
     """Decodes each micro-batch once and feeds the two real-time views, the landing zone and a quarantine."""
 
     def __init__(self, spark: SparkSession, path: str, landing: LandingZone):
-        super().__init__(path)
+        super().__init__(spark, path)
         self.power_view = RealTimeView.by_power(spark, path)
         self.index_view = RealTimeView.by_index(spark, path)
-        self.quarantine = BatchLog(spark, f"{path}/quarantine", Layout(REJECTED_RECORD))
+        self.quarantine = self.output("quarantine", QUARANTINE)
         self._landing = landing
 
     def transform(self, source: DataFrame) -> DataFrame:
-        keys = (job_meridian().alias("meridian"), "n_index", F.col("lab_id").alias("lab"))
-        return decode_jobs(source).select(*POSITION, "payload", "status", *keys)
+        return decode_keys(source).select(*POSITION, "payload", "status", *POWER_KEY)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         dir_name = F.lit(f"{folder_label_now()}{_BATCH_MARK}{batch_id:06d}").alias("dir_name")
