@@ -82,8 +82,9 @@ def backfill(design_jobs: DataFrame, master: MasterData) -> str:
                 "n_index": index_band(job_meridian()),
             }
         )
-        unusable = jobs.where(~is_valid_job()).select(*design_jobs.columns)
-        backfill_quarantine(design_jobs.sparkSession, master, origin).publish(unusable)
+        quarantine = backfill_quarantine(design_jobs.sparkSession, master, origin)
+        if not quarantine.current().number:
+            quarantine.publish(jobs.where(~is_valid_job()).select(*design_jobs.columns))
         master.append(jobs.where(is_valid_job()), origin)
     return origin
 

@@ -115,6 +115,8 @@ class UpsertTable:
     def _fold(self, whole: _Span) -> None:
         """Merge a run of folders. Those that the fold before replaced have no readers any more and go."""
         live = self._live_spans()
+        if whole in live:
+            return
         for span in self._own_spans.keys() - live:
             self._own_spans.pop(span).discard()
         self._store(self._read([span for span in live if whole.first <= span.first <= whole.last]), whole)
