@@ -1,11 +1,15 @@
-"""Strictly typed access to JSON text, on Spark's VARIANT type.
+"""Strictly typed access to JSON text.
 
-``from_json`` is too forgiving to validate messages: it reads the number 442 as the lab "442" and
-ignores whatever follows the first value. Here a getter gives null unless the JSON type is the right one.
+Left to itself ``from_json`` is too forgiving to validate messages: it reads the number 442 as the lab
+"442", takes single quotes and ignores whatever follows the first value. Here a text must be exactly
+one standard JSON value, and a field is null unless its JSON type is the right one.
+
+``read_object`` is the quick way, for messages of a known shape. ``Json`` reads values of any shape.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -13,16 +17,43 @@ from pyspark.sql import functions as F
 
 from lensmill.functions.times import digits_to_ms, iso_to_ms
 
+# A text is parsed as the first element of an array whose second is this mark. The mark arrives in
+# that place only if the text is exactly one value with nothing after it.
 _END_MARK = "end_of_text"
+_AFTER_TEXT = f',{{"{_END_MARK}":0}}]'
 
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
 
-def parse_text(text: Column) -> Column:
-    """Parse standard JSON for ``Json.document``. Objects that repeat a key are ambiguous and don't parse.
 
-    The text is parsed as the first element of an array whose second is an end mark. The mark
-    arrives in that place only if the text is exactly one value with nothing after it.
+def read_object(text: Column, **fields: str) -> Column:
+    """The ``fields`` of a JSON object, each given with its SQL type, as a struct; null for other text.
+
+    A field of the wrong type is null and leaves the others intact. Of a repeated key the last counts.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]')))
+    # Only a VARIANT remembers whether its value was written as a string.
+    strings = {name: "variant" for name, sql_type in fields.items() if sql_type == "string"}
+
+    def checked(parsed: Column) -> Column:
+        found, mark = (F.get(parsed["values"], place) for place in range(2))
+        # A fault is bad syntax or a wrong type. The few texts that have one are parsed again, untyped.
+        is_standard = parsed["fault"].isNull() | _parse_marked(text, {})["fault"].isNull()
+        values = ((Json(found[name]).string() if name in strings else found[name]) for name in fields)
+        return F.when(
+            found.isNotNull() & mark[_END_MARK].isNotNull() & is_standard,
+            F.struct(*(value.alias(name) for name, value in zip(fields, values))),
+        )
+
+    # As the argument of a lambda the text is parsed once, however often the result is referred to.
+    return F.transform(F.array(_parse_marked(text, {**fields, **strings})), checked)[0]
+
+
+def parse_text(text: Column) -> Column:
+    """Parse standard JSON for ``Json.document``. A VARIANT cannot hold an object that repeats a key."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(_AFTER_TEXT)))
 
 
 def is_one_value(parsed: Column) -> Column:
@@ -75,3 +106,10 @@ class Json:
 
     def _type(self) -> Column:
         return F.schema_of_variant(self._cast("variant"))
+
+
+def _parse_marked(text: Column, fields: Mapping[str, str]) -> Column:
+    """The text and the end mark as two ``values`` with those fields, and any ``fault`` in reading them."""
+    declared = ", ".join(f"`{name}` {sql_type}" for name, sql_type in {**fields, _END_MARK: "int"}.items())
+    marked = F.concat(F.lit('{"values":['), text, F.lit(_AFTER_TEXT + "}"))
+    return F.from_json(marked, f"`values` array<struct<{declared}>>, fault string", _STANDARD_JSON)

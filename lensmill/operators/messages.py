@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lensmill.functions.job_data import JOB_DATA_PATTERN, prescription_from_data
-from lensmill.functions.json_values import Json, is_one_value, parse_text
+from lensmill.functions.json_values import Json, read_object
 from lensmill.functions.optics import index_band, is_finite, job_meridian, max_power_meridian, prescription
 from lensmill.functions.point_lines import fits_on_a_line
 from lensmill.functions.times import is_job_time
@@ -20,10 +20,8 @@ OK = "ok"
 POSITION = ("partition_id", "msg_offset")
 
 # An enriched job as it is written in JSON.
-WIRE_JOB = (
-    "timestamp bigint, lab_id string, index string, "
-    "prescription struct<sph: double, cyl: double, axis: int, add: double>"
-)
+_WIRE_PRESCRIPTION = "struct<sph: double, cyl: double, axis: int, add: double>"
+WIRE_JOB = f"timestamp bigint, lab_id string, index string, prescription {_WIRE_PRESCRIPTION}"
 
 
 def decode_jobs(records: DataFrame, text: str = "payload", *, strict: bool = False) -> DataFrame:
@@ -32,28 +30,28 @@ def decode_jobs(records: DataFrame, text: str = "payload", *, strict: bool = Fal
     The job's columns are null unless the status is ``OK``. Time, axis and addition are optional
     and become null on their own when unreadable. With ``strict`` a bad message raises instead.
     """
-    checked = _check_jobs(records, text)
+    checked = _check_jobs(records, text, timestamp="variant", prescription=_WIRE_PRESCRIPTION)
     if strict:
         checked = checked.where(F.assert_true(is_accepted(), F.concat_ws(": ", "status", text)).isNull())
-    job = Json.document(F.col("_parsed"))
-    axis, addition = job["prescription"]["axis"].integer("int"), job["prescription"]["add"].number()
+    values = (F.col(f"message.prescription.{name}") for name in ("sph", "cyl", "axis", "add"))
     typed = {
-        "ts_ms": job["timestamp"].epoch_ms(),
-        "lab_id": F.col("_lab_id"),
-        "n_index": F.col("_n_index"),
-        "prescription": prescription(F.col("_sph"), F.col("_cyl"), axis, addition),
+        "ts_ms": Json(F.col("message.timestamp")).epoch_ms(),
+        "lab_id": F.col("message.lab_id"),
+        "n_index": F.col("message.index"),
+        "prescription": prescription(*values),
     }
     return checked.select(*records.columns, "status", *_if_accepted(typed))
 
 
 def decode_keys(records: DataFrame, text: str = "payload") -> DataFrame:
-    """Like ``decode_jobs``, but add only what the views are keyed by: ``meridian``, ``n_index`` and ``lab``."""
+    """Like ``decode_jobs``, but add only the views' keys: ``meridian``, ``n_index`` and ``lab``."""
+    checked = _check_jobs(records, text, prescription="struct<sph: double, cyl: double>")
     keys = {
-        "meridian": max_power_meridian(F.col("_sph"), F.col("_cyl")),
-        "n_index": F.col("_n_index"),
-        "lab": F.col("_lab_id"),
+        "meridian": max_power_meridian(F.col("message.prescription.sph"), F.col("message.prescription.cyl")),
+        "n_index": F.col("message.index"),
+        "lab": F.col("message.lab_id"),
     }
-    return _check_jobs(records, text).select(*records.columns, "status", *_if_accepted(keys))
+    return checked.select(*records.columns, "status", *_if_accepted(keys))
 
 
 def keyed_messages(records: DataFrame, text: str = "payload") -> DataFrame:
@@ -62,31 +60,22 @@ def keyed_messages(records: DataFrame, text: str = "payload") -> DataFrame:
 
 
 def decode_envelopes(records: DataFrame) -> DataFrame:
-    """Add what raw and enriched messages share, ``is_object``, ``ts_ms`` and ``lab_id``, and any ``data``."""
-    parsed = F.col("_parsed")
-    message = Json.document(parsed)
-    envelopes = with_columns_once(
-        with_columns_once(records, _parsed=parse_text(F.col("payload"))),
-        is_object=is_one_value(parsed) & message.is_object(),
-        ts_ms=message["timestamp"].integer(),
-        lab_id=message["lab_id"].string(),
-    )
-    return envelopes.withColumn("data", message["data"].string()).drop("_parsed")
+    """Add what raw and enriched messages share, ``ts_ms`` and ``lab_id``; each is null if unreadable."""
+    return _read_envelopes(records).drop("message")
 
 
 def decode_raw(records: DataFrame) -> DataFrame:
-    """Add ``ts_ms``, ``lab_id``, ``data`` and a ``status`` that is ``OK`` if a point line can be written."""
-    return _check_raw(records)
+    """Add ``ts_ms``, ``lab_id`` and a ``status`` that is ``OK`` if a point line can be written."""
+    return _read_envelopes(records).withColumn("status", _raw_status()).drop("message")
 
 
 def enrich_raw(records: DataFrame) -> DataFrame:
     """Decode raw messages and give each accepted one the prescription in its data and the index to suit."""
-    has_data = F.coalesce(F.col("data").rlike(JOB_DATA_PATTERN), F.lit(False))
-    checked = _check_raw(records, bad_data=~has_data)
-    enriched = with_columns_once(
-        checked, prescription=F.when(is_accepted(), prescription_from_data(F.col("data")))
-    )
-    return enriched.withColumn("n_index", index_band(job_meridian())).drop("data")
+    data = F.col("message.data")
+    status = _raw_status(bad_data=data.isNull() | ~data.rlike(JOB_DATA_PATTERN))
+    checked = with_columns_once(_read_envelopes(records, data="string"), status=status)
+    enriched = with_columns_once(checked, prescription=F.when(is_accepted(), prescription_from_data(data)))
+    return enriched.withColumn("n_index", index_band(job_meridian())).drop("message")
 
 
 def is_accepted() -> Column:
@@ -129,35 +118,33 @@ def on_one_line(payload: Column) -> Column:
     return F.replace(F.replace(payload, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
 
 
-def _check_jobs(records: DataFrame, text: str) -> DataFrame:
-    """Parse enriched jobs, and add the values that a job must have and the ``status`` that follows."""
-    parsed = F.col("_parsed")
-    job = Json.document(parsed)
-    required = with_columns_once(
-        with_columns_once(records, _parsed=parse_text(F.col(text))),
-        _is_object=is_one_value(parsed) & job.is_object(),
-        _lab_id=job["lab_id"].string(),
-        _n_index=job["index"].string(),
-        _sph=job["prescription"]["sph"].number(),
-        _cyl=job["prescription"]["cyl"].number(),
-    )
+def _check_jobs(records: DataFrame, text: str, **further_fields: str) -> DataFrame:
+    """Add an enriched job's lab, index and further fields as ``message``, and the ``status`` that follows."""
+    message = read_object(F.col(text), lab_id="string", index="string", **further_fields)
+    sph, cyl = F.col("message.prescription.sph"), F.col("message.prescription.cyl")
     status = _first_fault(
-        malformed=~F.col("_is_object"),
-        bad_lab=F.col("_lab_id").isNull(),
-        bad_index=F.col("_n_index").isNull(),
-        bad_prescription=~(is_finite(F.col("_sph")) & is_finite(F.col("_cyl"))),
+        malformed=F.col("message").isNull(),
+        bad_lab=F.col("message.lab_id").isNull(),
+        bad_index=F.col("message.index").isNull(),
+        bad_prescription=~(is_finite(sph) & is_finite(cyl)),
     )
-    return with_columns_once(required, status=status)
+    return with_columns_once(records, message=message).withColumn("status", status)
 
 
-def _check_raw(records: DataFrame, **further_faults: Column) -> DataFrame:
-    status = _first_fault(
-        malformed=~F.col("is_object"),
+def _read_envelopes(records: DataFrame, **further_fields: str) -> DataFrame:
+    message = read_object(F.col("payload"), timestamp="bigint", lab_id="string", **further_fields)
+    return with_columns_once(records, message=message).withColumns(
+        {"ts_ms": F.col("message.timestamp"), "lab_id": F.col("message.lab_id")}
+    )
+
+
+def _raw_status(**further_faults: Column) -> Column:
+    return _first_fault(
+        malformed=F.col("message").isNull(),
         bad_timestamp=~is_job_time(F.col("ts_ms")),
         bad_lab=~fits_on_a_line(F.col("lab_id")),
         **further_faults,
     )
-    return with_columns_once(decode_envelopes(records), status=status).drop("is_object")
 
 
 def _if_accepted(columns: dict[str, Column]) -> list[Column]:

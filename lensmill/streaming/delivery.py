@@ -32,7 +32,7 @@ class DeliveryAudit(SummaryJob):
 
     def transform(self, source: DataFrame) -> DataFrame:
         is_raw, arrival = F.col("is_raw"), F.unix_micros("arrived_at")
-        identified = decode_envelopes(source).where("is_object").dropna(subset=list(_JOB_KEY))
+        identified = decode_envelopes(source).dropna(subset=list(_JOB_KEY))
         return identified.select(
             *_JOB_KEY,
             is_raw.cast("int").alias("raw_records"),

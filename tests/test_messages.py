@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import math
+from random import Random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -29,6 +31,53 @@ def messages(spark, payloads):
     return frame(spark, "job_messages", [record(offset, payload) for offset, payload in enumerate(payloads)])
 
 
+def garbled_jobs(count: int) -> list[str]:
+    """Made-up damage: good messages in which up to three stretches are replaced by bits of JSON."""
+    random = Random(9)
+    bits = [*'{}[]",:\\\' -.e01', "", "null", "true", "NaN", '"1.5"', "{}", "[]", "\n", ',"index":"0"']
+    texts = []
+    for _ in range(count):
+        odd_values = {name: random.choice([5, 2.5, "5", None, [], {"sph": 1}]) for name in ("axis", "add", "tray")}
+        text = job_text(**odd_values)
+        for _ in range(random.randrange(4)):
+            start = random.randrange(len(text) + 1)
+            text = text[:start] + random.choice(bits) + text[start + random.randrange(7) :]
+        texts.append(text)
+    return texts
+
+
+def decoded_in_python(text: str) -> tuple:
+    """The status, lab, index and prescription of a message by Python's own JSON parser."""
+
+    def typed(values, name: str, *types: type):
+        return values[name] if isinstance(values, dict) and type(values.get(name)) in types else None
+
+    try:
+        # NaN and Infinity are not standard JSON, and ``int`` refuses them.
+        job = json.loads(text, parse_constant=int)
+    except ValueError:
+        job = None
+    lab, index, values = typed(job, "lab_id", str), typed(job, "index", str), typed(job, "prescription", dict)
+    sph, cyl, addition = (typed(values, name, int, float) for name in ("sph", "cyl", "add"))
+    faults = {
+        "malformed": not isinstance(job, dict),
+        "bad_lab": lab is None,
+        "bad_index": index is None,
+        "bad_prescription": not all(power is not None and math.isfinite(power) for power in (sph, cyl)),
+    }
+    for status, holds in faults.items():
+        if holds:
+            return (status, None, None, None)
+    return ("ok", lab, index, (sph, cyl, typed(values, "axis", int), addition))
+
+
+def test_garbled_messages_are_read_as_a_standard_parser_reads_them(spark):
+    decoded = decode_jobs(messages(spark, garbled_jobs(20_000)))
+    found = decoded.select("payload", "status", "lab_id", "n_index", "prescription").collect()
+    assert [row for row in found if row[1:] != decoded_in_python(row.payload)] == []
+    assert {row.status for row in found} == {"ok", "malformed", "bad_lab", "bad_index", "bad_prescription"}
+
+
 def test_sample_jobs_give_the_hand_worked_views(spark):
     records = messages(spark, [job_text(*job[:4]) for job in SAMPLE * 2])
     jobs = decode_jobs(records)
