@@ -1,10 +1,15 @@
-"""All queries by name. Each takes a session and a folder of recorded tables, and returns a DataFrame."""
+"""All queries by name. Each takes a session and a folder of recorded tables, and returns a DataFrame.
+
+Those that store something also take an ``output_dir``. Given the same one again, a stream goes on where
+it stopped and a table is replaced. Without it they start afresh in a new place in the shared folder.
+"""
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from lensmill.models import forecast, index_choice, lab_segments, stock_centres, unusual_jobs
 from lensmill.plans import (
@@ -19,6 +24,7 @@ from lensmill.plans import (
     older_jobs,
     production_history,
     quality,
+    rejections,
     series,
     serving,
     topic_checks,
@@ -36,7 +42,9 @@ from lensmill.streaming import (
     layers,
     lookup,
     monitoring,
+    posts,
     products,
+    recovery,
     resends,
     service,
     sessions,
@@ -61,7 +69,9 @@ _QUERIES = (
     monitoring.stream_trailing_totals,
     monitoring.stream_closed_buckets,
     monitoring.raw_to_dashboard_run,
+    posts.point_posts_upsert,
     products.stream_product_counts,
+    recovery.rejected_jobs_recovery,
     resends.stream_resend_dedup,
     service.live_layers_service,
     sessions.stream_lab_sessions,
@@ -72,6 +82,7 @@ _QUERIES = (
     dashboard.lab_share_ranges,
     distributions.power_distribution_by_index,
     distributions.lab_index_mix,
+    distributions.lab_mix_drift,
     estimates.approx_distinct_prescriptions,
     estimates.approx_point_delay_quantiles,
     estimates.approx_frequent_prescriptions,
@@ -95,8 +106,8 @@ _QUERIES = (
     production_history.jobs_points_reconcile,
     quality.index_band_audit,
     quality.prescription_quality_report,
+    rejections.rejections_by_sender,
     series.points_last_write_wins,
-    series.point_posts_upsert,
     serving.serving_total_refresh,
     serving.serving_total_left,
     topic_checks.message_decode_quarantine,
@@ -114,4 +125,9 @@ _QUERIES = (
     unusual_jobs.unusual_prescription_scores,
 )
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {query.__name__: query for query in _QUERIES}
+QUERIES: dict[str, Callable[..., DataFrame]] = {query.__name__: query for query in _QUERIES}
+
+
+def stores_output(name: str) -> bool:
+    """Whether a query takes an ``output_dir``; the others only read."""
+    return "output_dir" in inspect.signature(QUERIES[name]).parameters

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import inspect
+import logging
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lensmill.catalog import QUERIES
+from lensmill.catalog import QUERIES, stores_output
 from lensmill.functions.times import STREAM_INTERVAL
 from lensmill.plans.batch_layer import BatchLayer
-from lensmill.plans.serving import ServingLayer
-from lensmill.plans.views import power_view_table
+from lensmill.plans.master_upkeep import describe_days
+from lensmill.plans.serving import ServingLayer, total_table
+from lensmill.plans.views import most_produced, power_view_table
+from lensmill.schemas import TABLES
 from lensmill.session import build_session
 from lensmill.sources.landing import LandingZone
 from lensmill.sources.master import MasterData
+from lensmill.sources.tables import stream_parquet
 from lensmill.sources.topics import open_topic
 from lensmill.streaming.alternating import AlternatingViews
 from lensmill.streaming.enrichment import Enrichment
@@ -24,9 +28,12 @@ from lensmill.streaming.inspection import ConsoleTail, RecordDump, StreamPreview
 from lensmill.streaming.intervals import IndexChangeLog, IntervalPowerCounts, LiveLeaderboards
 from lensmill.streaming.jobs import StreamJob
 from lensmill.streaming.layers import Layers
-from lensmill.streaming.monitoring import RawMonitoring
+from lensmill.streaming.monitoring import ClosingBuckets, ProductionTotals, RawMonitoring
+from lensmill.streaming.posts import PostedPoints
+from lensmill.streaming.products import ProductCounts
 from lensmill.streaming.resends import ResendFilter
 from lensmill.streaming.service import Cadence, ProductionService
+from lensmill.streaming.sessions import LabSessions
 from lensmill.streaming.speed import RealTimeView, SpeedLayer
 
 # The streaming jobs that need nothing but a topic and a folder.
@@ -42,8 +49,17 @@ TOPIC_JOBS = {
     "resend-filter": ResendFilter,
 }
 
+# The streaming jobs that follow a growing Parquet table, with the table whose schema it must have.
+TABLE_JOBS = {
+    "closing-buckets": (ClosingBuckets, "production_points"),
+    "lab-sessions": (LabSessions, "production_points"),
+    "posted-points": (PostedPoints, "point_posts"),
+    "product-counts": (ProductCounts, "design_jobs"),
+    "production-totals": (ProductionTotals, "production_points"),
+}
+
 LOCATIONS = {
-    "source": "the topic to read: a folder of Parquet records, or kafka://SERVERS/TOPIC",
+    "source": "what to read: a folder of Parquet files, or kafka://SERVERS/TOPIC",
     "jobs": "the topic to which enriched jobs are published",
     "output": "the folder for the job's outputs and its checkpoint",
     "landing": "the landing zone",
@@ -58,12 +74,12 @@ LOCATIONS = {
 
 def enrich(spark: SparkSession, args: Namespace) -> None:
     """Turn raw messages into enriched jobs and point lines."""
-    _run_stream(Enrichment(spark, args.output, open_topic(spark, args.jobs)), spark, args)
+    _run_stream(Enrichment(spark, args.output, open_topic(spark, args.jobs)), _source(spark, args), args)
 
 
 def speed(spark: SparkSession, args: Namespace) -> None:
     """Keep the real-time views and land the jobs."""
-    _run_stream(SpeedLayer(spark, args.output, LandingZone(spark, args.landing)), spark, args)
+    _run_stream(SpeedLayer(spark, args.output, LandingZone(spark, args.landing)), _source(spark, args), args)
 
 
 def batch(spark: SparkSession, args: Namespace) -> None:
@@ -78,6 +94,17 @@ def serve(spark: SparkSession, args: Namespace) -> None:
     ServingLayer(spark, *views, args.total, known_keys_only=args.known_keys_only).refresh()
 
 
+def top(spark: SparkSession, args: Namespace) -> None:
+    """Show the highest counts of the served total."""
+    most_produced(total_table(spark, args.total).read(), args.rows).show(args.rows, truncate=False)
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Copy the master data into one folder per day, which later batch runs read instead."""
+    days = describe_days(MasterData(spark, args.master, args.history).compact())
+    days.orderBy("run_day", ascending=False).show(truncate=False)
+
+
 def layers(spark: SparkSession, args: Namespace) -> None:
     """Let the speed, batch and serving layers catch up with the enriched jobs, in turn."""
     installation = Layers(spark, args.root, args.history)
@@ -91,13 +118,19 @@ def service(spark: SparkSession, args: Namespace) -> None:
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
-    """Run one of the other streaming jobs on a topic."""
-    _run_stream(TOPIC_JOBS[args.job](spark, args.output), spark, args)
+    """Run one of the other streaming jobs on a topic or on a growing table."""
+    if args.job in TOPIC_JOBS:
+        job_class, source = TOPIC_JOBS[args.job], _source(spark, args)
+    else:
+        job_class, table = TABLE_JOBS[args.job]
+        source = stream_parquet(spark, args.source, TABLES[table])
+    _run_stream(job_class(spark, args.output), source, args)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a query over recorded tables, and show its first rows or save all of them."""
-    result = QUERIES[args.name](spark, args.tables)
+    outputs = {"output_dir": args.output} if args.output else {}
+    result = QUERIES[args.name](spark, args.tables, **outputs)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -118,6 +151,8 @@ def build_parser() -> ArgumentParser:
     _add_trigger(add(enrich, "source", "jobs", "output"))
     _add_trigger(add(speed, "source", "landing", "output"))
     _add_history(add(batch, "landing", "master", "view"))
+    _add_history(add(compact, "master"))
+    _add_rows(add(top, "total"))
 
     command = add(serve, "view", "realtime", "total")
     command.add_argument("--known-keys-only", action="store_true", help="serve the batch view's keys only")
@@ -130,23 +165,30 @@ def build_parser() -> ArgumentParser:
     parts = [part.name for part in fields(Cadence)]
     command.add_argument("--without", nargs="+", choices=parts, default=[], help="parts to switch off")
 
-    _add_trigger(add(stream, "source", "output")).add_argument("job", choices=TOPIC_JOBS)
+    _add_trigger(add(stream, "source", "output")).add_argument("job", choices=[*TOPIC_JOBS, *TABLE_JOBS])
 
-    command = add(query, "tables")
-    command.add_argument("name", choices=QUERIES, metavar="NAME", help="one of those that 'list' prints")
-    command.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    command = _add_rows(_add_query_name(add(query, "tables")))
+    command.add_argument("--output", help=f"{LOCATIONS['output']}; name it again to resume or refresh")
     command.add_argument("--save", metavar="PATH", help="write the result as Parquet to this new folder")
 
     commands.add_parser("list", help="Print the queries and what each is for.")
+    _add_query_name(commands.add_parser("describe", help="Print what a query reads and returns."))
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
     if args.command == "list":
         for name, function in sorted(QUERIES.items()):
             print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
+    elif args.command == "describe":
+        print(inspect.getdoc(QUERIES[args.name]).replace("``", ""))
+    elif args.command == "query" and args.output and not stores_output(args.name):
+        parser.error(f"{args.name} stores nothing, so it takes no --output; use --save to keep its result")
     else:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+        logging.getLogger("lensmill").setLevel(logging.INFO)
         args.run(SparkSession.getActiveSession() or build_session(), args)
 
 
@@ -162,12 +204,22 @@ def _add_history(command: ArgumentParser) -> ArgumentParser:
     return command
 
 
+def _add_rows(command: ArgumentParser) -> ArgumentParser:
+    command.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    return command
+
+
+def _add_query_name(command: ArgumentParser) -> ArgumentParser:
+    command.add_argument("name", choices=QUERIES, metavar="NAME", help="one of those that 'list' prints")
+    return command
+
+
 def _source(spark: SparkSession, args: Namespace) -> DataFrame:
     return open_topic(spark, args.source).stream()
 
 
-def _run_stream(job: StreamJob, spark: SparkSession, args: Namespace) -> None:
+def _run_stream(job: StreamJob, source: DataFrame, args: Namespace) -> None:
     if args.drain:
-        job.drain(_source(spark, args))
+        job.drain(source)
     else:
-        job.start(_source(spark, args), args.interval).awaitTermination()
+        job.start(source, args.interval).awaitTermination()

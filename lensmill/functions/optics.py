@@ -21,6 +21,12 @@ def is_finite(value: Column) -> Column:
     return value.isNotNull() & (value > -math.inf) & (value < math.inf)
 
 
+def is_off_grid(power: Column) -> Column:
+    """Whether a finite power lies between two prescribable steps. NaN and infinity don't."""
+    steps = power / POWER_STEP
+    return steps != F.rint(steps)
+
+
 def max_power_meridian(sph: Column, cyl: Column) -> Column:
     """Absolute power of the stronger of a lens's two principal meridians; null if a power is missing."""
     cross_power = sph + cyl

@@ -56,14 +56,19 @@ def forecast_day(master: DataFrame, day: date) -> DataFrame:
 def with_actuals(forecast: DataFrame, master: DataFrame, day: date) -> DataFrame:
     """Set what was really made on ``day`` beside its forecast."""
     first_hour = _first_hour(day)
-    made = jobs_in_hours(master, range(first_hour, first_hour + _HOURS)).groupBy("lab", hour_start(F.col("hour")))
-    return forecast.join(made.count(), ["lab", "hour_start"], "left").select(
+    jobs = jobs_in_hours(master, range(first_hour, first_hour + _HOURS))
+    made = jobs.groupBy("lab", hour_start(F.col("hour"))).count()
+    return forecast.join(made, ["lab", "hour_start"], "left").select(
         "lab", "hour_start", F.coalesce("count", F.lit(0)).alias("actual"), "forecast"
     )
 
 
 def production_forecast(spark: SparkSession, data_dir: str, day: date = TARGET_DAY) -> DataFrame:
-    """Forecast a day of each lab's production from the three weeks before, beside what really happened."""
+    """Forecast a day of each lab's production from the three weeks before, beside what really happened.
+
+    From ``master_jobs``. Every ``lab`` that was active in those weeks has, for each ``hour_start`` of the
+    UTC ``day``, its ``actual`` jobs and the ``forecast``, by which shifts and blanks can be planned.
+    """
     master = read_table(spark, data_dir, "master_jobs")
     return with_actuals(forecast_day(master, day), master, day)
 

@@ -36,7 +36,10 @@ class IndexChoiceModel:
         self._rules = PublishedTable(spark, path, lab_rules, power_rules=power_rules)
 
     def fit(self, jobs: DataFrame, least_support: int = 2) -> None:
-        """Learn and save the rules. A lab's own rule takes ``least_support`` jobs, as one may be a slip."""
+        """Learn and save the rules. A lab's own rule takes ``least_support`` jobs, as one may be a slip.
+
+        There are only five bands, so their rules are collected and saved in the note beside the others.
+        """
         with cached(power_counts(jobs)) as counts:
             lab_rules = _commonest(counts, ["lab", "meridian"]).where(F.col("count") >= least_support)
             power_rules = _commonest(counts, ["meridian"])
@@ -75,10 +78,14 @@ def split_by_run(master: DataFrame, test_share: Fraction = TEST_SHARE) -> tuple[
     return master.where(~is_test), master.where(is_test)
 
 
-def index_choice_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the choice of index from the older runs, and set its predictions beside the newest runs' jobs."""
+def index_choice_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn the choice of index from the older runs, and set its predictions beside the newest runs' jobs.
+
+    The newest fifth of the runs in ``master_jobs`` is held out. Each ``lab``, ``sph``, ``cyl`` and chosen
+    ``n_index`` in them has its number of ``jobs`` and the saved model's ``predicted_index``.
+    """
     training, test = split_by_run(read_table(spark, data_dir, "master_jobs"))
-    model = IndexChoiceModel(spark, work_folder(spark, "index-choice"))
+    model = IndexChoiceModel(spark, output_dir or work_folder(spark, "index-choice"))
     model.fit(training)
     lenses = keyed_jobs(test).groupBy("lab", "prescription.sph", "prescription.cyl", "n_index")
     return model.predict(lenses.agg(F.count("*").alias("jobs")))

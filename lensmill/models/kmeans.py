@@ -42,7 +42,7 @@ def nearest_centre(axes: Sequence[str], centres: Sequence[Centre]) -> Column:
 def cluster(
     points: DataFrame, axes: Sequence[str], start: Sequence[Centre], iterations: int, tolerance: float = 0.0
 ) -> Clustering:
-    """Run Lloyd's algorithm on cached ``points`` with a ``weight`` column.
+    """Run Lloyd's algorithm on stored ``points`` with a ``weight`` column.
 
     A centre that no point joins stays where it is. The work ends early once no centre moves further
     than ``tolerance``; at 0 that gives the same result as going on.
@@ -61,5 +61,6 @@ def cluster(
 def cluster_means(points: DataFrame, axes: Sequence[str], number: Column) -> dict[int, tuple[Centre, int]]:
     """The weighted mean and the weight of each cluster, by the cluster ``number`` of its points."""
     means = ", ".join(f"sum({axis} * weight) / sum(weight)" for axis in axes)
-    clusters = points.withColumn("number", number).groupBy("number").agg(F.expr(f"array({means})"), F.sum("weight"))
+    numbered = points.withColumn("number", number)
+    clusters = numbered.groupBy("number").agg(F.expr(f"array({means})"), F.sum("weight"))
     return {each: (tuple(mean), weight) for each, mean, weight in clusters.collect()}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lensmill.functions.optics import STANDARD_INDEXES, index_band
 from lensmill.models.kmeans import cluster, cluster_means, nearest_centre, squared_distances
 from lensmill.operators.counts import keyed_jobs
-from lensmill.operators.evaluation import cached
+from lensmill.operators.evaluation import checkpointed
 from lensmill.session import work_folder
 from lensmill.sinks.folders import Layout
 from lensmill.sinks.published import PublishedTable, Version
@@ -27,7 +27,9 @@ _MEAN_PROFILES = Layout("segment int, labs bigint, " + ", ".join(f"{share} doubl
 def lab_profiles(master: DataFrame, least_jobs: int = 20) -> DataFrame:
     """The ``PROFILE`` of every lab with enough valid jobs to have one, and its share of strong lenses."""
     band, jobs = F.col("band"), F.count("*")
-    shares = ((F.count_if(band == index) / jobs).alias(name) for name, index in zip(PROFILE, STANDARD_INDEXES))
+    shares = (
+        (F.count_if(band == index) / jobs).alias(name) for name, index in zip(PROFILE, STANDARD_INDEXES)
+    )
     return (
         keyed_jobs(master)
         .withColumn("band", index_band(F.col("meridian")))
@@ -43,20 +45,24 @@ def publish_segments(profiles: DataFrame, path: str, segments: int = 4, iteratio
     k-means starts from the labs cut into equal groups by their share of strong lenses. No iteration
     can worsen the fit, so the segments are never worse than those groups, and no seed is involved.
     """
-    plain_split = F.ntile(segments).over(Window.orderBy("strong", "lab"))
-    with cached(profiles.withColumn("weight", F.lit(1))) as labs:
-        start = [mean for _, (mean, _) in sorted(cluster_means(labs, PROFILE, plain_split).items())]
-        found = cluster(labs, PROFILE, start, iterations, tolerance=1e-9)
-        placed = labs.withColumn("segment", nearest_centre(PROFILE, found.centres))
-        distance = F.sqrt(F.element_at(squared_distances(PROFILE, found.means), F.col("segment")))
-        means = placed.groupBy("segment").agg(
-            F.count("*").alias("labs"), *(F.avg(share).alias(share) for share in PROFILE)
-        )
-        table = PublishedTable(profiles.sparkSession, path, _LABS, segments=_MEAN_PROFILES)
-        return table.publish(placed.select("lab", "jobs", "segment", distance.alias("distance")), segments=means)
-
-
-def lab_mix_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the history's labs into four segments by how the power of their lenses is distributed."""
+    labs = checkpointed(profiles).withColumn("weight", F.lit(1))
+    equal_groups = F.ntile(segments).over(Window.orderBy("strong", "lab"))
+    start = [mean for _, (mean, _) in sorted(cluster_means(labs, PROFILE, equal_groups).items())]
+    found = cluster(labs, PROFILE, start, iterations, tolerance=1e-9)
+    placed = labs.withColumn("segment", nearest_centre(PROFILE, found.centres))
+    distance = F.sqrt(F.element_at(squared_distances(PROFILE, found.means), F.col("segment")))
+    means = placed.groupBy("segment").agg(
+        F.count("*").alias("labs"), *(F.avg(share).alias(share) for share in PROFILE)
+    )
+    table = PublishedTable(profiles.sparkSession, path, _LABS, segments=_MEAN_PROFILES)
+    return table.publish(placed.select("lab", "jobs", "segment", distance.alias("distance")), segments=means)
+
+
+def lab_mix_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Put the history's labs into four segments by how the power of their lenses is distributed.
+
+    Labs of one ``segment`` can be stocked alike. Every ``lab`` with twenty or more valid ``jobs`` in
+    ``master_jobs`` gets one, and a large ``distance`` from its mean marks a lab that fits it poorly.
+    """
     profiles = lab_profiles(read_table(spark, data_dir, "master_jobs"))
-    return publish_segments(profiles, work_folder(spark, "lab-segments")).read()
+    return publish_segments(profiles, output_dir or work_folder(spark, "lab-segments")).read()

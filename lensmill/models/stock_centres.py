@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lensmill.models.kmeans import Centre, cluster
-from lensmill.operators.evaluation import cached
+from lensmill.operators.evaluation import checkpointed
 from lensmill.sources.tables import read_table
 
 # (sphere, cylinder) in dioptres: strong and mild minus and plus lenses, with much and little cylinder.
@@ -21,12 +21,13 @@ PLAUSIBLE_POWER = 20
 _AXES = ("sph", "cyl")
 
 
-def power_centres(master: DataFrame, start: Sequence[Centre] = STARTING_CENTRES, iterations: int = 20) -> DataFrame:
-    """Cluster all jobs by power. The history is read once; iterations see only the distinct pairs, weighted."""
+def power_centres(
+    master: DataFrame, start: Sequence[Centre] = STARTING_CENTRES, iterations: int = 20
+) -> DataFrame:
+    """Cluster all jobs by power. The history is read once; iterations see the distinct pairs, weighted."""
     sph, cyl = (F.col(axis).between(-PLAUSIBLE_POWER, PLAUSIBLE_POWER) for axis in _AXES)
     pairs = master.select("prescription.*").where(sph & cyl).groupBy(*_AXES).agg(F.count("*").alias("weight"))
-    with cached(pairs):
-        found = cluster(pairs, _AXES, start, iterations)
+    found = cluster(checkpointed(pairs), _AXES, start, iterations)
     rows = [
         F.struct(
             F.lit(number).alias("centre_no"),
@@ -39,5 +40,9 @@ def power_centres(master: DataFrame, start: Sequence[Centre] = STARTING_CENTRES,
 
 
 def stock_power_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight typical sphere and cylinder pairs of the history, and how many jobs lie nearest to each."""
+    """Eight typical sphere and cylinder pairs of the history, and how many jobs lie nearest to each.
+
+    Twenty iterations of k-means over ``master_jobs`` move each ``centre_no`` from its place among the
+    ``STARTING_CENTRES`` to the ``sph`` and ``cyl`` of a blank that would serve its ``jobs``.
+    """
     return power_centres(read_table(spark, data_dir, "master_jobs"))

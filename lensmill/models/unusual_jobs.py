@@ -9,11 +9,11 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lensmill.functions.optics import POWER_STEP, STANDARD_INDEXES, index_band, is_finite
-from lensmill.operators.counts import keyed_jobs
+from lensmill.functions.optics import STANDARD_INDEXES, index_band, is_finite, is_off_grid
+from lensmill.operators.counts import keyed_jobs, with_view_keys
 from lensmill.operators.evaluation import cached
 from lensmill.operators.lookups import as_lookup
-from lensmill.operators.messages import POSITION, decode_jobs
+from lensmill.operators.messages import POSITION, accepted, decode_jobs
 from lensmill.session import work_folder
 from lensmill.sinks.folders import Layout
 from lensmill.sinks.published import PublishedTable
@@ -37,8 +37,10 @@ class UsualPrescriptions:
     unknown labs are judged mostly, or wholly, by the histograms of all labs.
     """
 
+    _LAYOUT = Layout("lab string, lab_jobs bigint, seen map<int, bigint>")
+
     def __init__(self, spark: SparkSession, path: str):
-        self._table = PublishedTable(spark, path, Layout("lab string, lab_jobs bigint, seen map<int, bigint>"))
+        self._table = PublishedTable(spark, path, self._LAYOUT)
 
     def fit(self, jobs: DataFrame) -> None:
         """Count and save the histograms in one scan."""
@@ -52,14 +54,10 @@ class UsualPrescriptions:
             self._table.publish(labs, about={"common_chances": _smoothed_chances(overall)})
 
     def score(self, jobs: DataFrame) -> DataFrame:
-        """Add to keyed jobs their surprise in bits as ``score``, their ``rarest_trait`` and ``is_unusual``."""
+        """Give keyed jobs their surprise in bits as ``score``, their ``rarest_trait`` and ``is_unusual``."""
         model = self._table.current()
         common = F.from_json(F.lit(str(model.about()["common_chances"])), "array<double>")
-        known_jobs = F.coalesce("lab_jobs", F.lit(0)) + PRIOR_JOBS
-        chances = {
-            f"chance_of_{trait}": (F.coalesce(F.col("seen")[cell], F.lit(0)) + PRIOR_JOBS * common[cell]) / known_jobs
-            for trait, cell in _cells().items()
-        }
+        chances = {f"chance_of_{trait}": _chance_in_lab(cell, common) for trait, cell in _cells().items()}
         rarest = F.least(
             *(
                 F.struct(F.col(chance).alias("chance"), F.lit(trait).alias("trait"))
@@ -92,7 +90,8 @@ class JobScoring(StreamJob):
         self._model = model
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return keyed_jobs(decode_jobs(source)).select(*POSITION, "lab", "n_index", "prescription", "meridian")
+        jobs = with_view_keys(accepted(decode_jobs(source)))
+        return jobs.select(*POSITION, "lab", "n_index", "prescription", "meridian")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         scored = self._model.score(rows).select(
@@ -101,9 +100,16 @@ class JobScoring(StreamJob):
         self.scores.append(scored, batch_id)
 
 
-def unusual_prescription_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each lab's usual prescriptions from the history, and score the stream of enriched messages."""
-    root = work_folder(spark, "unusual-jobs")
+def unusual_prescription_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Learn each lab's usual prescriptions from the history, and score the stream of enriched messages.
+
+    Every valid record of ``job_messages`` comes back with its position and values and a ``score`` that
+    rises as the job gets rarer in its lab's ``master_jobs``. One that ``is_unusual`` should be checked
+    before it is cut, starting with its ``rarest_trait``.
+    """
+    root = output_dir or work_folder(spark, "unusual-jobs")
     model = UsualPrescriptions(spark, f"{root}/model")
     model.fit(read_table(spark, data_dir, "master_jobs"))
     job = JobScoring(spark, f"{root}/stream", model)
@@ -115,13 +121,14 @@ def _cells() -> dict[str, Column]:
     """The cell that a keyed job falls in for each trait."""
     sph, cyl, axis, addition = (F.col(f"prescription.{name}") for name in ("sph", "cyl", "axis", "addition"))
     indexes = F.lit(list(STANDARD_INDEXES))
-    suited, chosen = (F.array_position(indexes, each) for each in (index_band(F.col("meridian")), F.col("n_index")))
+    suited = F.array_position(indexes, index_band(F.col("meridian")))
+    chosen = F.array_position(indexes, F.col("n_index"))
     bins = {
         "sph": _bin(sph, -21, 1, TRAIT_BINS["sph"]),
         "cyl": _bin(-cyl, -11, 0.5, TRAIT_BINS["cyl"]),
         "axis": _bin(axis.cast("double"), -15, 15, TRAIT_BINS["axis"]),
         "addition": _bin(addition, -0.5, 0.5, TRAIT_BINS["addition"]),
-        "step": (sph % POWER_STEP != 0) | (cyl % POWER_STEP != 0),
+        "step": is_off_grid(sph) | is_off_grid(cyl),
         "material": chosen * len(STANDARD_INDEXES) + suited - 1,
     }
     first_cells = accumulate(TRAIT_BINS.values(), initial=0)
@@ -134,6 +141,12 @@ def _bin(value: Column, start: float, width: float, bins: int) -> Column:
     return F.when(is_finite(value), F.floor(position) + 1).otherwise(0)
 
 
+def _chance_in_lab(cell: Column, common_chances: Column) -> Column:
+    """A cell's part of the lab's jobs once the ``PRIOR_JOBS`` are added to them."""
+    in_cell, of_lab = (F.coalesce(jobs, F.lit(0)) for jobs in (F.col("seen")[cell], F.col("lab_jobs")))
+    return (in_cell + PRIOR_JOBS * common_chances[cell]) / (of_lab + PRIOR_JOBS)
+
+
 def _smoothed_chances(counts: dict[int, int]) -> list[float]:
     """The chance of each cell over all labs, with one job added to every cell so that none is impossible."""
     jobs = sum(counts.values()) // len(TRAIT_BINS)

@@ -17,9 +17,14 @@ INDEX_KEY = ("n_index", "lab")
 POWER_KEY = ("meridian", *INDEX_KEY)
 
 
+def with_view_keys(jobs: DataFrame) -> DataFrame:
+    """Give typed jobs the ``meridian`` and ``lab`` that views are keyed by."""
+    return jobs.withColumns({"meridian": job_meridian(), "lab": F.col("lab_id")})
+
+
 def keyed_jobs(jobs: DataFrame) -> DataFrame:
-    """The valid ones among typed jobs, with the ``meridian`` and ``lab`` that views are keyed by."""
-    return jobs.where(is_valid_job()).withColumns({"meridian": job_meridian(), "lab": F.col("lab_id")})
+    """The valid ones among typed jobs, with their view keys."""
+    return with_view_keys(jobs.where(is_valid_job()))
 
 
 def power_counts(jobs: DataFrame, *also_by: str | Column) -> DataFrame:

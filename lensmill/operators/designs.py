@@ -45,6 +45,6 @@ def flatten_designs(design_jobs: DataFrame) -> DataFrame:
 
 
 def product_entries(design_jobs: DataFrame, name: str, of_job: Column) -> DataFrame:
-    """The design entries with a name and a type, each with a value of its job; jobs without it are skipped."""
+    """The design entries with a name and a type, each with a value of its job, unless that is null."""
     jobs = with_columns_once(design_jobs, **{name: of_job}).where(F.col(name).isNotNull())
     return jobs.select(name, F.inline("design")).dropna(subset=list(PRODUCT))

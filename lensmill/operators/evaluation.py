@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lensmill.session import shared_folder
+
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are computed once per row, however many later filters refer to them.
@@ -27,3 +29,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Store the small outcome of a long scan in the shared folder, for iterations to start from.
+
+    Unlike a cache it outlives executors, so no iteration ever has to go back to the scan.
+    """
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()

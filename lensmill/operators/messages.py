@@ -20,6 +20,7 @@ OK = "ok"
 POSITION = ("partition_id", "msg_offset")
 
 # An enriched job as it is written in JSON.
+_WIRE_POWERS = "struct<sph: double, cyl: double>"
 _WIRE_PRESCRIPTION = "struct<sph: double, cyl: double, axis: int, add: double>"
 WIRE_JOB = f"timestamp bigint, lab_id string, index string, prescription {_WIRE_PRESCRIPTION}"
 
@@ -30,7 +31,7 @@ def decode_jobs(records: DataFrame, text: str = "payload", *, strict: bool = Fal
     The job's columns are null unless the status is ``OK``. Time, axis and addition are optional
     and become null on their own when unreadable. With ``strict`` a bad message raises instead.
     """
-    checked = _check_jobs(records, text, timestamp="variant", prescription=_WIRE_PRESCRIPTION)
+    checked = _read_jobs(records, text, timestamp="variant", prescription=_WIRE_PRESCRIPTION)
     if strict:
         checked = checked.where(F.assert_true(is_accepted(), F.concat_ws(": ", "status", text)).isNull())
     values = (F.col(f"message.prescription.{name}") for name in ("sph", "cyl", "axis", "add"))
@@ -45,7 +46,7 @@ def decode_jobs(records: DataFrame, text: str = "payload", *, strict: bool = Fal
 
 def decode_keys(records: DataFrame, text: str = "payload") -> DataFrame:
     """Like ``decode_jobs``, but add only the views' keys: ``meridian``, ``n_index`` and ``lab``."""
-    checked = _check_jobs(records, text, prescription="struct<sph: double, cyl: double>")
+    checked = _read_jobs(records, text, prescription=_WIRE_POWERS)
     keys = {
         "meridian": max_power_meridian(F.col("message.prescription.sph"), F.col("message.prescription.cyl")),
         "n_index": F.col("message.index"),
@@ -54,6 +55,12 @@ def decode_keys(records: DataFrame, text: str = "payload") -> DataFrame:
     return checked.select(*records.columns, "status", *_if_accepted(keys))
 
 
+def check_jobs(records: DataFrame, text: str = "payload") -> DataFrame:
+    """Add only ``status`` and ``lab_id``, which here names the sender of a bad message too if it can."""
+    checked = _read_jobs(records, text, prescription=_WIRE_POWERS)
+    return checked.select(*records.columns, "status", "message.lab_id")
+
+
 def keyed_messages(records: DataFrame, text: str = "payload") -> DataFrame:
     """The records that hold a valid job, with its view keys."""
     return accepted(decode_keys(records, text))
@@ -118,7 +125,7 @@ def on_one_line(payload: Column) -> Column:
     return F.replace(F.replace(payload, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
 
 
-def _check_jobs(records: DataFrame, text: str, **further_fields: str) -> DataFrame:
+def _read_jobs(records: DataFrame, text: str, **further_fields: str) -> DataFrame:
     """Add an enriched job's lab, index and further fields as ``message``, and the ``status`` that follows."""
     message = read_object(F.col(text), lab_id="string", index="string", **further_fields)
     sph, cyl = F.col("message.prescription.sph"), F.col("message.prescription.cyl")

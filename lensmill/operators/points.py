@@ -4,15 +4,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lensmill.functions.point_lines import PRODUCTION_SERIES
 from lensmill.functions.times import NS_PER_HOUR, NS_PER_US
 
+POINT = ("series", "lab_id", "n_index", "ts_ns")
+
 _LEAST_NS, _GREATEST_NS = -(2**63), 2**63 - 1
 
 
+def by_point(writes: DataFrame) -> GroupedData:
+    """Group writes by ``POINT``. The time goes first, as it settles nearly every comparison in a sort."""
+    return writes.groupBy(*reversed(POINT))
+
+
 def is_complete_point() -> Column:
     """Whether a write has everything but the optional index; never null."""
     return F.col("series").isNotNull() & _has_values()

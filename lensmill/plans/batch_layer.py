@@ -36,12 +36,11 @@ class BatchLayer:
         self._master = master
 
     def run(self) -> Version:
+        """Take in what has landed, recount all jobs and publish the result."""
         self.intake.drain(self._landing.stream())
-        runs = self._master.runs()
-        coverage = {"master_runs": len(runs), **self._intake_coverage()}
-        return self.view.publish(power_counts(self._master.read(runs)), about=coverage)
+        return self.view.publish(power_counts(self._master.read()), about=self._coverage())
 
-    def _intake_coverage(self) -> dict[str, int]:
+    def _coverage(self) -> dict[str, int]:
         """Carry the last view's coverage forward by the files that were taken in since."""
         previous = self.view.current()
         intake_batch = previous.about().get("intake_batch", NO_BATCH)
@@ -53,9 +52,14 @@ class BatchLayer:
         return {"intake_batch": intake_batch, "speed_batch": speed_batch}
 
 
-def batch_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the batch layer over the recorded landing zone and history, and return the view it publishes."""
-    root = work_folder(spark, "batch-layer")
+def batch_layer_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the batch layer over the recorded landing zone and history, and return the view it publishes.
+
+    The files recorded in ``landing_lines`` join the history in ``master_jobs`` as a new run, with
+    their bad lines quarantined. The view has the ``count`` of valid jobs, old and new, for every
+    ``meridian``, ``n_index`` and ``lab``. Being a recount, it heals any error of the speed layer.
+    """
+    root = output_dir or work_folder(spark, "batch-layer")
     landing = LandingZone(spark, f"{root}/landing")
     landing.restore(read_table(spark, data_dir, "landing_lines"))
     master = MasterData(spark, f"{root}/master", history=table_path(data_dir, "master_jobs"))

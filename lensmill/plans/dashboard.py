@@ -85,18 +85,31 @@ def shares_by_range(points: DataFrame, now_ns: int, ranges: Sequence[int] = RANG
 
 
 def dashboard_production_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's graph: each lab's production per ten minutes over the last two hours."""
+    """The dashboard's graph: each lab's production per ten minutes over the last two hours.
+
+    From ``production_points``. Every ``lab`` that reported in that time has a row for each
+    ``bucket_start``; its ``production`` is null where it reported nothing. A point is drawn at the
+    time of its job, however late it was received.
+    """
     points = read_table(spark, data_dir, "production_points")
     return production_graph(points, Reception.of(points).now_ns)
 
 
 def dashboard_lab_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's pie: each lab's share of the last two hours, with small labs combined."""
+    """The dashboard's pie: each lab's share of the last two hours, with small labs combined.
+
+    From ``production_points``. A slice has its ``lab``, ``production``, ``share`` and ``place`` in
+    the legend. Labs under five percent would be unreadable and make up the slice marked ``is_others``.
+    """
     points = read_table(spark, data_dir, "production_points")
     return lab_shares(points, Reception.of(points).now_ns)
 
 
 def lab_share_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every lab's production, share and place in each of the dashboard's ranges."""
+    """Every lab's production, share and place in each of the dashboard's ranges.
+
+    From ``production_points``. There is a row for each ``range_minutes``, from five minutes to thirty
+    days, and each ``lab`` that reported in it, so that switching ranges needs no further scan.
+    """
     points = read_table(spark, data_dir, "production_points")
     return shares_by_range(points, Reception.of(points).now_ns)

@@ -1,4 +1,4 @@
-"""How lens power and refractive index are distributed. Both reports start from the power view."""
+"""How lens power and refractive index are distributed. The reports start from views, never from jobs."""
 
 from __future__ import annotations
 
@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lensmill.functions.optics import STANDARD_INDEXES
-from lensmill.operators.counts import POWER_KEY, power_counts, sum_by
+from lensmill.operators.counts import INDEX_KEY, POWER_KEY, index_counts, power_counts, side_by_side, sum_by
 from lensmill.operators.messages import keyed_messages
 from lensmill.operators.ranking import running_sum, share_within
 from lensmill.sources.tables import read_table
 
 
 def power_distribution(power_view: DataFrame) -> DataFrame:
-    """Per index and meridian: its share of the index, that share accumulated, and its share of the meridian."""
+    """Per index and meridian: its share of the index, alone and accumulated, and of the meridian."""
     of_index = F.sum("count").over(Window.partitionBy("n_index"))
     return sum_by(power_view, ["n_index", "meridian"], "count").withColumns(
         {
@@ -52,13 +52,54 @@ def index_mix(power_view: DataFrame) -> DataFrame:
     )
 
 
+def mix_drift(batch_view: DataFrame, realtime_view: DataFrame) -> DataFrame:
+    """For every lab in both index views, how far its live mix of indexes is from that of its history.
+
+    ``drift`` is the total variation distance: the part of the live jobs that would need another
+    index for the two mixes to agree. ``noise`` is the drift that chance alone gives so few jobs,
+    by the normal approximation.
+    """
+    counts = side_by_side(INDEX_KEY, history_jobs=batch_view, live_jobs=realtime_view)
+    mixes = counts.withColumns(
+        {"usual": share_within("history_jobs", "lab"), "live": share_within("live_jobs", "lab")}
+    ).dropna()
+    usual, gain, live_jobs = F.col("usual"), F.col("live") - F.col("usual"), F.sum("live_jobs")
+    return mixes.groupBy("lab").agg(
+        F.sum("history_jobs").alias("history_jobs"),
+        live_jobs.alias("live_jobs"),
+        (F.sum(F.abs(gain)) / 2).alias("drift"),
+        (F.sum(F.sqrt(usual * (1 - usual))) / F.sqrt(2 * F.pi() * live_jobs)).alias("noise"),
+        F.max(F.when(gain > 0, F.struct(gain, "n_index")))["n_index"].alias("rising_index"),
+    )
+
+
 def power_distribution_by_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of power within each index, over the history and the live messages together."""
+    """The distribution of power within each index, over the history and the live messages together.
+
+    From ``master_jobs`` and ``job_messages``. Each ``n_index`` and ``meridian`` has its ``count``, its
+    ``share`` of the index, the ``cumulative_share`` of the index up to that power, and its
+    ``share_of_meridian``, which tells how often that material is chosen for that power.
+    """
     history = power_counts(read_table(spark, data_dir, "master_jobs"))
     live = keyed_messages(read_table(spark, data_dir, "job_messages")).groupBy(*POWER_KEY).count()
     return power_distribution(history.unionByName(live))
 
 
 def lab_index_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labs side by side: their jobs per index and their typical and high lens power."""
+    """Labs side by side: their jobs per index and their typical and high lens power.
+
+    From ``master_jobs``. A ``lab`` has its valid ``jobs``, split into ``n_150`` to ``n_174`` for the
+    standard indexes and ``n_other`` for any other text, and its ``median_meridian`` and ``p95_meridian``.
+    """
     return index_mix(power_counts(read_table(spark, data_dir, "master_jobs")))
+
+
+def lab_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the labs whose live jobs use other materials than their history would suggest.
+
+    Compares ``job_messages`` with ``master_jobs``. A ``drift`` of several times the ``noise`` points to
+    a lab that has run out of a blank or changed its rules; ``rising_index`` is what it uses instead.
+    """
+    history = index_counts(read_table(spark, data_dir, "master_jobs"))
+    live = keyed_messages(read_table(spark, data_dir, "job_messages")).groupBy(*INDEX_KEY).count()
+    return mix_drift(history, live)

@@ -108,27 +108,47 @@ def sampled_shares(sample: DataFrame, greatest_dioptres: int = 12) -> DataFrame:
     )
 
 
-def approx_distinct_prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per run and lab, and estimate from them how many different prescriptions were made."""
-    table = PublishedTable(spark, work_folder(spark, "prescription-sketches"), PRESCRIPTION_SKETCHES)
-    stored = table.publish(sketch_prescriptions(read_table(spark, data_dir, "master_jobs")))
-    return distinct_prescriptions(stored.read())
+def approx_distinct_prescriptions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store a sketch per run and lab, and estimate from them how many different prescriptions were made.
+
+    From the jobs in ``master_jobs`` that have a lab and all four values. Rows of ``scope`` "lab" and
+    one of scope "all" give the exact ``jobs`` and the estimated ``distinct_prescriptions``.
+    """
+    path = output_dir or work_folder(spark, "prescription-sketches")
+    sketches = sketch_prescriptions(read_table(spark, data_dir, "master_jobs"))
+    return distinct_prescriptions(PublishedTable(spark, path, PRESCRIPTION_SKETCHES).publish(sketches).read())
 
 
 def approx_point_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how late each lab's points arrive, which tells how long buckets must stay open."""
+    """Estimate how late each lab's points arrive, which tells how long buckets must stay open.
+
+    From ``production_points``. A ``lab`` has its number of ``points`` and three of its own delays, in
+    milliseconds: ``p50_ms``, ``p95_ms`` and ``p99_ms``. A clock that runs ahead makes them negative.
+    """
     return delay_quantiles(read_table(spark, data_dir, "production_points"))
 
 
 def approx_frequent_prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prescriptions worth keeping in stock: those with at least one job in a thousand."""
+    """The prescriptions worth keeping in stock: those with at least one job in a thousand.
+
+    From the jobs in ``master_jobs`` that have all four values, of which there are ``total_jobs``.
+    Consumers need only an estimate, hence the name, but ``estimated_jobs`` is in fact exact.
+    """
     return frequent_prescriptions(read_table(spark, data_dir, "master_jobs"))
 
 
-def sampled_power_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep 2000 jobs of each index for interactive charts, and estimate its powers from them."""
+def sampled_power_distribution(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep 2000 jobs of each index for interactive charts, and estimate its powers from them.
+
+    From ``master_jobs``. For every ``n_index`` and 1 to 12 ``dioptres``, ``share_up_to`` is the part
+    of the ``sample_jobs`` that are no stronger; ``jobs`` is how many the sample stands for.
+    """
     master = read_table(spark, data_dir, "master_jobs")
-    return sampled_shares(publish_power_sample(master, work_folder(spark, "power-sample")))
+    return sampled_shares(publish_power_sample(master, output_dir or work_folder(spark, "power-sample")))
 
 
 def _prescription_values() -> list[Column]:

@@ -11,10 +11,11 @@ from lensmill.functions.names import from_file_name, to_file_name
 from lensmill.functions.optics import is_valid_job
 from lensmill.functions.point_lines import fits_on_a_line, line_time_ns, point_line
 from lensmill.functions.times import is_job_time
+from lensmill.operators.fingerprints import CopyMismatch, fingerprint
 from lensmill.operators.messages import WIRE_JOB, wire_fields
 from lensmill.schemas import MASTER_JOB
 from lensmill.session import work_folder
-from lensmill.sinks.folders import TEXT_LINES, Layout, Location, drafting
+from lensmill.sinks.folders import TEXT_LINES, Layout
 from lensmill.sinks.published import PublishedTable
 from lensmill.sources.landing import LandingZone
 from lensmill.sources.tables import read_table
@@ -29,7 +30,7 @@ class JsonExport:
         self._table = PublishedTable(spark, path, self._LAYOUT, set_aside=Layout(MASTER_JOB))
 
     def write(self, master: DataFrame) -> None:
-        """The master data is stored run by run already, so its rows reach their folders without a shuffle."""
+        """The master data is stored run by run, so its rows reach their folders without a shuffle."""
         folder = to_file_name(F.col("run_dir")).alias("run_dir")
         jobs = master.where(is_valid_job()).select(*wire_fields(), folder)
         self._table.publish(jobs, set_aside=master.where(~is_valid_job()))
@@ -59,12 +60,14 @@ class PointBackfill:
         self._table = PublishedTable(spark, path, TEXT_LINES, set_aside=Layout(MASTER_JOB))
 
     def write(self, master: DataFrame) -> None:
+        """A job needs a usable time, lab and index to become a line, but no prescription."""
         ts_ms, lab_id, n_index = F.col("ts_ms"), F.col("lab_id"), F.col("n_index")
         has_line = is_job_time(ts_ms) & fits_on_a_line(lab_id) & fits_on_a_line(n_index)
         lines = master.where(has_line).select(point_line(ts_ms, lab_id, n_index))
         self._table.publish(lines, set_aside=master.where(~has_line))
 
     def read(self) -> DataFrame:
+        """The lines of all files, each with its time."""
         line = F.col("value")
         return self._table.read().select(line_time_ns(line).alias("ts_ns"), line.alias("point_line"))
 
@@ -74,36 +77,51 @@ class PointBackfill:
 
 
 def copy_text_files(spark: SparkSession, paths: Sequence[str], target_path: str) -> DataFrame:
-    """Copy the lines of many files, unparsed, into one new folder and return them from there.
+    """Publish the lines of many files, unparsed, as one data set and return them from there.
 
-    Without any line the target isn't created.
+    The copy is read back and compared with the files first. Without any line the target isn't created.
     """
     lines = spark.read.text(list(paths))
     if lines.isEmpty():
-        return TEXT_LINES.read(spark, [])
-    target = Location(spark, target_path)
-    with drafting(target) as draft:
-        TEXT_LINES.write(lines, draft)
-    return TEXT_LINES.read(spark, [target])
+        return lines
 
+    def verify(copy: DataFrame) -> None:
+        if fingerprint(copy) != fingerprint(lines):
+            raise CopyMismatch(f"The lines copied to {target_path} differ from those of the files.")
 
-def master_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the valid jobs of the history as JSON lines, and load all folders back."""
-    export = JsonExport(spark, work_folder(spark, "json-export"))
+    return PublishedTable(spark, target_path, TEXT_LINES).publish(lines, verify=verify).read()
+
+
+def master_json_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the valid jobs of the history as JSON lines, and load all folders back.
+
+    The export lets any consumer of the enriched topic read ``master_jobs`` too. What comes back is
+    every valid job with its ``run_dir`` and its values unchanged, except that JSON can't hold an
+    addition that is NaN or infinite. Invalid rows are set aside next to the export.
+    """
+    export = JsonExport(spark, output_dir or work_folder(spark, "json-export"))
     export.write(read_table(spark, data_dir, "master_jobs"))
     return export.read()
 
 
-def line_protocol_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a point line for every job of the history, so that monitoring can be rebuilt."""
-    backfill = PointBackfill(spark, work_folder(spark, "point-backfill"))
+def line_protocol_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a point line for every job of the history, so that monitoring can be rebuilt.
+
+    From ``master_jobs``. Returns each written ``point_line`` with its time as ``ts_ns``; the rows
+    that no line can express are set aside next to the text files.
+    """
+    backfill = PointBackfill(spark, output_dir or work_folder(spark, "point-backfill"))
     backfill.write(read_table(spark, data_dir, "master_jobs"))
     return backfill.read()
 
 
-def landing_files_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the recorded landing zone's data files to one place, and count each line of the copy."""
-    root = work_folder(spark, "landing-copy")
+def landing_files_copy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Copy the recorded landing zone's data files to one place, and count each line of the copy.
+
+    From ``landing_lines``. Nothing is parsed, so bad and empty lines are kept as evidence. Returns
+    every distinct ``line_text`` with its number of ``copies``.
+    """
+    root = output_dir or work_folder(spark, "landing-copy")
     landing = LandingZone(spark, f"{root}/landing")
     landing.restore(read_table(spark, data_dir, "landing_lines"))
     copy = copy_text_files(spark, landing.data_files(), f"{root}/copy")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cache
+from string import ascii_lowercase, ascii_uppercase
 from zoneinfo import available_timezones
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,8 +17,6 @@ from lensmill.sources.tables import read_table
 
 UNKNOWN_COUNTRY = "unknown"
 
-_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
 
 def daily_production_by_country(master: DataFrame, labs: DataFrame) -> DataFrame:
     """Valid jobs and producing labs by country, index and the lab's own calendar day.
@@ -25,7 +24,8 @@ def daily_production_by_country(master: DataFrame, labs: DataFrame) -> DataFrame
     A lab that isn't registered, or has no usable zone, keeps its jobs: they count in UTC days.
     """
     places = labs.select("lab_id", "country", _iana_zone(F.col("time_zone")).alias("zone"))
-    jobs = master.where(is_valid_job() & is_job_time(F.col("ts_ms"))).join(as_lookup(places), "lab_id", "left")
+    timed = master.where(is_valid_job() & is_job_time(F.col("ts_ms")))
+    jobs = timed.join(as_lookup(places), "lab_id", "left")
     per_lab = jobs.groupBy(
         F.coalesce("country", F.lit(UNKNOWN_COUNTRY)).alias("country"),
         local_day(F.col("ts_ms"), F.coalesce("zone", F.lit("UTC"))).alias("local_day"),
@@ -48,7 +48,7 @@ def audit_lab_ids(master: DataFrame, labs: DataFrame) -> DataFrame:
         licences=labs.withColumn("count", F.lit(1)),
     )
     is_registered = F.col("licences") > 0
-    spellings = Window.partitionBy(F.translate(F.trim("lab_id"), _UPPER_CASE, _UPPER_CASE.lower()))
+    spellings = Window.partitionBy(F.translate(F.trim("lab_id"), ascii_uppercase, ascii_lowercase))
     own_id = F.when(is_registered, F.col("lab_id"))
     matched = ids.withColumn("registered_id", F.coalesce(own_id, F.min(own_id).over(spellings)))
     status = (
@@ -61,13 +61,21 @@ def audit_lab_ids(master: DataFrame, labs: DataFrame) -> DataFrame:
 
 
 def country_daily_production(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily production per country and index, with each day taken in the lab's own time zone."""
+    """Daily production per country and index, with each day taken in the lab's own time zone.
+
+    From ``master_jobs`` and ``labs``. Each ``country``, ``local_day`` and ``n_index`` has its ``count``
+    of jobs and the number of ``labs`` that made them. Labs that the register can't place count as "unknown".
+    """
     master, labs = (read_table(spark, data_dir, name) for name in ("master_jobs", "labs"))
     return daily_production_by_country(master, labs)
 
 
 def lab_registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find misspelt lab ids that split counts, senders without a licence and labs that never produce."""
+    """Find misspelt lab ids that split counts, senders without a licence and labs that never produce.
+
+    Every ``lab_id`` of ``master_jobs`` or ``labs`` has its number of rows as ``jobs``, a ``status``
+    (see ``audit_lab_ids``) and the ``registered_id`` under which its jobs belong, if there is one.
+    """
     master, labs = (read_table(spark, data_dir, name) for name in ("master_jobs", "labs"))
     return audit_lab_ids(master, labs)
 

@@ -28,6 +28,7 @@ class Leaderboards:
         self._table = PublishedTable(spark, path, self._LAYOUT)
 
     def refresh(self, index_view: DataFrame, size: int = BOARD_SIZE) -> None:
+        """Replace the boards with the ``size`` leading labs of each index."""
         boards = top_places(index_view, ["n_index"], board_order("count"), size)
         self._table.publish(boards.withColumn("board", F.md5("n_index")))
 
@@ -40,7 +41,7 @@ class Leaderboards:
 
 
 def daily_moves(master: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
-    """Each UTC day's boards, with the place that a lab had on the calendar day before, on the board or not."""
+    """Each UTC day's boards, with the place that a lab had the day before, on the board or below it."""
     timed = master.where(is_job_time(F.col("ts_ms")))
     daily = index_counts(timed, utc_day(F.col("ts_ms")).alias("job_day"))
     ranked = with_place(daily, ["job_day", "n_index"], board_order("count"))
@@ -54,13 +55,21 @@ def daily_moves(master: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
     )
 
 
-def index_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the eleven leading labs of every index over the whole history."""
-    boards = Leaderboards(spark, work_folder(spark, "leaderboards"))
+def index_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the eleven leading labs of every index over the whole history.
+
+    From ``master_jobs``. Each ``n_index`` has a board on which a ``lab`` takes its ``place`` by its
+    ``count`` of valid jobs; of two labs with the same count, the later in the alphabet leads.
+    """
+    boards = Leaderboards(spark, output_dir or work_folder(spark, "leaderboards"))
     boards.refresh(index_counts(read_table(spark, data_dir, "master_jobs")))
     return boards.read()
 
 
 def leaderboard_daily_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eleven leading labs of every index and day, and how many places each gained overnight."""
+    """The eleven leading labs of every index and day, and how many places each gained overnight.
+
+    From ``master_jobs``, by the UTC ``job_day`` of each job's own time. ``previous_place`` and
+    ``places_gained`` are null for a lab that made no lens of that index on the day before.
+    """
     return daily_moves(read_table(spark, data_dir, "master_jobs"))

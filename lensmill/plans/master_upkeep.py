@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lensmill.functions.names import from_file_name, to_file_name
 from lensmill.functions.optics import has_finite_power, index_band, job_meridian, prescription
 from lensmill.operators.counts import INDEX_KEY, index_counts, side_by_side
 from lensmill.plans.views import index_view_table
@@ -13,40 +12,20 @@ from lensmill.schemas import MASTER_JOB
 from lensmill.session import work_folder
 from lensmill.sinks.folders import Layout
 from lensmill.sinks.published import PublishedTable
-from lensmill.sources.tables import read_table
+from lensmill.sources.master import MasterData
+from lensmill.sources.tables import read_table, table_path
 
-DAILY_FOLDERS = Layout(f"{MASTER_JOB}, run_day string", partition_by=("run_day",))
 CLEANED_MASTER = Layout(f"{MASTER_JOB}, resent bigint")
 
 _PRESCRIPTION_FIELDS = ("sph", "cyl", "axis", "addition")
 
 
-class RowCountMismatch(RuntimeError):
-    """A copy of the master data doesn't have as many rows as the original."""
-
-
-def compact(master: DataFrame, path: str) -> DataFrame:
-    """Publish all rows in one folder per day of run, once their number is confirmed, and return the copy.
-
-    Rebalancing gives a quiet day one file and cuts a busy day into several of the advised size.
-    """
-    expected = master.count()
-
-    def verify(copy: DataFrame) -> None:
-        if (found := copy.count()) != expected:
-            raise RowCountMismatch(f"The master data has {expected} rows but its compacted copy has {found}.")
-
-    by_day = master.withColumn("run_day", to_file_name(F.substring("run_dir", 1, 8)))
-    table = PublishedTable(master.sparkSession, path, DAILY_FOLDERS)
-    return table.publish(by_day.hint("rebalance", "run_day"), verify=verify).read()
-
-
 def describe_days(compacted: DataFrame) -> DataFrame:
-    """What each folder of a compacted copy holds. Distinct values are counted among runs and labs, not jobs."""
+    """What each day of a compacted copy holds. Distinct values are counted among runs and labs, not jobs."""
     per_run_and_lab = compacted.groupBy("run_day", "run_dir", "lab_id").agg(
         F.count("*").alias("jobs"), F.min("ts_ms").alias("min_ts_ms"), F.max("ts_ms").alias("max_ts_ms")
     )
-    return per_run_and_lab.groupBy(from_file_name(F.col("run_day")).alias("run_day")).agg(
+    return per_run_and_lab.groupBy("run_day").agg(
         F.count_distinct("run_dir").alias("runs"),
         F.sum("jobs").alias("jobs"),
         F.count_distinct("lab_id").alias("labs"),
@@ -81,21 +60,27 @@ def drop_copies(master: DataFrame) -> DataFrame:
     time that would be a guess, and such rows all stay. Copies are counted, never ranked, so a job
     that was replayed a billion times leaves each task as one row per run.
     """
-    job = ("lab_id", "ts_ms", "n_index", *_PRESCRIPTION_FIELDS)
-    timed = master.where(F.col("ts_ms").isNotNull()).select("*", "prescription.*")
-    per_run = timed.groupBy(*job, "run_dir").agg(
-        (F.count("*") - 1).alias("resent"), F.bool_or(F.col("prescription").isNotNull()).alias("is_prescribed")
+    job = ("ts_ms", "lab_id", "n_index", *_PRESCRIPTION_FIELDS)
+    has_time, is_prescribed = F.col("ts_ms").isNotNull(), F.col("prescription").isNotNull()
+    first_runs = (
+        master.where(has_time)
+        .select("*", "prescription.*")
+        .groupBy(*job, "run_dir")
+        .agg((F.count("*") - 1).alias("resent"), F.bool_or(is_prescribed).alias("is_prescribed"))
+        # Hardly two of these rows in a task are the same job; combining them first would only cost a sort.
+        .repartition(*job)
+        .groupBy(*job)
+        .agg(F.min(F.struct("run_dir", "resent", "is_prescribed")).alias("first"))
     )
-    first_run = per_run.groupBy(*job).agg(F.min(F.struct("run_dir", "resent", "is_prescribed")).alias("first"))
     values = F.when(F.col("first.is_prescribed"), prescription(*map(F.col, _PRESCRIPTION_FIELDS)))
-    kept = first_run.select(
+    kept = first_runs.select(
         "lab_id", "ts_ms", values.alias("prescription"), "n_index", "first.run_dir", "first.resent"
     )
-    return kept.unionByName(master.where(F.col("ts_ms").isNull()).withColumn("resent", F.lit(0)))
+    return kept.unionByName(master.where(~has_time).withColumn("resent", F.lit(0)))
 
 
 def copies_report(master: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Per run: its rows, those kept, those ``replayed`` from an earlier run and those ``resent`` within it."""
+    """Per run: its rows, those kept, those ``replayed`` from an earlier run and those ``resent`` in it."""
     nothing = F.lit(0)
     before = master.select("run_dir", F.lit(1).alias("jobs"), nothing.alias("kept"), nothing.alias("resent"))
     after = cleaned.select("run_dir", nothing.alias("jobs"), F.lit(1).alias("kept"), "resent")
@@ -112,25 +97,37 @@ def copies_report(master: DataFrame, cleaned: DataFrame) -> DataFrame:
     )
 
 
-def master_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the master data's run folders into one folder per day, and describe each."""
-    master = read_table(spark, data_dir, "master_jobs")
-    return describe_days(compact(master, work_folder(spark, "compacted-master")))
+def master_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Compact the master data's run folders into one folder per day, and describe each.
+
+    Every row of ``master_jobs`` is kept as it is; later recounts just open fewer files. Each ``run_day``
+    has its numbers of ``runs``, ``jobs`` and ``labs`` and its job times from ``min_ts_ms`` to ``max_ts_ms``.
+    """
+    path = output_dir or work_folder(spark, "compacted-master")
+    return describe_days(MasterData(spark, path, history=table_path(data_dir, "master_jobs")).compact())
+
 
+def master_index_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the history with every index recomputed, refresh the index view and report the change.
 
-def master_index_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the history with every index recomputed, refresh the index view and report the change."""
-    root = work_folder(spark, "repaired-master")
+    This is how ``master_jobs`` is put right after a faulty enrichment or a change of the bands. Each
+    ``n_index`` and ``lab`` has its ``old_count``, its ``new_count`` and the jobs ``filled`` in that had none.
+    """
+    root = output_dir or work_folder(spark, "repaired-master")
     master = read_table(spark, data_dir, "master_jobs")
     repaired = PublishedTable(spark, f"{root}/master", Layout(MASTER_JOB)).publish(repair_indexes(master))
     view = index_view_table(spark, f"{root}/index_view").publish(index_counts(repaired.read()))
     return repair_report(master, view.read())
 
 
-def master_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the history without resent and replayed jobs, and report how many each run brought."""
+def master_replay_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the history without resent and replayed jobs, and report how many each run brought.
+
+    The ``jobs`` of each ``run_dir`` of ``master_jobs`` are split into those ``kept``, those ``replayed``,
+    which point to a batch run that was repeated, and those ``resent``, which point to a sender.
+    """
     master = read_table(spark, data_dir, "master_jobs")
-    table = PublishedTable(spark, work_folder(spark, "cleaned-master"), CLEANED_MASTER)
+    table = PublishedTable(spark, output_dir or work_folder(spark, "cleaned-master"), CLEANED_MASTER)
     return copies_report(master, table.publish(drop_copies(master)).read())
 
 

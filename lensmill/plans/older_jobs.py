@@ -10,17 +10,16 @@ from lensmill.functions.optics import index_band, is_valid_job, job_meridian
 from lensmill.operators.counts import POWER_KEY, power_counts, side_by_side
 from lensmill.operators.designs import PRODUCT, design_job_ms, flatten_designs, producing_lab, product_entries
 from lensmill.operators.evaluation import with_columns_once
+from lensmill.operators.fingerprints import fingerprint
 from lensmill.operators.ranking import BOARD_SIZE, top_places
 from lensmill.plans.views import power_view_table
 from lensmill.schemas import TABLES
 from lensmill.session import work_folder
 from lensmill.sinks.folders import Layout
-from lensmill.sinks.published import ROWS, PublishedTable, Version
+from lensmill.sinks.published import QUARANTINE, ROWS, PublishedTable, Version
 from lensmill.sources.master import MasterData
 from lensmill.sources.tables import read_table, table_path
 
-QUARANTINE = "quarantine"
-
 ARCHIVED_JOBS = Layout(
     "archive_id bigint, job_no int, ts_ms bigint, lab_id string, sph double, cyl double, axis int, "
     "addition double, n_index string, product_id bigint, designs int"
@@ -73,7 +72,7 @@ def backfill(design_jobs: DataFrame, master: MasterData) -> str:
     jobs are recognised however they are ordered or stored, and are not appended again. Those without
     a lab or a finite power go to ``MASTER/quarantine/ORIGIN``.
     """
-    origin = f"backfill{_fingerprint(design_jobs)}"
+    origin = f"backfill{fingerprint(design_jobs)}"
     if not master.has(origin):
         jobs = design_jobs.withColumns(
             {
@@ -90,28 +89,48 @@ def backfill(design_jobs: DataFrame, master: MasterData) -> str:
 
 
 def backfill_quarantine(spark: SparkSession, master: MasterData, origin: str) -> PublishedTable:
+    """The design jobs that the backfill of that origin could not use."""
     return PublishedTable(spark, f"{master.path}/quarantine/{origin}", Layout(TABLES["design_jobs"]))
 
 
-def legacy_documents_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert the archived JSON documents to a table with today's job columns."""
+def legacy_documents_normalise(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Convert the archived JSON documents to a table with today's job columns.
+
+    From ``legacy_documents``. A job is found again by its ``archive_id`` and its ``job_no`` in that
+    document. The two older forms hold different things, so whatever a job lacks or garbles is null and
+    the rest of it is kept; ``designs`` is the length of its list of designs.
+    """
     documents = read_table(spark, data_dir, "legacy_documents")
-    return normalise_documents(documents, work_folder(spark, "archived-jobs")).read()
+    return normalise_documents(documents, output_dir or work_folder(spark, "archived-jobs")).read()
 
 
 def design_jobs_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every lens design of the older jobs with the job's time, lab and product key."""
+    """List every lens design of the older jobs with the job's time, lab and product key.
+
+    Turns the nested ``design_jobs`` into plain rows for tools that can't read lists. Times of either
+    notation become ``ts_ms``, and no job is lost: one without designs has a row with null ``design_no``.
+    """
     return flatten_designs(read_table(spark, data_dir, "design_jobs"))
 
 
 def top_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eleven most made lens products of each country, with their shares."""
+    """The eleven most made lens products of each country, with their shares.
+
+    From ``design_jobs``. A product is a ``design_name`` with a ``design_type``, and takes its ``place``
+    in a ``country`` by its ``count``. Its ``share`` is of all that the country made, not only of the eleven.
+    """
     return top_products(read_table(spark, data_dir, "design_jobs"))
 
 
-def legacy_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the design jobs to the history, refresh the power view and show what they added to it."""
-    root = work_folder(spark, "backfill")
+def legacy_backfill_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Append the design jobs to the history, refresh the power view and show what they added to it.
+
+    The usable ``design_jobs`` become one more run on top of ``master_jobs``. Returns the new view, in
+    which ``backfilled`` is the part of each key's ``count`` that came from them.
+    """
+    root = output_dir or work_folder(spark, "backfill")
     master = MasterData(spark, f"{root}/master", history=table_path(data_dir, "master_jobs"))
     origin = backfill(read_table(spark, data_dir, "design_jobs"), master)
     view = power_view_table(spark, f"{root}/batch_view").publish(power_counts(master.read()))
@@ -132,10 +151,3 @@ def _archived_values(job: Json) -> list[Column]:
         job["product_id"].integer().alias("product_id"),
         F.coalesce(F.array_size(job["design"].elements()), F.lit(0)).alias("designs"),
     ]
-
-
-def _fingerprint(rows: DataFrame) -> str:
-    """A digest of a table that doesn't depend on the order of its rows."""
-    row_hash = F.xxhash64(*rows.columns).cast("decimal(38, 0)")
-    count, total = rows.agg(F.count("*"), F.coalesce(F.sum(row_hash), F.lit(0))).first()
-    return f"{count}x{int(total) % 2**64:016x}"

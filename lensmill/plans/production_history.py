@@ -26,7 +26,7 @@ RESOLUTIONS = Layout(
 
 
 def downsample(points: DataFrame, width_minutes: Sequence[int] = WIDTH_MINUTES) -> DataFrame:
-    """Production and points per lab and bucket at each width. Only the finest buckets are made from points."""
+    """Production and points per lab and bucket at each width. Wider buckets are made from the finest."""
     finest = bucket_of_ns(F.col("ts_ns"), math.gcd(*width_minutes) * MINUTE)
     at_every_width = (
         production_points(points)
@@ -67,25 +67,39 @@ def reconcile(master: DataFrame, points: DataFrame, hours: range) -> DataFrame:
     monitored = production_in_hours(points, hours).withColumnRenamed("amount", "count")
     difference = F.col("production") - F.col("jobs")
     status = F.when(difference == 0, "match").when(difference < 0, "under").otherwise("over")
-    return side_by_side(["hour", "lab"], jobs=jobs, production=monitored).select(
-        hour_start(F.col("hour")), "lab", "jobs", "production", difference.alias("difference"), status.alias("status")
+    return (
+        side_by_side(["hour", "lab"], jobs=jobs, production=monitored)
+        .select(hour_start(F.col("hour")), "lab", "jobs", "production")
+        .withColumns({"difference": difference, "status": status})
     )
 
 
-def production_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all production at four resolutions, each in a folder of its own, for the longer ranges."""
+def production_downsample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store all production at four resolutions, each in a folder of its own, for the longer ranges.
+
+    From ``production_points``. At a ``width_minutes`` of 5, 10, 60 and 1440, every ``bucket_start`` and
+    ``lab`` that has ``points`` gets their number and their summed ``production``.
+    """
     resolutions = downsample(read_table(spark, data_dir, "production_points"))
-    table = PublishedTable(spark, work_folder(spark, "resolutions"), RESOLUTIONS)
+    table = PublishedTable(spark, output_dir or work_folder(spark, "resolutions"), RESOLUTIONS)
     return table.publish(resolutions).read().select(*resolutions.columns)
 
 
 def production_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which a lab made under a quarter of what it usually makes at that time of day."""
+    """The hours in which a lab made under a quarter of what it usually makes at that time of day.
+
+    From ``production_points``. An alert names the ``lab`` and ``hour_start`` with the ``production`` and
+    the ``usual`` one. Hours that the store saw only in part, and those that are always quiet, never alert.
+    """
     points = read_table(spark, data_dir, "production_points")
     return drop_alerts(points, Reception.of(points).whole_hours())
 
 
 def jobs_points_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare monitoring with the master data over the monitored hours, to find lost and doubled points."""
+    """Compare monitoring with the master data over the monitored hours, to find lost and doubled points.
+
+    Each ``hour_start`` and ``lab`` has its ``jobs`` in ``master_jobs`` and its ``production`` in
+    ``production_points``. By their ``difference`` monitoring is a "match", "under" or "over" in ``status``.
+    """
     points = read_table(spark, data_dir, "production_points")
     return reconcile(read_table(spark, data_dir, "master_jobs"), points, Reception.of(points).whole_hours())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lensmill.functions.optics import POWER_STEP, has_finite_power, index_band, is_finite, job_meridian
+from lensmill.functions.optics import has_finite_power, index_band, is_finite, is_off_grid, job_meridian
 from lensmill.functions.times import LATEST_JOB_MS
 from lensmill.operators.ranking import share_within
 from lensmill.sources.tables import read_table
@@ -33,16 +33,13 @@ def job_faults() -> dict[str, Column]:
     sph, cyl, axis, addition = (F.col(f"prescription.{name}") for name in ("sph", "cyl", "axis", "addition"))
     ts_ms = F.col("ts_ms")
 
-    def off_grid(power: Column) -> Column:
-        return is_finite(power) & (power % POWER_STEP != 0)
-
     def outside(power: Column, least: float, greatest: float) -> Column:
         return is_finite(power) & ~power.between(least, greatest)
 
     return {
         "no_index": F.col("n_index").isNull(),
         "no_power": ~has_finite_power(),
-        "off_grid": off_grid(sph) | off_grid(cyl) | off_grid(addition),
+        "off_grid": is_off_grid(sph) | is_off_grid(cyl) | is_off_grid(addition),
         "plus_cyl": is_finite(cyl) & (cyl > 0),
         "out_of_range": (
             outside(sph, -GREATEST_POWER, GREATEST_POWER)
@@ -61,10 +58,18 @@ def count_faults(master: DataFrame) -> DataFrame:
 
 
 def index_band_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where each lab's recorded indexes differ from those that the power bands give."""
+    """Show where each lab's recorded indexes differ from those that the power bands give.
+
+    From ``master_jobs``. Each ``lab``, recorded ``n_index`` and ``band`` has its ``count``, its ``share``
+    of the lab and whether the record ``agrees``. A power that is not a number has the band "0".
+    """
     return audit_index_bands(read_table(spark, data_dir, "master_jobs"))
 
 
 def prescription_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each lab's missing values, odd prescriptions and wrong clocks."""
+    """Count each lab's missing values, odd prescriptions and wrong clocks.
+
+    Covers every row of ``master_jobs``, also those that no view counts. A ``lab`` has its ``jobs`` and
+    one column for each of the ``job_faults``.
+    """
     return count_faults(read_table(spark, data_dir, "master_jobs"))

@@ -2,98 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lensmill.functions.point_lines import point_from_parts, split_point_line
-from lensmill.operators.counts import upsert_outcome
-from lensmill.operators.evaluation import with_columns_once
-from lensmill.operators.points import is_complete_point
-from lensmill.session import work_folder
-from lensmill.sinks.folders import Layout
-from lensmill.sinks.published import PublishedTable
+from lensmill.operators.points import POINT, by_point, is_complete_point
 from lensmill.sources.tables import read_table
 
-POINT = ("series", "lab_id", "n_index", "ts_ns")
-
 
 def last_writes(points: DataFrame) -> DataFrame:
-    """Each point's winning write, how often it was written and how much production was overwritten."""
-    writes = points.where(is_complete_point()).groupBy(*POINT)
-    summed = writes.agg(
+    """Each point's winning write; of writes received at the same moment that is the largest."""
+    summed = by_point(points.where(is_complete_point())).agg(
         F.max(F.struct("received_at", "amount")).alias("last"),
         F.count("*").alias("writes"),
         F.sum("amount").alias("written"),
     )
-    overwritten = F.col("written") - F.col("last.amount")
-    return summed.select(*POINT, "last.amount", "last.received_at", "writes", overwritten.alias("overwritten"))
-
-
-def parse_posts(posts: DataFrame) -> DataFrame:
-    """One row per non-empty line of the posted bodies, with its point's columns and ``is_good``."""
-    lines = posts.select("post_id", "received_at", F.posexplode(F.split("body", "\n")).alias("line_no", "line"))
-    split = with_columns_once(lines.where(F.col("line") != ""), parts=split_point_line(F.col("line")))
-    parsed = split.withColumns(point_from_parts(F.col("parts"))).drop("parts")
-    return parsed.withColumn("is_good", F.col("amount").isNotNull() & F.col("ts_ns").isNotNull())
+    overwritten = (F.col("written") - F.col("last.amount")).alias("overwritten")
+    return summed.select(*POINT, "last.amount", "last.received_at", "writes", overwritten)
 
 
-class StoredSeries:
-    """The time series into which posted lines are merged; it starts from a log of earlier writes.
+def points_last_write_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce the log of writes to the points that a time-series store would keep.
 
-    Each point keeps the rank of the write that won it, so posts may be merged in any order and
-    any number of times with the same result.
+    From ``production_points``, of every series. Lenses that are sent together share their tags and time
+    and so hide each other in the store: beside its ``amount`` and ``received_at`` a point has its number
+    of ``writes`` and the production that was ``overwritten`` in this way.
     """
-
-    _ROWS = Layout(
-        "series string, lab_id string, n_index string, ts_ns bigint, outcome string, write struct<"
-        "is_posted: boolean, received_at: timestamp, post_id: bigint, line_no: int, amount: bigint>"
-    )
-    _QUARANTINE = Layout("post_id bigint, line_no int, line string")
-
-    def __init__(self, path: str, earlier_writes: DataFrame):
-        spark = earlier_writes.sparkSession
-        self._table = PublishedTable(spark, path, self._ROWS, quarantine=self._QUARANTINE)
-        self._earlier_writes = earlier_writes
-
-    def merge(self, posts: DataFrame) -> None:
-        """Publish the series with the posts' good lines, and add their bad lines to the quarantine."""
-        version = self._table.current()
-        stored = version.read() if version.number else self._logged_points()
-        lines = parse_posts(posts)
-        posted = lines.where("is_good").withColumn("write", _ranked_write(is_posted=True))
-        writes = stored.select(*POINT, "write", F.lit(False).alias("is_new")).unionByName(
-            posted.select(*POINT, "write", F.lit(True).alias("is_new"))
-        )
-        outcome = upsert_outcome(was_stored=~F.bool_and("is_new"), is_changed=F.bool_or("is_new"))
-        merged = writes.groupBy(*POINT).agg(outcome.alias("outcome"), F.max("write").alias("write"))
-        bad_lines = lines.where(~F.col("is_good")).select("post_id", "line_no", "line")
-        self._table.publish(merged, quarantine=version.read("quarantine").unionByName(bad_lines).distinct())
-
-    def read(self) -> DataFrame:
-        """The points, with what the last merge did to each."""
-        return self._table.read().select(*POINT, "write.amount", "outcome")
-
-    def quarantine(self) -> DataFrame:
-        return self._table.read("quarantine")
-
-    def _logged_points(self) -> DataFrame:
-        no_post = {"post_id": F.lit(0).cast("bigint"), "line_no": F.lit(0)}
-        logged = self._earlier_writes.where(is_complete_point()).withColumns(no_post)
-        return logged.withColumn("write", _ranked_write(is_posted=False))
-
-
-def points_last_write_wins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the log of writes to the points that a time-series store would keep."""
     return last_writes(read_table(spark, data_dir, "production_points"))
-
-
-def point_posts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the posted point lines and merge them into the stored time series."""
-    series = StoredSeries(work_folder(spark, "series"), read_table(spark, data_dir, "production_points"))
-    series.merge(read_table(spark, data_dir, "point_posts"))
-    return series.read()
-
-
-def _ranked_write(is_posted: bool) -> Column:
-    """A write as a struct whose order is the order of precedence."""
-    return F.struct(F.lit(is_posted).alias("is_posted"), "received_at", "post_id", "line_no", "amount")

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lensmill.operators.counts import POWER_KEY, index_from_power, merge_views, power_counts
-from lensmill.operators.messages import keyed_messages
+from lensmill.operators.counts import index_from_power, merge_views, power_counts
 from lensmill.plans.batch_layer import covered_speed_batch
 from lensmill.plans.views import power_view_table
 from lensmill.schemas import TOTAL_VIEW
 from lensmill.session import work_folder
 from lensmill.sinks.folders import Layout
 from lensmill.sinks.published import PublishedTable
-from lensmill.sources.tables import read_table
-from lensmill.streaming.speed import RealTimeView
+from lensmill.sources.tables import read_table, stream_table
+from lensmill.streaming.speed import PowerCounter, RealTimeView
+
+
+def total_table(spark: SparkSession, path: str) -> PublishedTable:
+    """The served total, as its consumers open it."""
+    return PublishedTable(spark, path, Layout(TOTAL_VIEW))
 
 
 class ServingLayer:
@@ -32,7 +36,7 @@ class ServingLayer:
         *,
         known_keys_only: bool = False,
     ):
-        self.total = PublishedTable(spark, total_path, Layout(TOTAL_VIEW))
+        self.total = total_table(spark, total_path)
         self._batch_view = batch_view
         self._realtime_view = realtime_view
         self._known_keys_only = known_keys_only
@@ -47,7 +51,8 @@ class ServingLayer:
         batch, realtime = batch_version.read(), self._realtime_view.read(uncovered)
         if self._known_keys_only and (batch.isEmpty() or realtime.isEmpty()):
             return False
-        self.total.publish(merge_views(batch, realtime, known_keys_only=self._known_keys_only), about=inputs)
+        total = merge_views(batch, realtime, known_keys_only=self._known_keys_only)
+        self.total.publish(total, about=inputs)
         return True
 
     def total_by_index(self) -> DataFrame:
@@ -55,23 +60,32 @@ class ServingLayer:
         return index_from_power(self.total.read())
 
 
-def serving_total_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the history's counts plus those of the live messages, for the keys of either."""
-    return _serve_recorded_tables(spark, data_dir, known_keys_only=False)
+def serving_total_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Serve the history's counts plus those of the live messages, for the keys of either.
+
+    ``master_jobs`` is counted into a stored batch view and ``job_messages`` into a stored real-time
+    view. For each ``meridian``, ``n_index`` and ``lab`` the published total has the first as
+    ``count_x``, the second as ``count_y``, with 0 for a side that lacks the key, and both as ``count``.
+    """
+    root = output_dir or work_folder(spark, "serving")
+    return _serve_recorded_tables(spark, data_dir, root, known_keys_only=False)
+
 
+def serving_total_left(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Serve the history's counts plus those of the live messages, for the history's keys only.
 
-def serving_total_left(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the history's counts plus those of the live messages, for the history's keys only."""
-    return _serve_recorded_tables(spark, data_dir, known_keys_only=True)
+    This is ``serving_total_refresh`` for consumers that can't take a key before a batch run has seen
+    it. While either view is empty nothing is published, and the total stays as it was.
+    """
+    root = output_dir or work_folder(spark, "serving")
+    return _serve_recorded_tables(spark, data_dir, root, known_keys_only=True)
 
 
-def _serve_recorded_tables(spark: SparkSession, data_dir: str, known_keys_only: bool) -> DataFrame:
-    root = work_folder(spark, "serving")
+def _serve_recorded_tables(spark: SparkSession, data_dir: str, root: str, known_keys_only: bool) -> DataFrame:
     batch_view = power_view_table(spark, f"{root}/batch_view")
     batch_view.publish(power_counts(read_table(spark, data_dir, "master_jobs")))
-    realtime_view = RealTimeView.by_power(spark, f"{root}/speed")
-    live_jobs = keyed_messages(read_table(spark, data_dir, "job_messages"))
-    realtime_view.append(live_jobs.groupBy(*POWER_KEY).count(), batch_id=0)
-    serving = ServingLayer(spark, batch_view, realtime_view, f"{root}/total", known_keys_only=known_keys_only)
+    live = PowerCounter(spark, f"{root}/speed")
+    live.drain(stream_table(spark, data_dir, "job_messages"))
+    serving = ServingLayer(spark, batch_view, live.view, f"{root}/total", known_keys_only=known_keys_only)
     serving.refresh()
     return serving.total.read()

@@ -12,11 +12,9 @@ from lensmill.operators.ranking import share_within
 from lensmill.schemas import JOB, JOB_COLUMNS, REJECTED_RECORD
 from lensmill.session import work_folder
 from lensmill.sinks.folders import Layout
-from lensmill.sinks.published import ROWS, PublishedTable, Version
+from lensmill.sinks.published import QUARANTINE, ROWS, PublishedTable, Version
 from lensmill.sources.tables import read_table
 
-QUARANTINE = "quarantine"
-
 # Offsets are merged in blocks of 2**21, those in blocks of 2**42, and those over all 64 bits.
 OFFSET_BLOCK_BITS = (21, 42)
 
@@ -71,9 +69,14 @@ def audit_offsets(records: DataFrame, block_bits: Sequence[int] = OFFSET_BLOCK_B
     )
 
 
-def message_decode_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the enriched messages, set the bad ones aside with a reason, and list what became of each."""
-    decoded = publish_decoded(read_table(spark, data_dir, "job_messages"), work_folder(spark, "decoded-jobs"))
+def message_decode_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Type the enriched messages, set the bad ones aside with a reason, and list what became of each.
+
+    Every record of ``job_messages`` comes back with its position and a ``status``: "ok" with the job's
+    values, or else "malformed", "bad_lab", "bad_index" or "bad_prescription" without any.
+    """
+    records = read_table(spark, data_dir, "job_messages")
+    decoded = publish_decoded(records, output_dir or work_folder(spark, "decoded-jobs"))
     jobs = decoded.read().select(
         *POSITION, F.lit(OK).alias("status"), "ts_ms", "lab_id", "n_index", "prescription.*"
     )
@@ -82,7 +85,12 @@ def message_decode_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the partitions of the raw and the enriched topic for missing offsets, pauses and uneven load."""
+    """Check the partitions of the raw and the enriched topic for missing offsets, pauses and uneven load.
+
+    Each partition of ``raw_messages`` and ``job_messages`` has its ``records`` and their ``share`` of the
+    topic, its ``first_offset`` and ``last_offset``, the ``holes`` between them with the offsets ``missing``
+    in all of those, and the ``longest_pause_us`` from one record to the next.
+    """
     raw, enriched = (
         read_table(spark, data_dir, name).withColumn("source_table", F.lit(name))
         for name in ("raw_messages", "job_messages")

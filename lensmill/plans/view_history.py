@@ -35,7 +35,7 @@ class PowerViewHistory:
         return sum_by(self._table.read().where(F.col("run_dir") <= run_dir), POWER_KEY, "count")
 
     def summary(self) -> DataFrame:
-        """Per run, what it changed and how large the view then was. The running sums see one row per run."""
+        """Per run, what it changed and how large the view then was. The windows see one row per run."""
         version = self._table.current()
         changes = version.read().unionByName(version.read("runs"), allowMissingColumns=True)
         runs = changes.groupBy("run_dir").agg(
@@ -64,6 +64,9 @@ class IncrementedPowerView:
         counts = Layout(f"meridian double, n_index string, lab string, {measures}")
         self._table = PublishedTable(spark, path, counts, applied=Layout("dir_name string"))
 
+    def exists(self) -> bool:
+        return self._table.current().number > 0
+
     def start_from(self, power_view: DataFrame) -> None:
         """Begin anew from a recount."""
         nothing = F.lit(0).cast("bigint")
@@ -95,17 +98,28 @@ class IncrementedPowerView:
         )
 
 
-def batch_view_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store what every batch run changed in the power view, and summarise each version."""
-    history = PowerViewHistory(spark, work_folder(spark, "view-history"))
+def batch_view_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store what every batch run changed in the power view, and summarise each version.
+
+    From ``master_jobs``. Each ``run_dir`` has its ``added_jobs``, the ``inserted_keys`` that it was the
+    first to bring and the ``updated_keys`` that were there already. ``view_keys`` and ``view_jobs`` give
+    the size of the view after it, which ``PowerViewHistory.as_of`` can read in full.
+    """
+    history = PowerViewHistory(spark, output_dir or work_folder(spark, "view-history"))
     history.rebuild(read_table(spark, data_dir, "master_jobs"))
     return history.summary()
 
 
-def view_upsert_increment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history's power view and add the landed folders to it, inserting keys that are new."""
-    view = IncrementedPowerView(spark, work_folder(spark, "incremented-view"))
-    view.start_from(power_counts(read_table(spark, data_dir, "master_jobs")))
+def view_upsert_increment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the history's power view and add the landed folders to it, inserting keys that are new.
+
+    A key has its ``old_count`` from ``master_jobs``, the jobs ``added`` by as many folders of
+    ``landing_lines`` as ``increments`` says, its ``count`` now and the ``outcome``: "insert", "update" or
+    "keep". Only the first run counts the history; later ones just add the folders that are new.
+    """
+    view = IncrementedPowerView(spark, output_dir or work_folder(spark, "incremented-view"))
+    if not view.exists():
+        view.start_from(power_counts(read_table(spark, data_dir, "master_jobs")))
     landed = keyed_messages(data_lines(read_table(spark, data_dir, "landing_lines")), "line_text")
     view.apply(landed.groupBy("dir_name", *POWER_KEY).count())
     return view.read()

@@ -17,10 +17,12 @@ POWER_DOCUMENTS = Layout("_id string, meridian double, index string, lab string,
 
 
 def index_view_table(spark: SparkSession, path: str) -> PublishedTable:
+    """A stored batch view of jobs by index and lab."""
     return PublishedTable(spark, path, Layout(INDEX_VIEW))
 
 
 def power_view_table(spark: SparkSession, path: str) -> PublishedTable:
+    """A stored batch view of jobs by meridian, index and lab."""
     return PublishedTable(spark, path, Layout(POWER_VIEW))
 
 
@@ -49,7 +51,7 @@ def most_produced(power_view: DataFrame, size: int = 5) -> DataFrame:
 
 
 def roll_up(power_view: DataFrame) -> DataFrame:
-    """The power view with its sums by index and lab, by index and over everything, named in ``view_level``."""
+    """The power view with its sums by index and lab, by index and over all, named in ``view_level``."""
     # A keyless row of count 0 makes the grand total exist when the view is empty.
     seed = power_view.sparkSession.range(1, numPartitions=1).select(F.col("id").alias("count"))
     level = F.array(*map(F.lit, ("power", "index_lab", "index", "all")))[F.bit_count(F.grouping_id())]
@@ -62,24 +64,39 @@ def roll_up(power_view: DataFrame) -> DataFrame:
     )
 
 
-def batch_index_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recount the history by index and lab, and publish that as the index batch view."""
-    view = index_view_table(spark, work_folder(spark, "index-view"))
+def batch_index_view(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Recount the history by index and lab, and publish that as the index batch view.
+
+    Each ``n_index`` and ``lab`` of ``master_jobs`` has its ``count`` of valid jobs. Indexes are taken
+    as the labs wrote them; ``master_index_repair`` is the job that corrects them.
+    """
+    view = index_view_table(spark, output_dir or work_folder(spark, "index-view"))
     return view.publish(index_counts(read_table(spark, data_dir, "master_jobs"))).read()
 
 
-def power_view_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the history's power view as JSON documents for a document store, and read them back."""
-    path = work_folder(spark, "power-documents")
+def power_view_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the history's power view as JSON documents for a document store, and read them back.
+
+    From ``master_jobs``. The files hold one object per line, with ``_id``, ``meridian``, ``index``,
+    ``lab`` and ``count``, ready for a bulk import. They come back with the power view's own columns.
+    """
+    path = output_dir or work_folder(spark, "power-documents")
     publish_power_documents(power_counts(read_table(spark, data_dir, "master_jobs")), path)
     return read_power_documents(spark, path)
 
 
 def top_power_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five combinations of power, index and lab that were made most often."""
+    """The five combinations of power, index and lab that were made most often.
+
+    From ``master_jobs``, each with its ``place`` and ``count``; among equal counts the lesser key leads.
+    """
     return most_produced(power_counts(read_table(spark, data_dir, "master_jobs")))
 
 
 def power_view_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history's counts at four levels, from single powers to the grand total, in one scan."""
+    """The history's counts at four levels, from single powers to the grand total, in one scan.
+
+    From ``master_jobs``. ``view_level`` is "power", "index_lab", "index" or "all", and the keys that a
+    level sums over are null. All levels come from the same counts, so a drill-down always adds up.
+    """
     return roll_up(power_counts(read_table(spark, data_dir, "master_jobs")))

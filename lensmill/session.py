@@ -17,10 +17,17 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streams share the session's compiled code instead of each compiling its own.
+    # Streams share the session's compiled code, and there is room for that of all of them.
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # A long batch run must not hold up the micro-batches that run beside it.
     "spark.scheduler.mode": "FAIR",
+    # A micro-batch is cached only while its outputs are written, too briefly for compression to pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # A cached aggregate gets as many partitions as its size calls for, not as many as its shuffle began with.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A task keeps a sketch for every lab in memory; at the default of 128 groups it would sort its input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
 }
 
 CLUSTER_DEFAULTS = {

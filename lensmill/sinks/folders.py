@@ -6,6 +6,7 @@ streaming checkpoints need: a file system that renames atomically. Nothing is ev
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -23,7 +26,9 @@ class Location:
         self.path = path.rstrip("/")
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        child = Location(self.spark, f"{self.path}/{name}")
+        child._files = self._files
+        return child
 
     @property
     def parent(self) -> Location:
@@ -101,6 +106,7 @@ def drafting(target: Location) -> Iterator[Location]:
     except Exception:
         draft.discard()
         raise
+    log.info("Committed %s", target.path)
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from lensmill.sinks.folders import Layout, Location, drafting
 
+# The main part of every table, and the side part in which several tables keep what they could not read.
 ROWS = "rows"
+QUARANTINE = "quarantine"
 
 _VERSION_PREFIX = "version="
 _ABOUT_FILE = "_about.json"

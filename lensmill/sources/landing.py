@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 from threading import Lock
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +23,9 @@ _SCHEME_AND_HOST = "^[^/]*(//[^/]*)?/"
 
 
 def data_lines(landing_lines: DataFrame) -> DataFrame:
-    """The rows of a recorded landing zone that come from data files."""
-    return landing_lines.where(F.col("file_name").startswith(DATA_FILE_PREFIX))
+    """The lines of a recorded landing zone's data files, as a reader of those files would get them."""
+    recorded = landing_lines.where(F.col("file_name").startswith(DATA_FILE_PREFIX))
+    return recorded.withColumn("line_text", F.explode(F.split("line_text", "\r\n?|\n")))
 
 
 class LandingZone:
@@ -62,26 +62,17 @@ class LandingZone:
             self._deliver(folder, dir_name, is_own)
 
     def restore(self, landing_lines: DataFrame) -> None:
-        """Write a recorded landing zone back as text files, with names made safe by ``to_file_name``."""
-        lines = landing_lines.select(
-            to_file_name(F.col("dir_name")).alias("dir_name"),
-            to_file_name(F.col("file_name")).alias("file_name"),
-            "line_no",
-            F.regexp_replace("line_text", "\r\n?", "\n").alias("line_text"),
-        )
-        draft = self._root / "_drafts" / uuid4().hex
-        (
-            lines.hint("rebalance", "dir_name", "file_name")
-            .sortWithinPartitions("dir_name", "file_name", "line_no")
-            .drop("line_no")
-            .write.partitionBy("dir_name", "file_name")
-            .text(draft.path)
-        )
-        for dir_name, folder in _partitions(draft, "dir_name"):
-            for file_name, pieces in _partitions(folder, "file_name"):
-                _name_file(pieces, folder / file_name)
-            self._deliver(folder, dir_name, is_own=True)
-        draft.discard()
+        """Write a recorded landing zone back as text files, with names made safe by ``to_file_name``.
+
+        A zone is restored once. A further call only delivers what an interrupted one left in its outbox.
+        """
+        outbox = self._root / "_outbox" / "restored"
+        is_own = not outbox.exists()
+        if is_own:
+            with drafting(outbox) as draft:
+                _write_recorded_files(landing_lines, draft)
+        for dir_name, folder in _partitions(outbox, "dir_name"):
+            self._deliver(folder, dir_name, is_own)
 
     def data_files(self) -> list[str]:
         """The paths of all data files of all folders."""
@@ -89,7 +80,8 @@ class LandingZone:
 
     def read(self) -> DataFrame:
         """The lines of the data files: ``(dir_name, file_name, line_text)``."""
-        return self._with_origin(TEXT_LINES.read(self._spark, [self._data_files] if self.data_files() else []))
+        patterns = [self._data_files] if self.data_files() else []
+        return self._with_origin(TEXT_LINES.read(self._spark, patterns))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The same lines as a stream, file by file as they appear."""
@@ -98,7 +90,7 @@ class LandingZone:
         return self._with_origin(reader.text(self._data_files.path))
 
     def clear(self, taken_in: Iterable[tuple[str, str]]) -> None:
-        """Remove those of the ``(dir_name, file_name)`` files that this zone wrote, and folders so emptied."""
+        """Remove those ``(dir_name, file_name)`` files that this zone wrote, and folders so emptied."""
         taken_in = set(taken_in)
         with self._lock:
             cleared = self._own_files.keys() & taken_in
@@ -136,6 +128,26 @@ class LandingZone:
                     self._own_folders[dir_name] = target
 
 
+def _write_recorded_files(landing_lines: DataFrame, target: Location) -> None:
+    """Write ``dir_name=FOLDER/FILE``. Rebalancing cuts a file that is too large for one task into pieces."""
+    lines = landing_lines.select(
+        to_file_name(F.col("dir_name")).alias("dir_name"),
+        to_file_name(F.col("file_name")).alias("file_name"),
+        "line_no",
+        F.regexp_replace("line_text", "\r\n?", "\n").alias("line_text"),
+    )
+    (
+        lines.hint("rebalance", "dir_name", "file_name")
+        .sortWithinPartitions("dir_name", "file_name", "line_no")
+        .drop("line_no")
+        .write.partitionBy("dir_name", "file_name")
+        .text(target.path)
+    )
+    for _, folder in _partitions(target, "dir_name"):
+        for file_name, pieces in _partitions(folder, "file_name"):
+            _name_file(pieces, folder / file_name)
+
+
 def _partitions(folder: Location, column: str) -> list[tuple[str, Location]]:
     """The values and folders of a write that was partitioned by ``column``."""
     prefix = f"{column}="

@@ -5,19 +5,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lensmill.functions.names import from_file_name, to_file_name
 from lensmill.functions.times import folder_label_now
+from lensmill.operators.fingerprints import CopyMismatch
 from lensmill.schemas import JOB_COLUMNS, MASTER_JOB
 from lensmill.sinks.folders import Layout, Location, drafting
+from lensmill.sinks.published import PublishedTable
 
 _RUN_PREFIX = "run_dir="
+_DAILY_FOLDERS = Layout(f"{MASTER_JOB}, run_day string", partition_by=("run_day",))
 
 
 class MasterData:
-    """Run folders under ``PATH/runs``, on top of an optional earlier ``history`` table.
+    """Run folders under ``PATH/runs``, on top of an optional ``history`` table that no longer grows.
 
-    The history is read where it lies and never copied or changed. A run folder is named after the
-    time of the run and the origin of its jobs, which is how a repeated append is recognised.
+    The history is read where it lies and never changed. A run folder is named after the time of
+    the run and the origin of its jobs, which is how a repeated append is recognised.
     """
 
     def __init__(self, spark: SparkSession, path: str, history: str | None = None):
@@ -25,6 +30,7 @@ class MasterData:
         self._spark = spark
         self._runs = Location(spark, path) / "runs"
         self._history = history
+        self._compacted = PublishedTable(spark, f"{path}/compacted", _DAILY_FOLDERS)
 
     def runs(self, origin: str | None = None) -> list[str]:
         """The appended runs, oldest first: all, or those of one origin."""
@@ -41,12 +47,14 @@ class MasterData:
         with drafting(self._runs / f"{_RUN_PREFIX}{folder_label_now()}_{origin}") as draft:
             jobs.select(*JOB_COLUMNS).write.parquet(draft.path)
 
-    def read(self, runs: Sequence[str] | None = None) -> DataFrame:
-        """The history with the given runs, or with all."""
-        appended = self.read_runs(self.runs() if runs is None else runs)
-        if self._history is None:
-            return appended
-        return self._spark.read.schema(MASTER_JOB).parquet(self._history).unionByName(appended)
+    def read(self) -> DataFrame:
+        """All jobs: those of the last compaction from its copy, and later ones from their run folders."""
+        copy = self._compacted.current()
+        covered = copy.about()
+        if not copy.number or covered["history"] != self._history:
+            return self._with_history(self.runs())
+        later_runs = sorted(set(self.runs()) - set(covered["runs"]))
+        return copy.read().drop("run_day").unionByName(self.read_runs(later_runs))
 
     def read_runs(self, runs: Sequence[str]) -> DataFrame:
         """The given runs alone."""
@@ -54,3 +62,29 @@ class MasterData:
             return Layout(MASTER_JOB).read(self._spark, [])
         reader = self._spark.read.schema(MASTER_JOB).option("basePath", self._runs.path)
         return reader.parquet(*((self._runs / f"{_RUN_PREFIX}{run}").path for run in runs))
+
+    def compact(self) -> DataFrame:
+        """Copy all jobs into one folder per ``run_day`` for ``read`` to use, and return the copy.
+
+        Rebalancing gives a quiet day one file and cuts a busy day into several of the advised size.
+        The copy is published only if it has every row. The originals stay, and runs may be appended
+        meanwhile, because the copy records which ones it holds.
+        """
+        runs = self.runs()
+        originals = self._with_history(runs)
+
+        def verify(copy: DataFrame) -> None:
+            expected, found = originals.count(), copy.count()
+            if found != expected:
+                raise CopyMismatch(f"The master data has {expected} rows but its copy has {found}.")
+
+        by_day = originals.withColumn("run_day", to_file_name(F.substring("run_dir", 1, len("yyyyMMdd"))))
+        about = {"history": self._history, "runs": runs}
+        version = self._compacted.publish(by_day.hint("rebalance", "run_day"), about=about, verify=verify)
+        return version.read().withColumn("run_day", from_file_name(F.col("run_day")))
+
+    def _with_history(self, runs: Sequence[str]) -> DataFrame:
+        appended = self.read_runs(runs)
+        if self._history is None:
+            return appended
+        return self._spark.read.schema(MASTER_JOB).parquet(self._history).unionByName(appended)

@@ -45,6 +45,9 @@ class FolderTopic:
     def publish(self, records: DataFrame, batch_id: int) -> None:
         self._log.append(records, batch_id)
 
+    def has(self, batch_id: int) -> bool:
+        return self._log.has(batch_id)
+
     def read(self) -> DataFrame:
         """All that has been published."""
         return self._log.read()
@@ -64,7 +67,7 @@ class KafkaTopic:
     options: dict[str, str] = field(default_factory=dict)
 
     def read_options(self) -> dict[str, str]:
-        """``minPartitions`` cuts a busy partition into offset ranges, so that it doesn't fall to one task."""
+        """``minPartitions`` cuts a busy partition into offset ranges, so it doesn't fall to one task."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,

@@ -75,9 +75,13 @@ class AlternatingViews(StreamJob):
         return views.select("view_no", *INDEX_KEY, "count", "is_active")
 
 
-def speed_views_alternating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the enriched messages into two index views that hourly batch runs empty in turn."""
-    job = AlternatingViews(spark, work_folder(spark, "alternating-views"))
+def speed_views_alternating(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the enriched messages into two index views that hourly batch runs empty in turn.
+
+    From ``job_messages``, with a run finishing on every full hour of arrival. Each ``view_no`` has the
+    ``count`` of each ``n_index`` and ``lab`` since it was last emptied; serve the one that ``is_active``.
+    """
+    job = AlternatingViews(spark, output_dir or work_folder(spark, "alternating-views"))
     job.drain(stream_table(spark, data_dir, "job_messages"))
     return job.read()
 

@@ -62,8 +62,14 @@ class DeliveryAudit(SummaryJob):
         )
 
 
-def etl_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream both topics to find the jobs that enrichment lost or sent twice, and its delay."""
-    job = DeliveryAudit(spark, work_folder(spark, "delivery-audit"))
-    job.drain(both_topics(*(stream_table(spark, data_dir, name) for name in ("raw_messages", "job_messages"))))
+def etl_delivery_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream both topics to find the jobs that enrichment lost or sent twice, and its delay.
+
+    Each ``lab_id`` and ``ts_ms`` has its ``raw_records`` in ``raw_messages`` and ``enriched_records`` in
+    ``job_messages``. Its ``status`` is "lost" or "orphan" if one topic lacks it, and else "delivered" or
+    "uneven". ``delay_us`` runs from its first raw to its first enriched record.
+    """
+    raw, enriched = (stream_table(spark, data_dir, name) for name in ("raw_messages", "job_messages"))
+    job = DeliveryAudit(spark, output_dir or work_folder(spark, "delivery-audit"))
+    job.drain(both_topics(raw, enriched))
     return job.read()

@@ -20,7 +20,7 @@ from lensmill.session import work_folder
 from lensmill.sinks.folders import TEXT_LINES
 from lensmill.sources.tables import stream_table
 from lensmill.sources.topics import FolderTopic, Topic
-from lensmill.streaming.jobs import QUARANTINE, StreamJob
+from lensmill.streaming.jobs import REJECTED_RECORDS, StreamJob
 
 ENRICHED_TOPIC = "enriched_jobs"
 
@@ -34,7 +34,7 @@ class Enrichment(StreamJob):
     def __init__(self, spark: SparkSession, path: str, jobs_topic: Topic):
         super().__init__(spark, path)
         self.points = self.output("points", TEXT_LINES)
-        self.quarantine = self.output("quarantine", QUARANTINE)
+        self.quarantine = self.output("quarantine", REJECTED_RECORDS)
         self._jobs_topic = jobs_topic
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -55,9 +55,14 @@ class Enrichment(StreamJob):
             self.quarantine.append(rejected(rows), batch_id)
 
 
-def etl_enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the raw messages through enrichment, and list the published jobs with their point lines."""
-    root = work_folder(spark, "enrichment")
+def etl_enrich_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the raw messages through enrichment, and list the published jobs with their point lines.
+
+    A record of ``raw_messages`` needs a time, a lab and at least nine bytes of data, or it is
+    quarantined. Each job is read back from the enriched topic with its raw position, ``ts_ms`` and
+    ``lab_id``, the prescription from its data, the ``n_index`` to suit and its ``point_line``.
+    """
+    root = output_dir or work_folder(spark, "enrichment")
     jobs_topic = FolderTopic(spark, f"{root}/jobs")
     Enrichment(spark, root, jobs_topic).drain(stream_table(spark, data_dir, "raw_messages"))
     jobs = jobs_topic.read().select(*POSITION, F.from_json("payload", WIRE_JOB).alias("job"))

@@ -72,21 +72,30 @@ class StreamPreview(SummaryJob):
         return top_places(rows, ["interval_start"], ["arrived_at", *POSITION], self._size + 1)
 
     def read(self) -> DataFrame:
+        """The records to show."""
         has_more = F.max("place").over(Window.partitionBy("interval_start")) > self._size
         kept = self.summary.read()
         shown = kept.select("interval_start", "place", *POSITION, "payload", has_more.alias("has_more"))
         return shown.where(F.col("place") <= self._size)
 
 
-def topic_record_dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the raw messages into a dump that shows each with its topic, partition, offset and key."""
-    job = RecordDump(spark, work_folder(spark, "record-dump"))
+def topic_record_dump(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the raw messages into a dump that shows each with its topic, partition, offset and key.
+
+    Every record of ``raw_messages``, readable or not, has its position, its whole ``record_text`` in
+    the ``RECORD_FORMAT`` and the size of its payload as ``payload_bytes``.
+    """
+    job = RecordDump(spark, output_dir or work_folder(spark, "record-dump"))
     job.drain(stream_table(spark, data_dir, "raw_messages"))
     return job.records.read()
 
 
-def stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the enriched messages and show the first ten records of every two minutes."""
-    job = StreamPreview(spark, work_folder(spark, "preview"))
+def stream_preview(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the enriched messages and show the first ten records of every two minutes.
+
+    Records of ``job_messages`` take their ``place`` after each ``interval_start`` in order of arrival,
+    with their position and their ``payload`` as it came. ``has_more`` says that there was an eleventh.
+    """
+    job = StreamPreview(spark, output_dir or work_folder(spark, "preview"))
     job.drain(stream_table(spark, data_dir, "job_messages"))
     return job.read()

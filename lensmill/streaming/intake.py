@@ -47,16 +47,21 @@ class LandingIntake(StreamJob):
                 self._master.append(accepted(rows), origin=f"intake{batch_id:06d}")
                 self.quarantine.append(rejected(rows, keep=(*_FILE, "line_text")), batch_id)
                 files = rows.groupBy(*_FILE).agg(
-                    F.count_if(is_accepted()).alias("appended"), F.count_if(~is_accepted()).alias("quarantined")
+                    F.count_if(is_accepted()).alias("appended"),
+                    F.count_if(~is_accepted()).alias("quarantined"),
                 )
                 self.ledger.append(files, batch_id)
         # One row per file of this micro-batch: the list that Spark's file source has just made.
         self._landing.clear(map(tuple, self.ledger.read([batch_id]).select(*_FILE).collect()))
 
 
-def landing_handoff_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the recorded landing zone's files into the master data, and account for each file's lines."""
-    root = work_folder(spark, "intake")
+def landing_handoff_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the recorded landing zone's files into the master data, and account for each file's lines.
+
+    Returns the ledger: for each data file of ``landing_lines``, by ``dir_name`` and ``file_name``, how
+    many of its lines were ``appended`` as jobs and how many were ``quarantined``.
+    """
+    root = output_dir or work_folder(spark, "intake")
     landing = LandingZone(spark, f"{root}/landing")
     landing.restore(read_table(spark, data_dir, "landing_lines"))
     intake = LandingIntake(spark, landing, MasterData(spark, f"{root}/master"))

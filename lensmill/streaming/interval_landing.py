@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lensmill.functions.json_values import Json, parse_text
 from lensmill.functions.times import STREAM_INTERVAL, bucket_of, folder_label, plus_seconds
 from lensmill.operators.evaluation import cached
 from lensmill.operators.messages import POSITION, accepted, decode_keys, on_one_line, rejected
 from lensmill.session import work_folder
 from lensmill.sources.landing import LandingZone
 from lensmill.sources.tables import stream_table
-from lensmill.streaming.jobs import QUARANTINE, StreamJob
+from lensmill.streaming.jobs import REJECTED_RECORDS, StreamJob
 
 
 class IntervalLanding(StreamJob):
@@ -23,7 +22,7 @@ class IntervalLanding(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, landing: LandingZone, seconds: int = STREAM_INTERVAL):
         super().__init__(spark, path)
-        self.quarantine = self.output("quarantine", QUARANTINE)
+        self.quarantine = self.output("quarantine", REJECTED_RECORDS)
         self._landing = landing
         self._seconds = seconds
 
@@ -42,14 +41,18 @@ class IntervalLanding(StreamJob):
 
 def describe_folders(landing: LandingZone) -> DataFrame:
     """The jobs and the distinct labs in each folder of a landing zone that holds valid jobs only."""
-    lab = Json.document(parse_text(F.col("line_text")))["lab_id"].string().alias("lab")
+    lab = F.from_json("line_text", "lab_id string")["lab_id"].alias("lab")
     per_lab = landing.read().groupBy("dir_name", lab).count()
     return per_lab.groupBy("dir_name").agg(F.sum("count").alias("jobs"), F.count("*").alias("labs"))
 
 
-def landing_dump_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the enriched messages in one folder per two minutes, and describe the folders."""
-    root = work_folder(spark, "interval-landing")
+def landing_dump_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land the enriched messages in one folder per two minutes, and describe the folders.
+
+    Bad records of ``job_messages`` are quarantined, and an interval without a good one gets no folder.
+    The ``jobs`` and ``labs`` of each ``dir_name`` are counted in the files that were really written.
+    """
+    root = output_dir or work_folder(spark, "interval-landing")
     landing = LandingZone(spark, f"{root}/landing")
     IntervalLanding(spark, f"{root}/stream", landing).drain(stream_table(spark, data_dir, "job_messages"))
     return describe_folders(landing)

@@ -80,26 +80,39 @@ class LiveLeaderboards(SummaryJob):
         )
 
     def boards(self, size: int = BOARD_SIZE) -> DataFrame:
+        """The ``size`` leading labs of each index."""
         leaders = top_places(self.summary.read(), ["n_index"], board_order("score"), size)
         return leaders.select("n_index", "place", "lab", "score", "scored_at")
 
 
-def interval_power_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the enriched messages and rank every two-minute interval's counts by power, index and lab."""
-    job = IntervalPowerCounts(spark, work_folder(spark, "interval-counts"))
+def interval_power_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the enriched messages and rank every two-minute interval's counts by power, index and lab.
+
+    Intervals follow the arrival of ``job_messages``, not Spark's micro-batches, so a backlog gives the
+    same rows as a live run: each ``interval_start`` and key with its ``count`` and its ``place``.
+    """
+    job = IntervalPowerCounts(spark, output_dir or work_folder(spark, "interval-counts"))
     job.drain(stream_table(spark, data_dir, "job_messages"))
     return job.ranked()
 
 
-def running_index_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the enriched messages and log how every interval changed the real-time index view."""
-    job = IndexChangeLog(spark, work_folder(spark, "index-change-log"))
+def running_index_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the enriched messages and log how every interval changed the real-time index view.
+
+    From ``job_messages``. For each ``interval_start``, ``n_index`` and ``lab`` the log has the jobs
+    ``added``, the ``count`` that the view then held and whether the key was new to it, ``is_insert``.
+    """
+    job = IndexChangeLog(spark, output_dir or work_folder(spark, "index-change-log"))
     job.drain(stream_table(spark, data_dir, "job_messages"))
     return job.publish()
 
 
-def leaderboard_score_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the enriched messages into leaderboards on which a lab's newest score replaces its last."""
-    job = LiveLeaderboards(spark, work_folder(spark, "live-leaderboards"))
+def leaderboard_score_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the enriched messages into leaderboards on which a lab's newest score replaces its last.
+
+    The boards show who is busiest now, not over all of ``job_messages``. The eleven leaders of each
+    ``n_index`` have their ``place``, their ``score`` and the interval that it was ``scored_at``.
+    """
+    job = LiveLeaderboards(spark, output_dir or work_folder(spark, "live-leaderboards"))
     job.drain(stream_table(spark, data_dir, "job_messages"))
     return job.boards()

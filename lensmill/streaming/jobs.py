@@ -12,7 +12,7 @@ from lensmill.schemas import REJECTED_RECORD
 from lensmill.sinks.batches import BatchLog, UpsertTable
 from lensmill.sinks.folders import Layout
 
-QUARANTINE = Layout(REJECTED_RECORD)
+REJECTED_RECORDS = Layout(REJECTED_RECORD)
 
 
 class StreamJob(ABC):
@@ -51,7 +51,8 @@ class StreamJob(ABC):
     def _writer(self, source: DataFrame) -> DataStreamWriter:
         return (
             self.transform(source)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.queryName(f"{type(self).__name__} in {self.path}")
+            .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .foreachBatch(self.write_batch)
         )

@@ -32,7 +32,9 @@ class Layers:
         self.batch = BatchLayer(spark, self.landing, self.master, f"{root}/batch_view")
         self.serving = ServingLayer(spark, self.batch.view, self.speed.power_view, f"{root}/total")
 
-    def run_once(self, jobs: DataFrame, *, speed: bool = True, batch: bool = True, serving: bool = True) -> None:
+    def run_once(
+        self, jobs: DataFrame, *, speed: bool = True, batch: bool = True, serving: bool = True
+    ) -> None:
         """Let each layer that is switched on catch up with the stream of enriched ``jobs``, in turn."""
         if speed:
             self.speed.drain(jobs)
@@ -48,33 +50,43 @@ class Layers:
         self.speed.drop_covered(covered)
 
 
-def three_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def three_layer_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the recorded history, landing zone and messages through all layers, and return the total.
 
-    A first batch run takes in what had landed and a second the messages up to the last whole hour.
-    The messages of that hour are served from the real-time view.
+    A first batch run takes ``landing_lines`` in on top of ``master_jobs``, and a second the
+    ``job_messages`` up to the start of their last hour. All these make up ``count_x``. The messages of
+    that hour are served from the real-time view as ``count_y``, and ``count`` is the sum.
     """
-    root = work_folder(spark, "layers")
+    root = output_dir or work_folder(spark, "layers")
     layers = Layers(spark, root, history=table_path(data_dir, "master_jobs"))
     layers.landing.restore(read_table(spark, data_dir, "landing_lines"))
+    earlier_hours, last_hour = _split_off_last_hour(read_table(spark, data_dir, "job_messages"))
     topic = FolderTopic(spark, f"{root}/jobs").create()
-    layers.run_once(topic.stream(), speed=False)
-
-    messages = read_table(spark, data_dir, "job_messages")
-    last_hour_us = messages.agg(F.unix_micros(bucket_of(F.max("arrived_at"), HOUR))).first()[0]
-    is_earlier = F.col("arrived_at") < F.timestamp_micros(F.lit(last_hour_us or 0))
-    topic.publish(messages.where(is_earlier), batch_id=0)
-    layers.run_once(topic.stream())
-    topic.publish(messages.where(~is_earlier), batch_id=1)
+    if not topic.has(batch_id=1):
+        layers.run_once(topic.stream(), speed=False)
+        topic.publish(earlier_hours, batch_id=0)
+        layers.run_once(topic.stream())
+        topic.publish(last_hour, batch_id=1)
     layers.run_once(topic.stream(), batch=False)
     return layers.serving.total.read()
 
 
-def raw_to_total_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry the raw messages through enrichment, the speed layer and serving of a new installation."""
-    root = work_folder(spark, "raw-to-total")
+def raw_to_total_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Carry the raw messages through enrichment, the speed layer and serving of a new installation.
+
+    One stream enriches ``raw_messages`` onto a topic and a second counts that topic, each with its own
+    checkpoint. No batch view exists yet, so the served ``count`` of each key is all real-time.
+    """
+    root = output_dir or work_folder(spark, "raw-to-total")
     topic = FolderTopic(spark, f"{root}/jobs").create()
     Enrichment(spark, f"{root}/enrichment", topic).drain(stream_table(spark, data_dir, "raw_messages"))
     layers = Layers(spark, root)
     layers.run_once(topic.stream(), batch=False)
     return layers.serving.total.read().drop("count_x", "count_y")
+
+
+def _split_off_last_hour(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records that arrived before the UTC hour of the latest one, and those of that hour."""
+    last_hour_us = records.agg(F.unix_micros(bucket_of(F.max("arrived_at"), HOUR))).first()[0]
+    is_earlier = F.col("arrived_at") < F.timestamp_micros(F.lit(last_hour_us or 0))
+    return records.where(is_earlier), records.where(~is_earlier)

@@ -40,9 +40,13 @@ class BatchViewLookup(StreamJob):
         self.results.append(found, batch_id)
 
 
-def stream_view_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the enriched messages and look each job up in the history's power view."""
-    root = work_folder(spark, "view-lookup")
+def stream_view_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the enriched messages and look each job up in the history's power view.
+
+    Every valid record of ``job_messages`` comes back with its position, its key and the ``batch_count``
+    of that key in ``master_jobs``. A job that ``is_new`` to its lab is worth a second look.
+    """
+    root = output_dir or work_folder(spark, "view-lookup")
     batch_view = power_view_table(spark, f"{root}/batch_view")
     batch_view.publish(power_counts(read_table(spark, data_dir, "master_jobs")))
     job = BatchViewLookup(spark, f"{root}/stream", batch_view)

@@ -16,7 +16,7 @@ from lensmill.schemas import TABLES
 from lensmill.session import work_folder
 from lensmill.sinks.folders import TEXT_LINES, Layout
 from lensmill.sources.tables import stream_table
-from lensmill.streaming.jobs import QUARANTINE, SummaryJob
+from lensmill.streaming.jobs import REJECTED_RECORDS, SummaryJob
 from lensmill.streaming.windows import WindowedTotals
 
 BUCKET_KEY = ("bucket_start", "lab")
@@ -25,7 +25,9 @@ BUCKET_KEY = ("bucket_start", "lab")
 class ProductionTotals(WindowedTotals):
     """Production by bucket of point time and lab."""
 
-    def __init__(self, spark: SparkSession, path: str, seconds: int = 10 * MINUTE, lateness: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, seconds: int = 10 * MINUTE, lateness: str | None = None
+    ):
         super().__init__(spark, path, ["lab"], seconds, lateness)
 
     def events(self, source: DataFrame) -> DataFrame:
@@ -33,6 +35,7 @@ class ProductionTotals(WindowedTotals):
         return production_points(source).select(event_time.alias("event_time"), "lab", "amount")
 
     def read(self) -> DataFrame:
+        """The ``production`` of every bucket and lab with points."""
         return self.totals().withColumnsRenamed({"window_start": "bucket_start", "total": "production"})
 
     def trailing(self, seconds: int = 2 * HOUR) -> DataFrame:
@@ -92,6 +95,7 @@ class ClosingBuckets(SummaryJob):
         return rows.groupBy(*BUCKET_KEY).agg(*sums, F.max("received_at").alias("received_at"))
 
     def read(self) -> DataFrame:
+        """The buckets; one ``is_closed`` once the store has received any write after its closing time."""
         stored = self.summary.read()
         is_closed = stored.agg(F.max("received_at")).scalar() > self._closing_time()
         buckets = stored.where(F.col("bucket_start").isNotNull())
@@ -102,14 +106,14 @@ class ClosingBuckets(SummaryJob):
 
 
 class RawMonitoring(SummaryJob):
-    """Monitoring that doesn't wait for enrichment: a point without an index for every raw job, and totals."""
+    """Monitoring that doesn't wait for enrichment: a point without an index per raw job, and totals."""
 
     schema = "bucket_start timestamp, lab string, production bigint, last_ms bigint"
 
     def __init__(self, spark: SparkSession, path: str, bucket_seconds: int = 5 * MINUTE):
         super().__init__(spark, path)
         self.points = self.output("points", TEXT_LINES)
-        self.quarantine = self.output("quarantine", QUARANTINE)
+        self.quarantine = self.output("quarantine", REJECTED_RECORDS)
         self._bucket_seconds = bucket_seconds
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -140,29 +144,46 @@ class RawMonitoring(SummaryJob):
         return self.summary.read().select(*BUCKET_KEY, "production", last_line.alias("last_line"))
 
 
-def stream_production_10m(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the points into ten-minute totals per lab, taking each however late it is."""
-    job = ProductionTotals(spark, work_folder(spark, "production-totals"))
+def stream_production_10m(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the points into ten-minute totals per lab, taking each however late it is.
+
+    From ``production_points``. Each ``bucket_start`` and ``lab`` ends with the same ``production`` as a
+    batch job would find, but a micro-batch writes only the buckets that it changed.
+    """
+    job = ProductionTotals(spark, output_dir or work_folder(spark, "production-totals"))
     job.drain(stream_table(spark, data_dir, "production_points"))
     return job.read()
 
 
-def stream_trailing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the points and give, every ten minutes, each lab's production and share of the last two hours."""
-    job = ProductionTotals(spark, work_folder(spark, "trailing-totals"))
+def stream_trailing_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the points and give, every ten minutes, each lab's production and share of the last two hours.
+
+    This is the dashboard's pie through time. For each ``window_end``, a ``lab`` with ``production_points``
+    in the two hours before has its ``production`` and its ``share`` of all labs' production.
+    """
+    job = ProductionTotals(spark, output_dir or work_folder(spark, "trailing-totals"))
     job.drain(stream_table(spark, data_dir, "production_points"))
     return job.trailing()
 
 
-def stream_closed_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the points into ten-minute totals that close after two hours, and account for later points."""
-    job = ClosingBuckets(spark, work_folder(spark, "closing-buckets"))
+def stream_closed_buckets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the points into ten-minute totals that close after two hours, and account for later points.
+
+    Once a ``bucket_start`` ``is_closed``, no lab's ``production`` in it changes and reports can rely on it.
+    The ``production_points`` that come after that go to a side output and show up only as the bucket's
+    ``late_production`` and ``late_points``.
+    """
+    job = ClosingBuckets(spark, output_dir or work_folder(spark, "closing-buckets"))
     job.drain(stream_table(spark, data_dir, "production_points"))
     return job.read()
 
 
-def raw_to_dashboard_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the raw messages straight into point lines and five-minute totals per lab."""
-    job = RawMonitoring(spark, work_folder(spark, "raw-monitoring"))
+def raw_to_dashboard_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the raw messages straight into point lines and five-minute totals per lab.
+
+    A record of ``raw_messages`` needs only a time and a lab, so production stays visible while enrichment
+    is down or rejects its data. Each ``bucket_start`` and ``lab`` has its ``production`` and ``last_line``.
+    """
+    job = RawMonitoring(spark, output_dir or work_folder(spark, "raw-monitoring"))
     job.drain(stream_table(spark, data_dir, "raw_messages"))
     return job.read()

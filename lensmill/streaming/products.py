@@ -25,12 +25,17 @@ class ProductCounts(WindowedTotals):
         return entries.withColumn("amount", F.lit(1))
 
     def read(self) -> DataFrame:
+        """The counts, each with its product's key."""
         counts = with_product_key(self.totals())
         return counts.select("window_start", *PRODUCT, "product_key", F.col("total").alias("count"))
 
 
-def stream_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the design jobs and count each product per two minutes of job time."""
-    job = ProductCounts(spark, work_folder(spark, "product-counts"))
+def stream_product_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the design jobs and count each product per two minutes of job time.
+
+    Each ``window_start``, ``design_name`` and ``design_type`` has its ``product_key`` and its ``count``
+    of entries in ``design_jobs``. Jobs whose time can't be read have no window and are left out.
+    """
+    job = ProductCounts(spark, output_dir or work_folder(spark, "product-counts"))
     job.drain(stream_table(spark, data_dir, "design_jobs"))
     return job.read()

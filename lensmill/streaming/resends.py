@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lensmill.operators.counts import INDEX_KEY
+from lensmill.operators.counts import INDEX_KEY, sum_by
 from lensmill.operators.evaluation import cached
 from lensmill.operators.messages import keyed_messages
 from lensmill.session import work_folder
@@ -17,53 +17,51 @@ from lensmill.streaming.jobs import SummaryJob
 class ResendFilter(SummaryJob):
     """Jobs have no id, so records with exactly the same payload are one job.
 
-    The payloads seen are the keys of a streaming aggregation and so survive a restart. Unlike
-    ``dropDuplicates``, an aggregation folds a task's copies together before the shuffle, so a
-    sender that repeats one message without end doesn't swamp a single task.
+    The streaming state holds a digest and a count for every payload, 40 bytes however long it is, and
+    survives a restart. It is kept by an aggregation because that, unlike ``dropDuplicates``, folds a
+    task's copies together before the shuffle: a sender stuck on one message swamps no task.
     """
 
     output_mode = "update"
-    schema = "n_index string, lab string, count bigint, records bigint"
+    schema = "n_index string, lab string, count bigint, resends bigint"
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.jobs = self.output("jobs", Layout("n_index string, lab string, payload string"))
 
     def transform(self, source: DataFrame) -> DataFrame:
-        """Rows for the payloads that a micro-batch held and, with no payload, for their index and lab.
-
-        ``current_timestamp`` is the micro-batch's own time, also when it is repeated. A payload
-        that has met only one such time is therefore new.
-        """
-        jobs = keyed_messages(source).withColumn("batch_time", F.current_timestamp())
-        return jobs.groupingSets([[*INDEX_KEY, "payload"], INDEX_KEY], *INDEX_KEY, "payload").agg(
-            F.count("*").alias("records"), (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-        )
+        """A micro-batch's payloads, and one more row for each digest: how often it has ever been seen."""
+        payloads = source.select(F.unhex(F.sha2("payload", 256)).alias("digest"), "payload")
+        seen = payloads.groupBy("digest").agg(F.count("*").alias("seen_ever"))
+        return payloads.unionByName(seen, allowMissingColumns=True)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        is_job = F.col("payload").isNotNull()
-        is_new_job = is_job & F.col("is_new")
-        with cached(rows):
-            self.jobs.append(rows.where(is_new_job).select(*INDEX_KEY, "payload"), batch_id)
-            changes = rows.select(
-                *INDEX_KEY,
-                is_new_job.cast("int").alias("count"),
-                F.when(~is_job, F.col("records")).alias("records"),
-            )
+        distinct = rows.groupBy("digest").agg(
+            F.max("payload").alias("payload"),
+            F.count("payload").alias("seen_now"),
+            F.max("seen_ever").alias("seen_ever"),
+        )
+        is_new = F.col("seen_now") == F.col("seen_ever")
+        with cached(keyed_messages(distinct)) as jobs:
+            self.jobs.append(jobs.where(is_new).select(*INDEX_KEY, "payload"), batch_id)
+            count = is_new.cast("int")
+            changes = jobs.withColumns({"count": count, "resends": F.col("seen_now") - count})
             self.summary.upsert(changes, batch_id)
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        """New jobs add up, whereas ``records`` is a running figure already."""
-        return rows.groupBy(*INDEX_KEY).agg(F.sum("count").alias("count"), F.max("records").alias("records"))
+        return sum_by(rows, INDEX_KEY, "count", "resends")
 
     def counts(self) -> DataFrame:
         """Distinct jobs and further records by index and lab."""
-        resends = F.col("records") - F.col("count")
-        return self.summary.read().select(*INDEX_KEY, "count", resends.alias("resends"))
+        return self.summary.read()
 
 
-def stream_resend_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the enriched messages and count jobs by index and lab, with resent ones counted apart."""
-    job = ResendFilter(spark, work_folder(spark, "resend-filter"))
+def stream_resend_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the enriched messages and count jobs by index and lab, with resent ones counted apart.
+
+    The speed layer counts every record of ``job_messages``. Here each ``n_index`` and ``lab`` has the
+    ``count`` of different jobs, and ``resends`` is by how much the speed layer overstates it.
+    """
+    job = ResendFilter(spark, output_dir or work_folder(spark, "resend-filter"))
     job.drain(stream_table(spark, data_dir, "job_messages"))
     return job.counts()

@@ -102,11 +102,15 @@ class ProductionService:
         layers.hand_off(serving=cadence.serving is not None)
 
 
-def live_layers_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole service on the recorded tables until the raw messages are served, and return the total."""
+def live_layers_service(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the whole service on the recorded tables until the raw messages are served, and return the total.
+
+    All parts run at once, as under ``lensmill service``, starting from ``master_jobs`` and ``landing_lines``.
+    Which layer holds a job of ``raw_messages`` at the end is a matter of timing; the ``count`` is not.
+    """
     raw_records = stream_table(spark, data_dir, "raw_messages")
     history = table_path(data_dir, "master_jobs")
-    service = ProductionService(spark, raw_records, work_folder(spark, "service"), history)
+    service = ProductionService(spark, raw_records, output_dir or work_folder(spark, "service"), history)
     service.layers.landing.restore(read_table(spark, data_dir, "landing_lines"))
     service.run_until_idle()
     return service.layers.serving.total.read().drop("count_x", "count_y")

@@ -50,9 +50,13 @@ class LabSessions(SummaryJob):
         )
 
 
-def stream_lab_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the points and list each lab's stretches of production, split by pauses over 30 minutes."""
-    job = LabSessions(spark, work_folder(spark, "lab-sessions"))
+def stream_lab_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the points and list each lab's stretches of production, split by pauses over 30 minutes.
+
+    From ``production_points``. A session of a ``lab`` runs from ``start_ms`` to ``end_ms`` and has its
+    ``production``; ``idle_before_ms`` is the stoppage that came before it.
+    """
+    job = LabSessions(spark, output_dir or work_folder(spark, "lab-sessions"))
     job.drain(stream_table(spark, data_dir, "production_points"))
     return job.read()
 

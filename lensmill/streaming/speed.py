@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from lensmill.functions.times import folder_label_now
 from lensmill.operators.counts import INDEX_KEY, POWER_KEY, index_from_power, sum_by
 from lensmill.operators.evaluation import cached
-from lensmill.operators.messages import POSITION, accepted, decode_keys, on_one_line, rejected
+from lensmill.operators.messages import POSITION, accepted, decode_keys, keyed_messages, on_one_line, rejected
 from lensmill.schemas import INDEX_VIEW, POWER_VIEW
 from lensmill.session import work_folder
 from lensmill.sinks.batches import NO_BATCH, BatchLog
 from lensmill.sinks.folders import Layout
 from lensmill.sources.landing import LandingZone
 from lensmill.sources.tables import stream_table
-from lensmill.streaming.jobs import QUARANTINE, StreamJob
+from lensmill.streaming.jobs import REJECTED_RECORDS, StreamJob
 
 # A landing folder is named after the time of landing, this mark and its micro-batch.
 _BATCH_MARK = "_speed"
@@ -48,14 +48,31 @@ class RealTimeView(BatchLog):
         return sum_by(self.read(self.batch_ids(after)), self._keys, "count")
 
 
+class PowerCounter(StreamJob):
+    """Keeps the real-time power ``view`` alone, where something else lands the jobs."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.view = RealTimeView.by_power(spark, path)
+
+    def transform(self, source: DataFrame) -> DataFrame:
+        return keyed_messages(source).select(*POWER_KEY)
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        self.view.append(rows.groupBy(*POWER_KEY).count(), batch_id)
+
+
 class SpeedLayer(StreamJob):
-    """Decodes each micro-batch once and feeds the two real-time views, the landing zone and a quarantine."""
+    """Decodes each micro-batch once and feeds the two real-time views, the landing zone and a quarantine.
+
+    Jobs are landed last, so a batch run never takes over a micro-batch that isn't counted yet.
+    """
 
     def __init__(self, spark: SparkSession, path: str, landing: LandingZone):
         super().__init__(spark, path)
         self.power_view = RealTimeView.by_power(spark, path)
         self.index_view = RealTimeView.by_index(spark, path)
-        self.quarantine = self.output("quarantine", QUARANTINE)
+        self.quarantine = self.output("quarantine", REJECTED_RECORDS)
         self._landing = landing
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -63,12 +80,13 @@ class SpeedLayer(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         dir_name = F.lit(f"{folder_label_now()}{_BATCH_MARK}{batch_id:06d}").alias("dir_name")
+        line_text = on_one_line(F.col("payload")).alias("line_text")
         with cached(rows):
             jobs = accepted(rows)
             self.power_view.append(jobs.groupBy(*POWER_KEY).count(), batch_id)
             self.index_view.append(index_from_power(self.power_view.read([batch_id])), batch_id)
             self.quarantine.append(rejected(rows), batch_id)
-            self._landing.land(jobs.select(dir_name, on_one_line(F.col("payload")).alias("line_text")), batch_id)
+            self._landing.land(jobs.select(dir_name, line_text), batch_id)
 
     def drop_covered(self, last_batch_id: int) -> None:
         """Give up the real-time counts that a batch view has taken over."""
@@ -76,10 +94,16 @@ class SpeedLayer(StreamJob):
         self.index_view.drop_through(last_batch_id)
 
 
-def speed_layer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the enriched messages through the speed layer, and set its two views side by side."""
-    root = work_folder(spark, "speed-layer")
+def speed_layer_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the enriched messages through the speed layer, and set its two views side by side.
+
+    Each record of ``job_messages`` is either counted and landed or else quarantined. Returns the power
+    view's ``count`` for each ``meridian``, ``n_index`` and ``lab``, with what the index view holds for
+    the last two as ``index_count``.
+    """
+    root = output_dir or work_folder(spark, "speed-layer")
     speed = SpeedLayer(spark, f"{root}/speed", LandingZone(spark, f"{root}/landing"))
     speed.drain(stream_table(spark, data_dir, "job_messages"))
     by_index = speed.index_view.counts().withColumnRenamed("count", "index_count")
-    return speed.power_view.counts().join(by_index, list(INDEX_KEY)).select(*POWER_KEY, "count", "index_count")
+    both = speed.power_view.counts().join(by_index, list(INDEX_KEY))
+    return both.select(*POWER_KEY, "count", "index_count")

@@ -22,7 +22,9 @@ class WindowedTotals(SummaryJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], seconds: int, lateness: str | None):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], seconds: int, lateness: str | None
+    ):
         key_columns = ", ".join(f"{key} string" for key in keys)
         self.schema = f"window_start timestamp, {key_columns}, total bigint, batch_id bigint"
         super().__init__(spark, path)
@@ -54,4 +56,5 @@ class WindowedTotals(SummaryJob):
         )
 
     def totals(self) -> DataFrame:
+        """The ``total`` of every ``window_start`` and key so far."""
         return self.summary.read().drop("batch_id")

@@ -31,7 +31,10 @@ LABS = (
 INDEXES = ("1.5", "1.53", "1.6", "1.60", "1.67", "1,67", "1.74", "0", "", "../" * 100)
 POWERS = (0.0, -0.0, 0.125, 0.1, 1.0, 1.25, -2.5, 2.75, 4.5, -4.75, 8.0, 8.25, -10.75, 11.0, -600.0)
 NOT_POWERS = (None, math.nan, math.inf, -math.inf)
-TIMES_MS = (None, -1, 0, 1712664000, 10**12 - 1, 10**12, NOON_MS, 9 * 10**12, 9 * 10**12 + 1, 2**63 - 1, -(2**63))
+TIMES_MS = (
+    *(None, -1, 0, 1712664000, 10**12 - 1, 10**12, NOON_MS),
+    *(9 * 10**12, 9 * 10**12 + 1, 2**63 - 1, -(2**63)),
+)
 TIME_TEXTS = (
     "2024-03-14T06:03:04.650Z",
     "2024-03-14T06:03:04Z",
@@ -89,7 +92,7 @@ def _spoilt(text: str) -> list[str]:
 def _job_payloads() -> list[str | None]:
     good = job_text()
     return [
-        *(job_text(lab, index, sph, -0.25) for lab, index, sph in zip(LABS * 3, cycle(INDEXES), cycle(POWERS))),
+        *(job_text(*job, cyl=-0.25) for job in zip(LABS * 3, cycle(INDEXES), cycle(POWERS))),
         *(job_text(lab) for lab in LABS),
         *[good] * 14,
         f" {good}\t",
@@ -111,13 +114,16 @@ def _job_payloads() -> list[str | None]:
 def _raw_payloads() -> list[str | None]:
     random = Random(1)
     return [
-        *(raw_text(lab, NOON_MS + random.randrange(10**6), f"0x{random.randbytes(9).hex()}") for lab in LABS * 4),
+        *(
+            raw_text(lab, NOON_MS + random.randrange(10**6), f"0x{random.randbytes(9).hex()}")
+            for lab in LABS * 4
+        ),
         *[raw_text()] * 3,
         *(raw_text(timestamp=time) for time in (*TIMES_MS, 2**63, 1.0, str(NOON_MS), TIME_TEXTS[0])),
         *(raw_text(lab=value) for value in (None, 156)),
         *(
             raw_text("Others", data=data)
-            for data in (None, 7, "", "0x" + "a" * 17, "0x" + "aB" * 9 + "c", "0X" + "0" * 18, "0x" + "0" * 18)
+            for data in (None, 7, "", "0x" + "a" * 17, f"0x{'aB' * 9}c", "0X" + "0" * 18, "0x" + "0" * 18)
         ),
         *(raw_text("alba", data="0x" + "f" * 18 + tail) for tail in ("g", "\n", "0" * 64_000)),
         *_spoilt(raw_text()),
@@ -134,7 +140,8 @@ def _records(payloads: list[str | None]) -> list[tuple]:
     for payload, seconds in zip(payloads, arrivals):
         partition = random.choice(list(offsets))
         offsets[partition] += random.choice((1, 1, 1, 1, 2, 50))
-        records.append(record(offsets[partition], payload, seconds, partition, random.choice((None, "", "Alba"))))
+        key = random.choice((None, "", "Alba"))
+        records.append(record(offsets[partition], payload, seconds, partition, key))
     return records
 
 
@@ -142,7 +149,8 @@ def _landing_lines() -> list[tuple]:
     folders = ("20240409_124801", "20240409_125002", "_odd folder/..", "")
     names = ("part-00000", "part-00001", "p+%41 é*.gz", "Part-00002", "attempt-00000.tmp")
     lines = [text for text in _job_payloads() if text is not None] + ["a\r\nb", "c\r", "\nd", "e\x00 f"]
-    return [(*file, number, line) for number, (file, line) in enumerate(zip(cycle(product(folders, names)), lines))]
+    files = cycle(product(folders, names))
+    return [(*next(files), number, line) for number, line in enumerate(lines)]
 
 
 def _master_jobs() -> list[tuple]:
@@ -159,7 +167,7 @@ def _master_jobs() -> list[tuple]:
         )
         for number in range(900)
     ]
-    copies = [master_job(sph=zero, run=run) for zero, run in product((0.0, -0.0, math.nan, math.nan), runs[:3])]
+    copies = [master_job(sph=sph, run=run) for sph, run in product((0.0, -0.0, math.nan, math.nan), runs[:3])]
     return [
         *varied,
         *varied[:20],
@@ -189,8 +197,10 @@ def _points() -> list[tuple]:
         point("Others", NOON_NS - seconds * _SECOND_NS + nudge, 9)
         for seconds, nudge in product((0, 300, 600, 7200, 7800, 8400, 30 * 86400), (-1, 0, 1))
     ]
-    pauses = [point("Pausing", NOON_NS - ms * 10**6, received=-5) for ms in (0, 1_800_000, 3_600_001, 5_400_000)]
-    rewritten = [point("Rewritten", NOON_NS - 5, amount, when) for amount, when in ((7, -9), (2, -3), (1, -3))]
+    pauses = [
+        point("Pausing", NOON_NS - ms * 10**6, received=-5) for ms in (0, 1_800_000, 3_600_001, 5_400_000)
+    ]
+    rewritten = [point("Rewritten", NOON_NS - 5, *write) for write in ((7, -9), (2, -3), (1, -3))]
     return [
         *steady,
         *edges,
@@ -209,17 +219,21 @@ def _points() -> list[tuple]:
 
 
 def _posts() -> list[tuple]:
-    def line(tags: str = 'lab_id="Alba",index="1.6"', value="1", ts_ns=NOON_NS, series="total_production") -> str:
+    def line(tags='lab_id="Alba",index="1.6"', value="1", ts_ns=NOON_NS, series="total_production") -> str:
         return f"{series},{tags} value={value} {ts_ns}"
 
     bodies = [
         "\n".join([line(value="5"), line(value="4"), "", "cut off", line(ts_ns=-1)]),
         line(value="3"),
         line('lab_id="Rewritten",index="1.6"', "0", NOON_NS - 5),
-        "\n".join([line('lab_id="Alba"', "8", NOON_NS - 7), line('lab_id="Alba",index=""', "-007", NOON_NS - 7)]),
+        "\n".join(
+            [line('lab_id="Alba"', "8", NOON_NS - 7), line('lab_id="Alba",index=""', "-007", NOON_NS - 7)]
+        ),
         "\n".join(line(f'lab_id="{lab}"') for lab in (*LABS, "a value=1 2", "$1")),
         "\n".join(line(series=series) for series in ("", "a b", 'odd"series', "a,b")),
-        "\n".join([line(value="one"), line(value="1.0"), line(value=2**63), line(ts_ns=2**63), line(ts_ns="")]),
+        "\n".join(
+            [line(value="one"), line(value="1.0"), line(value=2**63), line(ts_ns=2**63), line(ts_ns="")]
+        ),
         "\n".join([line() + "\r", line() + " ", line(ts_ns=-(2**63))]) + "\n",
         "",
         None,
@@ -236,7 +250,15 @@ def _design_jobs() -> list[tuple]:
         [],
         None,
     )
-    labs = ([("Alba", "ES"), ("Bo", "FR")], [("Alba", None)], [(None, "")], [None, ("Bo", "FR")], [], None, [("", "es")])
+    labs = (
+        [("Alba", "ES"), ("Bo", "FR")],
+        [("Alba", None)],
+        [(None, "")],
+        [None, ("Bo", "FR")],
+        [],
+        None,
+        [("", "es")],
+    )
     values = cycle((*((sph, -0.25, 5, 0.0) for sph in (*POWERS, *NOT_POWERS)), None))
     jobs = [
         (time, number or None, next(values), design, labs[number % len(labs)])
@@ -247,20 +269,28 @@ def _design_jobs() -> list[tuple]:
 
 def _documents() -> list[tuple]:
     values = {"sph": -14, "cyl": 0.25, "axis": 88, "Add": 1}
-    listed = {"product_id": 2, "prescription": values, "design": [{"name": "Arc"}, None], "lab": [{"name": "Bo"}]}
+    listed = {
+        "product_id": 2,
+        "prescription": values,
+        "design": [{"name": "Arc"}, None],
+        "lab": [{"name": "Bo"}],
+    }
+    odd_lists = (None, [], [None], {"name": "Bo"}, "Bo", [{"name": 7}])
+    odd_numbers = ("2", 2.5, True, 2**40)
     named = {"timestamp": NOON_MS, "prescription": values, "index": 1.5, "labid": "Alba"}
     documents = [
         [{**listed, "timestamp": time} for time in (*TIME_TEXTS, -7, 1.5, 2**63)],
         [None, named, 5, "text", [named], {}, listed],
         [{**named, "index": index} for index in (1.6, 2, 2.0, 10, 0, -1.5, "1.5", None, 1.6700000000000002)],
         [{**listed, "labid": lab} for lab in (*LABS, None, 7)],
-        [{**listed, "lab": odd, "design": odd} for odd in (None, [], [None], {"name": "Bo"}, "Bo", [{"name": 7}])],
-        [{**listed, "product_id": odd, "prescription": dict.fromkeys(values, odd)} for odd in ("2", 2.5, True, 2**40)],
+        [{**listed, "lab": odd, "design": odd} for odd in odd_lists],
+        [{**listed, "product_id": odd, "prescription": dict.fromkeys(values, odd)} for odd in odd_numbers],
         [{**named, "prescription": odd} for odd in (None, [], {"add": 1})],
         [],
         named,
     ]
     whole = json.dumps([named])
-    bodies = [*map(json.dumps, documents), '[{"index": 1.60}, {"index": 15e-1}]', whole[:-1], whole + "x", None, ""]
+    odd_texts = ['[{"index": 1.60}, {"index": 15e-1}]', whole[:-1], whole + "x", None, ""]
+    bodies = [*map(json.dumps, documents), *odd_texts]
     numbered = list(enumerate(bodies))
     return numbered + numbered[::3]

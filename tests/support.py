@@ -34,7 +34,8 @@ def at(seconds: float) -> datetime:
 
 def job_text(lab="Alba", index="1.6", sph=-3.0, cyl=-0.5, timestamp=NOON_MS, **others) -> str:
     values = {"sph": sph, "cyl": cyl, "axis": others.pop("axis", 90), "add": others.pop("add", 1.25)}
-    return json.dumps({"timestamp": timestamp, "lab_id": lab, "index": index, "prescription": values, **others})
+    job = {"timestamp": timestamp, "lab_id": lab, "index": index, "prescription": values}
+    return json.dumps({**job, **others})
 
 
 def raw_text(lab="Alba", timestamp=NOON_MS, data="0x170102270003140111") -> str:
@@ -45,8 +46,10 @@ def record(offset: int, payload: str | None, seconds: float = 0, partition: int
     return (offset, partition, "jobs", key, payload, at(seconds))
 
 
-def master_job(lab="Alba", index="1.6", sph=-3.0, cyl=-0.5, ts_ms=NOON_MS, run="20240409_120000", **rest) -> tuple:
-    return (lab, ts_ms, (sph, cyl, rest.get("axis", 90), rest.get("addition", 1.25)), index, run)
+def master_job(
+    lab="Alba", index="1.6", sph=-3.0, cyl=-0.5, ts_ms=NOON_MS, run="20240409_120000", axis=90, addition=1.25
+) -> tuple:
+    return (lab, ts_ms, (sph, cyl, axis, addition), index, run)
 
 
 def point(lab="Alba", ts_ns=NOON_NS, amount=1, received=0.0, index="1.6", series="total_production") -> tuple:
@@ -69,7 +72,8 @@ def write_table(folder: Path, name: str, rows: Sequence[tuple], files: int = 1)
     table.mkdir(exist_ok=True)
     existing = len(list(table.iterdir()))
     for number in range(files):
-        pq.write_table(arrow_table(name, rows[number::files]), table / f"part-{existing + number:03d}.parquet")
+        file = table / f"part-{existing + number:03d}.parquet"
+        pq.write_table(arrow_table(name, rows[number::files]), file)
 
 
 def evaluate(spark: SparkSession, schema: str, values: Iterable, expression: Callable[..., Column]) -> list:
@@ -93,7 +97,11 @@ def assert_matches_sql(result: DataFrame | pa.Table, name: str, data_dir: str) -
             path = Path(data_dir, f"{table}.parquet")
             connection.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(table)
         expected = connection.sql(expected_sql()[name]).to_arrow_table()
-    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    assert_same_rows(result.toArrow() if isinstance(result, DataFrame) else result, expected)
+
+
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
+    """The tables agree in all but the order of their rows and the last digits of their doubles."""
     assert _column_types(actual) == _column_types(expected)
     differences = [pair for pair in zip(rows_of(actual), rows_of(expected)) if not all(map(_same, *pair))]
     assert differences[:3] == []

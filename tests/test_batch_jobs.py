@@ -12,15 +12,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from lensmill.operators.counts import power_counts
-from lensmill.plans import dashboard, exports, master_upkeep, older_jobs, topic_checks, views
+from lensmill.operators.fingerprints import CopyMismatch
+from lensmill.plans import dashboard, distributions, exports, master_upkeep, older_jobs, topic_checks, views
 from lensmill.plans.leaderboards import Leaderboards
-from lensmill.plans.series import StoredSeries
 from lensmill.plans.view_history import IncrementedPowerView, PowerViewHistory
 from lensmill.schemas import INDEX_VIEW, POWER_VIEW
 from lensmill.sinks.folders import Layout
 from lensmill.sources.master import MasterData
-from lensmill.sources.tables import read_table
-from tests.support import NOON_NS, at, frame, job_text, master_job, point, record, rows_of, survive_crashes
+from lensmill.sources.tables import read_table, table_path
+from tests.support import NOON_NS, frame, job_text, master_job, point, record, rows_of, survive_crashes
 
 
 @pytest.fixture
@@ -28,6 +28,17 @@ def master(spark, awkward_dir):
     return read_table(spark, awkward_dir, "master_jobs")
 
 
+@pytest.fixture
+def stored_master(spark, awkward_dir, tmp_path):
+    return MasterData(spark, str(tmp_path), history=table_path(awkward_dir, "master_jobs"))
+
+
+def spoiling_writes(spoil):
+    """Make every table be written with rows that ``spoil`` has changed."""
+    write = Layout.write
+    return mock.patch.object(Layout, "write", lambda layout, rows, folder: write(layout, spoil(rows), folder))
+
+
 def same_bag(left, right) -> bool:
     return left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()
 
@@ -37,7 +48,8 @@ def test_no_document_of_an_earlier_publication_remains(spark, tmp_path):
     views.publish_power_documents(frame(spark, POWER_VIEW, [(5.75, "1.56", "Alba", 145)]), str(tmp_path))
     assert rows_of(views.read_power_documents(spark, str(tmp_path))) == [(5.75, "1.56", "Alba", 145)]
     document = json.loads("".join(file.read_text() for file in tmp_path.glob("version=2/*/*.json")))
-    assert document.pop("_id") and document == {"meridian": 5.75, "index": "1.56", "lab": "Alba", "count": 145}
+    assert document.pop("_id")
+    assert document == {"meridian": 5.75, "index": "1.56", "lab": "Alba", "count": 145}
 
 
 def test_leaderboards_break_ties_by_lab_descending_and_are_replaced(spark, tmp_path):
@@ -45,7 +57,8 @@ def test_leaderboards_break_ties_by_lab_descending_and_are_replaced(spark, tmp_p
     boards.refresh(frame(spark, INDEX_VIEW, [("1.74", "Gone", 1)]))
     scores = [("1.5", "Alba", 20), ("1.5", "Bo", 10), ("1.5", "Cis", 40), ("1.5", "Dun", 10), ("", "Eik", 3)]
     boards.refresh(frame(spark, INDEX_VIEW, scores), size=3)
-    assert rows_of(boards.read("1.5")) == [("1.5", 1, "Cis", 40), ("1.5", 2, "Alba", 20), ("1.5", 3, "Dun", 10)]
+    leaders = [("1.5", 1, "Cis", 40), ("1.5", 2, "Alba", 20), ("1.5", 3, "Dun", 10)]
+    assert rows_of(boards.read("1.5")) == leaders
     assert rows_of(boards.read("")) == [("", 1, "Eik", 3)]
     assert boards.read().count() == 4
 
@@ -61,7 +74,8 @@ def test_a_folder_applied_twice_counts_once(spark, tmp_path):
     first, second = ("a", 10.0, "1.6", "Alba", 5), ("b", 10.0, "1.6", "Alba", 2)
     IncrementedPowerView(spark, str(tmp_path)).start_from(frame(spark, POWER_VIEW, [(1.0, "1.5", "Bo", 4)]))
     for folders in ([first], [first, second], [second]):
-        IncrementedPowerView(spark, str(tmp_path)).apply(frame(spark, f"dir_name string, {POWER_VIEW}", folders))
+        counts = frame(spark, f"dir_name string, {POWER_VIEW}", folders)
+        IncrementedPowerView(spark, str(tmp_path)).apply(counts)
     assert rows_of(IncrementedPowerView(spark, str(tmp_path)).read()) == [
         (1.0, "1.5", "Bo", 4, 0, 4, 0, "keep"),
         (10.0, "1.6", "Alba", 0, 7, 7, 2, "insert"),
@@ -80,36 +94,46 @@ def test_a_share_of_exactly_the_threshold_keeps_its_own_slice(spark):
 
 
 def test_the_graph_tells_no_points_from_no_production(spark):
-    points = frame(spark, "production_points", [point(amount=0), point(ts_ns=NOON_NS - 600 * 10**9, amount=3)])
+    writes = [point(amount=0), point(ts_ns=NOON_NS - 600 * 10**9, amount=3)]
+    points = frame(spark, "production_points", writes)
     graph = dashboard.production_graph(points, NOON_NS, seconds=600, bucket_seconds=300)
     assert [production for *_, production in rows_of(graph)] == [3, None, 0]
 
 
-def test_posts_may_be_merged_again_and_out_of_order(spark, tmp_path):
-    def post(post_id, amount):
-        body = f'total_production,lab_id="Alba",index="1.6" value={amount} {NOON_NS}\nnot a point'
-        return frame(spark, "point_posts", [(post_id, at(-60), body)])
-
-    series = StoredSeries(str(tmp_path), frame(spark, "production_points", [point(amount=9), point("Bo")]))
-    for post_id, amount in [(2, 5), (2, 5), (1, 7)]:
-        series.merge(post(post_id, amount))
-        assert rows_of(series.read().select("lab_id", "amount")) == [("Alba", 5), ("Bo", 1)]
-    assert rows_of(series.quarantine().select("post_id", "line")) == [(1, "not a point"), (2, "not a point")]
+def test_drift_is_the_part_of_the_live_jobs_that_changed_index(spark):
+    history = [("1.5", "Alba", 50), ("1.6", "Alba", 50), ("1.5", "Steady", 9), ("1.5", "Idle", 1)]
+    live = [("1.5", "Alba", 2), ("1.6", "Alba", 2), ("1.67", "Alba", 4), ("1.5", "Steady", 1), ("", "New", 1)]
+    found = distributions.mix_drift(frame(spark, INDEX_VIEW, history), frame(spark, INDEX_VIEW, live))
+    noise = pytest.approx(1 / math.sqrt(16 * math.pi))
+    assert rows_of(found) == [("Alba", 100, 8, 0.5, noise, "1.67"), ("Steady", 9, 1, 0.0, 0.0, None)]
 
 
-def test_compaction_keeps_every_value_and_a_rerun_doubles_nothing(tmp_path, master):
-    master_upkeep.compact(master, str(tmp_path))
-    compacted = master_upkeep.compact(master, str(tmp_path))
+def test_compaction_keeps_every_value_and_a_rerun_doubles_nothing(stored_master, master):
+    stored_master.compact()
+    compacted = stored_master.compact()
     assert same_bag(compacted.drop("run_day"), master)
     assert len(compacted.inputFiles()) == compacted.select("run_day").distinct().count()
 
 
-def test_a_compacted_copy_that_lacks_rows_is_not_published(tmp_path, master):
-    write = Layout.write
-    with mock.patch.object(Layout, "write", lambda layout, rows, folder: write(layout, rows.limit(5), folder)):
-        with pytest.raises(master_upkeep.RowCountMismatch):
-            master_upkeep.compact(master, str(tmp_path))
-    assert list(tmp_path.glob("version=*")) == []
+def test_the_master_data_is_read_from_its_compacted_copy_and_later_runs(spark, stored_master, master):
+    stored_master.append(frame(spark, "master_jobs", [master_job("Before")]), "first")
+    stored_master.compact()
+    stored_master.append(frame(spark, "master_jobs", [master_job("After")]), "second")
+    jobs = stored_master.read()
+    assert rows_of(jobs.exceptAll(master).select("lab_id")) == [("After",), ("Before",)]
+    assert jobs.count() == master.count() + 2
+    assert all("/compacted/" in file or "_second/" in file for file in jobs.inputFiles())
+
+
+def test_a_copy_compacted_without_the_history_does_not_hide_it(spark, stored_master, master):
+    MasterData(spark, stored_master.path).compact()
+    assert stored_master.read().count() == master.count()
+
+
+def test_a_compacted_copy_that_lacks_rows_is_not_published(tmp_path, stored_master):
+    with spoiling_writes(lambda rows: rows.limit(5)), pytest.raises(CopyMismatch):
+        stored_master.compact()
+    assert list(tmp_path.rglob("version=*")) == []
 
 
 def test_repair_touches_only_indexes_that_can_be_worked_out(spark, master):
@@ -125,7 +149,8 @@ def test_the_cleaned_copy_has_each_timed_job_once_and_invents_no_row(master):
     cleaned = master_upkeep.drop_copies(master).drop("resent")
     assert cleaned.exceptAll(master).isEmpty()
     job = ["lab_id", "ts_ms", "n_index", "prescription.*"]
-    assert same_bag(cleaned.dropna(subset="ts_ms").select(job), master.dropna(subset="ts_ms").select(job).distinct())
+    timed_before, timed_after = (rows.dropna(subset="ts_ms").select(job) for rows in (master, cleaned))
+    assert same_bag(timed_after, timed_before.distinct())
 
 
 @pytest.mark.parametrize("export_class", [exports.JsonExport, exports.PointBackfill])
@@ -141,7 +166,8 @@ def test_exported_lines_are_standard_json_in_the_wire_form(spark, tmp_path):
     exports.JsonExport(spark, str(tmp_path)).write(frame(spark, "master_jobs", [job]))
     (file,) = tmp_path.glob("version=1/part=rows/run_dir=20240409_120000/*.json")
     values = {"sph": -3.0, "cyl": -0.5, "axis": 90}
-    assert json.loads(file.read_text()) == {"timestamp": 5, "lab_id": "Alba", "index": "1.6", "prescription": values}
+    expected = {"timestamp": 5, "lab_id": "Alba", "index": "1.6", "prescription": values}
+    assert json.loads(file.read_text()) == expected
 
 
 def test_copying_no_lines_makes_no_target(spark, tmp_path):
@@ -150,6 +176,13 @@ def test_copying_no_lines_makes_no_target(spark, tmp_path):
     assert not (tmp_path / "copy").exists()
 
 
+def test_a_copy_with_a_changed_line_is_not_published(spark, tmp_path):
+    (tmp_path / "part-0").write_text("kept\n padded \n")
+    with spoiling_writes(lambda rows: rows.select(F.trim("value"))), pytest.raises(CopyMismatch):
+        exports.copy_text_files(spark, [f"{tmp_path}/part-0"], f"{tmp_path}/copy")
+    assert list(tmp_path.rglob("version=*")) == []
+
+
 def test_decoding_publishes_typed_jobs_and_a_quarantine(spark, tmp_path):
     records = frame(spark, "job_messages", [record(1, job_text(timestamp=5)), record(2, "not a job")])
     version = topic_checks.publish_decoded(records, str(tmp_path))
@@ -161,7 +194,8 @@ def test_the_offset_audit_is_the_same_whatever_the_block_size(spark):
     random = Random(5)
     offsets = sorted(random.sample(range(-50, 250), 200))
     seconds = [random.randrange(1000) for _ in offsets]
-    records = frame(spark, "job_messages", [record(offset, None, when) for offset, when in zip(offsets, seconds)])
+    arrivals = [record(offset, None, when) for offset, when in zip(offsets, seconds)]
+    records = frame(spark, "job_messages", arrivals)
     holes = sum(later - earlier > 1 for earlier, later in zip(offsets, offsets[1:]))
     pause = max(later - earlier for earlier, later in zip(seconds, seconds[1:])) * 10**6
     expected = [("t", 0, 200, offsets[0], offsets[-1], holes, offsets[-1] - offsets[0] - 199, pause, 1.0)]

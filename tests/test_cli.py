@@ -7,7 +7,8 @@ import pytest
 from lensmill.catalog import QUERIES
 from lensmill.cli import main
 from lensmill.streaming.layers import Layers
-from tests.support import job_text, raw_text, record, rows_of, write_table
+from lensmill.streaming.monitoring import ProductionTotals
+from tests.support import job_text, master_job, point, raw_text, record, rows_of, write_table
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -19,7 +20,8 @@ def run(command: str) -> None:
 def test_separate_commands_carry_raw_messages_to_the_total(spark, tmp_path):
     def arrive_and_serve(offset: int, batch_run: bool) -> list[tuple]:
         write_table(tmp_path, "raw_messages", [record(offset, raw_text())])
-        run(f"enrich --source {tmp_path}/raw_messages.parquet --jobs {tmp_path}/jobs --output {tmp_path}/etl --drain")
+        raw = f"{tmp_path}/raw_messages.parquet"
+        run(f"enrich --source {raw} --jobs {tmp_path}/jobs --output {tmp_path}/etl --drain")
         run(f"speed --source {tmp_path}/jobs --landing {tmp_path}/landing --output {tmp_path}/speed --drain")
         if batch_run:
             run(f"batch --landing {tmp_path}/landing --master {tmp_path}/master --view {tmp_path}/view")
@@ -30,14 +32,37 @@ def test_separate_commands_carry_raw_messages_to_the_total(spark, tmp_path):
     assert arrive_and_serve(2, batch_run=False) == [(2.5, "1.53", "Alba", 1, 1, 2)]
 
 
-def test_layers_can_be_switched_off(spark, tmp_path):
+def test_layers_can_be_switched_off(spark, tmp_path, capsys):
     write_table(tmp_path, "job_messages", [record(1, job_text())])
     run(f"layers --source {tmp_path}/job_messages.parquet --root {tmp_path} --no-batch")
     assert rows_of(Layers(spark, str(tmp_path)).serving.total.read()) == [(3.5, "1.6", "Alba", 0, 1, 1)]
+    run(f"top --total {tmp_path}/total")
+    assert "|1|3.5|1.6|Alba|1|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_compaction_shows_the_days(tmp_path, capsys):
+    write_table(tmp_path, "master_jobs", [master_job(run=f"20240409_0{hour}0000") for hour in range(3)])
+    run(f"compact --master {tmp_path}/master --history {tmp_path}/master_jobs.parquet")
+    assert "|20240409|3|3|1|" in capsys.readouterr().out.replace(" ", "")
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "stream production-totals --source {0}/production_points.parquet --output {0}/totals --drain",
+        "query stream_production_10m --tables {0} --output {0}/totals",
+    ],
+)
+def test_a_stream_goes_on_where_the_last_command_stopped(spark, tmp_path, command):
+    for amount in (2, 3):
+        write_table(tmp_path, "production_points", [point(amount=amount)])
+        run(command.format(tmp_path))
+    assert ProductionTotals(spark, f"{tmp_path}/totals").read().first().production == 5
 
 
 def test_the_console_shows_the_first_records(tmp_path, capsys):
-    write_table(tmp_path, "job_messages", [record(offset, f"text {offset:02d}") for offset in range(12, 0, -1)])
+    newest_first = [record(offset, f"text {offset:02d}") for offset in range(12, 0, -1)]
+    write_table(tmp_path, "job_messages", newest_first)
     run(f"stream console --source {tmp_path}/job_messages.parquet --output {tmp_path}/tail --drain")
     shown = capsys.readouterr().out
     assert "text 01" in shown and "text 10" in shown and "text 11" not in shown
@@ -51,3 +76,14 @@ def test_a_query_can_be_saved(spark, generated_dir, tmp_path):
 def test_list_names_every_query(capsys):
     run("list")
     assert [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()] == sorted(QUERIES)
+
+
+def test_describe_names_the_input_and_the_columns(capsys):
+    run("describe serving_total_refresh")
+    assert {"master_jobs", "job_messages", "count_x,"} <= set(capsys.readouterr().out.split())
+
+
+def test_a_query_that_stores_nothing_refuses_an_output_folder(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        run(f"query top_power_groups --tables {tmp_path} --output {tmp_path}/top")
+    assert "stores nothing" in capsys.readouterr().err

@@ -34,7 +34,8 @@ def jobs() -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def master(spark, jobs):
-    unusable = [master_job(sph=math.nan), master_job(cyl=None), master_job(None), (None, None, None, None, "a")]
+    blank = (None, None, None, None, "a")
+    unusable = [master_job(sph=math.nan), master_job(cyl=None), master_job(None), blank]
     return frame(spark, "master_jobs", jobs + unusable)
 
 
@@ -42,7 +43,8 @@ def test_distinct_prescriptions_come_close_from_small_sketches(master, jobs):
     sketches = estimates.sketch_prescriptions(master)
     assert sketches.agg(F.max(F.length("sketch"))).first()[0] < 10_000
     found = estimates.distinct_prescriptions(sketches).collect()
-    assert {(row.scope, row.lab) for row in found} == {("lab", "Alba"), ("lab", "Bo"), ("lab", ""), ("all", None)}
+    scopes = {("lab", "Alba"), ("lab", "Bo"), ("lab", ""), ("all", None)}
+    assert {(row.scope, row.lab) for row in found} == scopes
     for row in found:
         prescriptions = [job[2] for job in jobs if row.lab in (None, job[0])]
         assert row.jobs == len(prescriptions)
@@ -50,7 +52,8 @@ def test_distinct_prescriptions_come_close_from_small_sketches(master, jobs):
 
 
 def test_the_sign_of_zero_makes_no_other_prescription(spark):
-    zeros = frame(spark, "master_jobs", [master_job(sph=zero, cyl=zero, addition=zero) for zero in (0.0, -0.0)])
+    plano = [master_job(sph=zero, cyl=zero, addition=zero) for zero in (0.0, -0.0)]
+    zeros = frame(spark, "master_jobs", plano)
     merged = estimates.distinct_prescriptions(estimates.sketch_prescriptions(zeros))
     assert rows_of(merged) == [("all", None, 2, 1), ("lab", "Alba", 2, 1)]
     assert repr(rows_of(estimates.frequent_prescriptions(zeros))) == "[(0.0, 0.0, 90, 0.0, 2, 2)]"
@@ -69,7 +72,8 @@ def test_delay_quantiles_are_real_delays_of_about_the_right_rank(spark):
     }
     points = [point(lab, (NOON_MS - delay) * 10**6 + 999_999) for lab in delays for delay in delays[lab]]
     random.shuffle(points)
-    found = rows_of(estimates.delay_quantiles(frame(spark, "production_points", [*points, point(ts_ns=None)])))
+    writes = frame(spark, "production_points", [*points, point(ts_ns=None)])
+    found = rows_of(estimates.delay_quantiles(writes))
     assert [row[:2] for row in found] == [(lab, len(values)) for lab, values in delays.items()]
     for lab, count, *quantiles in found:
         for share, quantile in zip((0.5, 0.95, 0.99), quantiles):
@@ -86,7 +90,8 @@ def test_samples_are_even_and_weighted_to_their_index(master, jobs, tmp_path):
     shares = estimates.sampled_shares(sample).collect()
     assert len(shares) == 3 * 12
     for row in shares:
-        powers = [max(abs(sph), abs(sph + cyl)) for _, _, (sph, cyl, *_), index, _ in jobs if index == row.n_index]
+        prescriptions = [values for _, _, values, index, _ in jobs if index == row.n_index]
+        powers = [max(abs(sph), abs(sph + cyl)) for sph, cyl, *_ in prescriptions]
         exact = sum(power <= row.dioptres for power in powers) / len(powers)
         assert (row.jobs, row.sample_jobs) == (len(powers), min(len(powers), 2_000))
         assert row.share_up_to == pytest.approx(exact, abs=0.04 if len(powers) > 2_000 else 1e-12)

@@ -44,6 +44,12 @@ def test_index_bands_include_their_upper_bounds(spark):
     assert evaluate(spark, "power double", bands, optics.index_band) == list(bands.values())
 
 
+def test_only_finite_powers_between_quarters_are_off_the_grid(spark):
+    on_grid, off_grid = [0.0, -0.0, -10.75, 1e308, math.nan, math.inf], [0.125, -0.1, 5e-324]
+    found = evaluate(spark, "power double", on_grid + off_grid, optics.is_off_grid)
+    assert found == [False] * len(on_grid) + [True] * len(off_grid)
+
+
 def test_is_finite_is_never_null(spark):
     values = [0.0, -1e308, None, math.nan, math.inf, -math.inf]
     assert evaluate(spark, "x double", values, optics.is_finite) == [True, True, False, False, False, False]
@@ -103,8 +109,12 @@ def test_iso_times_need_a_real_date_and_a_zone(spark):
 
 
 def test_folder_labels_are_utc_even_in_an_hour_that_the_session_zone_skips(spark):
-    instants = [datetime(2024, 3, 10, 2, 30, 5, 999999, timezone.utc), datetime(1969, 12, 31, 0, 0, 0, 0, timezone.utc)]
-    assert evaluate(spark, "at timestamp", instants, times.folder_label) == ["20240310_023005", "19691231_000000"]
+    instants = [
+        datetime(2024, 3, 10, 2, 30, 5, 999999, timezone.utc),
+        datetime(1969, 12, 31, tzinfo=timezone.utc),
+    ]
+    labels = evaluate(spark, "at timestamp", instants, times.folder_label)
+    assert labels == ["20240310_023005", "19691231_000000"]
 
 
 def test_local_day_follows_daylight_saving(spark):
@@ -134,7 +144,8 @@ def test_written_point_lines_parse_back(spark, tags):
 
 def test_product_keys(spark):
     pairs = [("Arc", "P"), ("Arc_S", "P"), ("Arc", None)]
-    assert evaluate(spark, "name string, type string", pairs, products.product_key) == ["Arc_P", "Arc_S_P", None]
+    keys = evaluate(spark, "name string, type string", pairs, products.product_key)
+    assert keys == ["Arc_P", "Arc_S_P", None]
     split = evaluate(spark, "key string", ["Arc_P", "Arc_S_P", "Arc"], products.split_product_key)
     assert split == [("Arc", "P"), ("Arc", "S"), ("Arc", None)]
 
@@ -150,8 +161,9 @@ def test_any_text_survives_as_a_file_name(spark, texts):
 
 def test_only_a_single_standard_json_value_parses(spark):
     # Made-up broken JSON.
-    broken = ['{"a":1} x', '{"a":1}{"a":1}', '{"a":1}]', "1,2", '{"a":1,}', '{"a":NaN}', '{"a":01}', "{'a':1}", ""]
-    texts = ['{"a":1}', ' \n[1] ', "null", *broken, '{"a":1,"a":2}', None]
+    more_than_one = ['{"a":1} x', '{"a":1}{"a":1}', '{"a":1}]', "1,2"]
+    broken = [*more_than_one, '{"a":1,}', '{"a":NaN}', '{"a":01}', "{'a':1}", ""]
+    texts = ['{"a":1}', " \n[1] ", "null", *broken, '{"a":1,"a":2}', None]
     found = evaluate(spark, "text string", texts, lambda text: is_one_value(parse_text(text)))
     assert found == [True] * 3 + [False] * (len(texts) - 3)
 
@@ -167,4 +179,5 @@ def test_only_a_single_standard_json_value_parses(spark):
 )
 def test_json_getters_convert_no_types(spark, getter, expected):
     texts = ['"7"', "7", "7.0", "7e1", "7e999", "true", "null", "[7]"]
-    assert evaluate(spark, "text string", texts, lambda text: getter(Json.document(parse_text(text)))) == expected
+    found = evaluate(spark, "text string", texts, lambda text: getter(Json.document(parse_text(text))))
+    assert found == expected

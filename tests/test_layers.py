@@ -150,7 +150,8 @@ def test_refreshing_with_nothing_new_publishes_nothing(layers, sender):
 
 
 def test_the_known_keys_total_is_kept_while_either_view_is_empty(spark, tmp_path):
-    batch_view, realtime = power_view_table(spark, f"{tmp_path}/view"), RealTimeView.by_power(spark, str(tmp_path))
+    batch_view = power_view_table(spark, f"{tmp_path}/view")
+    realtime = RealTimeView.by_power(spark, str(tmp_path))
     serving = ServingLayer(spark, batch_view, realtime, f"{tmp_path}/total", known_keys_only=True)
     batch_view.publish(frame(spark, POWER_VIEW, [(*KEY, 5)]))
     assert not serving.refresh()
@@ -166,7 +167,8 @@ def test_the_service_outlives_a_failed_batch_run_and_resumes_after_a_stop(spark,
     batch = service.layers.batch
     attempts = [mock.Mock(side_effect=OSError(CRASH))]
     run = batch.run
-    with mock.patch.object(batch, "run", lambda: (attempts.pop() if attempts else run)()), service.running(QUICK):
+    failing_once = mock.patch.object(batch, "run", lambda: (attempts.pop() if attempts else run)())
+    with failing_once, service.running(QUICK):
         for micro_batch in range(2):
             sender.send([raw_text()] * 2 + ["not a job"])
             wait_until(lambda: batch.view.current().about().get("speed_batch") == micro_batch)

@@ -15,15 +15,15 @@ from lensmill.operators.messages import accepted, decode_jobs, enrich_raw, job_j
 from lensmill.schemas import POWER_VIEW
 from tests.support import NOON_MS, frame, job_text, raw_text, record, rows_of
 
-# Lab, index, sphere, cylinder and the meridian worked out by hand.
+# Seven sample jobs: index, sphere, cylinder and the meridian worked out by hand.
 SAMPLE = [
-    ("Alba", "1.6", 1.25, -5.0, 3.75),
-    ("Bo", "1.67", 7.25, -2.25, 7.25),
-    ("Bo", "1.6", -3.0, -1.25, 4.25),
-    ("Cis", "1.67", -5.75, -1.75, 7.5),
-    ("Dun", "1.74", 8.25, -3.75, 8.25),
-    ("Eik", "1.67", 5.0, -4.25, 5.0),
-    ("Dun", "1.67", 6.75, -7.0, 6.75),
+    ("1.6", 1.25, -5.0, 3.75),
+    ("1.67", 7.25, -2.25, 7.25),
+    ("1.6", -3.0, -1.25, 4.25),
+    ("1.67", -5.75, -1.75, 7.5),
+    ("1.74", 8.25, -3.75, 8.25),
+    ("1.67", 5.0, -4.25, 5.0),
+    ("1.67", 6.75, -7.0, 6.75),
 ]
 
 
@@ -35,9 +35,10 @@ def garbled_jobs(count: int) -> list[str]:
     """Made-up damage: good messages in which up to three stretches are replaced by bits of JSON."""
     random = Random(9)
     bits = [*'{}[]",:\\\' -.e01', "", "null", "true", "NaN", '"1.5"', "{}", "[]", "\n", ',"index":"0"']
+    any_type = [5, 2.5, "5", None, [], {"sph": 1}]
     texts = []
     for _ in range(count):
-        odd_values = {name: random.choice([5, 2.5, "5", None, [], {"sph": 1}]) for name in ("axis", "add", "tray")}
+        odd_values = {name: random.choice(any_type) for name in ("axis", "add", "tray")}
         text = job_text(**odd_values)
         for _ in range(random.randrange(4)):
             start = random.randrange(len(text) + 1)
@@ -79,9 +80,10 @@ def test_garbled_messages_are_read_as_a_standard_parser_reads_them(spark):
 
 
 def test_sample_jobs_give_the_hand_worked_views(spark):
-    records = messages(spark, [job_text(*job[:4]) for job in SAMPLE * 2])
+    labs = ("Alba", "Bo")
+    records = messages(spark, [job_text(lab, *job[:3]) for lab in labs for job in SAMPLE * 2])
     jobs = decode_jobs(records)
-    expected = sorted((meridian, index, lab, 2) for lab, index, _, _, meridian in SAMPLE)
+    expected = sorted((meridian, index, lab, 2) for lab in labs for index, _, _, meridian in SAMPLE)
     assert rows_of(power_counts(jobs)) == expected
     assert rows_of(keyed_messages(records).groupBy("meridian", "n_index", "lab").count()) == expected
     assert rows_of(index_counts(jobs)) == rows_of(index_from_power(power_counts(jobs)))
@@ -117,7 +119,8 @@ def test_raw_messages_are_rejected_with_a_reason(spark):
         raw_text(lab="two\nlines"): "bad_lab",
         raw_text(data="0x00"): "bad_data",
     }
-    assert {row.payload: row.reason for row in rejected(enrich_raw(messages(spark, reasons))).collect()} == reasons
+    quarantined = rejected(enrich_raw(messages(spark, reasons)))
+    assert {row.payload: row.reason for row in quarantined.collect()} == reasons
 
 
 def test_an_enriched_job_has_the_wire_form(spark):

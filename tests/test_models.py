@@ -26,7 +26,7 @@ def data_dir(request) -> str:
 
 
 def history(spark, data_dir: str) -> pd.DataFrame:
-    jobs = read_table(spark, data_dir, "master_jobs").select("lab_id", "n_index", "run_dir", "ts_ms", "prescription.*")
+    jobs = read_table(spark, data_dir, "master_jobs").select("*", "prescription.*").drop("prescription")
     table = jobs.toArrow().to_pandas()
     return table.assign(meridian=np.maximum(table.sph.abs(), (table.sph + table.cyl).abs()))
 
@@ -44,7 +44,8 @@ def test_power_centres_equal_k_means_over_every_job(spark, data_dir):
         for number in set(nearest):
             centres[number] = pairs[nearest == number].mean(axis=0)
     expected = np.column_stack([range(1, 9), centres, np.bincount(nearest, minlength=8)])
-    np.testing.assert_allclose(rows_of(stock_centres.stock_power_centres(spark, data_dir)), expected, atol=1e-9)
+    found = rows_of(stock_centres.stock_power_centres(spark, data_dir))
+    np.testing.assert_allclose(found, expected, atol=1e-9)
 
 
 def test_a_tie_goes_to_the_lowest_centre_and_unjoined_centres_stay(spark):
@@ -74,7 +75,8 @@ def test_segments_fit_at_least_as_well_as_a_plain_split(spark, data_dir, tmp_pat
 
 
 def test_labs_with_equal_profiles_share_a_segment(spark, tmp_path):
-    jobs = [master_job(lab, sph=9.0 if lab == "E" else 0.5) for lab in "ABCDE" * 20] + [master_job("Small")] * 19
+    jobs = [master_job(lab, sph=9.0 if lab == "E" else 0.5) for lab in "ABCDE" * 20]
+    jobs += [master_job("Small")] * 19
     profiles = lab_segments.lab_profiles(frame(spark, "master_jobs", jobs))
     labs = rows_of(lab_segments.publish_segments(profiles, str(tmp_path)).read())
     assert labs == [*((lab, 20, 1, 0.0) for lab in "ABCD"), ("E", 20, 4, 0.0)]
@@ -95,7 +97,8 @@ def test_index_choice_beats_the_commonest_index_per_power_on_the_newest_runs(spa
 
 
 def test_index_choice_falls_back_from_the_lab_to_the_power_to_the_band(spark, tmp_path):
-    choices = [("Alba", "1.5", 1.0)] * 5 + [("Early", "1.53", 1.0)] * 2 + [("Slip", "0", 1.0), ("Alba", "1.7", 9.0)]
+    choices = [("Alba", "1.5", 1.0)] * 5 + [("Early", "1.53", 1.0)] * 2
+    choices += [("Slip", "0", 1.0), ("Alba", "1.7", 9.0)]
     training = frame(spark, "master_jobs", [master_job(*choice, cyl=0.0) for choice in choices])
     index_choice.IndexChoiceModel(spark, str(tmp_path)).fit(training)
     expected = [
@@ -110,7 +113,8 @@ def test_index_choice_falls_back_from_the_lab_to_the_power_to_the_band(spark, tm
 
 
 def test_test_runs_are_the_newest_fifth_even_if_they_hold_no_valid_job(spark):
-    jobs = frame(spark, "master_jobs", [master_job(None if run == "f" else "Alba", run=run) for run in "abcdef"])
+    one_per_run = [master_job(None if run == "f" else "Alba", run=run) for run in "abcdef"]
+    jobs = frame(spark, "master_jobs", one_per_run)
     training, test = (rows_of(part.select("run_dir")) for part in index_choice.split_by_run(jobs))
     assert (training, test) == ([*zip("abcd")], [*zip("ef")])
 
@@ -132,10 +136,12 @@ def test_the_forecast_beats_the_mean_of_the_same_hour(spark, generated_dir):
 
 
 def test_the_forecast_learns_weekdays_and_never_looks_ahead(spark):
-    weekly = [master_job(ts_ms=NOON_MS - back * DAY_MS) for back in range(1, 22) for _ in range(1 if back % 7 else 8)]
-    outside = [master_job(lab, ts_ms=NOON_MS + days * DAY_MS) for lab in ("Alba", "Bo") for days in (-22, 0, 1)]
+    days_back = [back for back in range(1, 22) for _ in range(1 if back % 7 else 8)]
+    weekly = [master_job(ts_ms=NOON_MS - back * DAY_MS) for back in days_back]
+    outside = [master_job(lab, ts_ms=NOON_MS + day * DAY_MS) for lab in ("Alba", "Bo") for day in (-22, 0, 1)]
     odd = [master_job(None, ts_ms=NOON_MS - DAY_MS), master_job(ts_ms=None)]
-    found = rows_of(forecast.forecast_day(frame(spark, "master_jobs", weekly + outside + odd), date(2024, 4, 9)))
+    master = frame(spark, "master_jobs", weekly + outside + odd)
+    found = rows_of(forecast.forecast_day(master, date(2024, 4, 9)))
     assert [row[2] for row in found] == pytest.approx([0] * 12 + [8] + [0] * 11)
 
 

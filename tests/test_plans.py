@@ -44,18 +44,23 @@ def test_time_ranges_reach_the_scan(spark, generated_dir, query, column):
 @pytest.mark.parametrize("decode", [decode_jobs, keyed_messages, enrich_raw])
 def test_a_message_is_parsed_once(spark, generated_dir, decode):
     decoded = accepted(decode(read_table(spark, generated_dir, "job_messages")))
-    assert physical_plan(decoded.where("n_index <> ''")).count("parseJson") == 1
+    plan = physical_plan(decoded.where("n_index <> ''"))
+    after_a_fault = re.findall(r"isnull\([^()]*\.fault\) OR isnull\(from_json\(", plan)
+    assert plan.count("from_json(") - len(after_a_fault) == 1
+    assert len(after_a_fault) == 1
 
 
 def test_leaders_are_picked_before_the_shuffle(spark, generated_dir):
     counts = index_counts(read_table(spark, generated_dir, "master_jobs"))
-    assert re.search(r"row_number\(\), 11, Partial", physical_plan(top_places(counts, ["n_index"], board_order("count"), 11)))
+    leaders = top_places(counts, ["n_index"], board_order("count"), 11)
+    assert "row_number(), 11, Partial" in physical_plan(leaders)
 
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, generated_dir):
     jobs, labs = (read_table(spark, generated_dir, name) for name in ("master_jobs", "labs"))
     small, large = (
-        jobs.join(as_lookup(labs, limit), "lab_id", "left").groupBy("country").count() for limit in (10**6, 10**3)
+        jobs.join(as_lookup(labs, limit), "lab_id", "left").groupBy("country").count()
+        for limit in (10**6, 10**3)
     )
     assert "BroadcastHashJoin" in physical_plan(small)
     assert "Broadcast" not in physical_plan(large)

@@ -3,45 +3,69 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
 
-from lensmill.catalog import QUERIES
+from lensmill.catalog import QUERIES, stores_output
 from lensmill.expected_sql import expected_sql
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan
 
 # These would send rows through Python or pair every row with every other.
 FORBIDDEN_OPERATORS = ("Python", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
+@contextmanager
+def run_ahead(request, test, run):
+    """Start ``run`` for every query that ``test`` was selected for. Each uses few cores, so they overlap."""
+    cases = (item for item in request.session.items if getattr(item, "function", None) is test)
+    names = dict.fromkeys(case.callspec.params["name"] for case in cases)
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="module", params=["generated_dir", "awkward_dir", "empty_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, data_dir):
-    """The plans and results of the selected queries. They run side by side, as each uses few cores."""
-
+def plans_and_results(request, spark, data_dir):
     def run(name: str):
         result = QUERIES[name](spark, data_dir)
         return physical_plan(result), result.toArrow()
 
-    cases = (item for item in request.session.items if getattr(item, "function", None) is test_query)
-    with ThreadPoolExecutor(max_workers=5) as pool:
-        names = dict.fromkeys(case.callspec.params["name"] for case in cases)
-        yield {name: pool.submit(run, name) for name in names}
-        pool.shutdown(cancel_futures=True)
+    with run_ahead(request, test_query, run) as outcomes:
+        yield outcomes
+
+
+@pytest.fixture(scope="module")
+def results_of_two_runs(request, spark, awkward_dir, tmp_path_factory):
+    outputs = tmp_path_factory.mktemp("outputs")
+
+    def run(name: str):
+        results = [QUERIES[name](spark, awkward_dir, str(outputs / name)).toArrow() for _ in range(2)]
+        assert (outputs / name).is_dir()
+        return results
+
+    with run_ahead(request, test_running_again_in_the_same_folder_changes_nothing, run) as outcomes:
+        yield outcomes
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query(outcomes, data_dir, name):
-    plan, result = outcomes[name].result()
+def test_query(plans_and_results, data_dir, name):
+    plan, result = plans_and_results[name].result()
     assert [operator for operator in FORBIDDEN_OPERATORS if operator in plan] == []
     if name in expected_sql():
         assert_matches_sql(result, name, data_dir)
 
 
+@pytest.mark.parametrize("name", [name for name in QUERIES if stores_output(name)])
+def test_running_again_in_the_same_folder_changes_nothing(results_of_two_runs, name):
+    assert_same_rows(*results_of_two_runs[name].result())
+
+
 def test_every_statement_belongs_to_a_query():
     assert expected_sql().keys() <= QUERIES.keys()
 

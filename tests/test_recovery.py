@@ -1,0 +1,66 @@
+"""Jobs that were only written wrongly come back exactly; the rest stay rejected. All damage is made up."""
+
+from __future__ import annotations
+
+from itertools import product
+
+import pytest
+
+from lensmill.streaming.recovery import rejected_jobs_recovery
+from tests.support import NOON_MS, job_text, record, rows_of, write_table
+
+LABS = ("Alba", "Café", "")
+
+# Index, sphere and cylinder; each index is that of the power's band.
+LENSES = (("1.5", 0.0, -0.25), ("1.53", 1.25, 0.0), ("1.74", -10.75, -3.5))
+
+
+def as_opticians_write(power: float) -> str:
+    return f"{power:+.2f}".replace(".", ",") if power else " Plano"
+
+
+def written_wrongly(lab: str, index: str, sph: float, cyl: float) -> list[str]:
+    good = job_text(lab, index, sph, cyl)
+    return [
+        good.replace('"', "'"),
+        f"[{good}]",
+        good.replace("lab_id", "labid"),
+        job_text(lab, float(index), sph, cyl),
+        job_text(lab, None, sph, cyl, timestamp="2024-04-09T14:00:00+02:00"),
+        job_text(lab, index, as_opticians_write(sph), as_opticians_write(cyl), axis="90", add="1,25"),
+    ]
+
+
+@pytest.fixture
+def recovered(spark, tmp_path):
+    def run(payloads):
+        write_table(tmp_path, "labs", [(lab, None, None) for lab in LABS])
+        write_table(tmp_path, "job_messages", [record(*numbered) for numbered in enumerate(payloads)])
+        return rows_of(rejected_jobs_recovery(spark, str(tmp_path)))
+
+    return run
+
+
+def test_every_forgiven_fault_gives_back_the_job_that_was_meant(recovered):
+    cases = [(lab, *lens, text) for lab, lens in product(LABS, LENSES) for text in written_wrongly(lab, *lens)]
+    assert recovered(text for *_, text in cases) == [
+        (0, offset, NOON_MS, lab, index, sph, cyl, 90, 1.25)
+        for offset, (lab, index, sph, cyl, _) in enumerate(cases)
+    ]
+
+
+def test_a_recorded_index_is_kept_even_if_the_band_is_another(recovered):
+    assert recovered([job_text(index=1.74)]) == [(0, 0, NOON_MS, "Alba", "1.74", -3.0, -0.5, 90, 1.25)]
+
+
+def test_good_jobs_are_not_published_again_and_nothing_is_guessed(recovered):
+    good = job_text()
+    payloads = [
+        good,
+        f"[{good},{good}]",
+        *(good[:length] for length in range(len(good))),
+        *(job_text(sph=power) for power in (None, "", "strong", "NaN", "1,000,5", [1])),
+        *(job_text(lab, index=1.6) for lab in (None, 442, "alba", "Unlicensed")),
+        *(None, "[]", "[null]", "42"),
+    ]
+    assert recovered(payloads) == []

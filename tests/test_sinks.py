@@ -21,7 +21,8 @@ def visible(folder) -> list[str]:
 
 def test_a_table_is_empty_until_published_and_then_replaced_whole(spark, tmp_path):
     table = PublishedTable(spark, str(tmp_path), LAYOUT)
-    assert (table.read().columns, rows_of(table.read()), table.current().about()) == (["lab", "count"], [], {})
+    assert table.read().columns == ["lab", "count"]
+    assert (rows_of(table.read()), table.current().about()) == ([], {})
     table.publish(frame(spark, SCHEMA, [("Alba", 1), ("Bo", 2)]))
     earlier_reader = table.read()
     table.publish(frame(spark, SCHEMA, [("Cis", 3)]), about={"covers": 7})
@@ -52,7 +53,8 @@ def test_only_a_publishers_own_old_versions_are_removed(spark, tmp_path):
 def test_a_draft_never_takes_the_place_of_an_existing_folder(spark, tmp_path):
     (tmp_path / "target").mkdir()
     (tmp_path / "target" / "kept").write_text("precious")
-    with pytest.raises(OSError, match="second writer"), drafting(Location(spark, f"{tmp_path}/target")) as draft:
+    target = Location(spark, f"{tmp_path}/target")
+    with pytest.raises(OSError, match="second writer"), drafting(target) as draft:
         (draft / "new").write_text("other")
     assert visible(tmp_path / "target") == ["kept"]
 
@@ -78,7 +80,9 @@ def test_a_log_drops_only_its_own_micro_batches(spark, tmp_path):
 
 def test_upserts_stay_exact_through_folds_repeats_and_a_restart(spark, tmp_path):
     def open_table():
-        return UpsertTable(spark, str(tmp_path), SCHEMA, lambda rows: sum_by(rows, ["lab"], "count"), fan_in=2)
+        return UpsertTable(
+            spark, str(tmp_path), SCHEMA, lambda rows: sum_by(rows, ["lab"], "count"), fan_in=2
+        )
 
     table = open_table()
     for batch_id in (0, 1, 1, 2, 3, 3, 4, 5, 6, 7, 8):

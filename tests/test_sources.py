@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
@@ -12,7 +13,7 @@ from lensmill.sources.landing import LandingZone
 from lensmill.sources.master import MasterData
 from lensmill.sources.topics import FolderTopic, from_kafka_rows, open_topic, to_kafka_rows
 from lensmill.streaming.inspection import RecordDump
-from tests.support import at, frame, master_job, record, rows_of
+from tests.support import CRASH, at, frame, master_job, record, rows_of, survive_crashes
 
 LINES = "dir_name string, line_text string"
 
@@ -24,7 +25,8 @@ def test_work_folders_lie_in_the_folder_that_the_session_names(spark):
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
-    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(session)
 
@@ -57,7 +59,8 @@ def test_readers_of_a_folder_topic_never_see_an_unfinished_write(spark, tmp_path
 
 def test_a_landing_zone_reads_every_data_file_and_no_other(spark, tmp_path):
     root = tmp_path / "zone with spaces+é"
-    for name in ("a/part-0", "a/part-1", "a/attempt.tmp", "a/Part-2", "b c/p+1", "b c/pieces/1", "_hidden/part-0"):
+    others = ("a/attempt.tmp", "a/Part-2", "_hidden/part-0")
+    for name in ("a/part-0", "a/part-1", "b c/p+1", "b c/pieces/1", *others):
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_text("line\n")
     files = [("a", "part-0"), ("a", "part-1"), ("b c", "p+1"), ("b c", "pieces")]
@@ -75,12 +78,21 @@ def test_a_repeated_micro_batch_lands_nothing_even_after_its_files_were_cleared(
 
 def test_clearing_spares_files_that_were_not_taken_in_or_not_written_here(spark, tmp_path):
     zone = LandingZone(spark, str(tmp_path))
-    zone.restore(frame(spark, "landing_lines", [("a", name, 1, "job") for name in ("part-0", "part-1", "other")]))
+    lines = [("a", name, 1, "job") for name in ("part-0", "part-1", "other")]
+    zone.restore(frame(spark, "landing_lines", lines))
     (tmp_path / "a" / "part-foreign").write_text("job\n")
     zone.clear([("a", "part-0"), ("a", "part-foreign"), ("..", "a")])
     assert sorted(path.name for path in (tmp_path / "a").glob("[!.]*")) == ["other", "part-1", "part-foreign"]
 
 
+def test_an_interrupted_restore_is_finished_and_doubles_nothing(spark, tmp_path):
+    lines = frame(spark, "landing_lines", [(folder, "part-0", 1, "job") for folder in "abc"])
+    with mock.patch.object(LandingZone, "_deliver", side_effect=OSError(CRASH)), pytest.raises(OSError):
+        LandingZone(spark, str(tmp_path)).restore(lines)
+    assert survive_crashes(lambda: LandingZone(spark, str(tmp_path)).restore(lines)) == 2
+    assert rows_of(LandingZone(spark, str(tmp_path)).read()) == rows_of(lines.drop("line_no"))
+
+
 def test_the_master_data_takes_each_origin_once(spark, tmp_path):
     master = MasterData(spark, str(tmp_path))
     assert master.read().isEmpty()

@@ -20,6 +20,7 @@ from lensmill.streaming.interval_landing import IntervalLanding, describe_folder
 from lensmill.streaming.intervals import IndexChangeLog, IntervalPowerCounts, LiveLeaderboards
 from lensmill.streaming.layers import Layers
 from lensmill.streaming.monitoring import ClosingBuckets, ProductionTotals, RawMonitoring
+from lensmill.streaming.posts import PostedPoints
 from lensmill.streaming.products import ProductCounts
 from lensmill.streaming.resends import ResendFilter
 from lensmill.streaming.sessions import LabSessions
@@ -29,7 +30,7 @@ from tests.support import assert_matches_sql, rows_of, survive_crashes
 @pytest.fixture
 def file_by_file(spark, awkward_dir):
     """A table as a stream of three micro-batches."""
-    return lambda table: stream_parquet(spark, table_path(awkward_dir, table), TABLES[table], files_per_batch=1)
+    return lambda name: stream_parquet(spark, table_path(awkward_dir, name), TABLES[name], files_per_batch=1)
 
 
 @pytest.fixture
@@ -62,10 +63,17 @@ def test_result_survives(awkward_dir, file_by_file, after_crashes, query, table,
 
 
 def test_delivery_audit(awkward_dir, file_by_file, after_crashes):
-    job = after_crashes(DeliveryAudit, both_topics(file_by_file("raw_messages"), file_by_file("job_messages")))
+    source = both_topics(file_by_file("raw_messages"), file_by_file("job_messages"))
+    job = after_crashes(DeliveryAudit, source)
     assert_matches_sql(job.read(), "etl_delivery_audit", awkward_dir)
 
 
+def test_posted_points(spark, awkward_dir, file_by_file, after_crashes):
+    job = after_crashes(PostedPoints, file_by_file("point_posts"))
+    series = job.publish(read_table(spark, awkward_dir, "production_points"))
+    assert_matches_sql(series, "point_posts_upsert", awkward_dir)
+
+
 def test_resends_are_recognised_across_restarts(spark, awkward_dir, file_by_file, after_crashes):
     job = after_crashes(ResendFilter, file_by_file("job_messages"))
     assert_matches_sql(job.counts(), "stream_resend_dedup", awkward_dir)
@@ -77,7 +85,8 @@ def test_late_points_reach_the_side_output_once(awkward_dir, file_by_file, after
     job = after_crashes(ClosingBuckets, file_by_file("production_points"))
     assert_matches_sql(job.read(), "stream_closed_buckets", awkward_dir)
     set_apart = job.late_points.read().agg(F.count("*"), F.sum("amount")).first()
-    assert set_apart[0] > 0 and set_apart == job.read().agg(F.sum("late_points"), F.sum("late_production")).first()
+    assert set_apart[0] > 0
+    assert set_apart == job.read().agg(F.sum("late_points"), F.sum("late_production")).first()
 
 
 def test_raw_monitoring_accounts_for_every_record(spark, awkward_dir, file_by_file, after_crashes):
@@ -86,7 +95,8 @@ def test_raw_monitoring_accounts_for_every_record(spark, awkward_dir, file_by_fi
     lines = [line for (line,) in rows_of(job.points.read())]
     assert len(lines) == job.read().agg(F.sum("production")).first()[0]
     assert {row.last_line for row in job.read().select("last_line").collect()} <= set(lines)
-    assert len(lines) + job.quarantine.read().count() == read_table(spark, awkward_dir, "raw_messages").count()
+    records = read_table(spark, awkward_dir, "raw_messages")
+    assert len(lines) + job.quarantine.read().count() == records.count()
 
 
 def test_landed_lines_hold_the_same_json_as_their_payloads(spark, awkward_dir, file_by_file, tmp_path):
@@ -120,4 +130,5 @@ def test_enrichment_and_speed_layer_each_resume_alone(spark, awkward_dir, file_b
         for job in jobs
     ]
     assert rows_of(enrichment().points.read()) == sorted(lines)
-    assert len(jobs) + enrichment().quarantine.read().count() == read_table(spark, awkward_dir, "raw_messages").count()
+    records = read_table(spark, awkward_dir, "raw_messages")
+    assert len(jobs) + enrichment().quarantine.read().count() == records.count()

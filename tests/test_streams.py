@@ -11,8 +11,10 @@ from lensmill.streaming.alternating import AlternatingViews
 from lensmill.streaming.intervals import LiveLeaderboards
 from lensmill.streaming.lookup import BatchViewLookup
 from lensmill.streaming.monitoring import ProductionTotals
+from lensmill.streaming.posts import PostedPoints
+from lensmill.streaming.resends import ResendFilter
 from lensmill.streaming.sessions import LabSessions
-from tests.support import NOON_MS, NOON_NS, frame, job_text, point, record, rows_of, write_table
+from tests.support import NOON_MS, NOON_NS, at, frame, job_text, point, record, rows_of, write_table
 
 MINUTE_MS = 60_000
 MINUTE_NS = MINUTE_MS * 10**6
@@ -33,13 +35,14 @@ def test_a_late_point_joins_two_sessions(spark, tmp_path, feed):
     job = LabSessions(spark, f"{tmp_path}/job")
     feed(job, "production_points", [point(), point(ts_ns=NOON_NS + 60 * MINUTE_NS)])
     one_pm = NOON_MS + 60 * MINUTE_MS
-    assert rows_of(job.read()) == [("Alba", NOON_MS, NOON_MS, 1, None), ("Alba", one_pm, one_pm, 1, 60 * MINUTE_MS)]
+    apart = [("Alba", NOON_MS, NOON_MS, 1, None), ("Alba", one_pm, one_pm, 1, 60 * MINUTE_MS)]
+    assert rows_of(job.read()) == apart
     feed(job, "production_points", [point(ts_ns=NOON_NS + 30 * MINUTE_NS)])
     assert rows_of(job.read()) == [("Alba", NOON_MS, one_pm, 3, None)]
 
 
 @pytest.mark.parametrize(("lateness", "production"), [(None, 2), ("1 day", 1)])
-def test_a_clock_far_ahead_shuts_out_points_only_with_a_watermark(spark, tmp_path, feed, lateness, production):
+def test_only_a_watermark_lets_a_fast_clock_shut_out_points(spark, tmp_path, feed, lateness, production):
     job = ProductionTotals(spark, f"{tmp_path}/job", lateness=lateness)
     feed(job, "production_points", [point(), point("Wrong clock", 2 * NOON_NS)])
     feed(job, "production_points", [point()])
@@ -75,4 +78,25 @@ def test_lookups_follow_a_newly_published_batch_view(spark, tmp_path, feed):
     feed(job, "job_messages", [record(1, job_text())])
     view.publish(frame(spark, POWER_VIEW, [(3.5, "1.6", "Alba", 40)]))
     feed(job, "job_messages", [record(2, job_text())])
-    assert rows_of(job.results.read().select("msg_offset", "batch_count", "is_new")) == [(1, 0, True), (2, 40, False)]
+    found = job.results.read().select("msg_offset", "batch_count", "is_new")
+    assert rows_of(found) == [(1, 0, True), (2, 40, False)]
+
+
+def test_posts_may_come_again_and_out_of_order(spark, tmp_path, feed):
+    job = PostedPoints(spark, f"{tmp_path}/job")
+    stored = frame(spark, "production_points", [point(amount=9), point("Bo")])
+    for post_id, amount in [(2, 5), (2, 5), (1, 7)]:
+        body = f'total_production,lab_id="Alba",index="1.6" value={amount} {NOON_NS}\nnot a point'
+        feed(job, "point_posts", [(post_id, at(-60), body)])
+        assert rows_of(job.publish(stored).select("lab_id", "amount")) == [("Alba", 5), ("Bo", 1)]
+    assert rows_of(job.bad_lines().select("post_id", "line")) == [(1, "not a point"), (2, "not a point")]
+
+
+def test_the_resend_filter_keeps_digests_and_not_payloads_as_state(spark, tmp_path, feed):
+    job = ResendFilter(spark, f"{tmp_path}/job")
+    long_job = job_text(note="long " * 8000)
+    for offsets in ([1, 2], [3]):
+        feed(job, "job_messages", [record(offset, long_job) for offset in offsets])
+    assert rows_of(job.counts()) == [("1.6", "Alba", 1, 2)]
+    (state,) = spark.read.format("statestore").load(f"{tmp_path}/job/checkpoint").collect()
+    assert ([len(part) for part in state.key], state.value) == ([32], (3,))
