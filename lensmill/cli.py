@@ -113,7 +113,8 @@ def layers(spark: SparkSession, args: Namespace) -> None:
 
 def service(spark: SparkSession, args: Namespace) -> None:
     """Run enrichment, all layers and monitoring on the raw messages, without end."""
-    running = ProductionService(spark, _source(spark, args), args.root, args.history)
+    jobs_topic = open_topic(spark, args.jobs) if args.jobs else None
+    running = ProductionService(spark, _source(spark, args), args.root, args.history, jobs_topic)
     running.run_forever(Cadence(**dict.fromkeys(args.without)))
 
 
@@ -162,6 +163,7 @@ def build_parser() -> ArgumentParser:
         command.add_argument(f"--{layer}", action=BooleanOptionalAction, default=True, help="on by default")
 
     command = _add_history(add(service, "source", "root"))
+    command.add_argument("--jobs", help=f"{LOCATIONS['jobs']}; by default a folder under --root")
     parts = [part.name for part in fields(Cadence)]
     command.add_argument("--without", nargs="+", choices=parts, default=[], help="parts to switch off")
 

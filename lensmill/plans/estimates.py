@@ -16,9 +16,10 @@ from lensmill.operators.points import production_points
 from lensmill.session import work_folder
 from lensmill.sinks.folders import Layout
 from lensmill.sinks.published import PublishedTable
+from lensmill.sinks.runs import RunSummaries
 from lensmill.sources.tables import read_table
 
-PRESCRIPTION_SKETCHES = Layout("run_dir string, lab string, jobs bigint, sketch binary")
+PRESCRIPTION_SKETCHES = "run_dir string, lab string, jobs bigint, sketch binary"
 POWER_SAMPLE = Layout("n_index string, lab string, meridian double, jobs bigint, weight double")
 
 # 2**13 registers: a sketch takes at most about 4 KB and has a standard error of 1.15 percent.
@@ -114,11 +115,13 @@ def approx_distinct_prescriptions(
     """Store a sketch per run and lab, and estimate from them how many different prescriptions were made.
 
     From the jobs in ``master_jobs`` that have a lab and all four values. Rows of ``scope`` "lab" and
-    one of scope "all" give the exact ``jobs`` and the estimated ``distinct_prescriptions``.
+    one of scope "all" give the exact ``jobs`` and the estimated ``distinct_prescriptions``. Runs
+    that have their sketches in ``output_dir`` already are not read again.
     """
     path = output_dir or work_folder(spark, "prescription-sketches")
-    sketches = sketch_prescriptions(read_table(spark, data_dir, "master_jobs"))
-    return distinct_prescriptions(PublishedTable(spark, path, PRESCRIPTION_SKETCHES).publish(sketches).read())
+    sketches = RunSummaries(spark, path, PRESCRIPTION_SKETCHES, sketch_prescriptions)
+    sketches.update(read_table(spark, data_dir, "master_jobs"))
+    return distinct_prescriptions(sketches.read())
 
 
 def approx_point_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lensmill.operators.counts import POWER_KEY, power_counts, sum_by, upsert_outcome
+from lensmill.functions.optics import is_valid_job
+from lensmill.operators.counts import POWER_KEY, power_counts, sum_by, upsert_outcome, with_view_keys
 from lensmill.operators.evaluation import cached
 from lensmill.operators.messages import keyed_messages
 from lensmill.operators.ranking import running_sum
@@ -13,6 +14,7 @@ from lensmill.schemas import POWER_VIEW
 from lensmill.session import work_folder
 from lensmill.sinks.folders import Layout
 from lensmill.sinks.published import PublishedTable
+from lensmill.sinks.runs import RunSummaries
 from lensmill.sources.landing import data_lines
 from lensmill.sources.tables import read_table
 
@@ -21,27 +23,29 @@ class PowerViewHistory:
     """What each batch run added to each key, from which the view can be read as of any run."""
 
     def __init__(self, spark: SparkSession, path: str):
-        changes = Layout(f"run_dir string, {POWER_VIEW}, is_insert boolean")
-        self._table = PublishedTable(spark, path, changes, runs=Layout("run_dir string"))
+        self._changes = RunSummaries(spark, path, f"run_dir string, {POWER_VIEW}", _changes_by_run)
 
-    def rebuild(self, master: DataFrame) -> None:
-        """Derive the changes of all runs at once. A key has at most one row per run when it is windowed."""
-        is_first = F.row_number().over(Window.partitionBy(*POWER_KEY).orderBy("run_dir")) == 1
-        changes = power_counts(master, "run_dir").withColumn("is_insert", is_first)
-        self._table.publish(changes, runs=master.select("run_dir").distinct())
+    def update(self, master: DataFrame) -> None:
+        """Record the changes of the runs that are new."""
+        self._changes.update(master)
 
     def as_of(self, run_dir: str) -> DataFrame:
         """The power view as it stood after a run."""
-        return sum_by(self._table.read().where(F.col("run_dir") <= run_dir), POWER_KEY, "count")
+        return sum_by(self._changes.read().where(F.col("run_dir") <= run_dir).dropna(), POWER_KEY, "count")
 
     def summary(self) -> DataFrame:
         """Per run, what it changed and how large the view then was. The windows see one row per run."""
-        version = self._table.current()
-        changes = version.read().unionByName(version.read("runs"), allowMissingColumns=True)
-        runs = changes.groupBy("run_dir").agg(
-            F.coalesce(F.sum("count"), F.lit(0)).alias("added_jobs"),
-            F.count_if("is_insert").alias("inserted_keys"),
-            F.count_if(~F.col("is_insert")).alias("updated_keys"),
+        is_key = F.col("lab").isNotNull()
+        is_new = F.col("run_dir") == F.col("first_run")
+        runs = (
+            self._changes.read()
+            .withColumn("first_run", F.min("run_dir").over(Window.partitionBy(*POWER_KEY)))
+            .groupBy("run_dir")
+            .agg(
+                F.sum(F.when(is_key, F.col("count")).otherwise(0)).alias("added_jobs"),
+                F.count_if(is_key & is_new).alias("inserted_keys"),
+                F.count_if(is_key & ~is_new).alias("updated_keys"),
+            )
         )
         return runs.withColumns(
             {
@@ -106,7 +110,7 @@ def batch_view_versions(spark: SparkSession, data_dir: str, output_dir: str | No
     the size of the view after it, which ``PowerViewHistory.as_of`` can read in full.
     """
     history = PowerViewHistory(spark, output_dir or work_folder(spark, "view-history"))
-    history.rebuild(read_table(spark, data_dir, "master_jobs"))
+    history.update(read_table(spark, data_dir, "master_jobs"))
     return history.summary()
 
 
@@ -123,3 +127,9 @@ def view_upsert_increment(spark: SparkSession, data_dir: str, output_dir: str |
     landed = keyed_messages(data_lines(read_table(spark, data_dir, "landing_lines")), "line_text")
     view.apply(landed.groupBy("dir_name", *POWER_KEY).count())
     return view.read()
+
+
+def _changes_by_run(master: DataFrame) -> DataFrame:
+    """Each run's power counts. Invalid rows are counted without a key, so that every run has a row."""
+    keys = (F.when(is_valid_job(), F.col(key)).alias(key) for key in POWER_KEY)
+    return with_view_keys(master).groupBy("run_dir", *keys).count()

@@ -90,6 +90,9 @@ class UpsertTable:
         self._fan_in = fan_in
         self._own_spans: dict[_Span, Location] = {}
 
+    def has(self, batch_id: int) -> bool:
+        return any(span.first <= batch_id <= span.last for span in self._live_spans())
+
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply a micro-batch's changes unless they are applied already."""
         self._store(changes, _Span(batch_id, batch_id))

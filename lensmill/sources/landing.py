@@ -16,9 +16,6 @@ from lensmill.sources.tables import file_stream_reader
 # Data files have names that start with this; any other file is left over from a failed write.
 DATA_FILE_PREFIX = "p"
 
-# Spark would otherwise pass over a file that is a week older than the newest one it has seen.
-_ANY_FILE_AGE = "36500d"
-
 _SCHEME_AND_HOST = "^[^/]*(//[^/]*)?/"
 
 
@@ -86,7 +83,7 @@ class LandingZone:
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The same lines as a stream, file by file as they appear."""
         self._root.create_folder()
-        reader = file_stream_reader(self._spark, files_per_batch).option("maxFileAge", _ANY_FILE_AGE)
+        reader = file_stream_reader(self._spark, files_per_batch)
         return self._with_origin(reader.text(self._data_files.path))
 
     def clear(self, taken_in: Iterable[tuple[str, str]]) -> None:

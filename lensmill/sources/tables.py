@@ -14,6 +14,9 @@ MAX_BYTES_PER_BATCH = 256 * 2**30
 # A Parquet file under this size is usually one row group, which only one task can read.
 SMALL_FILE_BYTES = 128 * 2**20
 
+# Spark would otherwise pass over a file that is a week older than the newest one it has seen.
+_ANY_FILE_AGE = "36500d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -44,9 +47,10 @@ def stream_parquet(
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader whose micro-batches are bounded: by a number of files if one is given, else by size."""
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
 
 
 def _spread_messages(rows: DataFrame, path: str, name: str) -> DataFrame:

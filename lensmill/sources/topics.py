@@ -17,8 +17,16 @@ from lensmill.sinks.batches import BatchLog
 from lensmill.sinks.folders import Layout, Location
 from lensmill.sources.tables import stream_parquet
 
+# A backlog on Kafka is worked off in micro-batches of at most this many records.
+MAX_RECORDS_PER_BATCH = 10**9
+
 
 class Topic(Protocol):
+    """What a job needs of a topic."""
+
+    def create(self) -> Topic:
+        """Make the topic exist, so that a reader can start before the first record is published."""
+
     def stream(self) -> DataFrame:
         """The topic's records as a stream."""
 
@@ -35,7 +43,6 @@ class FolderTopic:
         self._log = BatchLog(spark, path, Layout(TOPIC_RECORD))
 
     def create(self) -> FolderTopic:
-        """Make the topic exist, so that a reader can start before the first record is published."""
         self._folder.create_folder()
         return self
 
@@ -66,12 +73,17 @@ class KafkaTopic:
     name: str
     options: dict[str, str] = field(default_factory=dict)
 
+    def create(self) -> KafkaTopic:
+        """Nothing to do: Kafka topics are made by the broker or by whoever runs it."""
+        return self
+
     def read_options(self) -> dict[str, str]:
         """``minPartitions`` cuts a busy partition into offset ranges, so it doesn't fall to one task."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "latest",
+            "maxOffsetsPerTrigger": str(MAX_RECORDS_PER_BATCH),
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             **self.options,
         }

@@ -54,9 +54,12 @@ class StreamJob(ABC):
             .writeStream.queryName(f"{type(self).__name__} in {self.path}")
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.path}/checkpoint")
-            .foreachBatch(self.write_batch)
+            .foreachBatch(self._on_batch)
         )
 
+    def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
+        self.write_batch(rows, batch_id)
+
 
 class SummaryJob(StreamJob):
     """A job that merges every micro-batch into one stored table of ``schema``.
@@ -76,3 +79,15 @@ class SummaryJob(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         self.summary.upsert(rows, batch_id)
+
+
+class StatefulJob(SummaryJob):
+    """A summary job whose plan aggregates in Spark's streaming state. It must write its summary last."""
+
+    output_mode = "update"
+
+    def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
+        if self.summary.has(batch_id):
+            # A repeat has nothing left to write, but the state moves on only if the rows are computed.
+            rows.write.format("noop").mode("append").save()
+        self.write_batch(rows, batch_id)

@@ -11,10 +11,10 @@ from lensmill.operators.messages import keyed_messages
 from lensmill.session import work_folder
 from lensmill.sinks.folders import Layout
 from lensmill.sources.tables import stream_table
-from lensmill.streaming.jobs import SummaryJob
+from lensmill.streaming.jobs import StatefulJob
 
 
-class ResendFilter(SummaryJob):
+class ResendFilter(StatefulJob):
     """Jobs have no id, so records with exactly the same payload are one job.
 
     The streaming state holds a digest and a count for every payload, 40 bytes however long it is, and
@@ -22,7 +22,6 @@ class ResendFilter(SummaryJob):
     task's copies together before the shuffle: a sender stuck on one message swamps no task.
     """
 
-    output_mode = "update"
     schema = "n_index string, lab string, count bigint, resends bigint"
 
     def __init__(self, spark: SparkSession, path: str):

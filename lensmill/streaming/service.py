@@ -18,7 +18,7 @@ from lensmill.functions.times import STREAM_INTERVAL, ms_to_ns
 from lensmill.operators.messages import accepted, decode_raw
 from lensmill.session import work_folder
 from lensmill.sources.tables import read_table, stream_table, table_path
-from lensmill.sources.topics import FolderTopic
+from lensmill.sources.topics import FolderTopic, Topic
 from lensmill.streaming.enrichment import Enrichment
 from lensmill.streaming.layers import Layers
 from lensmill.streaming.monitoring import ProductionTotals
@@ -51,10 +51,18 @@ class ProductionService:
 
     A batch run or refresh that fails has published nothing; it is logged and tried again after its
     pause. A stream that fails ends the service, and a new service on the same folder resumes it.
+    Enriched jobs pass through a folder under ``root`` unless a ``jobs_topic`` is given.
     """
 
-    def __init__(self, spark: SparkSession, raw_records: DataFrame, root: str, history: str | None = None):
-        self.jobs_topic = FolderTopic(spark, f"{root}/jobs").create()
+    def __init__(
+        self,
+        spark: SparkSession,
+        raw_records: DataFrame,
+        root: str,
+        history: str | None = None,
+        jobs_topic: Topic | None = None,
+    ):
+        self.jobs_topic = (jobs_topic or FolderTopic(spark, f"{root}/jobs")).create()
         self.enrichment = Enrichment(spark, f"{root}/enrichment", self.jobs_topic)
         self.layers = Layers(spark, root, history)
         self.monitoring = ProductionTotals(spark, f"{root}/monitoring")

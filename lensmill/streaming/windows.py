@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lensmill.streaming.jobs import SummaryJob
+from lensmill.streaming.jobs import StatefulJob
 
 
-class WindowedTotals(SummaryJob):
+class WindowedTotals(StatefulJob):
     """Sums ``amount`` by epoch-aligned window and text keys, and upserts the totals that have changed.
 
     Without ``lateness`` every window stays open and every event counts. That is the default because
@@ -20,8 +20,6 @@ class WindowedTotals(SummaryJob):
     which frees the state of older windows and drops events that come later than that.
     """
 
-    output_mode = "update"
-
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str], seconds: int, lateness: str | None
     ):

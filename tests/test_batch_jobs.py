@@ -20,7 +20,17 @@ from lensmill.schemas import INDEX_VIEW, POWER_VIEW
 from lensmill.sinks.folders import Layout
 from lensmill.sources.master import MasterData
 from lensmill.sources.tables import read_table, table_path
-from tests.support import NOON_NS, frame, job_text, master_job, point, record, rows_of, survive_crashes
+from tests.support import (
+    NOON_NS,
+    assert_matches_sql,
+    frame,
+    job_text,
+    master_job,
+    point,
+    record,
+    rows_of,
+    survive_crashes,
+)
 
 
 @pytest.fixture
@@ -65,11 +75,18 @@ def test_leaderboards_break_ties_by_lab_descending_and_are_replaced(spark, tmp_p
 
 def test_the_view_as_of_a_run_equals_a_recount_up_to_it(spark, tmp_path, master):
     history = PowerViewHistory(spark, str(tmp_path))
-    history.rebuild(master)
+    history.update(master)
     for (run,) in rows_of(master.select("run_dir").distinct()):
         assert rows_of(history.as_of(run)) == rows_of(power_counts(master.where(F.col("run_dir") <= run)))
 
 
+def test_the_view_history_can_be_kept_up_run_by_run(spark, awkward_dir, tmp_path, master):
+    history = PowerViewHistory(spark, str(tmp_path))
+    for runs_so_far in ("false", "run_dir = ''", "run_dir < '20240408'", "true", "true"):
+        history.update(master.where(runs_so_far))
+    assert_matches_sql(history.summary(), "batch_view_versions", awkward_dir)
+
+
 def test_a_folder_applied_twice_counts_once(spark, tmp_path):
     first, second = ("a", 10.0, "1.6", "Alba", 5), ("b", 10.0, "1.6", "Alba", 2)
     IncrementedPowerView(spark, str(tmp_path)).start_from(frame(spark, POWER_VIEW, [(1.0, "1.5", "Bo", 4)]))

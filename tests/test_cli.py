@@ -40,6 +40,17 @@ def test_layers_can_be_switched_off(spark, tmp_path, capsys):
     assert "|1|3.5|1.6|Alba|1|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_an_archive_of_json_lines_becomes_the_history_of_a_new_installation(spark, tmp_path):
+    folder = tmp_path / "archive" / "20240301_120000"
+    folder.mkdir(parents=True)
+    (folder / "part-00000").write_text(f"{job_text()}\n{job_text()}\n")
+    write_table(tmp_path, "job_messages", [record(1, job_text())])
+    run(f"batch --landing {tmp_path}/archive --master {tmp_path}/old --view {tmp_path}/old_view")
+    run(f"layers --source {tmp_path}/job_messages.parquet --root {tmp_path} --history {tmp_path}/old/runs")
+    assert rows_of(Layers(spark, str(tmp_path)).serving.total.read()) == [(3.5, "1.6", "Alba", 3, 0, 3)]
+    assert (folder / "part-00000").exists()
+
+
 def test_compaction_shows_the_days(tmp_path, capsys):
     write_table(tmp_path, "master_jobs", [master_job(run=f"20240409_0{hour}0000") for hour in range(3)])
     run(f"compact --master {tmp_path}/master --history {tmp_path}/master_jobs.parquet")

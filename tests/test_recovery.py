@@ -42,7 +42,8 @@ def recovered(spark, tmp_path):
 
 
 def test_every_forgiven_fault_gives_back_the_job_that_was_meant(recovered):
-    cases = [(lab, *lens, text) for lab, lens in product(LABS, LENSES) for text in written_wrongly(lab, *lens)]
+    jobs = [(lab, *lens) for lab, lens in product(LABS, LENSES)]
+    cases = [(*job, text) for job in jobs for text in written_wrongly(*job)]
     assert recovered(text for *_, text in cases) == [
         (0, offset, NOON_MS, lab, index, sph, cyl, 90, 1.25)
         for offset, (lab, index, sph, cyl, _) in enumerate(cases)

@@ -36,7 +36,7 @@ def test_a_kafka_address_becomes_connector_options(spark):
     topic = open_topic(spark, "kafka://one:9092,two:9092/raw?kafka.group.id=etl&startingOffsets=earliest")
     client = {"kafka.bootstrap.servers": "one:9092,two:9092", "kafka.group.id": "etl"}
     reading = {"subscribe": "raw", "startingOffsets": "earliest", "minPartitions": "2"}
-    assert topic.read_options() == {**client, **reading}
+    assert topic.read_options() == {**client, **reading, "maxOffsetsPerTrigger": "1000000000"}
     assert topic.write_options() == {**client, "topic": "raw"}
 
 

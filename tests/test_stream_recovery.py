@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+from unittest import mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lensmill.operators.messages import WIRE_JOB, keyed_messages
@@ -24,7 +26,7 @@ from lensmill.streaming.posts import PostedPoints
 from lensmill.streaming.products import ProductCounts
 from lensmill.streaming.resends import ResendFilter
 from lensmill.streaming.sessions import LabSessions
-from tests.support import assert_matches_sql, rows_of, survive_crashes
+from tests.support import CRASH, assert_matches_sql, rows_of, survive_crashes
 
 
 @pytest.fixture
@@ -62,6 +64,34 @@ def test_result_survives(awkward_dir, file_by_file, after_crashes, query, table,
     assert_matches_sql(result(after_crashes(job_class, file_by_file(table))), query, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("query", "table", "job_class", "result"),
+    [
+        ("stream_production_10m", "production_points", ProductionTotals, ProductionTotals.read),
+        ("stream_resend_dedup", "job_messages", ResendFilter, ResendFilter.counts),
+        ("stream_lab_sessions", "production_points", LabSessions, LabSessions.read),
+        ("speed_views_alternating", "job_messages", AlternatingViews, AlternatingViews.read),
+    ],
+)
+def test_a_crash_between_the_last_output_and_the_checkpoint(
+    spark, awkward_dir, tmp_path, file_by_file, query, table, job_class, result
+):
+    crashing = job_class(spark, str(tmp_path))
+    write_batch = crashing.write_batch
+
+    def write_and_crash(rows, batch_id):
+        write_batch(rows, batch_id)
+        if batch_id == 1:
+            raise OSError(CRASH)
+
+    with mock.patch.object(crashing, "write_batch", write_and_crash):
+        with pytest.raises(StreamingQueryException, match=CRASH):
+            crashing.drain(file_by_file(table))
+    resumed = job_class(spark, str(tmp_path))
+    resumed.drain(file_by_file(table))
+    assert_matches_sql(result(resumed), query, awkward_dir)
+
+
 def test_delivery_audit(awkward_dir, file_by_file, after_crashes):
     source = both_topics(file_by_file("raw_messages"), file_by_file("job_messages"))
     job = after_crashes(DeliveryAudit, source)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from lensmill.plans.views import power_view_table
@@ -49,6 +51,15 @@ def test_only_a_watermark_lets_a_fast_clock_shut_out_points(spark, tmp_path, fee
     assert (NOON_MS * 1000, "Alba", production) in rows_of(job.read())
 
 
+def test_a_file_that_is_moved_in_with_an_old_date_is_read(spark, tmp_path, feed):
+    job = LabSessions(spark, f"{tmp_path}/job")
+    feed(job, "production_points", [point(amount=2)])
+    write_table(tmp_path, "production_points", [point(amount=3)])
+    os.utime(max(tmp_path.glob("production_points.parquet/*")), (10**9, 10**9))
+    feed(job, "production_points", [])
+    assert job.read().first().production == 5
+
+
 def test_a_newer_score_replaces_an_older_one_and_never_the_reverse(spark, tmp_path, feed):
     job = LiveLeaderboards(spark, f"{tmp_path}/job")
     offsets = iter(range(100))
