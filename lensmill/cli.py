@@ -6,7 +6,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -115,7 +115,8 @@ def service(spark: SparkSession, args: Namespace) -> None:
     """Run enrichment, all layers and monitoring on the raw messages, without end."""
     jobs_topic = open_topic(spark, args.jobs) if args.jobs else None
     running = ProductionService(spark, _source(spark, args), args.root, args.history, jobs_topic)
-    running.run_forever(Cadence(**dict.fromkeys(args.without)))
+    seconds = {part: None if part in args.without else getattr(args, part) for part in asdict(Cadence())}
+    running.run_forever(Cadence(**seconds))
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -164,7 +165,10 @@ def build_parser() -> ArgumentParser:
 
     command = _add_history(add(service, "source", "root"))
     command.add_argument("--jobs", help=f"{LOCATIONS['jobs']}; by default a folder under --root")
-    parts = [part.name for part in fields(Cadence)]
+    parts = asdict(Cadence())
+    for part, seconds in parts.items():
+        about = f"seconds from one {part} step to the next (default {seconds})"
+        command.add_argument(f"--{part}-seconds", dest=part, type=float, default=seconds, help=about)
     command.add_argument("--without", nargs="+", choices=parts, default=[], help="parts to switch off")
 
     _add_trigger(add(stream, "source", "output")).add_argument("job", choices=[*TOPIC_JOBS, *TABLE_JOBS])

@@ -4,6 +4,9 @@ Left to itself ``from_json`` is too forgiving to validate messages: it reads the
 "442", takes single quotes and ignores whatever follows the first value. Here a text must be exactly
 one standard JSON value, and a field is null unless its JSON type is the right one.
 
+Types are judged by VARIANT values, but text is never taken from one: Spark decodes a VARIANT's strings
+with the JVM's default charset, which garbles all but ASCII on a machine where that isn't UTF-8.
+
 ``read_object`` is the quick way, for messages of a known shape. ``Json`` reads values of any shape.
 """
 
@@ -33,22 +36,24 @@ def read_object(text: Column, **fields: str) -> Column:
     """The ``fields`` of a JSON object, each given with its SQL type, as a struct; null for other text.
 
     A field of the wrong type is null and leaves the others intact. Of a repeated key the last counts.
+    A good text is parsed once; only one with a fault or a doubtful string is parsed again.
     """
-    # Only a VARIANT remembers whether its value was written as a string.
-    strings = {name: "variant" for name, sql_type in fields.items() if sql_type == "string"}
 
     def checked(parsed: Column) -> Column:
         found, mark = (F.get(parsed["values"], place) for place in range(2))
-        # A fault is bad syntax or a wrong type. The few texts that have one are parsed again, untyped.
+        # A fault is bad syntax or a wrong type. A parse that asks for no fields meets only the first.
         is_standard = parsed["fault"].isNull() | _parse_marked(text, {})["fault"].isNull()
-        values = ((Json(found[name]).string() if name in strings else found[name]) for name in fields)
+        values = (
+            F.when(_is_quoted(text, name), found[name]) if sql_type == "string" else found[name]
+            for name, sql_type in fields.items()
+        )
         return F.when(
             found.isNotNull() & mark[_END_MARK].isNotNull() & is_standard,
             F.struct(*(value.alias(name) for name, value in zip(fields, values))),
         )
 
     # As the argument of a lambda the text is parsed once, however often the result is referred to.
-    return F.transform(F.array(_parse_marked(text, {**fields, **strings})), checked)[0]
+    return F.transform(F.array(_parse_marked(text, fields)), checked)[0]
 
 
 def parse_text(text: Column) -> Column:
@@ -84,9 +89,12 @@ class Json:
         """An array's elements as VARIANT values."""
         return self._cast("array<variant>")
 
-    def string(self) -> Column:
-        """A string, unescaped and untrimmed."""
-        return F.when(self._type() == "STRING", self._cast("string"))
+    def is_string(self) -> Column:
+        return self._type() == "STRING"
+
+    def string(self, root_text: Column) -> Column:
+        """A string, unescaped and untrimmed, taken from the JSON text of the whole VARIANT."""
+        return F.when(self.is_string(), F.get_json_object(root_text, self.path))
 
     def number(self) -> Column:
         """Any number, as a double."""
@@ -97,8 +105,8 @@ class Json:
         return F.when(self._type() == "BIGINT", self._cast(sql_type))
 
     def epoch_ms(self) -> Column:
-        """A time given as an integer, as a string of digits or as ISO-8601 text."""
-        text = self.string()
+        """A time given as an integer, as a string of digits or as ISO-8601 text, all plain ASCII."""
+        text = F.when(self.is_string(), self._cast("string"))
         return F.coalesce(self.integer(), iso_to_ms(text), digits_to_ms(text))
 
     def _cast(self, sql_type: str) -> Column:
@@ -108,6 +116,17 @@ class Json:
         return F.schema_of_variant(self._cast("variant"))
 
 
+def _is_quoted(text: Column, name: str) -> Column:
+    """Whether a field that the object has was written as a string.
+
+    That is certain if a quote follows the name wherever it stands as a key and no escape could be
+    spelling it differently. Otherwise the field is read again as a VARIANT, which remembers its type.
+    """
+    is_doubtful = text.rlike(rf'"{name}"\s*:\s*[^"\s]') | text.rlike(r"\\u00[3-7]")
+    as_variant = F.get(_parse_marked(text, {name: "variant"})["values"], 0)[name]
+    return ~is_doubtful | Json(as_variant).is_string()
+
+
 def _parse_marked(text: Column, fields: Mapping[str, str]) -> Column:
     """The text and the end mark as two ``values`` with those fields, and any ``fault`` in reading them."""
     declared = ", ".join(f"`{name}` {sql_type}" for name, sql_type in {**fields, _END_MARK: "int"}.items())

@@ -56,20 +56,29 @@ def mix_drift(batch_view: DataFrame, realtime_view: DataFrame) -> DataFrame:
     """For every lab in both index views, how far its live mix of indexes is from that of its history.
 
     ``drift`` is the total variation distance: the part of the live jobs that would need another
-    index for the two mixes to agree. ``noise`` is the drift that chance alone gives so few jobs,
-    by the normal approximation.
+    index for the two mixes to agree. ``noise`` is the drift to expect, by the normal approximation,
+    between two samples of these sizes from one and the same mix.
     """
     counts = side_by_side(INDEX_KEY, history_jobs=batch_view, live_jobs=realtime_view)
-    mixes = counts.withColumns(
-        {"usual": share_within("history_jobs", "lab"), "live": share_within("live_jobs", "lab")}
-    ).dropna()
-    usual, gain, live_jobs = F.col("usual"), F.col("live") - F.col("usual"), F.sum("live_jobs")
-    return mixes.groupBy("lab").agg(
-        F.sum("history_jobs").alias("history_jobs"),
-        live_jobs.alias("live_jobs"),
-        (F.sum(F.abs(gain)) / 2).alias("drift"),
-        (F.sum(F.sqrt(usual * (1 - usual))) / F.sqrt(2 * F.pi() * live_jobs)).alias("noise"),
-        F.max(F.when(gain > 0, F.struct(gain, "n_index")))["n_index"].alias("rising_index"),
+    mixes = counts.withColumn("jobs", F.col("history_jobs") + F.col("live_jobs")).withColumns(
+        {
+            "pooled": share_within("jobs", "lab"),
+            "gain": share_within("live_jobs", "lab") - share_within("history_jobs", "lab"),
+        }
+    )
+    pooled, gain = F.col("pooled"), F.col("gain")
+    history_jobs, live_jobs = F.sum("history_jobs"), F.sum("live_jobs")
+    spread = F.sum(F.sqrt(pooled * (1 - pooled)))
+    return (
+        mixes.where(gain.isNotNull())
+        .groupBy("lab")
+        .agg(
+            history_jobs.alias("history_jobs"),
+            live_jobs.alias("live_jobs"),
+            (F.sum(F.abs(gain)) / 2).alias("drift"),
+            (spread * F.sqrt((1 / history_jobs + 1 / live_jobs) / (2 * F.pi()))).alias("noise"),
+            F.max(F.when(gain > 0, F.struct(gain, "n_index")))["n_index"].alias("rising_index"),
+        )
     )
 
 

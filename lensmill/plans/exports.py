@@ -30,7 +30,7 @@ class JsonExport:
         self._table = PublishedTable(spark, path, self._LAYOUT, set_aside=Layout(MASTER_JOB))
 
     def write(self, master: DataFrame) -> None:
-        """The master data is stored run by run, so its rows reach their folders without a shuffle."""
+        """Nothing is shuffled: each task writes a file for every run that it reads, usually just one."""
         folder = to_file_name(F.col("run_dir")).alias("run_dir")
         jobs = master.where(is_valid_job()).select(*wire_fields(), folder)
         self._table.publish(jobs, set_aside=master.where(~is_valid_job()))

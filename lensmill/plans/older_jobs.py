@@ -33,22 +33,23 @@ def normalise_documents(documents: DataFrame, path: str) -> Version:
     """Publish the jobs of archived documents as a typed table, and unreadable documents as ``QUARANTINE``.
 
     A document is a JSON array of jobs that name their lab either in ``labid`` or in a ``lab`` list.
-    One exported several times counts once. Both outputs come from a single parse.
+    One exported several times counts once. Both outputs are written in a single pass.
     """
     parsed = with_columns_once(documents.distinct(), parsed=parse_text(F.col("body")))
     elements = F.when(is_one_value(F.col("parsed")), Json.document(F.col("parsed")).elements())
-    is_unreadable = F.col("elements").isNull()
-    listed = with_columns_once(parsed, elements=elements).select(
+    is_unreadable = F.col("element").isNull()
+    listed = with_columns_once(parsed, element=elements, text=F.from_json("body", "array<string>")).select(
         "archive_id",
-        "elements",
         F.when(is_unreadable, QUARANTINE).otherwise(ROWS).alias("part"),
         F.when(is_unreadable, F.col("body")).alias("body"),
+        F.arrays_zip("element", "text").alias("entries"),
     )
-    job = Json(F.col("element"))
+    job = Json(F.col("entry.element"))
+    job_no = (F.col("position") + 1).alias("job_no")
     rows = (
-        listed.select("*", F.posexplode_outer("elements").alias("position", "element"))
+        listed.select("*", F.posexplode_outer("entries").alias("position", "entry"))
         .where(job.is_object() | (F.col("part") == QUARANTINE))
-        .select("part", "body", "archive_id", (F.col("position") + 1).alias("job_no"), *_archived_values(job))
+        .select("part", "body", "archive_id", job_no, *_archived_values(job, F.col("entry.text")))
     )
     unreadable = Layout(TABLES["legacy_documents"])
     table = PublishedTable(documents.sparkSession, path, ARCHIVED_JOBS, quarantine=unreadable)
@@ -138,11 +139,11 @@ def legacy_backfill_merge(spark: SparkSession, data_dir: str, output_dir: str |
     return side_by_side(POWER_KEY, count=view.read(), backfilled=power_counts(appended))
 
 
-def _archived_values(job: Json) -> list[Column]:
+def _archived_values(job: Json, text: Column) -> list[Column]:
     values = job["prescription"]
     return [
         job["timestamp"].epoch_ms().alias("ts_ms"),
-        F.coalesce(job["labid"].string(), job["lab"][0]["name"].string()).alias("lab_id"),
+        F.coalesce(job["labid"].string(text), job["lab"][0]["name"].string(text)).alias("lab_id"),
         values["sph"].number().alias("sph"),
         values["cyl"].number().alias("cyl"),
         values["axis"].integer("int").alias("axis"),

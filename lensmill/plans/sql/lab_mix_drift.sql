@@ -6,13 +6,14 @@ WITH counts AS (
     GROUP BY ALL
 ),
 mixes AS (
-    SELECT *, history / sum(history) OVER of_lab AS usual, live / sum(live) OVER of_lab - usual AS gain
+    SELECT *, (history + live) / sum(history + live) OVER of_lab AS pooled,
+           live / sum(live) OVER of_lab - history / sum(history) OVER of_lab AS gain
     FROM counts
     WINDOW of_lab AS (PARTITION BY lab)
 )
 SELECT lab, sum(history)::BIGINT AS history_jobs, sum(live)::BIGINT AS live_jobs,
        sum(abs(gain)) / 2 AS drift,
-       sum(sqrt(usual * (1 - usual))) / sqrt(2 * pi() * sum(live)) AS noise,
+       sum(sqrt(pooled * (1 - pooled))) * sqrt((1 / sum(history) + 1 / sum(live)) / (2 * pi())) AS noise,
        first(n_index ORDER BY gain DESC, n_index DESC) FILTER (gain > 0) AS rising_index
 FROM mixes
 GROUP BY lab

@@ -45,6 +45,8 @@ CLUSTER_DEFAULTS = {
 LOCAL_DEFAULTS = {
     # Listing a local folder is quicker than starting a job to list it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # A local file opens so quickly that even a small one is worth sharing between tasks.
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 

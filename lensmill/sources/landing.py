@@ -16,6 +16,9 @@ from lensmill.sources.tables import file_stream_reader
 # Data files have names that start with this; any other file is left over from a failed write.
 DATA_FILE_PREFIX = "p"
 
+# The lines of one file or folder are handed to tasks in pieces of at most this many.
+LINES_PER_PIECE = 100_000
+
 _SCHEME_AND_HOST = "^[^/]*(//[^/]*)?/"
 
 
@@ -36,6 +39,7 @@ class LandingZone:
         self._spark = spark
         self._root = Location(spark, path)
         self._data_files = self._root / "[^_.]*" / f"{DATA_FILE_PREFIX}*"
+        self._outboxes = self._root / "_outbox"
         self._own_files: dict[tuple[str, str], Location] = {}
         self._own_folders: dict[str, Location] = {}
         self._own_outbox: Location | None = None
@@ -47,7 +51,12 @@ class LandingZone:
         The files are completed in an outbox and then renamed into place. The emptied outbox stays
         until the next micro-batch, so a repeat lands nothing even if the files were taken in since.
         """
-        outbox = self._root / "_outbox" / str(batch_id)
+        if any(name.isdigit() and int(name) > batch_id for name in self._outboxes.names()):
+            raise RuntimeError(
+                f"{self._root.path} has been given later micro-batches than {batch_id}. "
+                "A stream with a new checkpoint can't go on with the landing zone of another."
+            )
+        outbox = self._outboxes / str(batch_id)
         if not outbox.exists():
             with drafting(outbox) as draft:
                 lines.select("dir_name", "line_text").write.partitionBy("dir_name").text(draft.path)
@@ -63,7 +72,7 @@ class LandingZone:
 
         A zone is restored once. A further call only delivers what an interrupted one left in its outbox.
         """
-        outbox = self._root / "_outbox" / "restored"
+        outbox = self._outboxes / "restored"
         is_own = not outbox.exists()
         if is_own:
             with drafting(outbox) as draft:
@@ -126,7 +135,8 @@ class LandingZone:
 
 
 def _write_recorded_files(landing_lines: DataFrame, target: Location) -> None:
-    """Write ``dir_name=FOLDER/FILE``. Rebalancing cuts a file that is too large for one task into pieces."""
+    """Write ``dir_name=FOLDER/FILE``. Spark names only folders, so each file is written in one of its own."""
+    tasks = landing_lines.sparkSession.sparkContext.defaultParallelism
     lines = landing_lines.select(
         to_file_name(F.col("dir_name")).alias("dir_name"),
         to_file_name(F.col("file_name")).alias("file_name"),
@@ -134,7 +144,7 @@ def _write_recorded_files(landing_lines: DataFrame, target: Location) -> None:
         F.regexp_replace("line_text", "\r\n?", "\n").alias("line_text"),
     )
     (
-        lines.hint("rebalance", "dir_name", "file_name")
+        lines.repartition(tasks, "dir_name", "file_name", F.ceil(F.col("line_no") / LINES_PER_PIECE))
         .sortWithinPartitions("dir_name", "file_name", "line_no")
         .drop("line_no")
         .write.partitionBy("dir_name", "file_name")

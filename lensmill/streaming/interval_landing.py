@@ -9,7 +9,7 @@ from lensmill.functions.times import STREAM_INTERVAL, bucket_of, folder_label, p
 from lensmill.operators.evaluation import cached
 from lensmill.operators.messages import POSITION, accepted, decode_keys, on_one_line, rejected
 from lensmill.session import work_folder
-from lensmill.sources.landing import LandingZone
+from lensmill.sources.landing import LINES_PER_PIECE, LandingZone
 from lensmill.sources.tables import stream_table
 from lensmill.streaming.jobs import REJECTED_RECORDS, StreamJob
 
@@ -32,10 +32,12 @@ class IntervalLanding(StreamJob):
         return decode_keys(source).select(*POSITION, "payload", "status", dir_name)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        # Blocks of offsets give a quiet interval few files and spread a busy one over many tasks.
+        block = F.floor(F.col("msg_offset") / LINES_PER_PIECE)
+        line_text = on_one_line(F.col("payload")).alias("line_text")
         with cached(rows):
-            lines = accepted(rows).select("dir_name", on_one_line(F.col("payload")).alias("line_text"))
-            # Rebalancing gives a quiet interval one file and spreads a busy one over several tasks.
-            self._landing.land(lines.hint("rebalance", "dir_name"), batch_id)
+            jobs = accepted(rows).repartition("dir_name", "partition_id", block)
+            self._landing.land(jobs.select("dir_name", line_text), batch_id)
             self.quarantine.append(rejected(rows), batch_id)
 
 

@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         # A zone half an hour off UTC, with daylight saving, shows up any result that depends on it.
         "spark.sql.session.timeZone": "America/St_Johns",
+        # The same for the charset, which is ASCII on executors that are started without a locale.
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter
 from decimal import Decimal
 from random import Random
 from unittest import mock
@@ -121,10 +122,23 @@ def test_drift_is_the_part_of_the_live_jobs_that_changed_index(spark):
     history = [("1.5", "Alba", 50), ("1.6", "Alba", 50), ("1.5", "Steady", 9), ("1.5", "Idle", 1)]
     live = [("1.5", "Alba", 2), ("1.6", "Alba", 2), ("1.67", "Alba", 4), ("1.5", "Steady", 1), ("", "New", 1)]
     found = distributions.mix_drift(frame(spark, INDEX_VIEW, history), frame(spark, INDEX_VIEW, live))
-    noise = pytest.approx(1 / math.sqrt(16 * math.pi))
+    noise = pytest.approx(0.17417, abs=1e-5)
     assert rows_of(found) == [("Alba", 100, 8, 0.5, noise, "1.67"), ("Steady", 9, 1, 0.0, 0.0, None)]
 
 
+def test_noise_is_the_drift_of_labs_that_changed_nothing(spark):
+    random = Random(10)
+
+    def sampled_view(jobs: int):
+        labs = [str(lab) for lab in range(400) for _ in range(jobs)]
+        counts = Counter(zip(random.choices(["1.5", "1.6", "1.74"], [2, 7, 1], k=len(labs)), labs))
+        return frame(spark, INDEX_VIEW, [(*key, count) for key, count in counts.items()])
+
+    labs = distributions.mix_drift(sampled_view(70), sampled_view(50))
+    drift, noise = labs.agg(F.avg("drift"), F.avg("noise")).first()
+    assert drift == pytest.approx(noise, rel=0.1)
+
+
 def test_compaction_keeps_every_value_and_a_rerun_doubles_nothing(stored_master, master):
     stored_master.compact()
     compacted = stored_master.compact()

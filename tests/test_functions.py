@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lensmill.functions import job_data, optics, point_lines, products, times
-from lensmill.functions.json_values import Json, is_one_value, parse_text
+from lensmill.functions.json_values import Json, is_one_value, parse_text, read_object
 from lensmill.functions.names import from_file_name, to_file_name
 from tests.support import evaluate
 
@@ -171,7 +171,6 @@ def test_only_a_single_standard_json_value_parses(spark):
 @pytest.mark.parametrize(
     ("getter", "expected"),
     [
-        (Json.string, ["7", None, None, None, None, None, None, None]),
         (Json.number, [None, 7.0, 7.0, 70.0, math.inf, None, None, None]),
         (Json.integer, [None, 7, None, None, None, None, None, None]),
         (Json.epoch_ms, [7, 7, None, None, None, None, None, None]),
@@ -181,3 +180,24 @@ def test_json_getters_convert_no_types(spark, getter, expected):
     texts = ['"7"', "7", "7.0", "7e1", "7e999", "true", "null", "[7]"]
     found = evaluate(spark, "text string", texts, lambda text: getter(Json.document(parse_text(text))))
     assert found == expected
+
+
+@pytest.mark.parametrize(
+    "getter",
+    [
+        lambda text: Json(F.parse_json(text))["lab"].string(text),
+        lambda text: read_object(text, lab="string")["lab"],
+    ],
+)
+def test_only_strings_are_read_as_strings_and_in_any_script(spark, getter):
+    labs = {
+        '{"lab": "7"}': "7",
+        '{"lab" :\n""}': "",
+        '{"lab": "Łé光\U0001f453"}': "Łé光\U0001f453",
+        r'{"l\u0061b": "\u00e9"}': "é",
+        '{"tray": {"lab": 7}, "lab": "é"}': "é",
+        '{"tray": {"lab": "7"}, "lab": 7}': None,
+        r'{"l\u0061b": 7}': None,
+        **{f'{{"lab": {value}}}': None for value in ("7", "7.0", "7e1", "7e999", "true", "null", "[7]")},
+    }
+    assert evaluate(spark, "text string", labs, getter) == list(labs.values())

@@ -45,9 +45,10 @@ def test_time_ranges_reach_the_scan(spark, generated_dir, query, column):
 def test_a_message_is_parsed_once(spark, generated_dir, decode):
     decoded = accepted(decode(read_table(spark, generated_dir, "job_messages")))
     plan = physical_plan(decoded.where("n_index <> ''"))
-    after_a_fault = re.findall(r"isnull\([^()]*\.fault\) OR isnull\(from_json\(", plan)
-    assert plan.count("from_json(") - len(after_a_fault) == 1
-    assert len(after_a_fault) == 1
+    # The second looks at a faulty or doubtful text stand behind an OR, which a good text never passes.
+    second_looks = re.findall(r" OR [\w.(]*from_json\(", plan)
+    assert plan.count("from_json(") - len(second_looks) == 1
+    assert len(second_looks) == 3
 
 
 def test_leaders_are_picked_before_the_shuffle(spark, generated_dir):

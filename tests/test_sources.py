@@ -76,6 +76,22 @@ def test_a_repeated_micro_batch_lands_nothing_even_after_its_files_were_cleared(
     assert zone.data_files() == []
 
 
+def test_a_stream_that_lost_its_checkpoint_is_refused(spark, tmp_path):
+    lines = frame(spark, LINES, [("first", "job")])
+    LandingZone(spark, str(tmp_path)).land(lines, batch_id=7)
+    with pytest.raises(RuntimeError, match="new checkpoint"):
+        LandingZone(spark, str(tmp_path)).land(lines, batch_id=0)
+
+
+def test_a_long_file_is_restored_in_pieces_and_read_as_one(spark, tmp_path):
+    lines = [("a", "part-0", number, f"line {number}") for number in range(1, 41)] + [("a", "part-1", 1, "")]
+    zone = LandingZone(spark, str(tmp_path))
+    with mock.patch("lensmill.sources.landing.LINES_PER_PIECE", 4):
+        zone.restore(frame(spark, "landing_lines", lines))
+    assert (tmp_path / "a" / "part-0").is_dir() and (tmp_path / "a" / "part-1").is_file()
+    assert rows_of(zone.read()) == sorted((folder, name, text) for folder, name, _, text in lines)
+
+
 def test_clearing_spares_files_that_were_not_taken_in_or_not_written_here(spark, tmp_path):
     zone = LandingZone(spark, str(tmp_path))
     lines = [("a", name, 1, "job") for name in ("part-0", "part-1", "other")]
