@@ -7,12 +7,14 @@ import logging
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lensmill.catalog import QUERIES, stores_output
-from lensmill.functions.times import STREAM_INTERVAL
+from lensmill.functions.times import NS_PER_SECOND, STREAM_INTERVAL
 from lensmill.plans.batch_layer import BatchLayer
+from lensmill.plans.dashboard import DASHBOARD_RANGE, GRAPH_BUCKET, lab_shares, production_graph
 from lensmill.plans.master_upkeep import describe_days
 from lensmill.plans.serving import ServingLayer, total_table
 from lensmill.plans.views import most_produced, power_view_table
@@ -67,6 +69,7 @@ LOCATIONS = {
     "view": "the folder of the batch view",
     "realtime": "the speed layer's output folder",
     "total": "the folder of the served total",
+    "monitoring": "the folder of the production totals",
     "root": "the folder of the whole installation",
     "tables": "the folder of recorded NAME.parquet tables",
 }
@@ -99,6 +102,15 @@ def top(spark: SparkSession, args: Namespace) -> None:
     most_produced(total_table(spark, args.total).read(), args.rows).show(args.rows, truncate=False)
 
 
+def dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Show the pie and the graph for the running ten minutes and the two hours before them."""
+    last_s = int((args.now or datetime.now()).timestamp()) // GRAPH_BUCKET * GRAPH_BUCKET
+    points = ProductionTotals(spark, args.monitoring).points_between(last_s - DASHBOARD_RANGE, last_s)
+    lab_shares(points, last_s * NS_PER_SECOND).orderBy("place").show(args.rows, truncate=False)
+    graph = production_graph(points, last_s * NS_PER_SECOND)
+    graph.orderBy("bucket_start", "lab", ascending=[False, True]).show(args.rows, truncate=False)
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Copy the master data into one folder per day, which later batch runs read instead."""
     days = describe_days(MasterData(spark, args.master, args.history).compact())
@@ -156,6 +168,9 @@ def build_parser() -> ArgumentParser:
     _add_history(add(compact, "master"))
     _add_rows(add(top, "total"))
 
+    command = _add_rows(add(dashboard, "monitoring"))
+    command.add_argument("--now", type=datetime.fromisoformat, help="an ISO-8601 time to look back from")
+
     command = add(serve, "view", "realtime", "total")
     command.add_argument("--known-keys-only", action="store_true", help="serve the batch view's keys only")
 

@@ -30,6 +30,12 @@ def is_production_point() -> Column:
     return F.col("series").eqNullSafe(PRODUCTION_SERIES) & _has_values()
 
 
+def as_production_points(rows: DataFrame, lab_id: Column, ts_ns: Column, amount: Column) -> DataFrame:
+    """Any rows as points of the production series, for the jobs that read such points."""
+    series = F.lit(PRODUCTION_SERIES).alias("series")
+    return rows.select(series, lab_id.alias("lab_id"), ts_ns.alias("ts_ns"), amount.alias("amount"))
+
+
 def production_points(points: DataFrame) -> DataFrame:
     """The points that report production, with ``lab_id`` as ``lab``. Repeated points all stay."""
     return points.where(is_production_point()).withColumnRenamed("lab_id", "lab")

@@ -1,4 +1,8 @@
-"""The figures behind the production dashboard. "Now" is when the store got its latest write."""
+"""The figures behind the production dashboard.
+
+For a recorded table "now" is when the store got its latest write, which takes a scan of that column.
+A live dashboard passes the clock's time instead, and then reads nothing but the range that it shows.
+"""
 
 from __future__ import annotations
 

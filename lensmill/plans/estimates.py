@@ -28,8 +28,11 @@ SKETCH_PRECISION = 13
 # A quantile's rank is off by at most one in this many of the values.
 QUANTILE_ACCURACY = 5_000
 
+# A prescription with this share of all jobs is worth keeping in stock.
 STOCK_SHARE = Decimal("0.001")
 
+_TASKS_PER_CORE = 4
+
 
 def sketch_prescriptions(master: DataFrame) -> DataFrame:
     """Per run and lab, its jobs with a complete prescription and a HyperLogLog sketch of those."""
@@ -51,12 +54,18 @@ def distinct_prescriptions(sketches: DataFrame) -> DataFrame:
 
 
 def delay_quantiles(points: DataFrame) -> DataFrame:
-    """Per lab, the median, 95th and 99th percentile of the time that its points took to reach the store."""
+    """Per lab, the median, 95th and 99th percentile of the time that its points took to reach the store.
+
+    All of a lab's sketches are merged by one task. Scanning with a few tasks per core, not one per
+    file, keeps their number tied to the size of the cluster instead of to that of the table.
+    """
+    tasks = _TASKS_PER_CORE * points.sparkSession.sparkContext.defaultParallelism
     delay_ms = F.unix_millis("received_at") - floor_div(F.col("ts_ns"), NS_PER_MS)
     percents = (50, 95, 99)
     quantiles = F.percentile_approx(delay_ms, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     return (
         production_points(points)
+        .coalesce(tasks)
         .groupBy("lab")
         .agg(
             F.count("*").alias("points"),

@@ -70,8 +70,9 @@ def backfill(design_jobs: DataFrame, master: MasterData) -> str:
     """Append the usable design jobs to the master data, each with the index of its power band.
 
     Returns the origin under which they were appended. It is a fingerprint of the jobs, so the same
-    jobs are recognised however they are ordered or stored, and are not appended again. Those without
-    a lab or a finite power go to ``MASTER/quarantine/ORIGIN``.
+    jobs are recognised however they are ordered or stored, and are not appended again. Any other
+    table is appended whole, so backfills must not overlap. Jobs without a lab or a finite power go
+    to ``MASTER/quarantine/ORIGIN``.
     """
     origin = f"backfill{fingerprint(design_jobs)}"
     if not master.has(origin):

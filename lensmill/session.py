@@ -36,6 +36,8 @@ CLUSTER_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Every scan task sends one partial count per key, so larger tasks mean a smaller shuffle.
+    "spark.sql.files.maxPartitionBytes": "512m",
     # Shuffles start wide enough for the whole history; adaptive execution narrows the small ones.
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "32768",
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",

@@ -35,10 +35,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None, **options
 ) -> DataFrame:
-    """Stream one Parquet file, or all the files that are or will be under a folder."""
-    reader = file_stream_reader(spark, files_per_batch).schema(schema).option("recursiveFileLookup", True)
+    """Stream one Parquet file, or the files that are or will be in a table's folder and its partitions."""
+    reader = file_stream_reader(spark, files_per_batch).schema(schema).options(**options)
     if Location(spark, path).is_file():
         # The file source takes folders and patterns only, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"

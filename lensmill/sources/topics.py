@@ -47,7 +47,9 @@ class FolderTopic:
         return self
 
     def stream(self) -> DataFrame:
-        return stream_parquet(self._folder.spark, self._folder.path, TOPIC_RECORD, self._files_per_batch)
+        """The records of all files at any depth; the names of sub-folders mean nothing."""
+        spark, path = self._folder.spark, self._folder.path
+        return stream_parquet(spark, path, TOPIC_RECORD, self._files_per_batch, recursiveFileLookup=True)
 
     def publish(self, records: DataFrame, batch_id: int) -> None:
         self._log.append(records, batch_id)

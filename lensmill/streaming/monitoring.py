@@ -10,7 +10,7 @@ from lensmill.functions.times import HOUR, MINUTE, NS_PER_US, bucket_of_ns, floo
 from lensmill.operators.counts import sum_by
 from lensmill.operators.evaluation import cached
 from lensmill.operators.messages import POSITION, accepted, decode_raw, is_accepted, rejected
-from lensmill.operators.points import is_production_point, production_points
+from lensmill.operators.points import as_production_points, is_production_point, production_points
 from lensmill.operators.ranking import share_within
 from lensmill.schemas import TABLES
 from lensmill.session import work_folder
@@ -38,6 +38,13 @@ class ProductionTotals(WindowedTotals):
         """The ``production`` of every bucket and lab with points."""
         return self.totals().withColumnsRenamed({"window_start": "bucket_start", "total": "production"})
 
+    def points_between(self, first_s: int, last_s: int) -> DataFrame:
+        """The buckets that start in a range of epoch seconds, as one point each, for the dashboard."""
+        bounds = (F.timestamp_seconds(F.lit(second)) for second in (first_s, last_s))
+        buckets = self.read().where(F.col("bucket_start").between(*bounds))
+        ts_ns = F.try_multiply(F.unix_micros("bucket_start"), F.lit(NS_PER_US))
+        return as_production_points(buckets, F.col("lab"), ts_ns, F.col("production"))
+
     def trailing(self, seconds: int = 2 * HOUR) -> DataFrame:
         """Production and share in the windows of ``seconds`` that end with each bucket.
 

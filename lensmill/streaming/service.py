@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lensmill.functions.point_lines import PRODUCTION_SERIES
 from lensmill.functions.times import STREAM_INTERVAL, ms_to_ns
 from lensmill.operators.messages import accepted, decode_raw
+from lensmill.operators.points import as_production_points
 from lensmill.session import work_folder
 from lensmill.sources.tables import read_table, stream_table, table_path
 from lensmill.sources.topics import FolderTopic, Topic
@@ -124,14 +124,10 @@ def live_layers_service(spark: SparkSession, data_dir: str, output_dir: str | No
     return service.layers.serving.total.read().drop("count_x", "count_y")
 
 
-def _points_of(jobs: DataFrame) -> DataFrame:
+def _points_of(records: DataFrame) -> DataFrame:
     """A point per enriched job. Point lines escape nothing, so they can't all be read back."""
-    return accepted(decode_raw(jobs)).select(
-        F.lit(PRODUCTION_SERIES).alias("series"),
-        "lab_id",
-        ms_to_ns(F.col("ts_ms")).alias("ts_ns"),
-        F.lit(1).alias("amount"),
-    )
+    jobs = accepted(decode_raw(records))
+    return as_production_points(jobs, F.col("lab_id"), ms_to_ns(F.col("ts_ms")), amount=F.lit(1))
 
 
 @contextmanager

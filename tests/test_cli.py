@@ -8,7 +8,7 @@ from lensmill.catalog import QUERIES
 from lensmill.cli import main
 from lensmill.streaming.layers import Layers
 from lensmill.streaming.monitoring import ProductionTotals
-from tests.support import job_text, master_job, point, raw_text, record, rows_of, write_table
+from tests.support import NOON_NS, job_text, master_job, point, raw_text, record, rows_of, write_table
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -71,6 +71,16 @@ def test_a_stream_goes_on_where_the_last_command_stopped(spark, tmp_path, comman
     assert ProductionTotals(spark, f"{tmp_path}/totals").read().first().production == 5
 
 
+def test_the_dashboard_shows_the_recent_totals(tmp_path, capsys):
+    too_old = point("Cis", NOON_NS - 7201 * 10**9)
+    write_table(tmp_path, "production_points", [point(amount=3), point("Bo"), too_old, point(ts_ns=-(2**63))])
+    run(f"query stream_production_10m --tables {tmp_path} --output {tmp_path}/totals --rows 0")
+    run(f"dashboard --monitoring {tmp_path}/totals --now 2024-04-09T12:09:59+00:00")
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|Alba|false|3|0.75|1|" in shown and "|Alba|3|" in shown and "|Alba|NULL|" in shown
+    assert "Cis" not in shown
+
+
 def test_the_console_shows_the_first_records(tmp_path, capsys):
     newest_first = [record(offset, f"text {offset:02d}") for offset in range(12, 0, -1)]
     write_table(tmp_path, "job_messages", newest_first)

@@ -9,8 +9,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from lensmill.catalog import QUERIES
 from lensmill.operators.messages import WIRE_JOB, keyed_messages
 from lensmill.schemas import TABLES
+from lensmill.sinks.folders import Location
 from lensmill.sources.landing import LandingZone
 from lensmill.sources.tables import read_table, stream_parquet, table_path
 from lensmill.sources.topics import FolderTopic
@@ -92,6 +94,18 @@ def test_a_crash_between_the_last_output_and_the_checkpoint(
     assert_matches_sql(result(resumed), query, awkward_dir)
 
 
+@pytest.mark.parametrize("query", ["stream_resend_dedup", "landing_handoff_stream"])
+def test_cached_rows_may_be_lost_between_two_outputs(spark, awkward_dir, query):
+    rename = Location.rename
+
+    def commit_and_lose_the_cache(source, target):
+        rename(source, target)
+        spark.catalog.clearCache()
+
+    with mock.patch.object(Location, "rename", commit_and_lose_the_cache):
+        assert_matches_sql(QUERIES[query](spark, awkward_dir), query, awkward_dir)
+
+
 def test_delivery_audit(awkward_dir, file_by_file, after_crashes):
     source = both_topics(file_by_file("raw_messages"), file_by_file("job_messages"))
     job = after_crashes(DeliveryAudit, source)

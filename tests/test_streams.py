@@ -60,6 +60,15 @@ def test_a_file_that_is_moved_in_with_an_old_date_is_read(spark, tmp_path, feed)
     assert job.read().first().production == 5
 
 
+def test_a_table_may_keep_a_column_in_its_folder_names(spark, tmp_path):
+    job = LabSessions(spark, f"{tmp_path}/job")
+    for lab in ("Alba", "007"):
+        writer = frame(spark, "production_points", [point(lab)]).write.partitionBy("lab_id")
+        writer.parquet(f"{tmp_path}/production_points.parquet", mode="append")
+        job.drain(stream_table(spark, str(tmp_path), "production_points"))
+    assert rows_of(job.read().select("lab", "production")) == [("007", 1), ("Alba", 1)]
+
+
 def test_a_newer_score_replaces_an_older_one_and_never_the_reverse(spark, tmp_path, feed):
     job = LiveLeaderboards(spark, f"{tmp_path}/job")
     offsets = iter(range(100))
