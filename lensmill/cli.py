@@ -33,6 +33,7 @@ from lensmill.streaming.layers import Layers
 from lensmill.streaming.monitoring import ClosingBuckets, ProductionTotals, RawMonitoring
 from lensmill.streaming.posts import PostedPoints
 from lensmill.streaming.products import ProductCounts
+from lensmill.streaming.progress import ProgressLog
 from lensmill.streaming.resends import ResendFilter
 from lensmill.streaming.service import Cadence, ProductionService
 from lensmill.streaming.sessions import LabSessions
@@ -152,6 +153,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 def build_parser() -> ArgumentParser:
+    """One command for each function above, which also gives it its name and its help."""
     parser = ArgumentParser(prog="lensmill", description="Production analytics for spectacle-lens labs.")
     commands = parser.add_subparsers(dest="command", required=True)
 
@@ -207,10 +209,20 @@ def main(argv: Sequence[str] | None = None) -> None:
         print(inspect.getdoc(QUERIES[args.name]).replace("``", ""))
     elif args.command == "query" and args.output and not stores_output(args.name):
         parser.error(f"{args.name} stores nothing, so it takes no --output; use --save to keep its result")
+    elif spark := SparkSession.getActiveSession():
+        args.run(spark, args)
     else:
-        logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-        logging.getLogger("lensmill").setLevel(logging.INFO)
-        args.run(SparkSession.getActiveSession() or build_session(), args)
+        with _logging_session() as spark:
+            args.run(spark, args)
+
+
+def _logging_session() -> SparkSession:
+    """A new session whose commits and micro-batches are logged."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("lensmill").setLevel(logging.INFO)
+    spark = build_session()
+    spark.streams.addListener(ProgressLog())
+    return spark
 
 
 def _add_trigger(command: ArgumentParser) -> ArgumentParser:

@@ -24,6 +24,7 @@ def producing_lab() -> Column:
 
 
 def with_product_key(rows: DataFrame) -> DataFrame:
+    """Add the ``product_key`` to rows that have a design's name and type."""
     return rows.withColumn("product_key", product_key(F.col("design_name"), F.col("design_type")))
 
 

@@ -32,9 +32,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Store the small outcome of a long scan in the shared folder, for iterations to start from.
+    """Store rows in the shared folder for several later steps to start from.
 
-    Unlike a cache it outlives executors, so no iteration ever has to go back to the scan.
+    Unlike a cache this outlives executors, so every step sees the same rows and none repeats the scan.
     """
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:

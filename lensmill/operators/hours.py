@@ -24,4 +24,5 @@ def production_in_hours(points: DataFrame, hours: range) -> DataFrame:
 
 
 def hour_start(hour: Column) -> Column:
+    """The start of a numbered hour, as a timestamp column of that name."""
     return F.timestamp_seconds(hour.cast("bigint") * HOUR).alias("hour_start")

@@ -90,6 +90,7 @@ def is_accepted() -> Column:
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
+    """The records that passed every check."""
     return decoded.where(is_accepted())
 
 

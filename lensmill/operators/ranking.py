@@ -1,4 +1,4 @@
-"""Places and shares. They are taken over aggregated rows, one per lab or product, never over jobs."""
+"""Places, shares and running sums. They are taken over aggregated rows, never over jobs."""
 
 from __future__ import annotations
 
@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lensmill.operators.evaluation import checkpointed
+
 BOARD_SIZE = 11
 
 
 def with_place(rows: DataFrame, within: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """Number each group's rows from 1 as ``place``."""
+    """Number each group's rows from 1 as ``place``. A group must be small, such as one row per lab."""
     return _numbered(rows, within, order).withColumn("place", F.col("place").cast("bigint"))
 
 
@@ -31,9 +33,30 @@ def share_within(measure: str, *within: str) -> Column:
     return F.try_divide(F.col(measure), F.sum(measure).over(Window.partitionBy(*within)))
 
 
-def running_sum(measure: str, within: Sequence[str], order: str) -> Column:
-    """The sum over a group's rows up to this one."""
-    return F.sum(measure).over(Window.partitionBy(*within).orderBy(order))
+def running_sum(measure: str | Column, within: Sequence[str], *order: str | Column) -> Column:
+    """The sum over a small group's rows up to this one and those that tie with it."""
+    return F.sum(measure).over(Window.partitionBy(*within).orderBy(*order))
+
+
+def accumulate(
+    rows: DataFrame, measure: str | Column, within: Sequence[str], order: Sequence[str | Column]
+) -> DataFrame:
+    """Add the ``running_sum`` as ``up_to_here``, and the total as ``of_group``, for groups of any size.
+
+    The rows are cut into ranges of the order. Each range is summed by its own task, which then needs
+    only the totals of the ranges before it. Spark finds the cuts by sampling, so they are fixed by a
+    checkpoint before both steps use them.
+    """
+    cut = rows.repartitionByRange(*within, *order).withColumn("range_no", F.spark_partition_id())
+    ranges, part = checkpointed(cut), [*within, "range_no"]
+    totals = ranges.groupBy(*part).agg(F.sum(measure).alias("of_range"))
+    starts = totals.select(
+        *part,
+        (running_sum("of_range", within, "range_no") - F.col("of_range")).alias("before_range"),
+        F.sum("of_range").over(Window.partitionBy(*within)).alias("of_group"),
+    )
+    up_to_here = F.col("before_range") + running_sum(measure, part, *order)
+    return ranges.join(starts, part).select(*rows.columns, up_to_here.alias("up_to_here"), "of_group")
 
 
 def _numbered(rows: DataFrame, within: Sequence[str], order: Sequence[str | Column]) -> DataFrame:

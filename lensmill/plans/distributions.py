@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lensmill.functions.optics import STANDARD_INDEXES
 from lensmill.operators.counts import INDEX_KEY, POWER_KEY, index_counts, power_counts, side_by_side, sum_by
 from lensmill.operators.messages import keyed_messages
-from lensmill.operators.ranking import running_sum, share_within
+from lensmill.operators.ranking import accumulate, share_within
 from lensmill.sources.tables import read_table
 
 
 def power_distribution(power_view: DataFrame) -> DataFrame:
     """Per index and meridian: its share of the index, alone and accumulated, and of the meridian."""
-    of_index = F.sum("count").over(Window.partitionBy("n_index"))
-    return sum_by(power_view, ["n_index", "meridian"], "count").withColumns(
-        {
-            "share": F.col("count") / of_index,
-            "cumulative_share": running_sum("count", ["n_index"], "meridian") / of_index,
-            "share_of_meridian": share_within("count", "meridian"),
-        }
+    counts = sum_by(power_view, ["n_index", "meridian"], "count")
+    return accumulate(counts, "count", within=["n_index"], order=["meridian"]).select(
+        *counts.columns,
+        (F.col("count") / F.col("of_group")).alias("share"),
+        (F.col("up_to_here") / F.col("of_group")).alias("cumulative_share"),
+        share_within("count", "meridian").alias("share_of_meridian"),
     )
 
 
@@ -29,18 +28,13 @@ def index_mix(power_view: DataFrame) -> DataFrame:
 
     The percentiles are read off the lab's histogram of powers, so no lab's jobs are ever sorted.
     """
-    histogram = power_view.withColumns(
-        {
-            "up_to_here": running_sum("count", ["lab"], "meridian"),
-            "of_lab": F.sum("count").over(Window.partitionBy("lab")),
-        }
-    )
+    histogram = accumulate(power_view, "count", within=["lab"], order=["meridian"])
 
     def jobs_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     def percentile(percent: int) -> Column:
-        return F.min(F.when(F.col("up_to_here") * 100 >= F.col("of_lab") * percent, F.col("meridian")))
+        return F.min(F.when(F.col("up_to_here") * 100 >= F.col("of_group") * percent, F.col("meridian")))
 
     n_index = F.col("n_index")
     return histogram.groupBy("lab").agg(

@@ -39,6 +39,7 @@ class BatchLog:
         self._own_batches[batch_id] = folder
 
     def batch_ids(self, after: int = NO_BATCH) -> list[int]:
+        """The stored micro-batches after an id, or all, in order."""
         found = (int(name.removeprefix(self._PREFIX)) for name in self._root.names(self._PREFIX))
         return sorted(batch_id for batch_id in found if batch_id > after)
 
@@ -103,6 +104,7 @@ class UpsertTable:
             self._fold(_Span(batch_id + 1 - length, batch_id))
 
     def read(self) -> DataFrame:
+        """The table as it stands, with one row per key."""
         spans = self._live_spans()
         stored = self._read(spans)
         return self._merge(stored) if len(spans) > 1 else stored

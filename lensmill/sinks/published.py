@@ -54,6 +54,7 @@ class PublishedTable:
         self._own_versions: deque[Location] = deque()
 
     def current(self) -> Version:
+        """The newest version. Hold on to it to read several parts that belong together."""
         numbers = [int(name.removeprefix(_VERSION_PREFIX)) for name in self._root.names(_VERSION_PREFIX)]
         return self._version(max(numbers, default=0))
 

@@ -16,7 +16,7 @@ from lensmill.sources.tables import file_stream_reader
 # Data files have names that start with this; any other file is left over from a failed write.
 DATA_FILE_PREFIX = "p"
 
-# The lines of one file or folder are handed to tasks in pieces of at most this many.
+# The lines of one file or folder are handed to tasks in pieces of about this many.
 LINES_PER_PIECE = 100_000
 
 _SCHEME_AND_HOST = "^[^/]*(//[^/]*)?/"

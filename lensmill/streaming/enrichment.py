@@ -21,6 +21,7 @@ from lensmill.sinks.folders import TEXT_LINES
 from lensmill.sources.tables import stream_table
 from lensmill.sources.topics import FolderTopic, Topic
 from lensmill.streaming.jobs import REJECTED_RECORDS, StreamJob
+from lensmill.streaming.progress import tallied
 
 ENRICHED_TOPIC = "enriched_jobs"
 
@@ -38,7 +39,7 @@ class Enrichment(StreamJob):
         self._jobs_topic = jobs_topic
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return enrich_raw(source).select(
+        records = enrich_raw(source).select(
             *POSITION,
             F.lit(ENRICHED_TOPIC).alias("topic"),
             "msg_key",
@@ -47,6 +48,7 @@ class Enrichment(StreamJob):
             "status",
             F.when(is_accepted(), _job_point_line()).alias("point_line"),
         )
+        return tallied(records)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         with cached(rows):

@@ -15,6 +15,7 @@ from lensmill.sources.landing import LandingZone
 from lensmill.sources.master import MasterData
 from lensmill.sources.tables import read_table
 from lensmill.streaming.jobs import StreamJob
+from lensmill.streaming.progress import tallied
 
 _FILE = ("dir_name", "file_name")
 
@@ -39,7 +40,7 @@ class LandingIntake(StreamJob):
 
     def transform(self, source: DataFrame) -> DataFrame:
         bad_line = F.when(~is_accepted(), F.col("line_text")).alias("line_text")
-        return decode_jobs(source, "line_text").select(*_FILE, "status", bad_line, *JOB_COLUMNS)
+        return tallied(decode_jobs(source, "line_text").select(*_FILE, "status", bad_line, *JOB_COLUMNS))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         if not self.ledger.has(batch_id):

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from lensmill.functions.times import STREAM_INTERVAL, bucket_of, folder_label, plus_seconds
 from lensmill.operators.evaluation import cached
+from lensmill.operators.lookups import as_lookup
 from lensmill.operators.messages import POSITION, accepted, decode_keys, on_one_line, rejected
 from lensmill.session import work_folder
 from lensmill.sources.landing import LINES_PER_PIECE, LandingZone
 from lensmill.sources.tables import stream_table
 from lensmill.streaming.jobs import REJECTED_RECORDS, StreamJob
+from lensmill.streaming.progress import tallied
 
 
 class IntervalLanding(StreamJob):
@@ -29,15 +31,12 @@ class IntervalLanding(StreamJob):
     def transform(self, source: DataFrame) -> DataFrame:
         interval_end = plus_seconds(bucket_of(F.col("arrived_at"), self._seconds), self._seconds)
         dir_name = folder_label(interval_end).alias("dir_name")
-        return decode_keys(source).select(*POSITION, "payload", "status", dir_name)
+        return tallied(decode_keys(source).select(*POSITION, "payload", "status", dir_name))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        # Blocks of offsets give a quiet interval few files and spread a busy one over many tasks.
-        block = F.floor(F.col("msg_offset") / LINES_PER_PIECE)
         line_text = on_one_line(F.col("payload")).alias("line_text")
         with cached(rows):
-            jobs = accepted(rows).repartition("dir_name", "partition_id", block)
-            self._landing.land(jobs.select("dir_name", line_text), batch_id)
+            self._landing.land(_one_task_per_piece(accepted(rows)).select("dir_name", line_text), batch_id)
             self.quarantine.append(rejected(rows), batch_id)
 
 
@@ -58,3 +57,13 @@ def landing_dump_stream(spark: SparkSession, data_dir: str, output_dir: str | No
     landing = LandingZone(spark, f"{root}/landing")
     IntervalLanding(spark, f"{root}/stream", landing).drain(stream_table(spark, data_dir, "job_messages"))
     return describe_folders(landing)
+
+
+def _one_task_per_piece(jobs: DataFrame) -> DataFrame:
+    """Bring a quiet interval's jobs together for one file, and deal a busy one's out over many tasks.
+
+    Rows are counted because rebalancing goes by compressed bytes, and so overlooks a flood of resends.
+    """
+    sizes = jobs.groupBy("dir_name").agg(F.ceil(F.count("*") / LINES_PER_PIECE).alias("pieces"))
+    piece = F.pmod(F.xxhash64(*POSITION), "pieces")
+    return jobs.join(as_lookup(sizes), "dir_name").repartition("dir_name", piece)

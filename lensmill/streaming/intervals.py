@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lensmill.functions.times import STREAM_INTERVAL, bucket_of
 from lensmill.operators.counts import INDEX_KEY, POWER_KEY, sum_by
 from lensmill.operators.messages import keyed_messages
-from lensmill.operators.ranking import BOARD_SIZE, board_order, running_sum, top_places, with_place
+from lensmill.operators.ranking import BOARD_SIZE, accumulate, board_order, running_sum, top_places
 from lensmill.schemas import POWER_VIEW
 from lensmill.session import work_folder
 from lensmill.sinks.folders import Layout
@@ -34,8 +34,10 @@ class IntervalPowerCounts(SummaryJob):
         return sum_by(rows, ["interval_start", *POWER_KEY], "count")
 
     def ranked(self) -> DataFrame:
-        """Each interval's counts, numbered from the highest."""
-        return with_place(self.summary.read(), ["interval_start"], [F.desc("count"), *POWER_KEY])
+        """Each interval's counts, numbered from the highest. A place is a running count of rows."""
+        order = [F.desc("count"), *POWER_KEY]
+        numbered = accumulate(self.summary.read(), F.lit(1), within=["interval_start"], order=order)
+        return numbered.withColumnRenamed("up_to_here", "place").drop("of_group")
 
 
 class IndexChangeLog(SummaryJob):

@@ -17,6 +17,7 @@ from lensmill.session import work_folder
 from lensmill.sinks.folders import TEXT_LINES, Layout
 from lensmill.sources.tables import stream_table
 from lensmill.streaming.jobs import REJECTED_RECORDS, SummaryJob
+from lensmill.streaming.progress import tallied
 from lensmill.streaming.windows import WindowedTotals
 
 BUCKET_KEY = ("bucket_start", "lab")
@@ -125,7 +126,7 @@ class RawMonitoring(SummaryJob):
 
     def transform(self, source: DataFrame) -> DataFrame:
         bad_payload = F.when(~is_accepted(), F.col("payload")).alias("payload")
-        return decode_raw(source).select(*POSITION, bad_payload, "status", "ts_ms", "lab_id")
+        return tallied(decode_raw(source).select(*POSITION, bad_payload, "status", "ts_ms", "lab_id"))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         ts_ms, lab_id = F.col("ts_ms"), F.col("lab_id")

@@ -70,6 +70,7 @@ class ProductionService:
         self._raw_records = raw_records
 
     def run_forever(self, cadence: Cadence = Cadence()) -> None:
+        """Run until a stream is stopped or fails."""
         with self.running(cadence) as streams:
             while all(stream.isActive for stream in streams):
                 self._spark.streams.awaitAnyTermination()

@@ -18,6 +18,7 @@ from lensmill.sinks.folders import Layout
 from lensmill.sources.landing import LandingZone
 from lensmill.sources.tables import stream_table
 from lensmill.streaming.jobs import REJECTED_RECORDS, StreamJob
+from lensmill.streaming.progress import tallied
 
 # A landing folder is named after the time of landing, this mark and its micro-batch.
 _BATCH_MARK = "_speed"
@@ -76,7 +77,7 @@ class SpeedLayer(StreamJob):
         self._landing = landing
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return decode_keys(source).select(*POSITION, "payload", "status", *POWER_KEY)
+        return tallied(decode_keys(source).select(*POSITION, "payload", "status", *POWER_KEY))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         dir_name = F.lit(f"{folder_label_now()}{_BATCH_MARK}{batch_id:06d}").alias("dir_name")

@@ -28,6 +28,15 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def wide_spark(spark):
+    """A session that spreads even a few rows over eight tasks, as a large input would be."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def generated_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

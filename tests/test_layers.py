@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from unittest import mock
 
@@ -13,6 +14,7 @@ from lensmill.plans.views import power_view_table
 from lensmill.schemas import POWER_VIEW, TOPIC_RECORD
 from lensmill.sources.topics import FolderTopic
 from lensmill.streaming.layers import Layers
+from lensmill.streaming.progress import ProgressLog
 from lensmill.streaming.service import Cadence, ProductionService
 from lensmill.streaming.speed import RealTimeView
 from tests.support import CRASH, frame, job_text, raw_text, record, rows_of, survive_crashes
@@ -144,6 +146,18 @@ def test_an_interval_without_valid_jobs_lands_no_folder(tmp_path, layers, sender
     assert list((tmp_path / "landing").glob("[!_.]*")) == []
 
 
+def test_a_micro_batch_is_logged_with_what_it_rejected(spark, layers, sender, caplog):
+    caplog.set_level(logging.INFO, "lensmill")
+    listener = ProgressLog()
+    spark.streams.addListener(listener)
+    try:
+        layers.speed.drain(sender.send([job_text()] * 3 + ["not a job"]))
+        wait_until(lambda: "micro-batch 0 read 4 rows" in caplog.text)
+    finally:
+        spark.streams.removeListener(listener)
+    assert "accepted 3 and rejected 1" in caplog.text
+
+
 def test_refreshing_with_nothing_new_publishes_nothing(layers, sender):
     layers.speed.drain(sender.send([job_text()]))
     assert [layers.serving.refresh(), layers.serving.refresh()] == [True, False]

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
+from unittest import mock
 
 import pytest
 
 from lensmill.plans.views import power_view_table
 from lensmill.schemas import POWER_VIEW
+from lensmill.sources.landing import LandingZone
 from lensmill.sources.tables import stream_table
 from lensmill.streaming.alternating import AlternatingViews
+from lensmill.streaming.interval_landing import IntervalLanding, describe_folders
 from lensmill.streaming.intervals import LiveLeaderboards
 from lensmill.streaming.lookup import BatchViewLookup
 from lensmill.streaming.monitoring import ProductionTotals
@@ -69,6 +73,19 @@ def test_a_table_may_keep_a_column_in_its_folder_names(spark, tmp_path):
     assert rows_of(job.read().select("lab", "production")) == [("007", 1), ("Alba", 1)]
 
 
+def test_a_busy_interval_is_landed_by_several_tasks_and_a_quiet_one_by_one(wide_spark, tmp_path):
+    flood = [record(offset, job_text()) for offset in range(200)]
+    write_table(tmp_path, "job_messages", flood + [record(200 + more, job_text(), 120) for more in range(10)])
+    landing = LandingZone(wide_spark, f"{tmp_path}/landing")
+    with mock.patch("lensmill.streaming.interval_landing.LINES_PER_PIECE", 10):
+        job = IntervalLanding(wide_spark, f"{tmp_path}/job", landing)
+        job.drain(stream_table(wide_spark, str(tmp_path), "job_messages"))
+    busy, quiet = "20240409_120200", "20240409_120400"
+    assert rows_of(describe_folders(landing)) == [(busy, 200, 1), (quiet, 10, 1)]
+    files = Counter(path.split("/")[-2] for path in landing.data_files())
+    assert files[busy] >= 6 and files[quiet] == 1
+
+
 def test_a_newer_score_replaces_an_older_one_and_never_the_reverse(spark, tmp_path, feed):
     job = LiveLeaderboards(spark, f"{tmp_path}/job")
     offsets = iter(range(100))
