@@ -113,7 +113,9 @@ class Json:
         return F.try_variant_get(self.root, self.path, sql_type)
 
     def _type(self) -> Column:
-        return F.schema_of_variant(self._cast("variant"))
+        """The type of a plain value. That of a deeply nested one would overflow the executor's stack."""
+        is_plain = ~self.is_object() & self.elements().isNull()
+        return F.when(is_plain, F.schema_of_variant(self._cast("variant")))
 
 
 def _is_quoted(text: Column, name: str) -> Column:
@@ -123,8 +125,8 @@ def _is_quoted(text: Column, name: str) -> Column:
     spelling it differently. Otherwise the field is read again as a VARIANT, which remembers its type.
     """
     is_doubtful = text.rlike(rf'"{name}"\s*:\s*[^"\s]') | text.rlike(r"\\u00[3-7]")
-    as_variant = F.get(_parse_marked(text, {name: "variant"})["values"], 0)[name]
-    return ~is_doubtful | Json(as_variant).is_string()
+    reread = _parse_marked(text, {name: "variant"})["values"]
+    return ~is_doubtful | F.exists(reread, lambda value: Json(value[name]).is_string())
 
 
 def _parse_marked(text: Column, fields: Mapping[str, str]) -> Column:

@@ -17,7 +17,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streams share the session's compiled code, and there is room for that of all of them.
+    # Streams share one cache of compiled code, which is large enough for all of their plans.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A long batch run must not hold up the micro-batches that run beside it.
