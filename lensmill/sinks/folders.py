@@ -34,6 +34,11 @@ class Location:
     def parent(self) -> Location:
         return Location(self.spark, self._files.makeQualified(self._path).getParent().toString())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, which means the same in every process."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def depth(self) -> int:
         """The number of steps from the file system's root to here."""
         return self._files.makeQualified(self._path).depth()
@@ -68,10 +73,14 @@ class Location:
             raise OSError(f"Could not rename {self.path} to {target.path}; is a second writer at work?")
 
     def write_text(self, text: str) -> None:
+        """Create a small text file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file."""
         stream = self._files.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
