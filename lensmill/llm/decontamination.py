@@ -79,7 +79,7 @@ def remove_contaminated_spans(
     words = F.regexp_extract_all(rows["text"], F.lit(f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"), 0)
     cleaned = F.when(found["spans"].isNotNull(), F.concat(lead, joined_around(words, found["spans"], "")))
     row = rows["row"].withField("text", F.coalesce(cleaned, rows["text"]))
-    return rows.join(found, _is_same_document(rows, found), "left").select(F.inline(F.array(row)))
+    return rows.join(found, _is_same_document(rows, found), "left").select(row.alias("row")).select("row.*")
 
 
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:

@@ -1,12 +1,13 @@
 """A toxicity classifier by compression distance.
 
 One zstandard dictionary is trained on ordinary text and one on toxic text. Each window of a text is
-compressed with both, and its gain is the number of bytes that the toxic dictionary saves. Gains above a
-calibrated threshold are the evidence from which a logistic curve gives the score.
+compressed with both, and its gain is the number of bytes that the toxic dictionary saves. The windows whose
+gain exceeds a calibrated threshold are the evidence from which a logistic curve gives the score.
 
-Toxic documents are mostly ordinary words, and two dictionaries trained on them as they are would differ by
-chance more than by toxicity. So the toxic one is trained on just the words that set toxic documents apart,
-and is laid on top of the ordinary one: windows without such words then compress alike under both.
+A toxic word saves only a few bytes, so all that would make the two lengths differ by chance is kept out.
+A window is one word with the blanks around it. The toxic dictionary is trained on just the words that set
+toxic documents apart, and is laid on top of the ordinary one. And the ordinary one is extended by the
+harmless words that resemble those.
 """
 
 from __future__ import annotations
@@ -18,21 +19,24 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from lensmill.llm.arrays import binary_array, flat_bytes, row_numbers, row_sums
+from lensmill.llm.arrays import binary_array, flat_bytes, opens_run, row_numbers, row_sums
 from lensmill.llm.corpus import SampleBound, labelled_sample
 from lensmill.llm.logistic import fit_logistic, sigmoid
-from lensmill.llm.tasks import per_text
+from lensmill.llm.tasks import SLICE_BYTES, per_text
 from lensmill.llm.words import Words, ngram_hashes
 
 TOXIC_FROM = 0.7
 
 _THRESHOLDS_TRIED = range(8)
 
-# Windows overlap by more than most words are long, so a word at the edge of one is whole in the next.
-_OVERLAP_BYTES = 24
+# Added to a text's number of words, so that a single window doesn't make a short text's share extreme.
+_SMOOTHING_WORDS = 50
 
-# zstandard looks for no match in the last bytes of its input, so something must follow a window's text.
-_TAIL = bytes(12)
+# zstandard stores a very short input as it is, and seeks no match in an input's last bytes.
+_PADDING = bytes(24)
+
+# A byte that no window has.
+_FILLER = b"\xff"
 
 # ASCII letters are folded to lower case, and every other ASCII character but the digits is a blank.
 _FOLDED = np.array([ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)], np.uint8)
@@ -41,21 +45,18 @@ _FOLDED = np.concatenate((_FOLDED, np.arange(128, 256, dtype=np.uint8)))
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """The two dictionaries, and the length of the windows that they are compared on."""
+    """What was learned from ordinary text and from toxic text."""
 
     ordinary: bytes
     toxic: bytes
-    window_bytes: int
 
-    def gains(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ragged array of the gains of each text's windows. Even a null text has one window."""
-        with_ordinary, with_toxic = _compressor(self.ordinary).compress, _compressor(self.toxic).compress
-        gains, offsets = [], [0]
-        for text in _folded(texts).to_pylist():
-            for window in _windows(text, self.window_bytes):
-                gains.append(len(with_ordinary(window + _TAIL)) - len(with_toxic(window + _TAIL)))
-            offsets.append(len(gains))
-        return np.array(gains, np.float64), np.array(offsets)
+    def gains(self, words: pa.Array) -> np.ndarray:
+        """The bytes that the toxic dictionary saves on the window of each word."""
+        # The filler puts the ordinary content equally far back in both, so that it costs the same to refer to.
+        with_ordinary = _compressor(self.ordinary + _FILLER * len(self.toxic)).compress
+        with_toxic = _compressor(self.ordinary + self.toxic).compress
+        windows = (b" %b %b" % (word, _PADDING) for word in words.to_pylist())
+        return np.array([len(with_ordinary(window)) - len(with_toxic(window)) for window in windows], np.int64)
 
 
 @dataclass(frozen=True)
@@ -72,71 +73,76 @@ class ToxicityModel:
         Only ``text`` is read, and all of it. A null or empty text scores like any text without evidence.
         Repeated rows are scored alike, and nothing is shuffled.
         """
-        return docs.withColumn("score", per_text(docs, lambda x: pa.array(self.probabilities(x)), "double"))
+        score = per_text(docs, lambda texts: pa.array(self.probabilities(texts)), "double", 2 * SLICE_BYTES)
+        return docs.withColumn("score", score)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """Score a slice of texts."""
-        features = _evidence(*self.dictionaries.gains(texts), self.threshold)
+        """Score a slice of texts. Equal windows are compressed once."""
+        words = _folded_words(texts)
+        features = _evidence(words, self.dictionaries.gains(words.vocabulary) > self.threshold)
         return sigmoid((features * self.weights).sum(axis=1))
 
 
 def train_toxicity_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    bound: SampleBound = SampleBound(),
-    dictionary_bytes: int = 32 * 2**10,
-    window_bytes: int = 256,
+    docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(), dictionary_bytes: int = 2**15
 ) -> ToxicityModel:
     """Fit on a sample, within ``bound``, of the documents that have a ``label`` (1 is toxic).
 
     The threshold is the one whose evidence explains the labels best, the lowest on a tie. If no word sets
     the toxic examples apart, every text scores about their share; without any example it scores 0.5.
     """
-    if window_bytes <= _OVERLAP_BYTES:
-        raise ValueError(f"A window must be longer than {_OVERLAP_BYTES} bytes.")
     texts, targets = labelled_sample(docs, labels, bound)
-    dictionaries = _train_dictionaries(_folded(texts), targets > 0, dictionary_bytes, window_bytes)
-    gains, offsets = dictionaries.gains(texts)
-    fits = [fit_logistic(_evidence(gains, offsets, threshold), targets) for threshold in _THRESHOLDS_TRIED]
+    words = _folded_words(texts)
+    dictionaries = _train_dictionaries(words, targets > 0, dictionary_bytes)
+    gains = dictionaries.gains(words.vocabulary)
+    fits = [fit_logistic(_evidence(words, gains > threshold), targets) for threshold in _THRESHOLDS_TRIED]
     best = min(_THRESHOLDS_TRIED, key=lambda threshold: fits[threshold][1])
     return ToxicityModel(dictionaries, best, fits[best][0])
 
 
-def _train_dictionaries(texts: pa.Array, is_toxic: np.ndarray, size: int, window_bytes: int) -> Dictionaries:
-    ordinary_texts = texts.filter(~is_toxic).to_pylist()
-    ordinary = _trained([window for text in ordinary_texts for window in _windows(text, window_bytes)], size)
-    markers = _marker_words(Words.of(texts.view(pa.string())), is_toxic)
-    marked = ([word for word in text.split() if word in markers] for text in texts.filter(is_toxic).to_pylist())
-    toxic = _trained([b" %b " % b" ".join(words) for words in marked if words], size // 8) + _TAIL
-    # The filler puts the ordinary content equally far back in both, so that it costs the same to refer to.
-    return Dictionaries(ordinary + bytes(len(toxic)), ordinary + toxic, window_bytes)
+def _train_dictionaries(words: Words, is_toxic: np.ndarray, size: int) -> Dictionaries:
+    in_toxic_text, is_marker = np.repeat(is_toxic, words.counts), _markers(words, is_toxic)
+    ordinary = _trained(words, ~in_toxic_text & ~is_marker[words.codes], size)
+    toxic = _trained(words, in_toxic_text & is_marker[words.codes], size)
+    occurrences = np.bincount(words.codes[~in_toxic_text], minlength=len(is_marker))
+    confusion = Dictionaries(ordinary, toxic).gains(words.vocabulary) * occurrences * ~is_marker
+    lookalikes = words.vocabulary.take(np.argsort(-confusion, kind="stable")[: np.sum(confusion > 0)])
+    return Dictionaries(ordinary + _joined(lookalikes)[:size], toxic)
 
 
-def _trained(samples: list[bytes], size: int) -> bytes:
-    """A dictionary of up to ``size`` bytes. Samples that are too few to choose from are taken as they are."""
+def _trained(words: Words, is_used: np.ndarray, size: int) -> bytes:
+    """A dictionary of up to ``size`` bytes for some words of each text. Too few to choose from are all taken."""
+    texts = zip(*(np.split(values, words.offsets[1:-1]) for values in (words.codes, is_used)))
+    samples = [_joined(words.vocabulary.take(codes[used])) for codes, used in texts if used.any()]
     content = b"".join(samples)
     if len(content) <= size or len(samples) < 16:
-        return content[-size:]
-    return zstandard.train_dictionary(size, samples, k=64, d=6).as_bytes()
+        return content[:size]
+    return zstandard.train_dictionary(size, samples, k=32, d=6, split_point=1.0).as_bytes()
 
 
-def _marker_words(words: Words, is_toxic: np.ndarray) -> set[bytes]:
-    """The words that occur in more toxic documents than chance allows, by a likelihood-ratio test.
+def _markers(words: Words, is_toxic: np.ndarray) -> np.ndarray:
+    """Which words occur in more toxic documents than chance allows, by a likelihood-ratio test.
 
-    A document weighs as much as it is novel, so that the copies of one toxic document, which all share its
-    harmless words too, count about once.
+    The test is repeated on the toxic documents that no marker explains yet, among which the rarer words of a
+    small language stand out. A document weighs as much as it is novel, so that the copies of one toxic
+    document, which all share its harmless words too, count about once.
     """
-    if is_toxic.all() or not is_toxic.any() or not len(words.codes):
-        return set()
-    size, weights = len(words.vocabulary), _novelty(words)
-    rows, codes = np.divmod(np.unique(row_numbers(words.offsets) * size + words.codes), size)
-    in_toxic = np.bincount(codes, (weights * is_toxic)[rows], size) + 1e-9
-    in_ordinary = np.bincount(codes, (weights * ~is_toxic)[rows], size) + 1e-9
-    share, overall = in_toxic / (in_toxic + in_ordinary), weights[is_toxic].sum() / weights.sum()
-    log_ratio = in_toxic * np.log(share / overall) + in_ordinary * np.log((1 - share) / (1 - overall))
-    # Every word is a test of its own, so the bar rises with the size of the vocabulary.
-    is_marker = (share > (1 + overall) / 2) & (log_ratio > np.log(size))
-    return set(words.vocabulary.filter(is_marker).to_pylist())
+    size, novelty = len(words.vocabulary), _novelty(words)
+    pairs = np.sort(row_numbers(words.offsets) << 32 | words.codes)
+    texts, codes = np.divmod(pairs[opens_run(pairs)], 1 << 32)
+    ordinary = np.bincount(codes, (novelty * ~is_toxic)[texts], size) + 1e-9
+    is_marker, unexplained = np.zeros(size, bool), novelty * is_toxic
+    while unexplained.any() and not is_toxic.all():
+        toxic = np.bincount(codes, unexplained[texts], size) + 1e-9
+        share, overall = toxic / (toxic + ordinary), 1 / (1 + novelty[~is_toxic].sum() / unexplained.sum())
+        log_ratio = toxic * np.log(share / overall) + ordinary * np.log((1 - share) / (1 - overall))
+        # Every word is a test of its own, so the bar rises with their number.
+        found = (share > (2 + overall) / 3) & (log_ratio > np.log(size + 1))
+        if not found.any():
+            break
+        is_marker |= found
+        unexplained[texts[found[codes]]] = 0
+    return is_marker
 
 
 def _novelty(words: Words) -> np.ndarray:
@@ -146,28 +152,27 @@ def _novelty(words: Words) -> np.ndarray:
     return (row_sums(1 / counts[codes], offsets) + 1e-3) / (np.diff(offsets) + 1e-3)
 
 
-def _evidence(gains: np.ndarray, offsets: np.ndarray, threshold: int) -> np.ndarray:
-    """Per text: 1, the bytes gained above the threshold, and the share of the windows that gained them."""
-    excess = np.maximum(gains - threshold, 0)
-    share = row_sums(np.sign(excess), offsets) / np.diff(offsets)
-    return np.column_stack((np.ones(len(share)), np.log1p(row_sums(excess, offsets)), np.sqrt(share)))
+def _evidence(words: Words, is_hit: np.ndarray) -> np.ndarray:
+    """Per text: 1, and measures of the number and of the percentage of its windows that are hits."""
+    hits = row_sums(is_hit[words.codes].astype(np.int64), words.offsets)
+    percent = 100 * hits / (words.counts + _SMOOTHING_WORDS)
+    return np.column_stack((np.ones(len(hits)), np.log1p(hits), np.sqrt(percent)))
 
 
-def _folded(texts: pa.Array) -> pa.Array:
+def _folded_words(texts: pa.Array) -> Words:
     data, offsets = flat_bytes(texts.fill_null(""))
-    return binary_array(_FOLDED[data], offsets)
+    return Words.of(binary_array(_FOLDED[data], offsets).view(pa.string()))
 
 
-def _windows(text: bytes, size: int) -> list[bytes]:
-    text = b" %b " % text
-    starts = range(0, max(len(text) - _OVERLAP_BYTES, 1), size - _OVERLAP_BYTES)
-    return [text[start : start + size] for start in starts]
+def _joined(words: pa.Array) -> bytes:
+    return b" %b " % b" ".join(words.to_pylist())
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    """Use a dictionary's content alone. With its entropy tables, letters would cost less and matches gain less."""
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY, min_match=5, window_log=20, hash_log=17, chain_log=16, search_log=3
+        strategy=zstandard.STRATEGY_LAZY, min_match=6, window_log=20, hash_log=18, chain_log=17, search_log=4
     )
-    dictionary = zstandard.ZstdCompressionDict(content)
+    dictionary = zstandard.ZstdCompressionDict(content + _FILLER * 8, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
