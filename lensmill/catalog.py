@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from lensmill.models import forecast, index_choice, lab_segments, stock_centres, unusual_jobs
 from lensmill.plans import (
     batch_layer,
+    cleanup,
     dashboard,
     distributions,
     estimates,
@@ -22,6 +23,7 @@ from lensmill.plans import (
     leaderboards,
     master_upkeep,
     older_jobs,
+    payload_profile,
     production_history,
     quality,
     rejections,
@@ -40,6 +42,7 @@ from lensmill.streaming import (
     interval_landing,
     intervals,
     layers,
+    live_dashboard,
     lookup,
     monitoring,
     posts,
@@ -63,13 +66,16 @@ _QUERIES = (
     intervals.running_index_counts,
     intervals.leaderboard_score_upsert,
     layers.three_layer_run,
+    layers.serving_index_run,
     layers.raw_to_total_run,
+    live_dashboard.live_dashboard_stream,
     lookup.stream_view_lookup,
     monitoring.stream_production_10m,
     monitoring.stream_trailing_totals,
     monitoring.stream_closed_buckets,
     monitoring.raw_to_dashboard_run,
     posts.point_posts_upsert,
+    posts.posts_to_dashboard_run,
     products.stream_product_counts,
     recovery.rejected_jobs_recovery,
     resends.stream_resend_dedup,
@@ -77,6 +83,7 @@ _QUERIES = (
     sessions.stream_lab_sessions,
     speed.speed_layer_stream,
     batch_layer.batch_layer_run,
+    cleanup.restart_cleanup_run,
     dashboard.dashboard_production_graph,
     dashboard.dashboard_lab_share,
     dashboard.lab_share_ranges,
@@ -100,7 +107,9 @@ _QUERIES = (
     older_jobs.legacy_documents_normalise,
     older_jobs.design_jobs_flatten,
     older_jobs.top_products_by_country,
+    older_jobs.product_key_split_audit,
     older_jobs.legacy_backfill_merge,
+    payload_profile.payload_schema_profile,
     production_history.production_downsample,
     production_history.production_drop_alerts,
     production_history.jobs_points_reconcile,

@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from lensmill.catalog import QUERIES, stores_output
 from lensmill.functions.times import NS_PER_SECOND, STREAM_INTERVAL
 from lensmill.plans.batch_layer import BatchLayer
+from lensmill.plans.cleanup import Cleanup
 from lensmill.plans.dashboard import DASHBOARD_RANGE, GRAPH_BUCKET, lab_shares, production_graph
 from lensmill.plans.master_upkeep import describe_days
-from lensmill.plans.serving import ServingLayer, total_table
+from lensmill.plans.serving import IndexServing, ServingLayer, total_table
 from lensmill.plans.views import most_produced, power_view_table
 from lensmill.schemas import TABLES
 from lensmill.session import build_session
+from lensmill.sinks.realtime import Coverage, RealTimeView
 from lensmill.sources.landing import LandingZone
 from lensmill.sources.master import MasterData
 from lensmill.sources.tables import stream_parquet
@@ -30,14 +32,15 @@ from lensmill.streaming.inspection import ConsoleTail, RecordDump, StreamPreview
 from lensmill.streaming.intervals import IndexChangeLog, IntervalPowerCounts, LiveLeaderboards
 from lensmill.streaming.jobs import StreamJob
 from lensmill.streaming.layers import Layers
+from lensmill.streaming.live_dashboard import LiveDashboard
 from lensmill.streaming.monitoring import ClosingBuckets, ProductionTotals, RawMonitoring
-from lensmill.streaming.posts import PostedPoints
+from lensmill.streaming.posts import PointSeries, PostedPoints, SeriesTotals
 from lensmill.streaming.products import ProductCounts
 from lensmill.streaming.progress import ProgressLog
 from lensmill.streaming.resends import ResendFilter
 from lensmill.streaming.service import Cadence, ProductionService
 from lensmill.streaming.sessions import LabSessions
-from lensmill.streaming.speed import RealTimeView, SpeedLayer
+from lensmill.streaming.speed import SpeedLayer
 
 # The streaming jobs that need nothing but a topic and a folder.
 TOPIC_JOBS = {
@@ -47,6 +50,7 @@ TOPIC_JOBS = {
     "dump": RecordDump,
     "interval-counts": IntervalPowerCounts,
     "leaderboards": LiveLeaderboards,
+    "live-dashboard": LiveDashboard,
     "preview": StreamPreview,
     "raw-monitoring": RawMonitoring,
     "resend-filter": ResendFilter,
@@ -70,6 +74,8 @@ LOCATIONS = {
     "view": "the folder of the batch view",
     "realtime": "the speed layer's output folder",
     "total": "the folder of the served total",
+    "series": "the folder of the stored time series",
+    "totals": "the folder of the series' ten-minute totals",
     "monitoring": "the folder of the production totals",
     "root": "the folder of the whole installation",
     "tables": "the folder of recorded NAME.parquet tables",
@@ -83,7 +89,8 @@ def enrich(spark: SparkSession, args: Namespace) -> None:
 
 def speed(spark: SparkSession, args: Namespace) -> None:
     """Keep the real-time views and land the jobs."""
-    _run_stream(SpeedLayer(spark, args.output, LandingZone(spark, args.landing)), _source(spark, args), args)
+    layer = SpeedLayer(spark, args.output, LandingZone(spark, args.landing))
+    _run_stream(layer, _source(spark, args, is_relayed=True), args)
 
 
 def batch(spark: SparkSession, args: Namespace) -> None:
@@ -93,9 +100,31 @@ def batch(spark: SparkSession, args: Namespace) -> None:
 
 
 def serve(spark: SparkSession, args: Namespace) -> None:
-    """Refresh the total of the batch view and the real-time view."""
-    views = power_view_table(spark, args.view), RealTimeView.by_power(spark, args.realtime)
-    ServingLayer(spark, *views, args.total, known_keys_only=args.known_keys_only).refresh()
+    """Refresh the total of the batch view and the real-time view, and record what was handed over."""
+    batch_view = power_view_table(spark, args.view)
+    coverage = Coverage.of(batch_view.current())
+    by_power, by_index = RealTimeView.by_power(spark, args.realtime), RealTimeView.by_index(spark, args.realtime)
+    ServingLayer(spark, batch_view, by_power, args.total, known_keys_only=args.known_keys_only).refresh()
+    if args.by_index:
+        IndexServing(spark, batch_view, by_index, args.by_index).refresh()
+    for view in (by_power, by_index):
+        view.cover(coverage)
+
+
+def cleanup(spark: SparkSession, args: Namespace) -> None:
+    """Print the landed files, real-time counts and batch views that may be removed. It removes nothing."""
+    landing = LandingZone(spark, args.landing)
+    batch_layer = BatchLayer(spark, landing, MasterData(spark, args.master), args.view)
+    job = Cleanup(spark, SpeedLayer(spark, args.realtime, landing), batch_layer, f"{args.master}/cleanup")
+    job.run()
+    for kind, path in job.removable().toLocalIterator():
+        print(f"{kind}\t{path}")
+
+
+def posts(spark: SparkSession, args: Namespace) -> None:
+    """Merge posted point lines into the stored series, and keep its ten-minute totals corrected."""
+    job = PostedPoints(spark, args.output, PointSeries(spark, args.series), SeriesTotals(spark, args.totals))
+    _run_stream(job, stream_parquet(spark, args.source, TABLES["point_posts"]), args)
 
 
 def top(spark: SparkSession, args: Namespace) -> None:
@@ -113,15 +142,15 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Copy the master data into one folder per day, which later batch runs read instead."""
+    """Copy the changed days of the master data into one folder each, which later batch runs read instead."""
     days = describe_days(MasterData(spark, args.master, args.history).compact())
     days.orderBy("run_day", ascending=False).show(truncate=False)
 
 
 def layers(spark: SparkSession, args: Namespace) -> None:
     """Let the speed, batch and serving layers catch up with the enriched jobs, in turn."""
-    installation = Layers(spark, args.root, args.history)
-    installation.run_once(_source(spark, args), speed=args.speed, batch=args.batch, serving=args.serving)
+    installation, jobs = Layers(spark, args.root, args.history), _source(spark, args, is_relayed=True)
+    installation.run_once(jobs, speed=args.speed, batch=args.batch, serving=args.serving)
 
 
 def service(spark: SparkSession, args: Namespace) -> None:
@@ -169,19 +198,22 @@ def build_parser() -> ArgumentParser:
     _add_history(add(batch, "landing", "master", "view"))
     _add_history(add(compact, "master"))
     _add_rows(add(top, "total"))
+    _add_trigger(add(posts, "source", "series", "totals", "output"))
+    add(cleanup, "landing", "master", "view", "realtime")
 
     command = _add_rows(add(dashboard, "monitoring"))
     command.add_argument("--now", type=datetime.fromisoformat, help="an ISO-8601 time to look back from")
 
     command = add(serve, "view", "realtime", "total")
     command.add_argument("--known-keys-only", action="store_true", help="serve the batch view's keys only")
+    command.add_argument("--by-index", metavar="PATH", help="also serve the total by index and lab in this folder")
 
     command = _add_history(add(layers, "source", "root"))
     for layer in ("speed", "batch", "serving"):
         command.add_argument(f"--{layer}", action=BooleanOptionalAction, default=True, help="on by default")
 
     command = _add_history(add(service, "source", "root"))
-    command.add_argument("--jobs", help=f"{LOCATIONS['jobs']}; by default a folder under --root")
+    command.add_argument("--jobs", help=f"{LOCATIONS['jobs']} for other consumers, if any")
     parts = asdict(Cadence())
     for part, seconds in parts.items():
         about = f"seconds from one {part} step to the next (default {seconds})"
@@ -212,15 +244,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif spark := SparkSession.getActiveSession():
         args.run(spark, args)
     else:
-        with _logging_session() as spark:
+        with _logging_session(whole_history=args.run in (compact, query)) as spark:
             args.run(spark, args)
 
 
-def _logging_session() -> SparkSession:
+def _logging_session(whole_history: bool) -> SparkSession:
     """A new session whose commits and micro-batches are logged."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("lensmill").setLevel(logging.INFO)
-    spark = build_session()
+    spark = build_session(whole_history=whole_history)
     spark.streams.addListener(ProgressLog())
     return spark
 
@@ -247,8 +279,8 @@ def _add_query_name(command: ArgumentParser) -> ArgumentParser:
     return command
 
 
-def _source(spark: SparkSession, args: Namespace) -> DataFrame:
-    return open_topic(spark, args.source).stream()
+def _source(spark: SparkSession, args: Namespace, *, is_relayed: bool = False) -> DataFrame:
+    return open_topic(spark, args.source, is_relayed=is_relayed).stream()
 
 
 def _run_stream(job: StreamJob, source: DataFrame, args: Namespace) -> None:

@@ -4,32 +4,34 @@ Left to itself ``from_json`` is too forgiving to validate messages: it reads the
 "442", takes single quotes and ignores whatever follows the first value. Here a text must be exactly
 one standard JSON value, and a field is null unless its JSON type is the right one.
 
-Types are judged by VARIANT values, but text is never taken from one: Spark decodes a VARIANT's strings
-with the JVM's default charset, which garbles all but ASCII on a machine where that isn't UTF-8.
+Types are sometimes judged by VARIANT values, but text is never taken from one: Spark decodes a VARIANT's
+strings with the JVM's default charset, which garbles all but ASCII on a machine where that isn't UTF-8.
 
 ``read_object`` is the quick way, for messages of a known shape. ``Json`` reads values of any shape.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lensmill.functions.binding import let
 from lensmill.functions.times import digits_to_ms, iso_to_ms
 
-# A text is parsed as the first element of an array whose second is this mark. The mark arrives in
-# that place only if the text is exactly one value with nothing after it.
-_END_MARK = "end_of_text"
-_AFTER_TEXT = f',{{"{_END_MARK}":0}}]'
+# A text is parsed as the first element of an array whose second is an end mark, which arrives in that
+# place only if the text is exactly one value. The keys of the array and of the mark are drawn at random
+# in every process and never stored, so no sender can imitate them or use them by accident.
+_VALUES = f"v{secrets.token_hex(8)}"
+_END_MARK = f"e{secrets.token_hex(8)}"
 
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "fault",
-}
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_TAG = "'"
 
 
 def read_object(text: Column, **fields: str) -> Column:
@@ -40,9 +42,9 @@ def read_object(text: Column, **fields: str) -> Column:
     """
 
     def checked(parsed: Column) -> Column:
-        found, mark = (F.get(parsed["values"], place) for place in range(2))
+        found, mark = (F.get(parsed[_VALUES], place) for place in range(2))
         # A fault is bad syntax or a wrong type. A parse that asks for no fields meets only the first.
-        is_standard = parsed["fault"].isNull() | _parse_marked(text, {})["fault"].isNull()
+        is_standard = parsed["fault"].isNull() | _parse_marked(text, _with_mark({}))["fault"].isNull()
         values = (
             F.when(_is_quoted(text, name), found[name]) if sql_type == "string" else found[name]
             for name, sql_type in fields.items()
@@ -52,70 +54,95 @@ def read_object(text: Column, **fields: str) -> Column:
             F.struct(*(value.alias(name) for name, value in zip(fields, values))),
         )
 
-    # As the argument of a lambda the text is parsed once, however often the result is referred to.
-    return F.transform(F.array(_parse_marked(text, fields)), checked)[0]
+    return let(_parse_marked(text, _with_mark(fields)), checked)
+
 
+def only_value(text: Column, *, lenient: bool = False) -> Column:
+    """A string's content or any other value's JSON, if the text is exactly one value; else null.
 
-def parse_text(text: Column) -> Column:
-    """Parse standard JSON for ``Json.document``. A VARIANT cannot hold an object that repeats a key."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(_AFTER_TEXT)))
+    ``lenient`` also takes single quotes and the bare words NaN and Infinity.
+    """
+    values = _parse_marked(text, "string", {} if lenient else _STANDARD_JSON)
+    return let(
+        values,
+        lambda parsed: F.when(
+            parsed["fault"].isNull() & (F.get(parsed[_VALUES], 1) == f'{{"{_END_MARK}":0}}'),
+            F.get(parsed[_VALUES], 0),
+        ),
+    )
 
 
-def is_one_value(parsed: Column) -> Column:
-    """Whether the text given to ``parse_text`` was exactly one JSON value; never null."""
-    return F.try_variant_get(parsed, f"$[1].{_END_MARK}", "variant").isNotNull()
+def variant_epoch_ms(value: Column) -> Column:
+    """A VARIANT time: an integer, a string of digits or ISO-8601 text, which are all plain ASCII."""
+    text = F.when(_plain_type(value) == "STRING", value.try_cast("string"))
+    integer = F.when(_plain_type(value) == "BIGINT", value.try_cast("bigint"))
+    return F.coalesce(integer, iso_to_ms(text), digits_to_ms(text))
 
 
 @dataclass(frozen=True, eq=False)
 class Json:
-    """A place inside a VARIANT column: ``Json(column)["prescription"]["sph"].number()``."""
+    """A JSON value, kept as text in which every string, keys included, begins with a tag.
+
+    ``from_json`` gives a string without its quotes and any other value as it stands, so the tag is what
+    tells "7" from 7. Unlike a VARIANT this can hold objects that repeat a key; the last value counts.
+    """
 
-    root: Column
-    path: str = "$"
+    text: Column
 
     @classmethod
-    def document(cls, parsed: Column) -> Json:
-        """The value that ``parse_text`` read."""
-        return cls(parsed)[0]
+    def parse(cls, text: Column) -> Json:
+        """The value of a text that is exactly one standard JSON value; that of any other text is null."""
+        return cls(only_value(F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_TAG}$1"')))
 
-    def __getitem__(self, step: str | int) -> Json:
-        return Json(self.root, f"{self.path}[{step}]" if isinstance(step, int) else f"{self.path}.{step}")
+    def json_type(self) -> Column:
+        """One of object, array, string, boolean, number and null."""
+        named = F.when(self.text.isNull(), "null").when(self.text.isin("true", "false"), "boolean")
+        for opening, name in (("{", "object"), ("[", "array"), (_STRING_TAG, "string")):
+            named = named.when(self.text.startswith(opening), name)
+        return named.otherwise("number")
 
     def is_object(self) -> Column:
-        """Whether an object stands here; never null. Only objects can be cast to a struct."""
-        return self._cast("struct<_: int>").isNotNull()
+        return self.text.startswith("{")
 
     def elements(self) -> Column:
-        """An array's elements as VARIANT values."""
-        return self._cast("array<variant>")
+        """The texts of an array's elements; null for any other value."""
+        return F.when(self.text.startswith("["), F.from_json(self.text, "array<string>"))
+
+    def fields(self, *names: str) -> Column:
+        """The texts of some of an object's members, as a struct; null for any other value."""
+        tagged = ", ".join(f"`{_STRING_TAG}{name}` string" for name in names)
+        plain = ", ".join(f"`{name}`: string" for name in names)
+        return F.when(self.is_object(), F.from_json(self.text, tagged).cast(f"struct<{plain}>"))
+
+    def members(self) -> Column:
+        """All of an object's members, each as its ``key`` and the ``text`` of its value."""
+
+        def member(entry: Column) -> Column:
+            return F.struct(F.substr(entry["key"], F.lit(2)).alias("key"), entry["value"].alias("text"))
 
-    def is_string(self) -> Column:
-        return self._type() == "STRING"
+        def last_of_each(entries: Column) -> Column:
+            keys = entries["key"]
+            chosen = F.transform(F.array_distinct(keys), lambda key: entries[F.array_position(keys, key) - 1])
+            return F.when(F.size(F.array_distinct(keys)) < F.size(keys), chosen).otherwise(entries)
 
-    def string(self, root_text: Column) -> Column:
-        """A string, unescaped and untrimmed, taken from the JSON text of the whole VARIANT."""
-        return F.when(self.is_string(), F.get_json_object(root_text, self.path))
+        newest_first = F.reverse(F.map_entries(F.from_json(self.text, "map<string, string>")))
+        return F.transform(let(newest_first, last_of_each), member)
+
+    def string(self) -> Column:
+        """A string, unescaped and untrimmed."""
+        return F.when(self.text.startswith(_STRING_TAG), F.substr(self.text, F.lit(2)))
 
     def number(self) -> Column:
-        """Any number, as a double."""
-        return F.when(~self._type().isin("STRING", "BOOLEAN"), self._cast("double"))
+        """Any number, as a double. The parser passes one that is too large on as "Infinity", in quotes."""
+        return F.btrim(self.text, F.lit('"')).try_cast("double")
 
     def integer(self, sql_type: str = "bigint") -> Column:
         """A number written without fraction or exponent that fits ``sql_type``."""
-        return F.when(self._type() == "BIGINT", self._cast(sql_type))
+        return F.when(self.text.rlike(r"^-?[0-9]+\z"), self.text.try_cast(sql_type))
 
     def epoch_ms(self) -> Column:
-        """A time given as an integer, as a string of digits or as ISO-8601 text, all plain ASCII."""
-        text = F.when(self.is_string(), self._cast("string"))
-        return F.coalesce(self.integer(), iso_to_ms(text), digits_to_ms(text))
-
-    def _cast(self, sql_type: str) -> Column:
-        return F.try_variant_get(self.root, self.path, sql_type)
-
-    def _type(self) -> Column:
-        """The type of a plain value. That of a deeply nested one would overflow the executor's stack."""
-        is_plain = ~self.is_object() & self.elements().isNull()
-        return F.when(is_plain, F.schema_of_variant(self._cast("variant")))
+        """A time given as an integer, as a string of digits or as ISO-8601 text."""
+        return F.coalesce(self.integer(), iso_to_ms(self.string()), digits_to_ms(self.string()))
 
 
 def _is_quoted(text: Column, name: str) -> Column:
@@ -124,13 +151,24 @@ def _is_quoted(text: Column, name: str) -> Column:
     That is certain if a quote follows the name wherever it stands as a key and no escape could be
     spelling it differently. Otherwise the field is read again as a VARIANT, which remembers its type.
     """
-    is_doubtful = text.rlike(rf'"{name}"\s*:\s*[^"\s]') | text.rlike(r"\\u00[3-7]")
-    reread = _parse_marked(text, {name: "variant"})["values"]
-    return ~is_doubtful | F.exists(reread, lambda value: Json(value[name]).is_string())
+    is_doubtful = text.rlike(rf'"{name}"\s*:\s*[^"\s]') | (text.contains("\\u00") & text.rlike(r"\\u00[3-7]"))
+    reread = _parse_marked(text, _with_mark({name: "variant"}))[_VALUES]
+    return ~is_doubtful | F.exists(reread, lambda value: _plain_type(value[name]) == "STRING")
+
 
+def _plain_type(value: Column) -> Column:
+    """The type of a plain VARIANT value. That of a deeply nested one would overflow the executor's stack."""
+    is_plain = value.try_cast("struct<_: int>").isNull() & value.try_cast("array<variant>").isNull()
+    return F.when(is_plain, F.schema_of_variant(value))
 
-def _parse_marked(text: Column, fields: Mapping[str, str]) -> Column:
-    """The text and the end mark as two ``values`` with those fields, and any ``fault`` in reading them."""
+
+def _with_mark(fields: Mapping[str, str]) -> str:
     declared = ", ".join(f"`{name}` {sql_type}" for name, sql_type in {**fields, _END_MARK: "int"}.items())
-    marked = F.concat(F.lit('{"values":['), text, F.lit(_AFTER_TEXT + "}"))
-    return F.from_json(marked, f"`values` array<struct<{declared}>>, fault string", _STANDARD_JSON)
+    return f"struct<{declared}>"
+
+
+def _parse_marked(text: Column, element_type: str, options: Mapping[str, str] = _STANDARD_JSON) -> Column:
+    """The text and the end mark as two values of a type, and any ``fault`` in reading them."""
+    marked = F.concat(F.lit(f'{{"{_VALUES}":['), text, F.lit(f',{{"{_END_MARK}":0}}]}}'))
+    schema = f"{_VALUES} array<{element_type}>, fault string"
+    return F.from_json(marked, schema, {**options, "columnNameOfCorruptRecord": "fault"})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from datetime import datetime, timezone
 
 from pyspark.sql import Column
@@ -80,9 +81,23 @@ def folder_label(instant: Column) -> Column:
     return F.concat(day, F.lit("_"), F.lpad(clock.cast("string"), 6, "0"))
 
 
+def period_label(instant: Column, seconds: int) -> Column:
+    """The ``folder_label`` of the end of the epoch-aligned period that holds a timestamp."""
+    return folder_label(plus_seconds(bucket_of(instant, seconds), seconds))
+
+
+def label_to_instant(label: Column) -> Column:
+    """The timestamp that ``folder_label`` was given; null for other text."""
+    return F.try_to_timestamp(F.concat(label, F.lit("Z")), F.lit("yyyyMMdd_HHmmssX"))
+
+
+def folder_label_at(epoch_seconds: float) -> str:
+    """A moment in the form of ``folder_label``."""
+    return f"{datetime.fromtimestamp(epoch_seconds, timezone.utc):%Y%m%d_%H%M%S}"
+
+
 def folder_label_now() -> str:
-    """The present moment in the form of ``folder_label``."""
-    return f"{datetime.now(timezone.utc):%Y%m%d_%H%M%S}"
+    return folder_label_at(time.time())
 
 
 def digits_to_ms(text: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import compress
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,8 +51,10 @@ def publish_segments(profiles: DataFrame, path: str, segments: int = 4, iteratio
     equal_groups = F.ntile(segments).over(Window.orderBy("strong", "lab"))
     start = [mean for _, (mean, _) in sorted(cluster_means(labs, PROFILE, equal_groups).items())]
     found = cluster(labs, PROFILE, start, iterations, tolerance=1e-9)
-    placed = labs.withColumn("segment", nearest_centre(PROFILE, found.centres))
-    distance = F.sqrt(F.element_at(squared_distances(PROFILE, found.means), F.col("segment")))
+    # A centre that no lab joined gets no number.
+    centres, joined_means = (list(compress(each, found.weights)) for each in (found.centres, found.means))
+    placed = labs.withColumn("segment", nearest_centre(PROFILE, centres))
+    distance = F.sqrt(F.element_at(squared_distances(PROFILE, joined_means), F.col("segment")))
     means = placed.groupBy("segment").agg(
         F.count("*").alias("labs"), *(F.avg(share).alias(share) for share in PROFILE)
     )

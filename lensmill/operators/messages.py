@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lensmill.functions.job_data import JOB_DATA_PATTERN, prescription_from_data
-from lensmill.functions.json_values import Json, read_object
+from lensmill.functions.json_values import read_object, variant_epoch_ms
 from lensmill.functions.optics import index_band, is_finite, job_meridian, max_power_meridian, prescription
 from lensmill.functions.point_lines import fits_on_a_line
 from lensmill.functions.times import is_job_time
@@ -36,7 +36,7 @@ def decode_jobs(records: DataFrame, text: str = "payload", *, strict: bool = Fal
         checked = checked.where(F.assert_true(is_accepted(), F.concat_ws(": ", "status", text)).isNull())
     values = (F.col(f"message.prescription.{name}") for name in ("sph", "cyl", "axis", "add"))
     typed = {
-        "ts_ms": Json(F.col("message.timestamp")).epoch_ms(),
+        "ts_ms": variant_epoch_ms(F.col("message.timestamp")),
         "lab_id": F.col("message.lab_id"),
         "n_index": F.col("message.index"),
         "prescription": prescription(*values),

@@ -10,16 +10,11 @@ from lensmill.plans.views import power_view_table
 from lensmill.session import work_folder
 from lensmill.sinks.batches import NO_BATCH
 from lensmill.sinks.published import Version
+from lensmill.sinks.realtime import Coverage
 from lensmill.sources.landing import LandingZone
 from lensmill.sources.master import MasterData
 from lensmill.sources.tables import read_table, table_path
 from lensmill.streaming.intake import LandingIntake
-from lensmill.streaming.speed import speed_batch_of
-
-
-def covered_speed_batch(batch_view: Version) -> int:
-    """The last micro-batch of the speed layer whose jobs a batch view counts."""
-    return batch_view.about().get("speed_batch", NO_BATCH)
 
 
 class BatchLayer:
@@ -32,24 +27,32 @@ class BatchLayer:
     def __init__(self, spark: SparkSession, landing: LandingZone, master: MasterData, view_path: str):
         self.intake = LandingIntake(spark, landing, master)
         self.view = power_view_table(spark, view_path)
-        self._landing = landing
+        self.landing = landing
         self._master = master
 
-    def run(self) -> Version:
-        """Take in what has landed, recount all jobs and publish the result."""
-        self.intake.drain(self._landing.stream())
-        return self.view.publish(power_counts(self._master.read()), about=self._coverage())
+    def run(self, cut: str | None = None) -> Version:
+        """Take in what has landed, recount all jobs and publish the result.
+
+        With a ``cut``, the label of the end of one of the speed layer's periods, later arrivals are left.
+        """
+        about = self.take_in(cut)
+        return self.view.publish(power_counts(self._master.read()), about=about)
+
+    def take_in(self, cut: str | None = None) -> dict:
+        """The first half of a run. Returns the note for a view of the master data as it then stands.
 
-    def _coverage(self) -> dict[str, int]:
-        """Carry the last view's coverage forward by the files that were taken in since."""
+        If an earlier run went beyond the cut, this one goes as far, so that one time bounds what is covered.
+        """
+        self.intake.take_in(cut)
         previous = self.view.current()
-        intake_batch = previous.about().get("intake_batch", NO_BATCH)
-        speed_batch = covered_speed_batch(previous)
+        intake_batch, coverage = previous.about().get("intake_batch", NO_BATCH), Coverage.of(previous)
         if new_batches := self.intake.ledger.batch_ids(after=intake_batch):
-            newest = F.greatest(F.max(speed_batch_of(F.col("dir_name"))), F.lit(speed_batch))
-            speed_batch = self.intake.ledger.read(new_batches).agg(newest).first()[0]
-            intake_batch = new_batches[-1]
-        return {"intake_batch": intake_batch, "speed_batch": speed_batch}
+            landed = self.intake.ledger.read(new_batches).where(F.col("speed_batch").isNotNull())
+            greatest = (F.greatest(F.max(x), F.lit(known)) for x, known in zip(("speed_batch", "dir_name"), coverage))
+            intake_batch, coverage = new_batches[-1], Coverage(*landed.agg(*greatest).first())
+        if cut is not None and coverage.up_to > cut:
+            return self.take_in(coverage.up_to)
+        return {"intake_batch": intake_batch, "coverage": coverage, "cut": cut}
 
 
 def batch_layer_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

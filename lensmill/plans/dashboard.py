@@ -54,17 +54,22 @@ def production_graph(
 def lab_shares(
     points: DataFrame, now_ns: int, seconds: int = DASHBOARD_RANGE, small_share: Decimal = SMALL_SHARE
 ) -> DataFrame:
-    """The slices of the pie for the last ``seconds``, largest first; none unless production is positive.
+    """The ``pie_slices`` for the last ``seconds``."""
+    recent = production_between(points, now_ns - seconds * NS_PER_SECOND, now_ns)
+    return pie_slices(recent.groupBy("lab").agg(F.sum("amount").alias("production")), small_share)
+
+
+def pie_slices(per_lab: DataFrame, small_share: Decimal = SMALL_SHARE) -> DataFrame:
+    """The slices for each lab's ``production``, largest first; none unless the total is positive.
 
     Labs strictly under ``small_share`` become one slice, which ``is_others`` tells from a lab of that name.
     """
-    recent = production_between(points, now_ns - seconds * NS_PER_SECOND, now_ns)
-    per_lab = sum_by(recent, ["lab"], "amount")
-    with_total = per_lab.withColumn("total", per_lab.agg(F.sum("amount")).scalar()).where(F.col("total") > 0)
-    is_small = F.col("amount") < F.col("total") * F.lit(small_share)
+    production = F.sum("production")
+    with_total = per_lab.withColumn("total", per_lab.agg(production).scalar()).where(F.col("total") > 0)
+    is_small = F.col("production") < F.col("total") * F.lit(small_share)
     slices = with_total.groupBy(
         F.when(is_small, OTHERS).otherwise(F.col("lab")).alias("lab"), is_small.alias("is_others")
-    ).agg(F.sum("amount").alias("production"), (F.sum("amount") / F.max("total")).alias("share"))
+    ).agg(production.alias("production"), (production / F.max("total")).alias("share"))
     return with_place(slices, [], [F.desc("production"), "is_others", "lab"])
 
 

@@ -25,13 +25,13 @@ POWER_SAMPLE = Layout("n_index string, lab string, meridian double, jobs bigint,
 # 2**13 registers: a sketch takes at most about 4 KB and has a standard error of 1.15 percent.
 SKETCH_PRECISION = 13
 
-# A quantile's rank is off by at most one in this many of the values.
-QUANTILE_ACCURACY = 5_000
+# The size of a KLL sketch. A quantile's rank is then off by about one in 3,000 of the values at worst.
+QUANTILE_SKETCH_SIZE = 8_000
 
 # A prescription with this share of all jobs is worth keeping in stock.
 STOCK_SHARE = Decimal("0.001")
 
-_TASKS_PER_CORE = 4
+_TASKS_PER_MERGE = 256
 
 
 def sketch_prescriptions(master: DataFrame) -> DataFrame:
@@ -56,22 +56,19 @@ def distinct_prescriptions(sketches: DataFrame) -> DataFrame:
 def delay_quantiles(points: DataFrame) -> DataFrame:
     """Per lab, the median, 95th and 99th percentile of the time that its points took to reach the store.
 
-    All of a lab's sketches are merged by one task. Scanning with a few tasks per core, not one per
-    file, keeps their number tied to the size of the cluster instead of to that of the table.
+    Every scan task makes a sketch per lab. These are merged in groups of tasks first, so that no task
+    gets a sketch from every file of the table.
     """
-    tasks = _TASKS_PER_CORE * points.sparkSession.sparkContext.defaultParallelism
     delay_ms = F.unix_millis("received_at") - floor_div(F.col("ts_ns"), NS_PER_MS)
-    percents = (50, 95, 99)
-    quantiles = F.percentile_approx(delay_ms, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    return (
-        production_points(points)
-        .coalesce(tasks)
-        .groupBy("lab")
-        .agg(
-            F.count("*").alias("points"),
-            *(quantiles[place].alias(f"p{percent}_ms") for place, percent in enumerate(percents)),
-        )
+    delays = production_points(points).withColumn("tasks", floor_div(F.spark_partition_id(), _TASKS_PER_MERGE))
+    sketch = F.kll_sketch_agg_bigint(delay_ms, QUANTILE_SKETCH_SIZE).alias("sketch")
+    grouped = delays.groupBy("lab", "tasks").agg(sketch)
+    merged = grouped.groupBy("lab").agg(F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
+    quantiles = (
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100)).alias(f"p{percent}_ms")
+        for percent in (50, 95, 99)
     )
+    return merged.select("lab", F.kll_sketch_get_n_bigint("sketch").alias("points"), *quantiles)
 
 
 def frequent_prescriptions(master: DataFrame, least_share: Decimal = STOCK_SHARE) -> DataFrame:

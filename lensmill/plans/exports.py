@@ -17,7 +17,7 @@ from lensmill.schemas import MASTER_JOB
 from lensmill.session import work_folder
 from lensmill.sinks.folders import TEXT_LINES, Layout
 from lensmill.sinks.published import PublishedTable
-from lensmill.sources.landing import LandingZone
+from lensmill.sources.landing import LandingZone, as_written, data_lines
 from lensmill.sources.tables import read_table
 
 
@@ -76,20 +76,26 @@ class PointBackfill:
         return self._table.read("set_aside")
 
 
-def copy_text_files(spark: SparkSession, paths: Sequence[str], target_path: str) -> DataFrame:
+def copy_text_files(
+    spark: SparkSession, paths: Sequence[str], target_path: str, expected: DataFrame | None = None
+) -> DataFrame:
     """Publish the lines of many files, unparsed, as one data set and return them from there.
 
-    The copy is read back and compared with the files first. Without any line the target isn't created.
+    The copy is first read back and compared with the ``expected`` lines, or else with the files. Without
+    any line the target isn't created.
     """
     lines = spark.read.text(list(paths))
     if lines.isEmpty():
         return lines
 
     def verify(copy: DataFrame) -> None:
-        if fingerprint(copy) != fingerprint(lines):
-            raise CopyMismatch(f"The lines copied to {target_path} differ from those of the files.")
+        if fingerprint(copy) != fingerprint(lines if expected is None else expected):
+            raise CopyMismatch(f"The lines copied to {target_path} differ from their originals.")
 
-    return PublishedTable(spark, target_path, TEXT_LINES).publish(lines, verify=verify).read()
+    # A task writes one file, and the low 33 bits of this id count the task's rows.
+    opens_file = F.monotonically_increasing_id() % 2**33 == 0
+    written = lines.select(as_written(F.col("value"), opens_file).alias("value"))
+    return PublishedTable(spark, target_path, TEXT_LINES).publish(written, verify=verify).read()
 
 
 def master_json_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -123,6 +129,7 @@ def landing_files_copy(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     root = output_dir or work_folder(spark, "landing-copy")
     landing = LandingZone(spark, f"{root}/landing")
-    landing.restore(read_table(spark, data_dir, "landing_lines"))
-    copy = copy_text_files(spark, landing.data_files(), f"{root}/copy")
+    recorded = read_table(spark, data_dir, "landing_lines")
+    landing.restore(recorded)
+    copy = copy_text_files(spark, landing.data_files(), f"{root}/copy", data_lines(recorded).select("line_text"))
     return copy.groupBy(F.col("value").alias("line_text")).agg(F.count("*").alias("copies"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lensmill.functions.optics import has_finite_power, index_band, job_meridian, prescription
 from lensmill.operators.counts import INDEX_KEY, index_counts, side_by_side
+from lensmill.operators.lookups import as_lookup
 from lensmill.plans.views import index_view_table
 from lensmill.schemas import MASTER_JOB
 from lensmill.session import work_folder
@@ -15,9 +16,10 @@ from lensmill.sinks.published import PublishedTable
 from lensmill.sources.master import MasterData
 from lensmill.sources.tables import read_table, table_path
 
-CLEANED_MASTER = Layout(f"{MASTER_JOB}, resent bigint")
+CLEANED_MASTER = Layout(f"{MASTER_JOB}, copies bigint, last_run string")
 
 _PRESCRIPTION_FIELDS = ("sph", "cyl", "axis", "addition")
+_JOB = ("ts_ms", "lab_id", "n_index", *_PRESCRIPTION_FIELDS)
 
 
 def describe_days(compacted: DataFrame) -> DataFrame:
@@ -54,47 +56,49 @@ def repair_report(master: DataFrame, repaired_view: DataFrame) -> DataFrame:
 
 
 def drop_copies(master: DataFrame) -> DataFrame:
-    """One row per job, in the first run that has it, with the number of copies ``resent`` in that run.
+    """One row per job, in the first run that has it, with its number of ``copies`` and its ``last_run``.
 
     Jobs have no id, so rows that agree in everything but the run are taken for copies. Without a
-    time that would be a guess, and such rows all stay. Copies are counted, never ranked, so a job
-    that was replayed a billion times leaves each task as one row per run.
+    time that would be a guess, and such rows all stay. Copies are counted, never ranked, so the history
+    is shuffled once and a job that was replayed a billion times leaves each task as one row.
     """
-    job = ("ts_ms", "lab_id", "n_index", *_PRESCRIPTION_FIELDS)
-    has_time, is_prescribed = F.col("ts_ms").isNotNull(), F.col("prescription").isNotNull()
-    first_runs = (
+    has_time, run = F.col("ts_ms").isNotNull(), F.col("run_dir")
+    jobs = (
         master.where(has_time)
         .select("*", "prescription.*")
-        .groupBy(*job, "run_dir")
-        .agg((F.count("*") - 1).alias("resent"), F.bool_or(is_prescribed).alias("is_prescribed"))
-        # Hardly two of these rows in a task are the same job; combining them first would only cost a sort.
-        .repartition(*job)
-        .groupBy(*job)
-        .agg(F.min(F.struct("run_dir", "resent", "is_prescribed")).alias("first"))
-    )
-    values = F.when(F.col("first.is_prescribed"), prescription(*map(F.col, _PRESCRIPTION_FIELDS)))
-    kept = first_runs.select(
-        "lab_id", "ts_ms", values.alias("prescription"), "n_index", "first.run_dir", "first.resent"
+        .groupBy(*_JOB)
+        .agg(
+            F.min(run).alias("run_dir"),
+            F.min(F.when(F.col("prescription").isNotNull(), run)).alias("first_prescribed"),
+            F.count("*").alias("copies"),
+            F.max(run).alias("last_run"),
+        )
     )
-    return kept.unionByName(master.where(~has_time).withColumn("resent", F.lit(0)))
+    values = F.when(F.col("first_prescribed") == run, prescription(*map(F.col, _PRESCRIPTION_FIELDS)))
+    kept = jobs.select("lab_id", "ts_ms", values.alias("prescription"), "n_index", run, "copies", "last_run")
+    return kept.unionByName(master.where(~has_time).withColumns({"copies": F.lit(1), "last_run": run}))
 
 
 def copies_report(master: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Per run: its rows, those kept, those ``replayed`` from an earlier run and those ``resent`` in it."""
-    nothing = F.lit(0)
-    before = master.select("run_dir", F.lit(1).alias("jobs"), nothing.alias("kept"), nothing.alias("resent"))
-    after = cleaned.select("run_dir", nothing.alias("jobs"), F.lit(1).alias("kept"), "resent")
-    jobs, kept, resent = F.sum("jobs"), F.sum("kept"), F.sum("resent")
-    return (
-        before.unionByName(after)
-        .groupBy("run_dir")
-        .agg(
-            jobs.alias("jobs"),
-            kept.alias("kept"),
-            (jobs - kept - resent).alias("replayed"),
-            resent.alias("resent"),
-        )
+    """Per run: its rows, those kept, those ``replayed`` from an earlier run and those ``resent`` in it.
+
+    All copies of a job that stays within one run were resent. Only the jobs that span runs are looked up
+    in the history again, to count their rows in their first run.
+    """
+    spans_runs = F.col("last_run") != F.col("run_dir")
+    rows, spanning = (each.select("*", "prescription.*") for each in (master, cleaned.where(spans_runs)))
+    spanning = as_lookup(spanning.select(*_JOB, "run_dir"))
+    of_first_run = rows.join(spanning, [rows[name].eqNullSafe(spanning[name]) for name in spanning.columns], "semi")
+    one = F.lit(1).alias("count")
+    unreplayed = cleaned.where(~spans_runs).select("run_dir", F.col("copies").alias("count"))
+    runs = side_by_side(
+        ["run_dir"],
+        jobs=master.select("run_dir", one),
+        kept=cleaned.select("run_dir", one),
+        unreplayed=unreplayed.unionByName(of_first_run.select("run_dir", one)),
     )
+    replayed, resent = F.col("jobs") - F.col("unreplayed"), F.col("unreplayed") - F.col("kept")
+    return runs.select("run_dir", "jobs", "kept", replayed.alias("replayed"), resent.alias("resent"))
 
 
 def master_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lensmill.functions.json_values import Json, is_one_value, parse_text
+from lensmill.functions.json_values import Json
 from lensmill.functions.optics import index_band, is_valid_job, job_meridian
+from lensmill.functions.products import split_product_key
 from lensmill.operators.counts import POWER_KEY, power_counts, side_by_side
-from lensmill.operators.designs import PRODUCT, design_job_ms, flatten_designs, producing_lab, product_entries
+from lensmill.operators.designs import (
+    PRODUCT,
+    design_job_ms,
+    flatten_designs,
+    producing_lab,
+    product_entries,
+    with_product_key,
+)
 from lensmill.operators.evaluation import with_columns_once
 from lensmill.operators.fingerprints import fingerprint
 from lensmill.operators.ranking import BOARD_SIZE, top_places
 from lensmill.plans.views import power_view_table
-from lensmill.schemas import TABLES
+from lensmill.schemas import JOB_COLUMNS, TABLES
 from lensmill.session import work_folder
 from lensmill.sinks.folders import Layout
 from lensmill.sinks.published import QUARANTINE, ROWS, PublishedTable, Version
@@ -25,6 +33,9 @@ ARCHIVED_JOBS = Layout(
     "addition double, n_index string, product_id bigint, designs int"
 )
 
+_ARCHIVED_FIELDS = ("timestamp", "labid", "lab", "prescription", "index", "product_id", "design")
+_BACKFILL = "backfill"
+
 # Enough optional places to write any double without an exponent.
 _PLAIN_DECIMAL = "0." + "#" * 340
 
@@ -33,24 +44,22 @@ def normalise_documents(documents: DataFrame, path: str) -> Version:
     """Publish the jobs of archived documents as a typed table, and unreadable documents as ``QUARANTINE``.
 
     A document is a JSON array of jobs that name their lab either in ``labid`` or in a ``lab`` list.
-    One exported several times counts once. Both outputs are written in a single pass.
+    One exported several times counts once, and of a repeated key the last. Both outputs are written
+    in a single pass.
     """
-    parsed = with_columns_once(documents.distinct(), parsed=parse_text(F.col("body")))
-    elements = F.when(is_one_value(F.col("parsed")), Json.document(F.col("parsed")).elements())
-    is_unreadable = F.col("element").isNull()
-    listed = with_columns_once(parsed, element=elements, text=F.from_json("body", "array<string>")).select(
+    parsed = with_columns_once(documents.distinct(), elements=Json.parse(F.col("body")).elements())
+    is_unreadable = F.col("elements").isNull()
+    listed = parsed.select(
         "archive_id",
         F.when(is_unreadable, QUARANTINE).otherwise(ROWS).alias("part"),
         F.when(is_unreadable, F.col("body")).alias("body"),
-        F.arrays_zip("element", "text").alias("entries"),
-    )
-    job = Json(F.col("entry.element"))
-    job_no = (F.col("position") + 1).alias("job_no")
-    rows = (
-        listed.select("*", F.posexplode_outer("entries").alias("position", "entry"))
-        .where(job.is_object() | (F.col("part") == QUARANTINE))
-        .select("part", "body", "archive_id", job_no, *_archived_values(job, F.col("entry.text")))
+        F.posexplode_outer("elements").alias("position", "element"),
     )
+    element = Json(F.col("element"))
+    jobs = listed.where(element.is_object() | (F.col("part") == QUARANTINE))
+    jobs = with_columns_once(jobs, job=element.fields(*_ARCHIVED_FIELDS))
+    jobs = with_columns_once(jobs, values=Json(F.col("job.prescription")).fields("sph", "cyl", "axis", "Add"))
+    rows = jobs.select("part", "body", "archive_id", (F.col("position") + 1).alias("job_no"), *_archived_values())
     unreadable = Layout(TABLES["legacy_documents"])
     table = PublishedTable(documents.sparkSession, path, ARCHIVED_JOBS, quarantine=unreadable)
     return table.publish_split(rows, F.col("part"))
@@ -66,15 +75,28 @@ def top_products(design_jobs: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
     return best.join(totals, "country").select("country", "place", *PRODUCT, "count", share.alias("share"))
 
 
+def audit_product_keys(design_jobs: DataFrame) -> DataFrame:
+    """Each product with what splitting its key would make of it. A key has a product per separator at most."""
+    entries = design_jobs.select(F.inline("design")).dropna(subset=list(PRODUCT))
+    split = split_product_key(F.col("product_key"))
+    return with_product_key(entries.groupBy(*PRODUCT).count()).withColumns(
+        {
+            "split_name": split["design_name"],
+            "split_type": split["design_type"],
+            "is_damaged": split != F.struct(*PRODUCT),
+            "key_count": F.sum("count").over(Window.partitionBy("product_key")),
+        }
+    )
+
+
 def backfill(design_jobs: DataFrame, master: MasterData) -> str:
     """Append the usable design jobs to the master data, each with the index of its power band.
 
-    Returns the origin under which they were appended. It is a fingerprint of the jobs, so the same
-    jobs are recognised however they are ordered or stored, and are not appended again. Any other
-    table is appended whole, so backfills must not overlap. Jobs without a lab or a finite power go
-    to ``MASTER/quarantine/ORIGIN``.
+    A job is appended only as often as the table has it beyond earlier backfills, so a table that has
+    grown can simply be backfilled again. Returns the new run's origin, a fingerprint of the table.
+    Jobs without a lab or a finite power go to ``MASTER/quarantine/ORIGIN``.
     """
-    origin = f"backfill{fingerprint(design_jobs)}"
+    origin = f"{_BACKFILL}{fingerprint(design_jobs)}"
     if not master.has(origin):
         jobs = design_jobs.withColumns(
             {
@@ -86,7 +108,10 @@ def backfill(design_jobs: DataFrame, master: MasterData) -> str:
         quarantine = backfill_quarantine(design_jobs.sparkSession, master, origin)
         if not quarantine.current().number:
             quarantine.publish(jobs.where(~is_valid_job()).select(*design_jobs.columns))
-        master.append(jobs.where(is_valid_job()), origin)
+        usable = jobs.where(is_valid_job()).select(*JOB_COLUMNS)
+        if master.has(f"{_BACKFILL}*"):
+            usable = usable.exceptAll(master.read_origins(f"{_BACKFILL}*").select(*JOB_COLUMNS))
+        master.append(usable, origin)
     return origin
 
 
@@ -126,6 +151,16 @@ def top_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_products(read_table(spark, data_dir, "design_jobs"))
 
 
+def product_key_split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which products would be damaged or merged if they were counted by key and split back.
+
+    From ``design_jobs``. Each ``design_name`` and ``design_type`` has its ``count``, its ``product_key``, the
+    ``split_name`` and ``split_type`` that come out of that, and whether it ``is_damaged`` thereby.
+    ``key_count`` counts all entries with its key, and exceeds ``count`` where products share one.
+    """
+    return audit_product_keys(read_table(spark, data_dir, "design_jobs"))
+
+
 def legacy_backfill_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the design jobs to the history, refresh the power view and show what they added to it.
 
@@ -134,17 +169,19 @@ def legacy_backfill_merge(spark: SparkSession, data_dir: str, output_dir: str |
     """
     root = output_dir or work_folder(spark, "backfill")
     master = MasterData(spark, f"{root}/master", history=table_path(data_dir, "master_jobs"))
-    origin = backfill(read_table(spark, data_dir, "design_jobs"), master)
+    backfill(read_table(spark, data_dir, "design_jobs"), master)
     view = power_view_table(spark, f"{root}/batch_view").publish(power_counts(master.read()))
-    appended = master.read_runs(master.runs(origin))
+    appended = master.read_origins(f"{_BACKFILL}*")
     return side_by_side(POWER_KEY, count=view.read(), backfilled=power_counts(appended))
 
 
-def _archived_values(job: Json, text: Column) -> list[Column]:
-    values = job["prescription"]
+def _archived_values() -> list[Column]:
+    job = {name: Json(F.col("job")[name]) for name in _ARCHIVED_FIELDS}
+    values = {name: Json(F.col("values")[name]) for name in ("sph", "cyl", "axis", "Add")}
+    first_lab = Json(F.get(job["lab"].elements(), 0)).fields("name")
     return [
         job["timestamp"].epoch_ms().alias("ts_ms"),
-        F.coalesce(job["labid"].string(text), job["lab"][0]["name"].string(text)).alias("lab_id"),
+        F.coalesce(job["labid"].string(), Json(first_lab["name"]).string()).alias("lab_id"),
         values["sph"].number().alias("sph"),
         values["cyl"].number().alias("cyl"),
         values["axis"].integer("int").alias("axis"),

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lensmill.operators.counts import index_from_power, merge_views, power_counts
-from lensmill.plans.batch_layer import covered_speed_batch
-from lensmill.plans.views import power_view_table
-from lensmill.schemas import TOTAL_VIEW
+from lensmill.operators.counts import POWER_KEY, index_from_power, merge_views, power_counts
+from lensmill.plans.views import index_view_table, power_view_table
+from lensmill.schemas import INDEX_TOTAL, POWER_TOTAL
 from lensmill.session import work_folder
 from lensmill.sinks.folders import Layout
 from lensmill.sinks.published import PublishedTable
+from lensmill.sinks.realtime import Coverage, RealTimeView
 from lensmill.sources.tables import read_table, stream_table
-from lensmill.streaming.speed import PowerCounter, RealTimeView
+from lensmill.streaming.speed import PowerCounter
 
 
-def total_table(spark: SparkSession, path: str) -> PublishedTable:
-    """The served total, as its consumers open it."""
-    return PublishedTable(spark, path, Layout(TOTAL_VIEW))
+def total_table(spark: SparkSession, path: str, keys: Sequence[str] = POWER_KEY) -> PublishedTable:
+    """The served total by power or by index, as its consumers open it."""
+    return PublishedTable(spark, path, Layout(POWER_TOTAL if keys == POWER_KEY else INDEX_TOTAL))
 
 
 class ServingLayer:
@@ -36,28 +38,40 @@ class ServingLayer:
         *,
         known_keys_only: bool = False,
     ):
-        self.total = total_table(spark, total_path)
-        self._batch_view = batch_view
+        self.total = total_table(spark, total_path, realtime_view.keys)
+        self.batch_view = batch_view
         self._realtime_view = realtime_view
         self._known_keys_only = known_keys_only
 
     def refresh(self) -> bool:
         """Replace the total and say so. While neither view has changed, this runs no Spark job."""
-        batch_version = self._batch_view.current()
-        uncovered = self._realtime_view.batch_ids(after=covered_speed_batch(batch_version))
-        inputs = {"batch_version": batch_version.number, "speed_batch": max(uncovered, default=None)}
+        batch_version = self.batch_view.current()
+        uncovered = self._realtime_view.uncovered(Coverage.of(batch_version))
+        speed_batch = max((part.batch_id for part in uncovered), default=None)
+        inputs = {"batch_version": batch_version.number, "speed_batch": speed_batch}
         if self.total.current().about() == inputs:
             return False
         batch, realtime = batch_version.read(), self._realtime_view.read(uncovered)
         if self._known_keys_only and (batch.isEmpty() or realtime.isEmpty()):
             return False
-        total = merge_views(batch, realtime, known_keys_only=self._known_keys_only)
+        total = merge_views(batch, realtime, self._realtime_view.keys, known_keys_only=self._known_keys_only)
         self.total.publish(total, about=inputs)
         return True
 
-    def total_by_index(self) -> DataFrame:
-        """The served total by index and lab."""
-        return index_from_power(self.total.read())
+
+class IndexServing(ServingLayer):
+    """Keeps ``PATH/total`` by index and lab, and for it ``PATH/batch_view``, the power view's rollup."""
+
+    def __init__(self, spark: SparkSession, power_view: PublishedTable, realtime_view: RealTimeView, path: str):
+        super().__init__(spark, index_view_table(spark, f"{path}/batch_view"), realtime_view, f"{path}/total")
+        self._power_view = power_view
+
+    def refresh(self) -> bool:
+        source = self._power_view.current()
+        if self.batch_view.current().about().get("power_version", 0) != source.number:
+            about = {"power_version": source.number, "coverage": Coverage.of(source)}
+            self.batch_view.publish(index_from_power(source.read()), about=about)
+        return super().refresh()
 
 
 def serving_total_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lensmill.functions.optics import is_valid_job
-from lensmill.operators.counts import POWER_KEY, power_counts, sum_by, upsert_outcome, with_view_keys
-from lensmill.operators.evaluation import cached
+from lensmill.operators.counts import POWER_KEY, power_counts, side_by_side, sum_by, upsert_outcome, with_view_keys
 from lensmill.operators.messages import keyed_messages
 from lensmill.operators.ranking import running_sum
 from lensmill.schemas import POWER_VIEW
 from lensmill.session import work_folder
-from lensmill.sinks.folders import Layout
+from lensmill.sinks.folders import Layout, Location
 from lensmill.sinks.published import PublishedTable
 from lensmill.sinks.runs import RunSummaries
 from lensmill.sources.landing import data_lines
@@ -56,17 +57,22 @@ class PowerViewHistory:
 
 
 class IncrementedPowerView:
-    """A stored power view to which the counts of landed folders are added, each folder once.
+    """A stored power view to which the counts of landed folders are added, each file once.
 
-    The names of the applied folders are published in the same step as the counts.
+    The names of the applied files are published in the same step as the counts. What each file added is
+    kept too, so that a file that comes late doesn't count its folder as a further increment of a key.
     """
 
     _MEASURES = ("old_count", "added", "increments")
+    _FILE = ("dir_name", "file_name")
+    _APPLIED = Layout("dir_name string, file_name string, update string")
+    _CHANGES = Layout(f"{POWER_VIEW}, {_APPLIED.schema}")
 
     def __init__(self, spark: SparkSession, path: str):
         measures = ", ".join(f"{name} bigint" for name in self._MEASURES)
         counts = Layout(f"meridian double, n_index string, lab string, {measures}")
-        self._table = PublishedTable(spark, path, counts, applied=Layout("dir_name string"))
+        self._table = PublishedTable(spark, path, counts, applied=self._APPLIED)
+        self._changes = Location(spark, path) / "changes"
 
     def exists(self) -> bool:
         return self._table.current().number > 0
@@ -77,17 +83,22 @@ class IncrementedPowerView:
         start = power_view.withColumnRenamed("count", "old_count")
         self._table.publish(start.withColumns({"added": nothing, "increments": nothing}))
 
-    def apply(self, folder_counts: DataFrame) -> None:
-        """Add the power counts, by ``dir_name``, of any number of folders; applied ones are passed over."""
-        version = self._table.current()
-        applied = version.read("applied")
-        with cached(folder_counts.join(applied, "dir_name", "left_anti")) as fresh:
-            changes = fresh.select(*POWER_KEY, F.col("count").alias("added"), F.lit(1).alias("increments"))
-            both = version.read().unionByName(changes.withColumn("old_count", F.lit(0)))
-            self._table.publish(
-                sum_by(both, POWER_KEY, *self._MEASURES),
-                applied=applied.unionByName(fresh.select("dir_name")).distinct(),
-            )
+    def apply(self, file_counts: DataFrame) -> None:
+        """Add the power counts, by ``dir_name`` and ``file_name``, of any files; applied ones are passed over."""
+        version, update, spark = self._table.current(), uuid4().hex, file_counts.sparkSession
+        applied, folder = version.read("applied"), self._changes / f"update={update}"
+        self._CHANGES.write(file_counts.join(applied, list(self._FILE), "left_anti"), folder)
+        fresh = self._CHANGES.read(spark, [folder]).withColumn("update", F.lit(update))
+        reopened = applied.join(fresh, "dir_name", "left_semi").select("update", "dir_name").distinct()
+        earlier = self._CHANGES.read(spark, [] if reopened.isEmpty() else [self._changes])
+        earlier = earlier.join(reopened, ["update", "dir_name"], "left_semi")
+        per_folder = side_by_side(["dir_name", *POWER_KEY], added=fresh, before=earlier)
+        increments = (F.col("before") == 0).cast("int").alias("increments")
+        changes = per_folder.select(*POWER_KEY, "added", increments, F.lit(0).alias("old_count"))
+        self._table.publish(
+            sum_by(version.read().unionByName(changes), POWER_KEY, *self._MEASURES),
+            applied=applied.unionByName(fresh.select(*applied.columns).distinct()),
+        )
 
     def read(self) -> DataFrame:
         """The view, with what the increments did to each key."""
@@ -119,13 +130,13 @@ def view_upsert_increment(spark: SparkSession, data_dir: str, output_dir: str |
 
     A key has its ``old_count`` from ``master_jobs``, the jobs ``added`` by as many folders of
     ``landing_lines`` as ``increments`` says, its ``count`` now and the ``outcome``: "insert", "update" or
-    "keep". Only the first run counts the history; later ones just add the folders that are new.
+    "keep". Only the first run counts the history; later ones just add the files that are new.
     """
     view = IncrementedPowerView(spark, output_dir or work_folder(spark, "incremented-view"))
     if not view.exists():
         view.start_from(power_counts(read_table(spark, data_dir, "master_jobs")))
     landed = keyed_messages(data_lines(read_table(spark, data_dir, "landing_lines")), "line_text")
-    view.apply(landed.groupBy("dir_name", *POWER_KEY).count())
+    view.apply(landed.groupBy("dir_name", "file_name", *POWER_KEY).count())
     return view.read()
 
 

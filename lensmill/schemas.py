@@ -14,7 +14,8 @@ MASTER_JOB = f"{JOB}, run_dir string"
 
 INDEX_VIEW = "n_index string, lab string, count bigint"
 POWER_VIEW = f"meridian double, {INDEX_VIEW}"
-TOTAL_VIEW = "meridian double, n_index string, lab string, count_x bigint, count_y bigint, count bigint"
+INDEX_TOTAL = "n_index string, lab string, count_x bigint, count_y bigint, count bigint"
+POWER_TOTAL = f"meridian double, {INDEX_TOTAL}"
 
 TABLES = {
     "raw_messages": TOPIC_RECORD,

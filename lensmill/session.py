@@ -38,12 +38,14 @@ CLUSTER_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Every scan task sends one partial count per key, so larger tasks mean a smaller shuffle.
     "spark.sql.files.maxPartitionBytes": "512m",
-    # Shuffles start wide enough for the whole history; adaptive execution narrows the small ones.
-    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "32768",
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
 }
 
+# On a cluster the shuffles of a job on the whole history start this wide, and adaptive execution narrows
+# the small ones. Refreshes that run every few seconds would only be slowed by it.
+WHOLE_HISTORY_DEFAULTS = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "32768"}
+
 LOCAL_DEFAULTS = {
     # Listing a local folder is quicker than starting a job to list it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
@@ -52,7 +54,9 @@ LOCAL_DEFAULTS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None, *, whole_history: bool = False
+) -> SparkSession:
     """Return a session. ``settings`` win over spark-submit's, and both win over the library's defaults."""
     given = SparkConf().setAll(list((settings or {}).items()))
     if master:
@@ -60,7 +64,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     # What spark-submit was given can only be read once the JVM is connected.
     SparkContext._ensure_initialized(conf=given)
     conf = SparkConf().setAll(given.getAll())
-    by_place = LOCAL_DEFAULTS if _is_local(conf.get("spark.master", "local")) else CLUSTER_DEFAULTS
+    on_cluster = CLUSTER_DEFAULTS | (WHOLE_HISTORY_DEFAULTS if whole_history else {})
+    by_place = LOCAL_DEFAULTS if _is_local(conf.get("spark.master", "local")) else on_cluster
     for key, value in {**SESSION_DEFAULTS, **by_place}.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()

@@ -71,8 +71,8 @@ class UpsertTable:
     ``merge`` reduces any rows of the table's schema to one per key, by adding them up or by letting
     the newest win, and must not care how they were grouped before. An upsert stores the merged
     changes; reading merges the stored changes. So that reads stay short, every ``fan_in`` folders are
-    folded into one, every ``fan_in`` of those again, and so on: a row is rewritten only a
-    logarithmic number of times however long the stream runs.
+    folded into one, every ``fan_in`` of those again, and so on for ``levels`` levels. That bounds
+    both how often a row is rewritten and how much one micro-batch may have to fold.
     """
 
     _PREFIX = "batches="
@@ -84,11 +84,13 @@ class UpsertTable:
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
         fan_in: int = 16,
+        levels: int = 3,
     ):
         self._root = Location(spark, path)
         self._layout = Layout(schema)
         self._merge = merge
         self._fan_in = fan_in
+        self._longest_span = fan_in**levels
         self._own_spans: dict[_Span, Location] = {}
 
     def has(self, batch_id: int) -> bool:
@@ -98,7 +100,7 @@ class UpsertTable:
         """Apply a micro-batch's changes unless they are applied already."""
         self._store(changes, _Span(batch_id, batch_id))
         length = 1
-        while (batch_id + 1) % (length * self._fan_in) == 0:
+        while length < self._longest_span and (batch_id + 1) % (length * self._fan_in) == 0:
             length *= self._fan_in
         if length > 1:
             self._fold(_Span(batch_id + 1 - length, batch_id))

@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,20 +50,21 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def size(self) -> int:
-        """The length of a file in bytes."""
-        return self._files.getFileStatus(self._path).getLen()
-
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names in this folder that start with ``prefix``; none if the folder is missing."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
+        names = (path.rpartition("/")[2] for path in self._paths_of(self._files.listStatus(self._path)))
         return sorted(name for name in names if name.startswith(prefix))
 
+    def partitions(self, column: str) -> dict[str, Location]:
+        """The folders of a write to here that was partitioned by ``column``, by their values."""
+        prefix = f"{column}="
+        return {unquote(name.removeprefix(prefix)): self / name for name in self.names(prefix)}
+
     def matches(self) -> list[str]:
         """The paths that this one matches when it is read as a pattern."""
-        return [status.getPath().toString() for status in self._files.globStatus(self._path) or []]
+        return self._paths_of(self._files.globStatus(self._path))
 
     def create_folder(self) -> None:
         self._files.mkdirs(self._path)
@@ -96,6 +98,13 @@ class Location:
         """Remove something that the caller itself wrote in this run. Nothing else may be passed here."""
         self._files.delete(self._path, with_content)
 
+    def _paths_of(self, statuses) -> list[str]:
+        """Fetch a whole listing from the JVM at once, instead of asking it about each entry."""
+        if not statuses:
+            return []
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        return getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+
     @cached_property
     def _path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -118,6 +127,17 @@ def drafting(target: Location) -> Iterator[Location]:
     log.info("Committed %s", target.path)
 
 
+def claim(folder: Location, stream_id: str) -> None:
+    """Reserve a folder for one stream. Micro-batch ids start anew in another, which would take them for repeats."""
+    owner = min((folder / "_writer").names(), default=None)
+    if owner is None:
+        (folder / "_writer" / stream_id).create_folder()
+    elif owner != stream_id:
+        raise RuntimeError(
+            f"{folder.path} is written by the stream {owner}. A stream with a new checkpoint can't go on with it."
+        )
+
+
 @dataclass(frozen=True)
 class Layout:
     """The schema, file format and sub-folders of a stored table."""

@@ -49,14 +49,17 @@ class PublishedTable:
     KEPT_VERSIONS = 3
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout, **side_parts: Layout):
-        self._root = Location(spark, path)
+        self.root = Location(spark, path)
         self._layouts = {ROWS: layout, **side_parts}
         self._own_versions: deque[Location] = deque()
 
+    def versions(self) -> list[Version]:
+        """The stored versions, oldest first."""
+        return [self._version(number) for number in sorted(self._numbers())]
+
     def current(self) -> Version:
         """The newest version. Hold on to it to read several parts that belong together."""
-        numbers = [int(name.removeprefix(_VERSION_PREFIX)) for name in self._root.names(_VERSION_PREFIX)]
-        return self._version(max(numbers, default=0))
+        return self._version(max(self._numbers(), default=0))
 
     def read(self, part: str = ROWS) -> DataFrame:
         return self.current().read(part)
@@ -85,8 +88,11 @@ class PublishedTable:
             rows.withColumn("part", part).write.partitionBy("part").parquet(draft.path)
         return version
 
+    def _numbers(self) -> list[int]:
+        return [int(name.removeprefix(_VERSION_PREFIX)) for name in self.root.names(_VERSION_PREFIX)]
+
     def _version(self, number: int) -> Version:
-        return Version(number, self._root / f"{_VERSION_PREFIX}{number}", self._layouts)
+        return Version(number, self.root / f"{_VERSION_PREFIX}{number}", self._layouts)
 
     @contextmanager
     def _next_version(self) -> Iterator[tuple[Version, Location]]:

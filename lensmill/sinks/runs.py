@@ -1,4 +1,4 @@
-"""Summaries of the master data that are kept per batch run, so that no run is ever read twice."""
+"""Summaries of the master data that are kept per batch run, so that an unchanged run is summarised once."""
 
 from __future__ import annotations
 
@@ -7,28 +7,44 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lensmill.operators.evaluation import cached
+from lensmill.operators.lookups import as_lookup
 from lensmill.sinks.batches import BatchLog
 from lensmill.sinks.folders import Layout
 
 
 class RunSummaries:
-    """An append-only table of what ``summarise`` makes of master rows; its rows must keep ``run_dir``.
+    """A table of what ``summarise`` makes of master rows; its rows must keep ``run_dir``.
 
-    It relies on runs appearing whole and in the order of their names, as those of the batch layer do.
+    Each summary is stored with the number of rows of its run. So runs may appear in any order of their
+    names, and one that has grown since is summarised anew.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, summarise: Callable[[DataFrame], DataFrame]
     ):
-        self._log = BatchLog(spark, path, Layout(schema))
+        self._log = BatchLog(spark, path, Layout(f"{schema}, run_rows bigint, update_no int"))
         self._summarise = summarise
 
     def update(self, master: DataFrame) -> None:
-        """Add the runs after the last stored one, all in one step. The filter spares the scan the others."""
-        updates = len(self._log.batch_ids())
-        last_run = self.read().agg(F.max("run_dir")).first()[0] if updates else None
-        new_runs = master if last_run is None else master.where(F.col("run_dir") > last_run)
-        self._log.append(self._summarise(new_runs), batch_id=updates)
+        """Add the runs that the table lacks, all in one step. Of the others only ``run_dir`` is needed."""
+        update_no = len(self._log.batch_ids())
+        runs = master.groupBy("run_dir").agg(F.count("*").alias("run_rows"))
+        with cached(runs.join(self._latest(), ["run_dir", "run_rows"], "left_anti")) as new_runs:
+            first_run = new_runs.agg(F.min("run_dir")).first()[0]
+            if first_run is None and update_no:
+                return
+            wanted = as_lookup(new_runs)
+            # The join picks the runs; the bound only lets the scan skip the files of earlier ones.
+            rows = master.where(F.col("run_dir") >= first_run).join(wanted, "run_dir", "left_semi")
+            summaries = self._summarise(rows).join(wanted, "run_dir")
+            self._log.append(summaries.withColumn("update_no", F.lit(update_no)), update_no)
 
     def read(self) -> DataFrame:
-        return self._log.read()
+        """The newest summary of every run."""
+        current = self._log.read().join(self._latest(), ["run_dir", "update_no"], "left_semi")
+        return current.drop("run_rows", "update_no")
+
+    def _latest(self) -> DataFrame:
+        newest = F.max("update_no").alias("update_no"), F.max_by("run_rows", "update_no").alias("run_rows")
+        return self._log.read().groupBy("run_dir").agg(*newest)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from threading import Lock
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lensmill.functions.names import to_file_name
-from lensmill.sinks.folders import TEXT_LINES, Location, drafting
+from lensmill.sinks.folders import TEXT_LINES, Layout, Location, claim, drafting
 from lensmill.sources.tables import file_stream_reader
 
 # Data files have names that start with this; any other file is left over from a failed write.
@@ -19,153 +20,188 @@ DATA_FILE_PREFIX = "p"
 # The lines of one file or folder are handed to tasks in pieces of about this many.
 LINES_PER_PIECE = 100_000
 
+_BYTE_ORDER_MARK = "﻿"
 _SCHEME_AND_HOST = "^[^/]*(//[^/]*)?/"
+_BATCH_PREFIX = "batch="
+_RESTORED_PREFIX = "restored="
+_FILES = Layout("dir_name string, file_name string")
 
 
 def data_lines(landing_lines: DataFrame) -> DataFrame:
     """The lines of a recorded landing zone's data files, as a reader of those files would get them."""
-    recorded = landing_lines.where(F.col("file_name").startswith(DATA_FILE_PREFIX))
-    return recorded.withColumn("line_text", F.explode(F.split("line_text", "\r\n?|\n")))
+    return _of_data_files(landing_lines).withColumn("line_text", F.explode(F.split("line_text", "\r\n?|\n")))
+
+
+def as_written(line: Column, opens_file: Column) -> Column:
+    """A line for a text file. Readers drop a byte order mark that opens a file, so a line's own is doubled."""
+    is_doubled = opens_file & line.startswith(_BYTE_ORDER_MARK)
+    return F.when(is_doubled, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
+
+
+@dataclass(frozen=True)
+class _Landed:
+    """A folder that this process wrote, the ``dir_name`` it is read under, and its parent if that is ours too."""
+
+    folder: Location
+    dir_name: str
+    own_parent: Location | None
 
 
 class LandingZone:
     """Files at ``PATH/FOLDER/FILE``. A file too large for one task is a folder of pieces of that name.
 
-    One stream lands jobs in a zone and one intake reads it. The zone remembers which files it wrote
-    itself, and those are the only ones that it ever removes.
+    Folders that must appear together come as one delivery: ``PATH/batch=N/dir_name=FOLDER`` from the speed
+    layer, and ``PATH/restored=N/dir_name=FOLDER/file_name=FILE`` from a recording. One stream lands jobs in a
+    zone and one intake reads it. The zone remembers what it wrote itself, and never removes anything else.
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self.root = Location(spark, path)
         self._spark = spark
-        self._root = Location(spark, path)
-        self._data_files = self._root / "[^_.]*" / f"{DATA_FILE_PREFIX}*"
-        self._outboxes = self._root / "_outbox"
-        self._own_files: dict[tuple[str, str], Location] = {}
-        self._own_folders: dict[str, Location] = {}
+        self._outboxes = self.root / "_outbox"
+        self._own: list[_Landed] = []
         self._own_outbox: Location | None = None
         self._lock = Lock()
 
-    def land(self, lines: DataFrame, batch_id: int) -> None:
-        """Put a micro-batch's ``(dir_name, line_text)`` rows in their folders, exactly once.
+    def land_together(self, lines: DataFrame, stream_id: str, batch_id: int) -> None:
+        """Land a micro-batch's ``(dir_name, line_text)`` rows exactly once, all its folders in one step."""
+        written, is_own = self._outbox(lines, stream_id, batch_id)
+        if dir_names := list(written.partitions("dir_name")):
+            delivery = self.root / f"{_BATCH_PREFIX}{batch_id}"
+            written.rename(delivery)
+            if is_own:
+                self._remember(*(_Landed(delivery / f"dir_name={name}", name, delivery) for name in dir_names))
+
+    def land(self, lines: DataFrame, stream_id: str, batch_id: int) -> None:
+        """Add a micro-batch's ``(dir_name, line_text)`` rows to their folders exactly once, as a file in each."""
+        written, is_own = self._outbox(lines, stream_id, batch_id)
+        for dir_name, pieces in written.partitions("dir_name").items():
+            folder = self.root / dir_name
+            file, own_parent = folder / f"part-{batch_id:06d}", None if folder.exists() else folder
+            folder.create_folder()
+            pieces.rename(file)
+            if is_own:
+                self._remember(_Landed(file, "", own_parent))
 
-        The files are completed in an outbox and then renamed into place. The emptied outbox stays
-        until the next micro-batch, so a repeat lands nothing even if the files were taken in since.
+    def restore(self, landing_lines: DataFrame) -> None:
+        """Write back those data files of a recorded landing zone that no earlier call has.
+
+        Their names are made safe by ``to_file_name``. A list of the files stays in the outbox, so a file is
+        restored once even if it is taken in and cleared meanwhile.
         """
-        if any(name.isdigit() and int(name) > batch_id for name in self._outboxes.names()):
-            raise RuntimeError(
-                f"{self._root.path} has been given later micro-batches than {batch_id}. "
-                "A stream with a new checkpoint can't go on with the landing zone of another."
-            )
+        earlier = self._outboxes.names(_RESTORED_PREFIX)
+        known = _FILES.read(self._spark, [self._outboxes / name / "files" for name in earlier])
+        lines = _of_data_files(landing_lines)
+        lines = lines.join(known, known.columns, "left_anti") if earlier else lines
+        for name in earlier:
+            if (self._outboxes / name / "lines").exists():
+                (self._outboxes / name / "lines").rename(self.root / name)
+        if earlier and lines.isEmpty():
+            return
+        name = f"{_RESTORED_PREFIX}{len(earlier)}"
+        with drafting(self._outboxes / name) as draft:
+            _write_recorded_files(lines, draft / "lines")
+            _FILES.write(lines.select(*known.columns).distinct(), draft / "files")
+        (self._outboxes / name / "lines").rename(self.root / name)
+        self._remember(_Landed(self.root / name, "", None))
+
+    def data_files(self) -> list[str]:
+        """The paths of all data files of all folders."""
+        return self._data_files().matches()
+
+    def read(self) -> DataFrame:
+        """The ``line_text`` of the data files, ``with_origin``."""
+        patterns = [self._data_files()] if self.data_files() else []
+        return self.with_origin(_with_file(TEXT_LINES.read(self._spark, patterns)))
+
+    def stream(self, files_per_batch: int | None = None, up_to: str | None = None) -> DataFrame:
+        """Each ``line_text`` and ``file_uri`` as files appear. The speed layer's folders after ``up_to`` wait."""
+        self.root.create_folder()
+        return _with_file(file_stream_reader(self._spark, files_per_batch).text(self._data_files(up_to).path))
+
+    def with_origin(self, rows: DataFrame) -> DataFrame:
+        """Replace ``file_uri`` by ``dir_name``, ``file_name``, the ``path`` in the zone and any ``speed_batch``."""
+        steps, depth = F.split(F.regexp_replace("file_uri", _SCHEME_AND_HOST, ""), "/"), self.root.depth()
+        first, second, third = (
+            F.url_decode(F.replace(F.get(steps, depth + place), F.lit("+"), F.lit("%2B"))) for place in range(3)
+        )
+        is_delivered = second.startswith("dir_name=")
+
+        def named(step: Column, column: str) -> Column:
+            return F.replace(F.regexp_replace(step, f"^{column}=", ""), F.lit("%25"), F.lit("%"))
+
+        origin = {
+            "dir_name": F.when(is_delivered, named(second, "dir_name")).otherwise(first),
+            "file_name": F.when(is_delivered, named(third, "file_name")).otherwise(second),
+            "path": F.concat_ws("/", first, second, F.when(is_delivered, third)),
+            "speed_batch": F.regexp_extract(first, rf"^{_BATCH_PREFIX}(\d+)\z", 1).try_cast("bigint"),
+        }
+        return rows.withColumns(origin).drop("file_uri")
+
+    @contextmanager
+    def clearing(self, up_to: str | None = None) -> Iterator[None]:
+        """For a block that takes in all of ``stream(up_to)``: if it succeeds, what this zone landed before goes."""
+        with self._lock:
+            taken = [each for each in self._own if up_to is None or each.dir_name <= up_to]
+        yield
+        with self._lock:
+            self._own = [each for each in self._own if each not in taken]
+        for each in taken:
+            each.folder.discard()
+        for parent in {each.own_parent for each in taken} - {None}:
+            if not parent.names():
+                parent.discard(with_content=False)
+
+    def _remember(self, *landed: _Landed) -> None:
+        with self._lock:
+            self._own.extend(landed)
+
+    def _outbox(self, lines: DataFrame, stream_id: str, batch_id: int) -> tuple[Location, bool]:
+        """Complete a micro-batch's folders out of sight, and say whether this object did.
+
+        The emptied outbox stays until the next micro-batch, so a repeat lands nothing even if the files were
+        taken in since.
+        """
+        claim(self.root, stream_id)
         outbox = self._outboxes / str(batch_id)
         if not outbox.exists():
             with drafting(outbox) as draft:
-                lines.select("dir_name", "line_text").write.partitionBy("dir_name").text(draft.path)
+                writer = lines.select("dir_name", "line_text").write.partitionBy("dir_name")
+                writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).text((draft / "lines").path)
             if self._own_outbox is not None:
                 self._own_outbox.discard()
             self._own_outbox = outbox
-        is_own = self._own_outbox is not None and self._own_outbox.path == outbox.path
-        for dir_name, folder in _partitions(outbox, "dir_name"):
-            self._deliver(folder, dir_name, is_own)
+        return outbox / "lines", self._own_outbox is not None and self._own_outbox.path == outbox.path
 
-    def restore(self, landing_lines: DataFrame) -> None:
-        """Write a recorded landing zone back as text files, with names made safe by ``to_file_name``.
+    def _data_files(self, up_to: str | None = None) -> Location:
+        labels = "*" if up_to is None else _labels_up_to(up_to)
+        plain, delivered = f"[^_.]*/{DATA_FILE_PREFIX}*", f"{_BATCH_PREFIX}*/dir_name={labels}/{DATA_FILE_PREFIX}*"
+        return self.root / f"{{{plain},{delivered},{_RESTORED_PREFIX}*/dir_name=*/file_name=*/piece=*}}"
 
-        A zone is restored once. A further call only delivers what an interrupted one left in its outbox.
-        """
-        outbox = self._outboxes / "restored"
-        is_own = not outbox.exists()
-        if is_own:
-            with drafting(outbox) as draft:
-                _write_recorded_files(landing_lines, draft)
-        for dir_name, folder in _partitions(outbox, "dir_name"):
-            self._deliver(folder, dir_name, is_own)
 
-    def data_files(self) -> list[str]:
-        """The paths of all data files of all folders."""
-        return self._data_files.matches()
+def _with_file(lines: DataFrame) -> DataFrame:
+    return lines.select(F.col("value").alias("line_text"), F.col("_metadata.file_path").alias("file_uri"))
 
-    def read(self) -> DataFrame:
-        """The lines of the data files: ``(dir_name, file_name, line_text)``."""
-        patterns = [self._data_files] if self.data_files() else []
-        return self._with_origin(TEXT_LINES.read(self._spark, patterns))
-
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The same lines as a stream, file by file as they appear."""
-        self._root.create_folder()
-        reader = file_stream_reader(self._spark, files_per_batch)
-        return self._with_origin(reader.text(self._data_files.path))
-
-    def clear(self, taken_in: Iterable[tuple[str, str]]) -> None:
-        """Remove those ``(dir_name, file_name)`` files that this zone wrote, and folders so emptied."""
-        taken_in = set(taken_in)
-        with self._lock:
-            cleared = self._own_files.keys() & taken_in
-            for key in cleared:
-                self._own_files.pop(key).discard()
-            for dir_name in self._own_folders.keys() & {dir_name for dir_name, _ in cleared}:
-                if not self._own_folders[dir_name].names():
-                    self._own_folders.pop(dir_name).discard(with_content=False)
-
-    def _with_origin(self, lines: DataFrame) -> DataFrame:
-        """Name each line's folder and file: the first two steps of its file's URI below the zone."""
-        steps = F.split(F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, ""), "/")
-        depth = self._root.depth()
-        dir_name, file_name = (
-            F.url_decode(F.replace(steps[place], F.lit("+"), F.lit("%2B"))) for place in (depth, depth + 1)
-        )
-        return lines.select(
-            dir_name.alias("dir_name"), file_name.alias("file_name"), F.col("value").alias("line_text")
-        )
 
-    def _deliver(self, written: Location, dir_name: str, is_own: bool) -> None:
-        """Make the files of a finished folder visible: all at once if the landing folder is new."""
-        target = self._root / dir_name
-        file_names = written.names()
-        with self._lock:
-            is_new = not target.exists()
-            if is_new:
-                written.rename(target)
-            else:
-                for name in file_names:
-                    (written / name).rename(target / name)
-            if is_own:
-                self._own_files.update({(dir_name, name): target / name for name in file_names})
-                if is_new:
-                    self._own_folders[dir_name] = target
+def _of_data_files(landing_lines: DataFrame) -> DataFrame:
+    return landing_lines.where(F.col("file_name").startswith(DATA_FILE_PREFIX))
+
+
+def _labels_up_to(label: str) -> str:
+    """A pattern for a time label and all before it: those that first differ from it by a smaller digit."""
+    smaller = (f"{label[:place]}[0-{int(digit) - 1}]*" for place, digit in enumerate(label) if digit in "123456789")
+    return f"{{{','.join([*smaller, label])}}}"
 
 
 def _write_recorded_files(landing_lines: DataFrame, target: Location) -> None:
-    """Write ``dir_name=FOLDER/FILE``. Spark names only folders, so each file is written in one of its own."""
-    tasks = landing_lines.sparkSession.sparkContext.defaultParallelism
+    piece = ("dir_name", "file_name", "piece")
     lines = landing_lines.select(
         to_file_name(F.col("dir_name")).alias("dir_name"),
         to_file_name(F.col("file_name")).alias("file_name"),
+        F.ceil(F.col("line_no") / LINES_PER_PIECE).alias("piece"),
         "line_no",
         F.regexp_replace("line_text", "\r\n?", "\n").alias("line_text"),
     )
-    (
-        lines.repartition(tasks, "dir_name", "file_name", F.ceil(F.col("line_no") / LINES_PER_PIECE))
-        .sortWithinPartitions("dir_name", "file_name", "line_no")
-        .drop("line_no")
-        .write.partitionBy("dir_name", "file_name")
-        .text(target.path)
-    )
-    for _, folder in _partitions(target, "dir_name"):
-        for file_name, pieces in _partitions(folder, "file_name"):
-            _name_file(pieces, folder / file_name)
-
-
-def _partitions(folder: Location, column: str) -> list[tuple[str, Location]]:
-    """The values and folders of a write that was partitioned by ``column``."""
-    prefix = f"{column}="
-    return [(unquote(name.removeprefix(prefix)), folder / name) for name in folder.names(prefix)]
-
-
-def _name_file(pieces: Location, target: Location) -> None:
-    """Turn the folder that Spark wrote for one file into a plain file, if it holds a single piece."""
-    names = pieces.names()
-    if len(names) == 1:
-        (pieces / names[0]).rename(target)
-        pieces.discard(with_content=False)
-    else:
-        pieces.rename(target)
+    opens_piece = F.row_number().over(Window.partitionBy(*piece).orderBy("line_no")) == 1
+    spread = lines.repartition(landing_lines.sparkSession.sparkContext.defaultParallelism, *piece)
+    spread.select(*piece, as_written(F.col("line_text"), opens_piece)).write.partitionBy(*piece).text(target.path)

@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lensmill.functions.names import from_file_name, to_file_name
+from lensmill.functions.names import to_file_name
 from lensmill.functions.times import folder_label_now
 from lensmill.operators.fingerprints import CopyMismatch
 from lensmill.schemas import JOB_COLUMNS, MASTER_JOB
 from lensmill.sinks.folders import Layout, Location, drafting
-from lensmill.sinks.published import PublishedTable
+from lensmill.sinks.sliced import SlicedTable
 
 _RUN_PREFIX = "run_dir="
-_DAILY_FOLDERS = Layout(f"{MASTER_JOB}, run_day string", partition_by=("run_day",))
+_DAY_LENGTH = len("yyyyMMdd")
+
+
+def run_day() -> Column:
+    """The day in a row's ``run_dir``."""
+    return F.substring("run_dir", 1, _DAY_LENGTH)
 
 
 class MasterData:
@@ -30,15 +37,14 @@ class MasterData:
         self._spark = spark
         self._runs = Location(spark, path) / "runs"
         self._history = history
-        self._compacted = PublishedTable(spark, f"{path}/compacted", _DAILY_FOLDERS)
+        self._compacted = SlicedTable(spark, f"{path}/compacted", MASTER_JOB)
 
-    def runs(self, origin: str | None = None) -> list[str]:
-        """The appended runs, oldest first: all, or those of one origin."""
-        runs = [name.removeprefix(_RUN_PREFIX) for name in self._runs.names(_RUN_PREFIX)]
-        return runs if origin is None else [run for run in runs if run.endswith(f"_{origin}")]
+    def runs(self) -> list[str]:
+        """The appended runs, oldest first."""
+        return [name.removeprefix(_RUN_PREFIX) for name in self._runs.names(_RUN_PREFIX)]
 
     def has(self, origin: str) -> bool:
-        return bool(self.runs(origin))
+        return bool((self._runs / f"{_RUN_PREFIX}*_{origin}").matches())
 
     def append(self, jobs: DataFrame, origin: str) -> None:
         """Add the jobs as one new run folder, unless a run of that origin is there already."""
@@ -48,43 +54,54 @@ class MasterData:
             jobs.select(*JOB_COLUMNS).write.parquet(draft.path)
 
     def read(self) -> DataFrame:
-        """All jobs: those of the last compaction from its copy, and later ones from their run folders."""
-        copy = self._compacted.current()
-        covered = copy.about()
-        if not copy.number or covered["history"] != self._history:
-            return self._with_history(self.runs())
-        later_runs = sorted(set(self.runs()) - set(covered["runs"]))
-        return copy.read().drop("run_day").unionByName(self.read_runs(later_runs))
-
-    def read_runs(self, runs: Sequence[str]) -> DataFrame:
-        """The given runs alone."""
-        if not runs:
-            return Layout(MASTER_JOB).read(self._spark, [])
-        reader = self._spark.read.schema(MASTER_JOB).option("basePath", self._runs.path)
-        return reader.parquet(*((self._runs / f"{_RUN_PREFIX}{run}").path for run in runs))
+        """All jobs: those of the last compaction from its copy, and later ones from their run folders.
+
+        A slow run may appear among those that the copy holds. The originals are then read until the next
+        compaction has caught up.
+        """
+        copy, runs = self._compacted.contents(), self.runs()
+        covered = bisect_right(runs, copy.about.get("last_run", ""))
+        if copy.edition and copy.about["history"] == self._history and covered == copy.about["runs"]:
+            return self._compacted.read(contents=copy).unionByName(self._read_runs(runs[covered:]))
+        appended = Layout(MASTER_JOB).read(self._spark, [self._runs] if runs else [])
+        return self._read_history().unionByName(appended)
+
+    def read_origins(self, pattern: str) -> DataFrame:
+        """The appended jobs whose origin matches a pattern such as ``backfill*``."""
+        return self._read_runs([f"*_{pattern}"] if self.has(pattern) else [])
 
     def compact(self) -> DataFrame:
-        """Copy all jobs into one folder per ``run_day`` for ``read`` to use, and return the copy.
+        """Bring the copy with one folder per ``run_day``, which ``read`` uses, up to date and return it.
 
-        Rebalancing gives a quiet day one file and cuts a busy day into several of the advised size.
-        The copy is published only if it has every row. The originals stay, and runs may be appended
-        meanwhile, because the copy records which ones it holds.
+        Only the days that have gained runs or rows are rewritten, and they are published only if they have
+        every row. The originals stay, and runs may be appended meanwhile.
         """
-        runs = self.runs()
-        originals = self._with_history(runs)
-
-        def verify(copy: DataFrame) -> None:
-            expected, found = originals.count(), copy.count()
-            if found != expected:
-                raise CopyMismatch(f"The master data has {expected} rows but its copy has {found}.")
-
-        by_day = originals.withColumn("run_day", to_file_name(F.substring("run_dir", 1, len("yyyyMMdd"))))
-        about = {"history": self._history, "runs": runs}
-        version = self._compacted.publish(by_day.hint("rebalance", "run_day"), about=about, verify=verify)
-        return version.read().withColumn("run_day", from_file_name(F.col("run_day")))
-
-    def _with_history(self, runs: Sequence[str]) -> DataFrame:
-        appended = self.read_runs(runs)
-        if self._history is None:
-            return appended
-        return self._spark.read.schema(MASTER_JOB).parquet(self._history).unionByName(appended)
+        runs, before = self.runs(), self._compacted.contents()
+        history, day = self._read_history(), to_file_name(run_day())
+        per_run = history.groupBy("run_dir").count()
+        history_rows = Counter(dict(per_run.groupBy(day).agg(F.sum("count")).collect()))
+        day_runs = Counter(run[:_DAY_LENGTH] for run in runs)
+        sizes = {name: [history_rows[name], day_runs[name]] for name in history_rows | day_runs}
+        known = before.about["days"] if before.edition and before.about["history"] == self._history else {}
+        changed = {name for name in sizes.keys() | before.slices.keys() if sizes.get(name, 0) != known.get(name)}
+        if changed or not known:
+            appended = self._read_runs([run for run in runs if run[:_DAY_LENGTH] in changed])
+            originals = history.where(day.isin(sorted(changed & history_rows.keys()))).unionByName(appended)
+
+            def verify(copy: DataFrame) -> None:
+                expected, found = originals.count(), copy.count()
+                if found != expected:
+                    raise CopyMismatch(f"The changed days have {expected} rows but their copy has {found}.")
+
+            about = {"history": self._history, "runs": len(runs), "last_run": max(runs, default=""), "days": sizes}
+            self._compacted.replace(originals, day, about, dropped=changed, verify=verify)
+        return self._compacted.read().withColumn("run_day", run_day())
+
+    def _read_history(self) -> DataFrame:
+        return self._spark.read.schema(MASTER_JOB).parquet(*filter(None, [self._history]))
+
+    def _read_runs(self, patterns: Sequence[str]) -> DataFrame:
+        if not patterns:
+            return Layout(MASTER_JOB).read(self._spark, [])
+        reader = self._spark.read.schema(MASTER_JOB).option("basePath", self._runs.path)
+        return reader.parquet(*((self._runs / f"{_RUN_PREFIX}{pattern}").path for pattern in patterns))

@@ -20,6 +20,11 @@ from lensmill.sources.tables import stream_parquet
 # A backlog on Kafka is worked off in micro-batches of at most this many records.
 MAX_RECORDS_PER_BATCH = 10**9
 
+# A record that is published again is recognised for this long, which is Kafka's default retention.
+REPUBLISHING_HORIZON = "7 days"
+
+_ORIGIN_HEADER = "lensmill-origin"
+
 
 class Topic(Protocol):
     """What a job needs of a topic."""
@@ -30,17 +35,16 @@ class Topic(Protocol):
     def stream(self) -> DataFrame:
         """The topic's records as a stream."""
 
-    def publish(self, records: DataFrame, batch_id: int) -> None:
-        """Add the records that a micro-batch produced."""
+    def publish(self, records: DataFrame, stream_id: str, batch_id: int) -> None:
+        """Add the records that a micro-batch of a stream produced."""
 
 
 class FolderTopic:
-    """A topic in a folder. A micro-batch is published exactly once, even if it is repeated."""
+    """A topic in a folder. Each stream's micro-batches are published exactly once, even if repeated."""
 
     def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
         self._folder = Location(spark, path)
         self._files_per_batch = files_per_batch
-        self._log = BatchLog(spark, path, Layout(TOPIC_RECORD))
 
     def create(self) -> FolderTopic:
         self._folder.create_folder()
@@ -51,15 +55,14 @@ class FolderTopic:
         spark, path = self._folder.spark, self._folder.path
         return stream_parquet(spark, path, TOPIC_RECORD, self._files_per_batch, recursiveFileLookup=True)
 
-    def publish(self, records: DataFrame, batch_id: int) -> None:
-        self._log.append(records, batch_id)
-
-    def has(self, batch_id: int) -> bool:
-        return self._log.has(batch_id)
+    def publish(self, records: DataFrame, stream_id: str, batch_id: int) -> None:
+        own = self._folder / f"stream={stream_id}"
+        BatchLog(own.spark, own.path, Layout(TOPIC_RECORD)).append(records, batch_id)
 
     def read(self) -> DataFrame:
         """All that has been published."""
-        return self._log.read()
+        reader = self._folder.spark.read.schema(TOPIC_RECORD).option("recursiveFileLookup", True)
+        return reader.parquet(*self._folder.matches())
 
 
 @dataclass(frozen=True)
@@ -67,13 +70,15 @@ class KafkaTopic:
     """A Kafka topic; Spark needs its ``spark-sql-kafka-0-10`` package for it.
 
     Read positions live in each stream's checkpoint. Spark's Kafka sink delivers at least once: a
-    micro-batch that is repeated after a crash is sent again, which ``streaming.resends`` undoes.
+    micro-batch that is repeated after a crash is sent again. So records are published with the position
+    that they came from, and a topic that ``is_relayed`` by these jobs is read from its start and without repeats.
     """
 
     spark: SparkSession
     servers: str
     name: str
     options: dict[str, str] = field(default_factory=dict)
+    is_relayed: bool = False
 
     def create(self) -> KafkaTopic:
         """Nothing to do: Kafka topics are made by the broker or by whoever runs it."""
@@ -84,7 +89,8 @@ class KafkaTopic:
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
-            "startingOffsets": "latest",
+            "startingOffsets": "earliest" if self.is_relayed else "latest",
+            **({"includeHeaders": "true"} if self.is_relayed else {}),
             "maxOffsetsPerTrigger": str(MAX_RECORDS_PER_BATCH),
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             **self.options,
@@ -95,10 +101,11 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **client}
 
     def stream(self) -> DataFrame:
-        return from_kafka_rows(self.spark.readStream.format("kafka").options(**self.read_options()).load())
+        rows = self.spark.readStream.format("kafka").options(**self.read_options()).load()
+        return from_kafka_rows(drop_republished(rows) if self.is_relayed else rows)
 
-    def publish(self, records: DataFrame, batch_id: int) -> None:
-        to_kafka_rows(records).write.format("kafka").options(**self.write_options()).save()
+    def publish(self, records: DataFrame, stream_id: str, batch_id: int) -> None:
+        to_kafka_rows(records, stream_id).write.format("kafka").options(**self.write_options()).save()
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
@@ -113,14 +120,24 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka_rows(records: DataFrame) -> DataFrame:
-    """Topic records as the Kafka sink's columns; the broker gives them new positions."""
-    return records.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
+def to_kafka_rows(records: DataFrame, stream_id: str) -> DataFrame:
+    """Topic records as the Kafka sink's columns. The broker gives them new positions; a header has the old."""
+    origin = F.concat_ws(":", F.lit(stream_id), "partition_id", "msg_offset").cast("binary")
+    headers = F.array(F.struct(F.lit(_ORIGIN_HEADER).alias("key"), origin.alias("value")))
+    return records.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"), headers.alias("headers"))
+
+
+def drop_republished(rows: DataFrame) -> DataFrame:
+    """A stream of Kafka rows with one row per origin. A row without that header is its own origin."""
+    header = F.get(F.filter("headers", lambda each: each["key"] == _ORIGIN_HEADER), 0)
+    origin = F.coalesce(header["value"].cast("string"), F.concat_ws(":", "partition", "offset"))
+    timed = rows.withColumn("origin", origin).withWatermark("timestamp", REPUBLISHING_HORIZON)
+    return timed.dropDuplicatesWithinWatermark(["origin"]).drop("origin")
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
+def open_topic(spark: SparkSession, address: str, *, is_relayed: bool = False) -> Topic:
     """Open ``kafka://HOST:PORT,HOST:PORT/TOPIC?option=value``, or take any other address as a folder."""
     parts = urlsplit(address)
     if parts.scheme == "kafka":
-        return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))
+        return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)), is_relayed)
     return FolderTopic(spark, address)

@@ -29,6 +29,8 @@ class DeliveryAudit(SummaryJob):
         "lab_id string, ts_ms bigint, raw_records bigint, enriched_records bigint, "
         "first_raw_us bigint, first_enriched_us bigint"
     )
+    # There is a row per job, so folding hardly shrinks the table and wide folds would only stall the stream.
+    fold_levels = 1
 
     def transform(self, source: DataFrame) -> DataFrame:
         is_raw, arrival = F.col("is_raw"), F.unix_micros("arrived_at")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from lensmill.functions.point_lines import point_line
 from lensmill.operators.evaluation import cached
@@ -16,47 +17,90 @@ from lensmill.operators.messages import (
     job_json,
     rejected,
 )
+from lensmill.schemas import TOPIC_RECORD
 from lensmill.session import work_folder
-from lensmill.sinks.folders import TEXT_LINES
-from lensmill.sources.tables import stream_table
+from lensmill.sinks.folders import TEXT_LINES, Location
+from lensmill.sources.tables import stream_parquet, stream_table
 from lensmill.sources.topics import FolderTopic, Topic
-from lensmill.streaming.jobs import REJECTED_RECORDS, StreamJob
+from lensmill.streaming.jobs import REJECTED_RECORDS, Stream, StreamJob
 from lensmill.streaming.progress import tallied
 
 ENRICHED_TOPIC = "enriched_jobs"
 
 
+def enrich_records(raw: DataFrame) -> DataFrame:
+    """Topic records with a ``status``. An accepted one has the job as its payload, and a ``point_line``."""
+    records = enrich_raw(raw).select(
+        *POSITION,
+        F.lit(ENRICHED_TOPIC).alias("topic"),
+        "msg_key",
+        F.when(is_accepted(), job_json()).otherwise(F.col("payload")).alias("payload"),
+        "arrived_at",
+        "status",
+        F.when(is_accepted(), _job_point_line()).alias("point_line"),
+    )
+    return tallied(records)
+
+
+def enriched_jobs(records: DataFrame) -> DataFrame:
+    """The accepted ones of ``enrich_records`` as plain topic records."""
+    return accepted(records).drop("status", "point_line")
+
+
 class Enrichment(StreamJob):
     """Publishes every accepted raw record as a JSON job on ``jobs_topic`` and as a line in ``points``.
 
     In a folder topic a job keeps the position, key and arrival time of its raw record.
     """
 
-    def __init__(self, spark: SparkSession, path: str, jobs_topic: Topic):
+    def __init__(self, spark: SparkSession, path: str, jobs_topic: Topic | None):
         super().__init__(spark, path)
         self.points = self.output("points", TEXT_LINES)
         self.quarantine = self.output("quarantine", REJECTED_RECORDS)
         self._jobs_topic = jobs_topic
 
     def transform(self, source: DataFrame) -> DataFrame:
-        records = enrich_raw(source).select(
-            *POSITION,
-            F.lit(ENRICHED_TOPIC).alias("topic"),
-            "msg_key",
-            F.when(is_accepted(), job_json()).otherwise(F.col("payload")).alias("payload"),
-            "arrived_at",
-            "status",
-            F.when(is_accepted(), _job_point_line()).alias("point_line"),
-        )
-        return tallied(records)
+        return enrich_records(source)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         with cached(rows):
-            self._jobs_topic.publish(accepted(rows).drop("status", "point_line"), batch_id)
+            if self._jobs_topic is not None:
+                self._jobs_topic.publish(enriched_jobs(rows), self.stream_id, batch_id)
             self.points.append(accepted(rows).select("point_line"), batch_id)
             self.quarantine.append(rejected(rows), batch_id)
 
 
+class EnrichmentJournal(Stream):
+    """Writes ``enrich_records`` through Spark's file sink, for several streams that poll it every few seconds.
+
+    They follow the sink's commit log, and so never list the files of past micro-batches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._records = Location(spark, path) / "records"
+
+    def transform(self, source: DataFrame) -> DataFrame:
+        return enrich_records(source)
+
+    def stream(self) -> DataFrame:
+        """The records that are or will be committed."""
+        (self._records / "_spark_metadata").create_folder()
+        return stream_parquet(self.spark, self._records.path, f"{TOPIC_RECORD}, status string, point_line string")
+
+    def _with_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        if self.stream_id is None and (self._records / "_spark_metadata").names():
+            raise RuntimeError(f"A stream with a new checkpoint can't go on with {self._records.path}.")
+        return writer.format("parquet").option("path", self._records.path)
+
+
+class JournalOutputs(Enrichment):
+    """Writes the outputs of ``Enrichment`` from the records of an ``EnrichmentJournal``."""
+
+    def transform(self, source: DataFrame) -> DataFrame:
+        return source
+
+
 def etl_enrich_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the raw messages through enrichment, and list the published jobs with their point lines.
 

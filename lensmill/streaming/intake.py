@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lensmill.functions.names import from_file_name
+from lensmill.operators.counts import sum_by
 from lensmill.operators.evaluation import cached
 from lensmill.operators.messages import accepted, decode_jobs, is_accepted, rejected
 from lensmill.schemas import JOB_COLUMNS
@@ -18,17 +19,19 @@ from lensmill.streaming.jobs import StreamJob
 from lensmill.streaming.progress import tallied
 
 _FILE = ("dir_name", "file_name")
+_ORIGIN = (*_FILE, "speed_batch", "path")
 
 
 class LandingIntake(StreamJob):
     """Reads ``LandingZone.stream``; every micro-batch of files becomes one run of the master data.
 
     Spark's checkpoint knows which files were read, so a file that stays in the landing zone is not
-    taken in again. The ``ledger`` accounts for each file's lines. It is written last, and only the
-    files that it lists are cleared.
+    taken in again. The ``ledger``, which is written last, accounts for each file's lines.
     """
 
-    _LEDGER = Layout("dir_name string, file_name string, appended bigint, quarantined bigint")
+    _LEDGER = Layout(
+        "dir_name string, file_name string, appended bigint, quarantined bigint, speed_batch bigint, path string"
+    )
     _QUARANTINE = Layout("dir_name string, file_name string, line_text string, reason string")
 
     def __init__(self, spark: SparkSession, landing: LandingZone, master: MasterData):
@@ -38,22 +41,25 @@ class LandingIntake(StreamJob):
         self._landing = landing
         self._master = master
 
+    def take_in(self, up_to: str | None = None) -> None:
+        """Take in what has landed, of the speed layer's folders those up to a time label, and clear it."""
+        with self._landing.clearing(up_to):
+            self.drain(self._landing.stream(up_to=up_to))
+
     def transform(self, source: DataFrame) -> DataFrame:
         bad_line = F.when(~is_accepted(), F.col("line_text")).alias("line_text")
-        return tallied(decode_jobs(source, "line_text").select(*_FILE, "status", bad_line, *JOB_COLUMNS))
+        return tallied(decode_jobs(source, "line_text").select("file_uri", "status", bad_line, *JOB_COLUMNS))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        if not self.ledger.has(batch_id):
-            with cached(rows):
-                self._master.append(accepted(rows), origin=f"intake{batch_id:06d}")
-                self.quarantine.append(rejected(rows, keep=(*_FILE, "line_text")), batch_id)
-                files = rows.groupBy(*_FILE).agg(
-                    F.count_if(is_accepted()).alias("appended"),
-                    F.count_if(~is_accepted()).alias("quarantined"),
-                )
-                self.ledger.append(files, batch_id)
-        # One row per file of this micro-batch: the list that Spark's file source has just made.
-        self._landing.clear(map(tuple, self.ledger.read([batch_id]).select(*_FILE).collect()))
+        if self.ledger.has(batch_id):
+            return
+        with cached(rows):
+            self._master.append(accepted(rows), origin=f"intake{batch_id:06d}")
+            self.quarantine.append(rejected(self._landing.with_origin(rows), keep=(*_FILE, "line_text")), batch_id)
+            files = rows.groupBy("file_uri").agg(
+                F.count_if(is_accepted()).alias("appended"), F.count_if(~is_accepted()).alias("quarantined")
+            )
+            self.ledger.append(sum_by(self._landing.with_origin(files), _ORIGIN, "appended", "quarantined"), batch_id)
 
 
 def landing_handoff_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -66,5 +72,6 @@ def landing_handoff_stream(spark: SparkSession, data_dir: str, output_dir: str |
     landing = LandingZone(spark, f"{root}/landing")
     landing.restore(read_table(spark, data_dir, "landing_lines"))
     intake = LandingIntake(spark, landing, MasterData(spark, f"{root}/master"))
-    intake.drain(landing.stream())
-    return intake.ledger.read().withColumns({name: from_file_name(F.col(name)) for name in _FILE})
+    intake.take_in()
+    names = (from_file_name(F.col(name)).alias(name) for name in _FILE)
+    return intake.ledger.read().select(*names, "appended", "quarantined")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lensmill.functions.times import STREAM_INTERVAL, bucket_of, folder_label, plus_seconds
+from lensmill.functions.times import STREAM_INTERVAL, period_label
 from lensmill.operators.evaluation import cached
 from lensmill.operators.lookups import as_lookup
 from lensmill.operators.messages import POSITION, accepted, decode_keys, on_one_line, rejected
@@ -29,14 +29,14 @@ class IntervalLanding(StreamJob):
         self._seconds = seconds
 
     def transform(self, source: DataFrame) -> DataFrame:
-        interval_end = plus_seconds(bucket_of(F.col("arrived_at"), self._seconds), self._seconds)
-        dir_name = folder_label(interval_end).alias("dir_name")
+        dir_name = period_label(F.col("arrived_at"), self._seconds).alias("dir_name")
         return tallied(decode_keys(source).select(*POSITION, "payload", "status", dir_name))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         line_text = on_one_line(F.col("payload")).alias("line_text")
         with cached(rows):
-            self._landing.land(_one_task_per_piece(accepted(rows)).select("dir_name", line_text), batch_id)
+            lines = _one_task_per_piece(accepted(rows)).select("dir_name", line_text)
+            self._landing.land(lines, self.stream_id, batch_id)
             self.quarantine.append(rejected(rows), batch_id)
 
 
@@ -63,7 +63,9 @@ def _one_task_per_piece(jobs: DataFrame) -> DataFrame:
     """Bring a quiet interval's jobs together for one file, and deal a busy one's out over many tasks.
 
     Rows are counted because rebalancing goes by compressed bytes, and so overlooks a flood of resends.
+    For the same reason the number of tasks is fixed here, where adaptive execution would merge them again.
     """
     sizes = jobs.groupBy("dir_name").agg(F.ceil(F.count("*") / LINES_PER_PIECE).alias("pieces"))
     piece = F.pmod(F.xxhash64(*POSITION), "pieces")
-    return jobs.join(as_lookup(sizes), "dir_name").repartition("dir_name", piece)
+    tasks = max(jobs.sparkSession.sparkContext.defaultParallelism, -(-jobs.count() // LINES_PER_PIECE))
+    return jobs.join(as_lookup(sizes), "dir_name").repartition(tasks, "dir_name", piece)

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lensmill.functions.times import STREAM_INTERVAL, bucket_of
+from lensmill.functions.times import HOUR, STREAM_INTERVAL, bucket_of, floor_div
 from lensmill.operators.counts import INDEX_KEY, POWER_KEY, sum_by
+from lensmill.operators.evaluation import cached
 from lensmill.operators.messages import keyed_messages
 from lensmill.operators.ranking import BOARD_SIZE, accumulate, board_order, running_sum, top_places
 from lensmill.schemas import POWER_VIEW
 from lensmill.session import work_folder
-from lensmill.sinks.folders import Layout
-from lensmill.sinks.published import PublishedTable
+from lensmill.sinks.sliced import SlicedTable
 from lensmill.sources.tables import stream_table
 from lensmill.streaming.jobs import SummaryJob
 
@@ -41,29 +41,38 @@ class IntervalPowerCounts(SummaryJob):
 
 
 class IndexChangeLog(SummaryJob):
-    """What each interval added to each key of the real-time index view."""
+    """Keeps a ``log`` of what each interval added to each key of the real-time index view.
+
+    One late record changes all later running counts, so a micro-batch rewrites the log from the hour
+    of its earliest interval on. Earlier hours stay as they are.
+    """
 
     schema = "interval_start timestamp, n_index string, lab string, added bigint"
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        layout = Layout(f"{self.schema}, count bigint, is_insert boolean")
-        self._log = PublishedTable(spark, f"{path}/change_log", layout)
+        self.log = SlicedTable(spark, f"{path}/change_log", f"{self.schema}, count bigint, is_insert boolean")
 
     def transform(self, source: DataFrame) -> DataFrame:
         return keyed_messages(source).select(arrival_interval(), *INDEX_KEY, F.lit(1).alias("added"))
 
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        hour = floor_div(F.unix_seconds("interval_start"), HOUR)
+        with cached(self.merge(rows)) as changes:
+            self.summary.upsert(changes, batch_id)
+            first_hour = changes.agg(F.min(hour)).first()[0]
+        about = {"batch_id": batch_id}
+        if first_hour is None or self.log.contents().about == about:
+            return
+        # All earlier intervals of a key become one row without a start, which sorts first.
+        since = F.when(hour >= first_hour, F.col("interval_start"))
+        added = self.merge(self.summary.read().withColumn("interval_start", since))
+        log = added.withColumn("count", running_sum("added", INDEX_KEY, "interval_start")).dropna()
+        self.log.replace(log.withColumn("is_insert", F.col("count") == F.col("added")), hour, about)
+
     def merge(self, rows: DataFrame) -> DataFrame:
         return sum_by(rows, ["interval_start", *INDEX_KEY], "added")
 
-    def publish(self) -> DataFrame:
-        """Store and return the log with its running counts.
-
-        They are worked out here and not in the stream, because one late record changes all later ones.
-        """
-        log = self.summary.read().withColumn("count", running_sum("added", INDEX_KEY, "interval_start"))
-        return self._log.publish(log.withColumn("is_insert", F.col("count") == F.col("added"))).read()
-
 
 class LiveLeaderboards(SummaryJob):
     """Each lab's score per index: its jobs in the latest interval in which it had any."""
@@ -106,7 +115,7 @@ def running_index_counts(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     job = IndexChangeLog(spark, output_dir or work_folder(spark, "index-change-log"))
     job.drain(stream_table(spark, data_dir, "job_messages"))
-    return job.publish()
+    return job.log.read()
 
 
 def leaderboard_score_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +11,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from lensmill.functions.times import STREAM_INTERVAL
 from lensmill.schemas import REJECTED_RECORD
 from lensmill.sinks.batches import BatchLog, UpsertTable
-from lensmill.sinks.folders import Layout
+from lensmill.sinks.folders import Layout, Location, claim
 
 REJECTED_RECORDS = Layout(REJECTED_RECORD)
 
 
-class StreamJob(ABC):
+class Stream(ABC):
     """A Structured Streaming query whose outputs and checkpoint share one folder.
 
-    A job made again for the same folder goes on where the last one stopped. Outputs are keyed by
-    micro-batch id, which only the checkpoint gives a meaning, so the two must be kept or moved together.
+    One made again for the same folder goes on where the last one stopped. Outputs are keyed by micro-batch
+    id, which only the checkpoint gives a meaning, so outputs that have lost their checkpoint are refused.
     """
 
     output_mode = "append"
@@ -30,15 +31,13 @@ class StreamJob(ABC):
 
     @abstractmethod
     def transform(self, source: DataFrame) -> DataFrame:
-        """The streaming plan. It selects only what ``write_batch`` needs, as Spark prunes nothing later."""
+        """The streaming plan. It selects only what the outputs need, as Spark prunes nothing later."""
 
-    @abstractmethod
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch in such a way that storing it again changes nothing."""
-
-    def output(self, name: str, layout: Layout) -> BatchLog:
-        """An append-only output in the job's folder."""
-        return BatchLog(self.spark, f"{self.path}/{name}", layout)
+    @property
+    def stream_id(self) -> str | None:
+        """The id that Spark gave the checkpoint, which tells this stream from others; none before it starts."""
+        metadata = Location(self.spark, f"{self.path}/checkpoint/metadata")
+        return json.loads(metadata.read_text())["id"] if metadata.exists() else None
 
     def start(self, source: DataFrame, interval: float = STREAM_INTERVAL) -> StreamingQuery:
         """Run in the background, taking what is new every ``interval`` seconds."""
@@ -49,14 +48,36 @@ class StreamJob(ABC):
         self._writer(source).trigger(availableNow=True).start().awaitTermination()
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
-        return (
+        return self._with_sink(
             self.transform(source)
             .writeStream.queryName(f"{type(self).__name__} in {self.path}")
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.path}/checkpoint")
-            .foreachBatch(self._on_batch)
         )
 
+    @abstractmethod
+    def _with_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Say where the rows go."""
+
+
+class StreamJob(Stream):
+    """A stream that stores each micro-batch itself, in any number of outputs."""
+
+    @abstractmethod
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch in such a way that storing it again changes nothing."""
+
+    def output(self, name: str, layout: Layout) -> BatchLog:
+        """An append-only output in the job's folder."""
+        return BatchLog(self.spark, f"{self.path}/{name}", layout)
+
+    def _with_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        def claim_and_write(rows: DataFrame, batch_id: int) -> None:
+            claim(Location(self.spark, self.path), self.stream_id)
+            self._on_batch(rows, batch_id)
+
+        return writer.foreachBatch(claim_and_write)
+
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
         self.write_batch(rows, batch_id)
 
@@ -68,10 +89,11 @@ class SummaryJob(StreamJob):
     """
 
     schema: str
+    fold_levels = 3
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.summary = UpsertTable(spark, f"{path}/summary", self.schema, self.merge)
+        self.summary = UpsertTable(spark, f"{path}/summary", self.schema, self.merge, levels=self.fold_levels)
 
     @abstractmethod
     def merge(self, rows: DataFrame) -> DataFrame:

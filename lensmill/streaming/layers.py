@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lensmill.functions.times import HOUR, bucket_of
-from lensmill.plans.batch_layer import BatchLayer, covered_speed_batch
-from lensmill.plans.serving import ServingLayer
+from lensmill.functions.times import HOUR, bucket_of, folder_label_at
+from lensmill.operators.ranking import board_order, with_place
+from lensmill.plans.batch_layer import BatchLayer
+from lensmill.plans.serving import IndexServing, ServingLayer
 from lensmill.session import work_folder
+from lensmill.sinks.realtime import Coverage
 from lensmill.sources.landing import LandingZone
 from lensmill.sources.master import MasterData
 from lensmill.sources.tables import read_table, stream_table, table_path
@@ -18,19 +22,28 @@ from lensmill.streaming.speed import SpeedLayer
 
 
 class Layers:
-    """One installation: ``landing``, ``speed``, ``master``, ``batch_view`` and ``total`` under ``root``.
+    """One installation: ``landing``, ``speed``, ``master``, ``batch_view``, ``total`` and ``by_index``.
 
-    The speed layer gives a micro-batch's counts and its landing folder the same id. A batch view
-    records the last id that it took in, and serving adds only later counts to it. So no job is
-    missed or counted twice, whenever a layer runs, fails or is left off.
+    The speed layer files a job's count and its landed line under the same micro-batch and period. A batch
+    view records how far it took these in, and serving adds only the other counts to it. So no job is
+    missed or counted twice, whenever a layer runs, fails or is left off. ``totals`` names those to serve.
     """
 
-    def __init__(self, spark: SparkSession, root: str, history: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        history: str | None = None,
+        period: int = HOUR,
+        totals: Sequence[str] = ("power", "index"),
+    ):
         self.landing = LandingZone(spark, f"{root}/landing")
         self.master = MasterData(spark, f"{root}/master", history)
-        self.speed = SpeedLayer(spark, f"{root}/speed", self.landing)
+        self.speed = SpeedLayer(spark, f"{root}/speed", self.landing, period)
         self.batch = BatchLayer(spark, self.landing, self.master, f"{root}/batch_view")
         self.serving = ServingLayer(spark, self.batch.view, self.speed.power_view, f"{root}/total")
+        self.index_serving = IndexServing(spark, self.batch.view, self.speed.index_view, f"{root}/by_index")
+        self._served = [{"power": self.serving, "index": self.index_serving}[name] for name in totals]
 
     def run_once(
         self, jobs: DataFrame, *, speed: bool = True, batch: bool = True, serving: bool = True
@@ -43,11 +56,16 @@ class Layers:
         self.hand_off(serving=serving)
 
     def hand_off(self, *, serving: bool = True) -> None:
-        """Serve the newest views, and then drop the real-time counts that the total no longer reads."""
-        covered = covered_speed_batch(self.batch.view.current())
-        if serving:
-            self.serving.refresh()
-        self.speed.drop_covered(covered)
+        """Serve the newest views, and then give up the real-time counts that the totals no longer read."""
+        coverage = Coverage.of(self.batch.view.current())
+        for layer in self._served if serving else ():
+            layer.refresh()
+        self.speed.cover(coverage)
+
+
+def last_hour_start(records: DataFrame) -> int | None:
+    """The start, in epoch seconds, of the UTC hour in which the latest record arrived; none without records."""
+    return records.agg(F.unix_seconds(bucket_of(F.max("arrived_at"), HOUR))).first()[0]
 
 
 def three_layer_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,18 +75,18 @@ def three_layer_run(spark: SparkSession, data_dir: str, output_dir: str | None =
     ``job_messages`` up to the start of their last hour. All these make up ``count_x``. The messages of
     that hour are served from the real-time view as ``count_y``, and ``count`` is the sum.
     """
-    root = output_dir or work_folder(spark, "layers")
-    layers = Layers(spark, root, history=table_path(data_dir, "master_jobs"))
-    layers.landing.restore(read_table(spark, data_dir, "landing_lines"))
-    earlier_hours, last_hour = _split_off_last_hour(read_table(spark, data_dir, "job_messages"))
-    topic = FolderTopic(spark, f"{root}/jobs").create()
-    if not topic.has(batch_id=1):
-        layers.run_once(topic.stream(), speed=False)
-        topic.publish(earlier_hours, batch_id=0)
-        layers.run_once(topic.stream())
-        topic.publish(last_hour, batch_id=1)
-    layers.run_once(topic.stream(), batch=False)
-    return layers.serving.total.read()
+    return _replayed(spark, data_dir, output_dir or work_folder(spark, "layers"), "power").serving.total.read()
+
+
+def serving_index_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Serve live totals by index and lab from the two index views, and rank the labs of each index.
+
+    The layers run as in ``three_layer_run``, on ``master_jobs``, ``landing_lines`` and ``job_messages``. Each
+    ``n_index`` and ``lab`` has its batch count ``count_x``, the last hour's real-time ``count_y``, their sum
+    ``count`` and its ``place``, with ties by lab descending.
+    """
+    layers = _replayed(spark, data_dir, output_dir or work_folder(spark, "index-layers"), "index")
+    return with_place(layers.index_serving.total.read(), ["n_index"], board_order("count"))
 
 
 def raw_to_total_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -80,13 +98,19 @@ def raw_to_total_run(spark: SparkSession, data_dir: str, output_dir: str | None
     root = output_dir or work_folder(spark, "raw-to-total")
     topic = FolderTopic(spark, f"{root}/jobs").create()
     Enrichment(spark, f"{root}/enrichment", topic).drain(stream_table(spark, data_dir, "raw_messages"))
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, totals=["power"])
     layers.run_once(topic.stream(), batch=False)
     return layers.serving.total.read().drop("count_x", "count_y")
 
 
-def _split_off_last_hour(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The records that arrived before the UTC hour of the latest one, and those of that hour."""
-    last_hour_us = records.agg(F.unix_micros(bucket_of(F.max("arrived_at"), HOUR))).first()[0]
-    is_earlier = F.col("arrived_at") < F.timestamp_micros(F.lit(last_hour_us or 0))
-    return records.where(is_earlier), records.where(~is_earlier)
+def _replayed(spark: SparkSession, data_dir: str, root: str, total: str) -> Layers:
+    """An installation whose batch view reaches up to the last hour of the recorded messages."""
+    layers = Layers(spark, root, history=table_path(data_dir, "master_jobs"), totals=[total])
+    cut = folder_label_at(last_hour_start(read_table(spark, data_dir, "job_messages")) or 0)
+    layers.landing.restore(read_table(spark, data_dir, "landing_lines"))
+    layers.batch.run(cut)
+    layers.hand_off()
+    layers.speed.drain(stream_table(spark, data_dir, "job_messages"))
+    layers.batch.run(cut)
+    layers.hand_off()
+    return layers

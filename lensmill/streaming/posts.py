@@ -5,17 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lensmill.functions.point_lines import point_from_parts, split_point_line
+from lensmill.functions.point_lines import PRODUCTION_SERIES, point_from_parts, split_point_line
+from lensmill.functions.times import DAY, NS_PER_SECOND, bucket_of_ns, floor_div
 from lensmill.operators.counts import upsert_outcome
 from lensmill.operators.evaluation import cached, with_columns_once
 from lensmill.operators.points import POINT, by_point, is_complete_point
+from lensmill.plans.dashboard import GRAPH_BUCKET
 from lensmill.session import work_folder
 from lensmill.sinks.folders import Layout
-from lensmill.sinks.published import PublishedTable
+from lensmill.sinks.sliced import SlicedTable
 from lensmill.sources.tables import read_table, stream_table
-from lensmill.streaming.jobs import SummaryJob
+from lensmill.streaming.jobs import StreamJob
 
-_POINT_COLUMNS = "series string, lab_id string, n_index string, ts_ns bigint"
+# A write is a struct whose order is the order of precedence.
+_LOGGED = ("received_at", "amount")
+_POSTED = ("received_at", "post_id", "line_no", "amount")
+_SERIES = (
+    "series string, lab_id string, n_index string, ts_ns bigint, "
+    "logged struct<received_at: timestamp, amount: bigint>, "
+    "posted struct<received_at: timestamp, post_id: bigint, line_no: int, amount: bigint>"
+)
+_TOTALS = "bucket_start timestamp, lab string, points bigint, production bigint, change bigint"
 
 
 def parse_posts(posts: DataFrame) -> DataFrame:
@@ -27,51 +37,93 @@ def parse_posts(posts: DataFrame) -> DataFrame:
     return parsed.withColumn("is_good", F.col("amount").isNotNull() & F.col("ts_ns").isNotNull())
 
 
-class PostedPoints(SummaryJob):
-    """Keeps the winning posted write of each point. A bad line is quarantined; the rest of its post counts.
+class PointSeries:
+    """Each point's winning logged write and winning posted one, stored by the day of its time.
 
-    A micro-batch touches only its own points, however long the series is. Each write is stored with
-    its rank, so posts may come in any order and any number of times with the same result.
+    A merge rewrites only the days that it has writes for. Writes are kept with their rank, so they may
+    come in any order and any number of times with the same result.
     """
 
-    schema = (
-        f"{_POINT_COLUMNS}, write struct<"
-        "is_posted: boolean, received_at: timestamp, post_id: bigint, line_no: int, amount: bigint>"
-    )
+    def __init__(self, spark: SparkSession, path: str):
+        self.days = SlicedTable(spark, path, _SERIES)
+
+    def merge_log(self, writes: DataFrame) -> None:
+        """Merge an append-only log of writes, of which only the days that have grown since last time are used."""
+        logged, day = writes.where(is_complete_point()), _day_of_point().cast("string")
+        known, sizes = self.days.contents().about.get("logged", {}), dict(logged.groupBy(day).count().collect())
+        if grown := [name for name, size in sizes.items() if known.get(name) != size]:
+            points = logged.where(day.isin(grown)).select(*POINT, F.struct(*_LOGGED).alias("logged"))
+            self._merge(points, grown, logged=sizes)
+
+    def merge_posted(self, points: DataFrame, origin: str) -> None:
+        """Merge points that each have a ``posted`` write, unless those of that origin were the last merged."""
+        if self.days.contents().about.get("origin") == origin:
+            return
+        # Nanoseconds in 64 bits span about 200,000 days, which bounds this list.
+        if days := [str(day) for (day,) in points.select(_day_of_point()).distinct().collect()]:
+            self._merge(points.select(*POINT, "posted"), days, origin=origin)
+
+    def read(self) -> DataFrame:
+        """Each point's ``amount``, and the ``outcome`` of the posts for it."""
+        outcome = upsert_outcome(was_stored=F.col("logged").isNotNull(), is_changed=F.col("posted").isNotNull())
+        return self.days.read().select(*POINT, _amount().alias("amount"), outcome.alias("outcome"))
+
+    def _merge(self, writes: DataFrame, days: list[str], **news) -> None:
+        both = self.days.read(days).unionByName(writes, allowMissingColumns=True)
+        winners = by_point(both).agg(*(F.max(kind).alias(kind) for kind in ("logged", "posted")))
+        self.days.replace(winners, _day_of_point(), {**self.days.contents().about, **news})
+
+
+class SeriesTotals:
+    """The production series' totals per lab and bucket. They are recounted for each day that was rewritten."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.days = SlicedTable(spark, path, _TOTALS)
+
+    def refresh(self, series: PointSeries) -> None:
+        source, counted = series.days.contents(), self.days.contents().about.get("edition", 0)
+        if source.edition == counted:
+            return
+        points = series.days.read([day for day, edition in source.slices.items() if edition > counted], source)
+        buckets = points.where(F.col("series") == PRODUCTION_SERIES).groupBy(
+            bucket_of_ns(F.col("ts_ns"), GRAPH_BUCKET).alias("bucket_start"), F.col("lab_id").alias("lab")
+        )
+        production, before = F.try_sum(_amount()), F.try_sum(F.coalesce("logged.amount", F.lit(0)))
+        change = F.try_subtract(production, before).alias("change")
+        totals = buckets.agg(F.count("*").alias("points"), production.alias("production"), change)
+        self.days.replace(totals, floor_div(F.unix_seconds("bucket_start"), DAY), {"edition": source.edition})
+
+
+class PostedPoints(StreamJob):
+    """Merges each micro-batch of posts into a ``series``, by default one in its folder, and refreshes any ``totals``.
+
+    A bad line is quarantined; the rest of its post counts.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, series: PointSeries | None = None, totals: SeriesTotals | None = None
+    ):
         super().__init__(spark, path)
+        self.series = series or PointSeries(spark, f"{path}/series")
+        self._totals = totals
         self._quarantine = self.output("quarantine", Layout("post_id bigint, line_no int, line string"))
-        layout = Layout(f"{_POINT_COLUMNS}, amount bigint, outcome string")
-        self.series = PublishedTable(spark, f"{path}/series", layout)
 
     def transform(self, source: DataFrame) -> DataFrame:
         bad_line = F.when(~F.col("is_good"), F.col("line")).alias("line")
-        return parse_posts(source).select(*POINT, _ranked_write(is_posted=True), "is_good", bad_line)
+        return parse_posts(source).select(*POINT, F.struct(*_POSTED).alias("posted"), "is_good", bad_line)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         with cached(rows):
-            self.summary.upsert(rows.where("is_good"), batch_id)
-            bad_lines = rows.where(~F.col("is_good")).select("write.post_id", "write.line_no", "line")
+            bad_lines = rows.where(~F.col("is_good")).select("posted.post_id", "posted.line_no", "line")
             self._quarantine.append(bad_lines, batch_id)
-
-    def merge(self, rows: DataFrame) -> DataFrame:
-        return by_point(rows).agg(F.max("write").alias("write"))
+            self.series.merge_posted(rows.where("is_good"), origin=f"{self.stream_id}/{batch_id}")
+        if self._totals is not None:
+            self._totals.refresh(self.series)
 
     def bad_lines(self) -> DataFrame:
         """The quarantined lines with their post and position; those of a repeated post only once."""
         return self._quarantine.read().distinct()
 
-    def publish(self, earlier_writes: DataFrame) -> DataFrame:
-        """Store and return the whole series: a log of earlier writes with the posted points laid over it."""
-        no_post = {"post_id": F.lit(0).cast("bigint"), "line_no": F.lit(0)}
-        logged = earlier_writes.where(is_complete_point()).withColumns(no_post)
-        writes = logged.select(*POINT, _ranked_write(is_posted=False)).unionByName(self.summary.read())
-        is_posted = F.col("write.is_posted")
-        outcome = upsert_outcome(was_stored=F.bool_or(~is_posted), is_changed=F.bool_or(is_posted))
-        merged = by_point(writes).agg(F.max("write")["amount"].alias("amount"), outcome.alias("outcome"))
-        return self.series.publish(merged).read()
-
 
 def point_posts_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the posted point lines and merge them into the stored time series.
@@ -81,10 +133,28 @@ def point_posts_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     job = PostedPoints(spark, output_dir or work_folder(spark, "series"))
     job.drain(stream_table(spark, data_dir, "point_posts"))
-    return job.publish(read_table(spark, data_dir, "production_points"))
+    job.series.merge_log(read_table(spark, data_dir, "production_points"))
+    return job.series.read()
+
+
+def posts_to_dashboard_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Carry posted point lines through the stored series into the dashboard's ten-minute totals.
+
+    The series starts from ``production_points``, and a line of ``point_posts`` that rewrites a point corrects
+    its total instead of counting twice. Each ``bucket_start`` and ``lab`` has its ``points``, its
+    ``production`` and the ``change`` that the posts made to that.
+    """
+    root = output_dir or work_folder(spark, "posted-totals")
+    series, totals = PointSeries(spark, f"{root}/series"), SeriesTotals(spark, f"{root}/totals")
+    series.merge_log(read_table(spark, data_dir, "production_points"))
+    PostedPoints(spark, f"{root}/stream", series, totals).drain(stream_table(spark, data_dir, "point_posts"))
+    totals.refresh(series)
+    return totals.days.read()
+
+
+def _day_of_point() -> Column:
+    return floor_div(F.col("ts_ns"), DAY * NS_PER_SECOND)
 
 
-def _ranked_write(is_posted: bool) -> Column:
-    """A write as a struct whose order is the order of precedence."""
-    rank = (F.lit(is_posted).alias("is_posted"), "received_at", "post_id", "line_no")
-    return F.struct(*rank, "amount").alias("write")
+def _amount() -> Column:
+    return F.coalesce("posted.amount", "logged.amount")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lensmill.functions.optics import index_band, is_valid_job, job_meridian, prescription
+from lensmill.functions.json_values import only_value
+from lensmill.functions.optics import index_band, is_finite, is_valid_job, job_meridian, prescription
 from lensmill.functions.times import iso_to_ms
 from lensmill.operators.evaluation import with_columns_once
 from lensmill.operators.lookups import as_lookup
@@ -31,10 +32,12 @@ def mend_jobs(records: DataFrame) -> DataFrame:
     """The records whose payload holds exactly one valid job when it is read leniently, with that job.
 
     Forgiven are single quotes, an array around the job, the older key ``labid``, numbers written as
-    text or the reverse, and a missing index, for which the power's band is taken. No power is guessed.
+    text or the reverse, decimal commas, and a missing or empty index, for which the power's band is taken.
+    No power is guessed, no recorded index is replaced, and nothing may follow the job.
     """
     jobs = F.col("jobs")
-    parsed = with_columns_once(records, jobs=F.from_json("payload", _ANY_JOBS))
+    is_one_value = only_value(F.col("payload"), lenient=True).isNotNull()
+    parsed = with_columns_once(records, jobs=F.when(is_one_value, F.from_json("payload", _ANY_JOBS)))
     job = F.when(F.array_size(jobs) == 1, F.get(jobs, 0))
     values = job["prescription"]
     sph, cyl, addition = (_dioptres(values[name]) for name in ("sph", "cyl", "add"))
@@ -42,11 +45,11 @@ def mend_jobs(records: DataFrame) -> DataFrame:
         parsed,
         ts_ms=F.coalesce(job["timestamp"].try_cast("bigint"), iso_to_ms(job["timestamp"])),
         lab_id=F.coalesce(job["lab_id"], job["labid"]),
-        n_index=F.when(job["index"].try_cast("double").isNotNull(), job["index"]),
+        n_index=F.nullif(_with_decimal_point(job["index"]), F.lit("")),
         prescription=prescription(sph, cyl, values["axis"].try_cast("int"), addition),
     )
     indexed = typed.withColumn("n_index", F.coalesce("n_index", index_band(job_meridian())))
-    return indexed.where(is_valid_job()).drop("jobs")
+    return indexed.where(is_valid_job() & is_finite(F.col("n_index").try_cast("double"))).drop("jobs")
 
 
 class Recovery(StreamJob):
@@ -67,7 +70,7 @@ class Recovery(StreamJob):
         jobs = rows.join(as_lookup(self._lab_ids), "lab_id", "left_semi")
         topic = F.lit(RECOVERED_TOPIC).alias("topic")
         records = jobs.select(*POSITION, topic, "msg_key", job_json().alias("payload"), "arrived_at")
-        self._recovered_topic.publish(records, batch_id)
+        self._recovered_topic.publish(records, self.stream_id, batch_id)
 
 
 def rejected_jobs_recovery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -85,5 +88,9 @@ def rejected_jobs_recovery(spark: SparkSession, data_dir: str, output_dir: str |
 
 def _dioptres(text: Column) -> Column:
     """A power from text that may have a plus sign or a decimal comma, or be a word for zero."""
-    number = F.replace(text, F.lit(","), F.lit(".")).try_cast("double")
+    number = _with_decimal_point(text).try_cast("double")
     return F.when(F.lower(F.trim(text)).isin(*PLANO), 0.0).otherwise(number)
+
+
+def _with_decimal_point(text: Column) -> Column:
+    return F.replace(text, F.lit(","), F.lit("."))

@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lensmill.functions.times import STREAM_INTERVAL, ms_to_ns
+from lensmill.functions.times import HOUR, STREAM_INTERVAL, ms_to_ns
 from lensmill.operators.messages import accepted, decode_raw
 from lensmill.operators.points import as_production_points
 from lensmill.session import work_folder
 from lensmill.sources.tables import read_table, stream_table, table_path
-from lensmill.sources.topics import FolderTopic, Topic
-from lensmill.streaming.enrichment import Enrichment
+from lensmill.sources.topics import Topic
+from lensmill.streaming.enrichment import EnrichmentJournal, JournalOutputs, enriched_jobs
 from lensmill.streaming.layers import Layers
+from lensmill.streaming.live_dashboard import LiveDashboard
 from lensmill.streaming.monitoring import ProductionTotals
 
 log = logging.getLogger(__name__)
@@ -30,7 +31,7 @@ _POOL_PROPERTY = "spark.scheduler.pool"
 
 @dataclass(frozen=True)
 class Cadence:
-    """Seconds between each stream's micro-batches, and the pauses after a batch run and after a refresh.
+    """Seconds between each stream's micro-batches, and the pause after each step of the other parts.
 
     ``None`` switches a part off.
     """
@@ -40,10 +41,11 @@ class Cadence:
     monitoring: float | None = 60
     batch: float | None = 60
     serving: float | None = 10
+    compaction: float | None = HOUR
 
 
 # For recorded messages, which are all there at once: the streams don't wait for more to gather.
-REPLAY_CADENCE = Cadence(enrichment=0.2, speed=0.2, monitoring=0.2)
+REPLAY_CADENCE = Cadence(enrichment=0.2, speed=0.2, monitoring=0.2, compaction=None)
 
 
 class ProductionService:
@@ -51,7 +53,8 @@ class ProductionService:
 
     A batch run or refresh that fails has published nothing; it is logged and tried again after its
     pause. A stream that fails ends the service, and a new service on the same folder resumes it.
-    Enriched jobs pass through a folder under ``root`` unless a ``jobs_topic`` is given.
+    Enriched jobs reach the layers exactly once, through a journal under ``root``. If a ``jobs_topic`` is
+    given they are also published there, for other consumers.
     """
 
     def __init__(
@@ -62,10 +65,11 @@ class ProductionService:
         history: str | None = None,
         jobs_topic: Topic | None = None,
     ):
-        self.jobs_topic = (jobs_topic or FolderTopic(spark, f"{root}/jobs")).create()
-        self.enrichment = Enrichment(spark, f"{root}/enrichment", self.jobs_topic)
+        self.journal = EnrichmentJournal(spark, f"{root}/journal")
+        self.enrichment = JournalOutputs(spark, f"{root}/enrichment", jobs_topic)
         self.layers = Layers(spark, root, history)
         self.monitoring = ProductionTotals(spark, f"{root}/monitoring")
+        self.dashboard = LiveDashboard(spark, f"{root}/dashboard")
         self._spark = spark
         self._raw_records = raw_records
 
@@ -91,14 +95,20 @@ class ProductionService:
         spark, layers = self._spark, self.layers
         streams: list[StreamingQuery] = []
         with ExitStack() as parts:
-            if cadence.batch is not None:
-                parts.enter_context(_repeating(spark, "batch", layers.batch.run, cadence.batch))
-            if cadence.serving is not None:
-                parts.enter_context(_repeating(spark, "serving", layers.hand_off, cadence.serving))
+            for name, step, pause in (
+                ("batch", layers.batch.run, cadence.batch),
+                ("serving", layers.hand_off, cadence.serving),
+                ("compaction", layers.master.compact, cadence.compaction),
+            ):
+                if pause is not None:
+                    parts.enter_context(_repeating(spark, name, step, pause))
+            records = self.journal.stream()
             for name, job, source, interval in (
-                ("enrichment", self.enrichment, self._raw_records, cadence.enrichment),
-                ("speed", layers.speed, self.jobs_topic.stream(), cadence.speed),
-                ("monitoring", self.monitoring, _points_of(self.jobs_topic.stream()), cadence.monitoring),
+                ("enrichment", self.journal, self._raw_records, cadence.enrichment),
+                ("enrichment", self.enrichment, records, cadence.enrichment),
+                ("speed", layers.speed, enriched_jobs(records), cadence.speed),
+                ("monitoring", self.monitoring, _points_of(enriched_jobs(records)), cadence.monitoring),
+                ("monitoring", self.dashboard, enriched_jobs(records), cadence.monitoring),
             ):
                 if interval is not None:
                     with _scheduler_pool(spark, name):

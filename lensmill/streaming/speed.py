@@ -2,52 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lensmill.functions.times import folder_label_now
-from lensmill.operators.counts import INDEX_KEY, POWER_KEY, index_from_power, sum_by
+from lensmill.functions.times import DAY, period_label
+from lensmill.operators.counts import INDEX_KEY, POWER_KEY, sum_by
 from lensmill.operators.evaluation import cached
 from lensmill.operators.messages import POSITION, accepted, decode_keys, keyed_messages, on_one_line, rejected
-from lensmill.schemas import INDEX_VIEW, POWER_VIEW
 from lensmill.session import work_folder
-from lensmill.sinks.batches import NO_BATCH, BatchLog
-from lensmill.sinks.folders import Layout
+from lensmill.sinks.realtime import Coverage, RealTimeView
 from lensmill.sources.landing import LandingZone
 from lensmill.sources.tables import stream_table
 from lensmill.streaming.jobs import REJECTED_RECORDS, StreamJob
 from lensmill.streaming.progress import tallied
 
-# A landing folder is named after the time of landing, this mark and its micro-batch.
-_BATCH_MARK = "_speed"
-
-
-def speed_batch_of(dir_name: Column) -> Column:
-    """The micro-batch that landed a folder; null for a folder that the speed layer didn't write."""
-    return F.regexp_extract(dir_name, rf"{_BATCH_MARK}(\d+)\z", 1).try_cast("bigint")
-
-
-class RealTimeView(BatchLog):
-    """Counts kept per micro-batch, so that exactly those that a batch view covers can be left out."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, path, Layout(schema))
-        self._keys = keys
-
-    @classmethod
-    def by_power(cls, spark: SparkSession, speed_path: str) -> RealTimeView:
-        return cls(spark, f"{speed_path}/power_view", POWER_VIEW, POWER_KEY)
-
-    @classmethod
-    def by_index(cls, spark: SparkSession, speed_path: str) -> RealTimeView:
-        return cls(spark, f"{speed_path}/index_view", INDEX_VIEW, INDEX_KEY)
-
-    def counts(self, after: int = NO_BATCH) -> DataFrame:
-        """The view over the micro-batches after an id, or over all."""
-        return sum_by(self.read(self.batch_ids(after)), self._keys, "count")
-
 
 class PowerCounter(StreamJob):
     """Keeps the real-time power ``view`` alone, where something else lands the jobs."""
@@ -57,42 +25,46 @@ class PowerCounter(StreamJob):
         self.view = RealTimeView.by_power(spark, path)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return keyed_messages(source).select(*POWER_KEY)
+        return keyed_messages(source).select(_arrival_period(DAY), *POWER_KEY)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.view.append(rows.groupBy(*POWER_KEY).count(), batch_id)
+        self.view.append(rows.groupBy("up_to", *POWER_KEY).count(), batch_id)
 
 
 class SpeedLayer(StreamJob):
     """Decodes each micro-batch once and feeds the two real-time views, the landing zone and a quarantine.
 
-    Jobs are landed last, so a batch run never takes over a micro-batch that isn't counted yet.
+    Counts and landing folders are kept apart by the ``period``, in seconds, in which their jobs arrived, so a
+    batch run can be cut at the end of any period. Jobs are landed last, so a batch run never takes over a
+    micro-batch that isn't counted yet.
     """
 
-    def __init__(self, spark: SparkSession, path: str, landing: LandingZone):
+    def __init__(self, spark: SparkSession, path: str, landing: LandingZone, period: int = DAY):
         super().__init__(spark, path)
         self.power_view = RealTimeView.by_power(spark, path)
         self.index_view = RealTimeView.by_index(spark, path)
         self.quarantine = self.output("quarantine", REJECTED_RECORDS)
         self._landing = landing
+        self._period = period
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return tallied(decode_keys(source).select(*POSITION, "payload", "status", *POWER_KEY))
+        period = _arrival_period(self._period)
+        return tallied(decode_keys(source).select(*POSITION, "payload", "status", period, *POWER_KEY))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        dir_name = F.lit(f"{folder_label_now()}{_BATCH_MARK}{batch_id:06d}").alias("dir_name")
-        line_text = on_one_line(F.col("payload")).alias("line_text")
+        lines = F.col("up_to").alias("dir_name"), on_one_line(F.col("payload")).alias("line_text")
         with cached(rows):
             jobs = accepted(rows)
-            self.power_view.append(jobs.groupBy(*POWER_KEY).count(), batch_id)
-            self.index_view.append(index_from_power(self.power_view.read([batch_id])), batch_id)
+            self.power_view.append(jobs.groupBy("up_to", *POWER_KEY).count(), batch_id)
+            by_index = sum_by(self.power_view.log.read([batch_id]), ["up_to", *INDEX_KEY], "count")
+            self.index_view.append(by_index, batch_id)
             self.quarantine.append(rejected(rows), batch_id)
-            self._landing.land(jobs.select(dir_name, line_text), batch_id)
+            self._landing.land_together(jobs.select(*lines), self.stream_id, batch_id)
 
-    def drop_covered(self, last_batch_id: int) -> None:
+    def cover(self, coverage: Coverage) -> None:
         """Give up the real-time counts that a batch view has taken over."""
-        self.power_view.drop_through(last_batch_id)
-        self.index_view.drop_through(last_batch_id)
+        self.power_view.cover(coverage)
+        self.index_view.cover(coverage)
 
 
 def speed_layer_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -108,3 +80,7 @@ def speed_layer_stream(spark: SparkSession, data_dir: str, output_dir: str | Non
     by_index = speed.index_view.counts().withColumnRenamed("count", "index_count")
     both = speed.power_view.counts().join(by_index, list(INDEX_KEY))
     return both.select(*POWER_KEY, "count", "index_count")
+
+
+def _arrival_period(seconds: int) -> Column:
+    return period_label(F.col("arrived_at"), seconds).alias("up_to")

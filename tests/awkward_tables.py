@@ -86,7 +86,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
 
 
 def _spoilt(text: str) -> list[str]:
-    return [text[:-1], text[:30], f"[{text}]", text + text, f"{text} x", f"{text},{text}", f"{text}]"]
+    trailing = (text, " x", f",{text}", "]", ',{"end_of_text":1}]} junk')
+    return [text[:-1], text[:30], f"[{text}]", f'1],"values":[{text}', *(text + more for more in trailing)]
 
 
 def _job_payloads() -> list[str | None]:
@@ -104,6 +105,7 @@ def _job_payloads() -> list[str | None]:
         *(job_text(sph=value) for value in (None, "plano", "1.5", "NaN", True, 3, 1e-7, 10**25)),
         job_text(cyl=None),
         job_text(note="long " * 8000, tray={"lab_id": 7}),
+        job_text(end_of_text="x", fault=1, values=[]),
         good.replace("lab_id", "Lab_id"),
         '{"lab_id": "Alba", "index": "1.5", "prescription": [1, 2]}',
         *_spoilt(good),
@@ -149,6 +151,7 @@ def _landing_lines() -> list[tuple]:
     folders = ("20240409_124801", "20240409_125002", "_odd folder/..", "")
     names = ("part-00000", "part-00001", "p+%41 é*.gz", "Part-00002", "attempt-00000.tmp")
     lines = [text for text in _job_payloads() if text is not None] + ["a\r\nb", "c\r", "\nd", "e\x00 f"]
+    lines = ["\ufeffopens a file", f"\ufeff{job_text()}", *lines, "\ufeffdoesn't"]
     files = cycle(product(folders, names))
     return [(*next(files), number, line) for number, line in enumerate(lines)]
 
@@ -291,6 +294,7 @@ def _documents() -> list[tuple]:
     ]
     whole = json.dumps([named])
     odd_texts = ['[{"index": 1.60}, {"index": 15e-1}]', whole[:-1], whole + "x", None, ""]
+    odd_texts += [whole + ',{"end_of_text":0}', '[{}, {"note": 1, "note": {"a": 1, "a": 2}}, "{}"]']
     bodies = [*map(json.dumps, documents), *odd_texts]
     numbered = list(enumerate(bodies))
     return numbered + numbered[::3]

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from lensmill.schemas import TABLES
-from lensmill.session import build_session
+from lensmill.session import CLUSTER_DEFAULTS, WHOLE_HISTORY_DEFAULTS, build_session
 from tests.awkward_tables import awkward_tables
 from tests.support import write_table
 
@@ -37,6 +37,15 @@ def wide_spark(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def cluster_spark(spark):
+    """A session with the settings that the library chooses on a cluster."""
+    session = spark.newSession()
+    for key, value in (CLUSTER_DEFAULTS | WHOLE_HISTORY_DEFAULTS).items():
+        session.conf.set(key, value)
+    return session
+
+
 @pytest.fixture(scope="session")
 def generated_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -139,7 +140,8 @@ def survive_crashes(attempt: Callable[[], object]) -> int:
 
 
 def _column_types(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
+    """Without the units of times, and without the name that a list gives its elements."""
+    return [(field.name, re.sub(r"\[.*|(?<=list<)\w+: ", "", str(field.type))) for field in table.schema]
 
 
 def _same(left, right) -> bool:

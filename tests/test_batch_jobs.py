@@ -27,6 +27,7 @@ from tests.support import (
     frame,
     job_text,
     master_job,
+    physical_plan,
     point,
     record,
     rows_of,
@@ -83,16 +84,17 @@ def test_the_view_as_of_a_run_equals_a_recount_up_to_it(spark, tmp_path, master)
 
 def test_the_view_history_can_be_kept_up_run_by_run(spark, awkward_dir, tmp_path, master):
     history = PowerViewHistory(spark, str(tmp_path))
-    for runs_so_far in ("false", "run_dir = ''", "run_dir < '20240408'", "true", "true"):
+    for runs_so_far in ("false", "run_dir > '20240409'", "run_dir = ''", "run_dir < '20240408'", "true", "true"):
         history.update(master.where(runs_so_far))
     assert_matches_sql(history.summary(), "batch_view_versions", awkward_dir)
 
 
-def test_a_folder_applied_twice_counts_once(spark, tmp_path):
-    first, second = ("a", 10.0, "1.6", "Alba", 5), ("b", 10.0, "1.6", "Alba", 2)
+def test_a_file_applied_twice_counts_once_and_a_late_one_joins_its_folder(spark, tmp_path):
+    key = (10.0, "1.6", "Alba")
+    first, second, late = ("a", "p0", *key, 4), ("b", "p0", *key, 2), ("a", "p1", *key, 1)
     IncrementedPowerView(spark, str(tmp_path)).start_from(frame(spark, POWER_VIEW, [(1.0, "1.5", "Bo", 4)]))
-    for folders in ([first], [first, second], [second]):
-        counts = frame(spark, f"dir_name string, {POWER_VIEW}", folders)
+    for files in ([first], [first, second], [second, late], [late]):
+        counts = frame(spark, f"dir_name string, file_name string, {POWER_VIEW}", files)
         IncrementedPowerView(spark, str(tmp_path)).apply(counts)
     assert rows_of(IncrementedPowerView(spark, str(tmp_path)).read()) == [
         (1.0, "1.5", "Bo", 4, 0, 4, 0, "keep"),
@@ -156,6 +158,20 @@ def test_the_master_data_is_read_from_its_compacted_copy_and_later_runs(spark, s
     assert all("/compacted/" in file or "_second/" in file for file in jobs.inputFiles())
 
 
+def test_compaction_rewrites_only_changed_days_and_a_slow_run_is_never_missed(spark, stored_master, master):
+    def append(label: str) -> None:
+        with mock.patch("lensmill.sources.master.folder_label_now", return_value=label):
+            stored_master.append(frame(spark, "master_jobs", [master_job()]), label[-6:])
+
+    append("20240409_130000")
+    before = set(stored_master.compact().inputFiles())
+    append("20240408_110000")
+    assert stored_master.read().count() == master.count() + 2
+    after = stored_master.compact()
+    assert [file.split("/")[-2] for file in set(after.inputFiles()) ^ before] == ["slice=20240408"] * 2
+    assert after.count() == stored_master.read().count() == master.count() + 2
+
+
 def test_a_copy_compacted_without_the_history_does_not_hide_it(spark, stored_master, master):
     MasterData(spark, stored_master.path).compact()
     assert stored_master.read().count() == master.count()
@@ -164,7 +180,7 @@ def test_a_copy_compacted_without_the_history_does_not_hide_it(spark, stored_mas
 def test_a_compacted_copy_that_lacks_rows_is_not_published(tmp_path, stored_master):
     with spoiling_writes(lambda rows: rows.limit(5)), pytest.raises(CopyMismatch):
         stored_master.compact()
-    assert list(tmp_path.rglob("version=*")) == []
+    assert list(tmp_path.rglob("edition=*")) == []
 
 
 def test_repair_touches_only_indexes_that_can_be_worked_out(spark, master):
@@ -177,11 +193,12 @@ def test_repair_touches_only_indexes_that_can_be_worked_out(spark, master):
 
 
 def test_the_cleaned_copy_has_each_timed_job_once_and_invents_no_row(master):
-    cleaned = master_upkeep.drop_copies(master).drop("resent")
+    cleaned = master_upkeep.drop_copies(master).drop("copies", "last_run")
     assert cleaned.exceptAll(master).isEmpty()
     job = ["lab_id", "ts_ms", "n_index", "prescription.*"]
     timed_before, timed_after = (rows.dropna(subset="ts_ms").select(job) for rows in (master, cleaned))
     assert same_bag(timed_after, timed_before.distinct())
+    assert physical_plan(cleaned).count("hashpartitioning") == 1
 
 
 @pytest.mark.parametrize("export_class", [exports.JsonExport, exports.PointBackfill])
@@ -243,11 +260,29 @@ def test_unreadable_documents_are_quarantined_once(spark, tmp_path):
     assert rows_of(version.read().select("archive_id", "job_no", "designs")) == [(1, 1, 0)]
 
 
-def test_a_repeated_backfill_appends_nothing_but_another_one_does(spark, awkward_dir, tmp_path):
+def test_the_last_of_a_repeated_key_counts_and_spoils_no_other_job(spark, tmp_path):
+    body = '[{"labid":"A"}, {"labid":"B", "prescription":{"sph":1, "sph":2}, "labid":"C"}, {"labid":"D", "labid":4}]'
+    version = older_jobs.normalise_documents(frame(spark, "legacy_documents", [(1, body)]), str(tmp_path))
+    jobs = rows_of(version.read().select("job_no", "lab_id", "sph"))
+    assert jobs == [(1, "A", None), (2, "C", 2.0), (3, None, None)]
+
+
+def test_products_that_share_a_key_are_shown_as_damaged_and_merged(spark):
+    designs = [("Arc_S", "P"), ("Arc", "S_P"), ("Arc", "S_P"), ("", ""), ("Arc", None), None]
+    audit = older_jobs.audit_product_keys(frame(spark, "design_jobs", [(None, None, None, designs, None)]))
+    assert rows_of(audit) == [
+        ("", "", 1, "_", "", "", False, 1),
+        ("Arc", "S_P", 2, "Arc_S_P", "Arc", "S", True, 3),
+        ("Arc_S", "P", 1, "Arc_S_P", "Arc", "S", True, 3),
+    ]
+
+
+def test_a_repeated_backfill_appends_nothing_and_a_grown_one_only_what_is_new(spark, awkward_dir, tmp_path):
     design_jobs, stored = read_table(spark, awkward_dir, "design_jobs"), MasterData(spark, str(tmp_path))
     survive_crashes(lambda: older_jobs.backfill(design_jobs, stored))
     origin = older_jobs.backfill(design_jobs.repartition(5), stored)
     unusable = older_jobs.backfill_quarantine(spark, stored, origin).read()
     assert len(stored.runs()) == 1 and 0 < unusable.count() == design_jobs.count() - stored.read().count()
-    older_jobs.backfill(design_jobs.where("product_id > 10"), stored)
-    assert len(stored.runs()) == 2
+    before = stored.read().count()
+    older_jobs.backfill(design_jobs.unionAll(design_jobs.where("product_id = 7")), stored)
+    assert len(stored.runs()) == 2 and stored.read().count() == before + 1

@@ -6,9 +6,11 @@ import pytest
 
 from lensmill.catalog import QUERIES
 from lensmill.cli import main
+from lensmill.streaming.intervals import IndexChangeLog
 from lensmill.streaming.layers import Layers
 from lensmill.streaming.monitoring import ProductionTotals
-from tests.support import NOON_NS, job_text, master_job, point, raw_text, record, rows_of, write_table
+from lensmill.streaming.posts import PostedPoints, SeriesTotals
+from tests.support import NOON_NS, at, job_text, master_job, point, raw_text, record, rows_of, write_table
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -17,19 +19,40 @@ def run(command: str) -> None:
     main(command.split())
 
 
-def test_separate_commands_carry_raw_messages_to_the_total(spark, tmp_path):
+def test_separate_commands_carry_raw_messages_to_the_total(spark, tmp_path, capsys):
+    batch_layer = f"--landing {tmp_path}/landing --master {tmp_path}/master --view {tmp_path}/view"
+
     def arrive_and_serve(offset: int, batch_run: bool) -> list[tuple]:
         write_table(tmp_path, "raw_messages", [record(offset, raw_text())])
         raw = f"{tmp_path}/raw_messages.parquet"
         run(f"enrich --source {raw} --jobs {tmp_path}/jobs --output {tmp_path}/etl --drain")
         run(f"speed --source {tmp_path}/jobs --landing {tmp_path}/landing --output {tmp_path}/speed --drain")
         if batch_run:
-            run(f"batch --landing {tmp_path}/landing --master {tmp_path}/master --view {tmp_path}/view")
-        run(f"serve --view {tmp_path}/view --realtime {tmp_path}/speed --total {tmp_path}/total")
+            run(f"batch {batch_layer}")
+        views = f"--view {tmp_path}/view --realtime {tmp_path}/speed"
+        run(f"serve {views} --total {tmp_path}/total --by-index {tmp_path}/by_index")
         return rows_of(Layers(spark, str(tmp_path)).serving.total.read())
 
     assert arrive_and_serve(1, batch_run=True) == [(2.5, "1.53", "Alba", 1, 0, 1)]
     assert arrive_and_serve(2, batch_run=False) == [(2.5, "1.53", "Alba", 1, 1, 2)]
+    assert rows_of(Layers(spark, str(tmp_path)).index_serving.total.read()) == [("1.53", "Alba", 1, 1, 2)]
+
+    run(f"cleanup {batch_layer} --realtime {tmp_path}/speed")
+    listed = dict(line.split("\t") for line in capsys.readouterr().out.splitlines())
+    assert listed.keys() == {"landing", "realtime", "realtime_index"}
+    assert all("=0/" in path and (tmp_path / path).exists() for path in listed.values())
+
+
+def test_streams_of_changes_and_posts_publish_their_tables(spark, tmp_path):
+    write_table(tmp_path, "job_messages", [record(1, job_text())])
+    write_table(tmp_path, "point_posts", [(1, at(0), f'total_production,lab_id="Alba" value=3 {NOON_NS}')])
+    posts = f"--source {tmp_path}/point_posts.parquet --drain"
+    run(f"stream change-log --source {tmp_path}/job_messages.parquet --output {tmp_path}/log --drain")
+    run(f"stream posted-points {posts} --output {tmp_path}/points")
+    run(f"posts {posts} --series {tmp_path}/series --totals {tmp_path}/totals --output {tmp_path}/posts")
+    assert IndexChangeLog(spark, f"{tmp_path}/log").log.read().first()["count"] == 1
+    assert PostedPoints(spark, f"{tmp_path}/points").series.read().first().amount == 3
+    assert SeriesTotals(spark, f"{tmp_path}/totals").days.read().first().production == 3
 
 
 def test_layers_can_be_switched_off(spark, tmp_path, capsys):

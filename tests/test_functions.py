@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lensmill.functions import job_data, optics, point_lines, products, times
-from lensmill.functions.json_values import Json, is_one_value, parse_text, read_object
+from lensmill.functions.json_values import Json, read_object
 from lensmill.functions.names import from_file_name, to_file_name
 from tests.support import evaluate
 
@@ -163,8 +163,8 @@ def test_only_a_single_standard_json_value_parses(spark):
     # Made-up broken JSON.
     more_than_one = ['{"a":1} x', '{"a":1}{"a":1}', '{"a":1}]', "1,2"]
     broken = [*more_than_one, '{"a":1,}', '{"a":NaN}', '{"a":01}', "{'a':1}", ""]
-    texts = ['{"a":1}', " \n[1] ", "null", *broken, '{"a":1,"a":2}', None]
-    found = evaluate(spark, "text string", texts, lambda text: is_one_value(parse_text(text)))
+    texts = ['{"a":1}', " \n[1] ", '{"a":1,"a":2}', *broken, '[1],{"end_of_text":0}', "null", None]
+    found = evaluate(spark, "text string", texts, lambda text: Json.parse(text).text.isNotNull())
     assert found == [True] * 3 + [False] * (len(texts) - 3)
 
 
@@ -178,14 +178,14 @@ def test_only_a_single_standard_json_value_parses(spark):
 )
 def test_json_getters_convert_no_types(spark, getter, expected):
     texts = ['"7"', "7", "7.0", "7e1", "7e999", "true", "null", "[7]"]
-    found = evaluate(spark, "text string", texts, lambda text: getter(Json.document(parse_text(text))))
+    found = evaluate(spark, "text string", texts, lambda text: getter(Json.parse(text)))
     assert found == expected
 
 
 @pytest.mark.parametrize(
     "getter",
     [
-        lambda text: Json(F.parse_json(text))["lab"].string(text),
+        lambda text: Json(Json.parse(text).fields("lab")["lab"]).string(),
         lambda text: read_object(text, lab="string")["lab"],
     ],
 )

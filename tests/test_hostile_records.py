@@ -71,3 +71,8 @@ def test_the_good_job_still_comes_through(spark, hostile_dir, query, lab_column)
 def test_mending_makes_no_power_out_of_a_hostile_value(spark, hostile_dir):
     mended = QUERIES["rejected_jobs_recovery"](spark, hostile_dir)
     assert {(job.lab_id, job.sph) for job in mended.collect()} == {("Alba", -3.0)}
+
+
+def test_the_profile_reaches_the_bottom_of_a_deeply_nested_value(spark, hostile_dir):
+    paths = QUERIES["payload_schema_profile"](spark, hostile_dir).toArrow()["path"].to_pylist()
+    assert "/note" + "/a" * 990 in paths

@@ -3,24 +3,27 @@
 from __future__ import annotations
 
 import logging
+import shutil
 import time
 from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lensmill.plans.cleanup import Cleanup
 from lensmill.plans.serving import ServingLayer
 from lensmill.plans.views import power_view_table
 from lensmill.schemas import POWER_VIEW, TOPIC_RECORD
+from lensmill.sinks.realtime import Coverage, RealTimeView
 from lensmill.sources.topics import FolderTopic
 from lensmill.streaming.layers import Layers
+from lensmill.streaming.live_dashboard import PIE
 from lensmill.streaming.progress import ProgressLog
 from lensmill.streaming.service import Cadence, ProductionService
-from lensmill.streaming.speed import RealTimeView
 from tests.support import CRASH, frame, job_text, raw_text, record, rows_of, survive_crashes
 
 KEY = (3.5, "1.6", "Alba")
-QUICK = Cadence(enrichment=0.1, speed=0.1, monitoring=0.1, batch=0.1, serving=0.1)
+QUICK = Cadence(enrichment=0.1, speed=0.1, monitoring=0.1, batch=0.1, serving=0.1, compaction=0.1)
 
 
 class Sender:
@@ -31,9 +34,9 @@ class Sender:
         self.topic = FolderTopic(spark, str(path)).create()
         self.sent = 0
 
-    def send(self, payloads):
-        records = [record(self.sent + number, payload) for number, payload in enumerate(payloads)]
-        self.topic.publish(frame(self.spark, TOPIC_RECORD, records).coalesce(1), batch_id=self.sent)
+    def send(self, payloads, seconds=0):
+        records = [record(self.sent + number, payload, seconds) for number, payload in enumerate(payloads)]
+        self.topic.publish(frame(self.spark, TOPIC_RECORD, records).coalesce(1), "sender", self.sent)
         self.sent += len(records)
         return self.topic.stream()
 
@@ -67,14 +70,58 @@ def test_a_batch_run_takes_over_counts_and_files(layers, sender):
 
     layers.run_once(sender.send([job_text()] * 2), speed=False)
     assert served(layers) == [(3, 0)]
-    assert layers.landing.data_files() == layers.speed.power_view.batch_ids() == []
-    assert layers.speed.index_view.batch_ids() == []
+    assert layers.landing.data_files() == layers.speed.power_view.parts() == []
+    assert layers.speed.index_view.parts() == []
 
     layers.run_once(sender.topic.stream(), batch=False, serving=False)
     assert served(layers) == [(3, 0)]
     layers.hand_off()
     assert served(layers) == [(3, 2)]
-    assert rows_of(layers.serving.total_by_index()) == [("1.6", "Alba", 5)]
+    assert rows_of(layers.index_serving.total.read()) == [("1.6", "Alba", 3, 2, 5)]
+
+
+def test_no_reader_returns_covered_counts_after_a_restart(spark, tmp_path, layers, sender):
+    layers.speed.drain(sender.send([job_text()] * 3))
+    Layers(spark, str(tmp_path)).run_once(sender.topic.stream())
+    Layers(spark, str(tmp_path)).speed.drain(sender.send([job_text()] * 2))
+    speed = Layers(spark, str(tmp_path)).speed
+    assert len(speed.index_view.parts()) == 2
+    assert (rows_of(speed.power_view.counts()), rows_of(speed.index_view.counts())) == ([(*KEY, 2)], [(*KEY[1:], 2)])
+
+
+def test_a_batch_run_can_be_cut_inside_micro_batches_and_never_goes_back(layers, sender):
+    for _ in range(2):
+        for hour in range(3):
+            sender.send([job_text()], seconds=hour * 3600)
+        layers.speed.drain(sender.topic.stream())
+    layers.batch.run("20240409_130000")
+    layers.hand_off()
+    assert served(layers) == [(2, 4)] and layers.landing.read().count() == 4
+
+    layers.batch.take_in("20240409_140000")
+    layers.speed.drain(sender.send([job_text()], seconds=3600))
+    layers.batch.run("20240409_130000")
+    layers.hand_off()
+    assert served(layers) == [(5, 2)] and layers.master.read().count() == 5
+
+
+def test_removing_all_that_a_cleanup_lists_changes_no_total(spark, tmp_path, layers, sender):
+    for jobs in (3, 2):
+        layers.speed.drain(sender.send([job_text()] * jobs))
+        Layers(spark, str(tmp_path)).batch.run()
+    layers.speed.drain(sender.send([job_text()]))
+    restarted = Layers(spark, str(tmp_path))
+    cleanup = Cleanup(spark, restarted.speed, restarted.batch, f"{tmp_path}/cleanup")
+    assert rows_of(cleanup.run()) == rows_of(cleanup.run())
+    removable = [(kind, tmp_path / path) for kind, path in rows_of(cleanup.removable())]
+    assert [kind for kind, _ in removable] == ["batch_view", *sorted(["landing", "realtime", "realtime_index"] * 2)]
+    for _, path in removable:
+        assert path.is_relative_to(tmp_path)
+        shutil.rmtree(path) if path.is_dir() else path.unlink()
+    restarted.hand_off()
+    assert served(restarted) == [(5, 1)] and cleanup.run().where("is_cleared").isEmpty()
+    restarted.run_once(sender.topic.stream())
+    assert served(restarted) == [(6, 0)]
 
 
 def test_jobs_that_arrive_during_a_batch_run_stay_in_the_real_time_view(layers, sender):
@@ -119,13 +166,7 @@ def test_the_total_is_right_after_a_crash_at_any_point_of_a_batch_run(spark, tmp
 
 def test_a_crash_just_after_clearing_the_landing_zone_loses_nothing(spark, tmp_path, layers, sender):
     layers.speed.drain(sender.send([job_text()] * 3))
-    clear = layers.landing.clear
-
-    def clear_and_crash(files):
-        clear(files)
-        raise OSError(CRASH)
-
-    with mock.patch.object(layers.landing, "clear", clear_and_crash), pytest.raises(StreamingQueryException):
+    with mock.patch.object(layers.master, "read", side_effect=OSError(CRASH)), pytest.raises(OSError):
         layers.batch.run()
     assert layers.landing.data_files() == []
     assert rows_of(Layers(spark, str(tmp_path)).batch.run().read()) == [(*KEY, 3)]
@@ -169,7 +210,7 @@ def test_the_known_keys_total_is_kept_while_either_view_is_empty(spark, tmp_path
     serving = ServingLayer(spark, batch_view, realtime, f"{tmp_path}/total", known_keys_only=True)
     batch_view.publish(frame(spark, POWER_VIEW, [(*KEY, 5)]))
     assert not serving.refresh()
-    realtime.append(frame(spark, POWER_VIEW, [(*KEY, 2)]), batch_id=0)
+    realtime.append(frame(spark, f"{POWER_VIEW}, up_to string", [(*KEY, 2, "20240409_130000")]), batch_id=0)
     assert serving.refresh()
     batch_view.publish(frame(spark, POWER_VIEW, []))
     assert not serving.refresh()
@@ -185,13 +226,17 @@ def test_the_service_outlives_a_failed_batch_run_and_resumes_after_a_stop(spark,
     with failing_once, service.running(QUICK):
         for micro_batch in range(2):
             sender.send([raw_text()] * 2 + ["not a job"])
-            wait_until(lambda: batch.view.current().about().get("speed_batch") == micro_batch)
+            wait_until(lambda: Coverage.of(batch.view.current()).speed_batch == micro_batch)
+        wait_until(lambda: all("/compacted/" in file for file in service.layers.master.read().inputFiles()))
     assert served(service.layers) == [(4, 0)] and spark.streams.active == []
 
     resumed = ProductionService(spark, sender.send([raw_text()]), f"{tmp_path}/service")
     resumed.run_until_idle(Cadence(enrichment=0.1, speed=0.1, monitoring=0.1, batch=None))
     assert served(resumed.layers) == [(4, 1)]
-    assert resumed.monitoring.read().first().production == 5
+    assert rows_of(resumed.layers.index_serving.total.read()) == [("1.53", "Alba", 4, 1, 5)]
+    assert resumed.monitoring.read().first().production == resumed.enrichment.points.read().count() == 5
+    assert [production for *_, production in rows_of(resumed.dashboard.figures.read())] == [None] * 12 + [5]
+    assert rows_of(resumed.dashboard.figures.read(PIE)) == [("Alba", False, 5, 1.0, 1)]
 
 
 def test_a_failed_stream_ends_the_service(spark, tmp_path, sender):
@@ -200,3 +245,12 @@ def test_a_failed_stream_ends_the_service(spark, tmp_path, sender):
         with pytest.raises(StreamingQueryException, match=CRASH):
             service.run_forever(QUICK)
     assert spark.streams.active == []
+
+
+def test_readers_of_the_journal_follow_its_log_and_list_no_files(spark, tmp_path, sender):
+    service = ProductionService(spark, sender.send([raw_text()]), f"{tmp_path}/service")
+    service.journal.drain(sender.topic.stream())
+    (file,) = (tmp_path / "service" / "journal" / "records").glob("*.parquet")
+    shutil.copy(file, file.with_name("left-by-a-failed-task.parquet"))
+    service.enrichment.drain(service.journal.stream())
+    assert service.enrichment.points.read().count() == 1

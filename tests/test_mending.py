@@ -54,6 +54,10 @@ def test_a_recorded_index_is_kept_even_if_the_band_is_another(recovered):
     assert recovered([job_text(index=1.74)]) == [(0, 0, NOON_MS, "Alba", "1.74", -3.0, -0.5, 90, 1.25)]
 
 
+def test_a_decimal_comma_in_the_index_is_mended(recovered):
+    assert recovered([job_text(index="1,67", sph="0,5")]) == [(0, 0, NOON_MS, "Alba", "1.67", 0.5, -0.5, 90, 1.25)]
+
+
 def test_good_jobs_are_not_published_again_and_nothing_is_guessed(recovered):
     good = job_text()
     payloads = [
@@ -62,6 +66,8 @@ def test_good_jobs_are_not_published_again_and_nothing_is_guessed(recovered):
         *(good[:length] for length in range(len(good))),
         *(job_text(sph=power) for power in (None, "", "strong", "NaN", "1,000,5", [1])),
         *(job_text(lab, index=1.6) for lab in (None, 442, "alba", "Unlicensed")),
+        *(job_text(index=index, sph="0,5") for index in ("NaN", "Infinity", "thin")),
+        *(job_text(index=1.6) + trailing for trailing in (good, " x", "]", ",1")),
         *(None, "[]", "[null]", "42"),
     ]
     assert recovered(payloads) == []

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from lensmill.models import forecast, index_choice, lab_segments, stock_centres, unusual_jobs
 from lensmill.operators.counts import keyed_jobs
-from lensmill.sources.tables import read_table
+from lensmill.operators.messages import accepted, decode_jobs, job_json
+from lensmill.sources.tables import read_table, table_path
 from tests.support import NOON_MS, frame, master_job, rows_of
 
 HOUR_MS = 3_600_000
@@ -79,7 +80,7 @@ def test_labs_with_equal_profiles_share_a_segment(spark, tmp_path):
     jobs += [master_job("Small")] * 19
     profiles = lab_segments.lab_profiles(frame(spark, "master_jobs", jobs))
     labs = rows_of(lab_segments.publish_segments(profiles, str(tmp_path)).read())
-    assert labs == [*((lab, 20, 1, 0.0) for lab in "ABCD"), ("E", 20, 4, 0.0)]
+    assert labs == [*((lab, 20, 1, 0.0) for lab in "ABCD"), ("E", 20, 2, 0.0)]
 
 
 def test_index_choice_beats_the_commonest_index_per_power_on_the_newest_runs(spark, generated_dir):
@@ -160,6 +161,20 @@ def test_entry_errors_score_above_held_out_jobs(spark, generated_dir, tmp_path):
         assert scores.score.mean() > model.score(keyed_jobs(clear_cut)).toPandas().score.mean() + 2
 
 
+def test_the_query_flags_most_entry_errors_and_few_good_jobs(spark, generated_dir, tmp_path):
+    records = read_table(spark, generated_dir, "job_messages")
+    jobs = accepted(decode_jobs(records))
+    # Made-up slips, on a partition of their own: the sphere has lost its decimal point.
+    slip = F.col("prescription").withField("sph", F.col("prescription.sph") * 100)
+    spoilt = jobs.where("abs(prescription.sph) >= 1").withColumns({"prescription": slip, "partition_id": F.lit(-1)})
+    both = jobs.unionByName(spoilt).withColumn("payload", job_json()).select(*records.columns)
+    both.write.parquet(table_path(str(tmp_path), "job_messages"))
+    (tmp_path / "master_jobs.parquet").symlink_to(table_path(generated_dir, "master_jobs"))
+    scores = unusual_jobs.unusual_prescription_scores(spark, str(tmp_path)).toPandas()
+    flagged = scores.groupby(scores.partition_id < 0).is_unusual.mean()
+    assert flagged[True] > 0.85 and flagged[False] < 0.03
+
+
 def test_what_is_usual_for_one_lab_is_unusual_for_another(spark, tmp_path):
     random = Random(8)
     strong, mild = master_job("Strong", "1.74", -12.0), master_job("Mild", "1.5", -0.5)

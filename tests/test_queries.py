@@ -4,17 +4,57 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from unittest import mock
 
 import pytest
 
 from lensmill.catalog import QUERIES, stores_output
 from lensmill.expected_sql import expected_sql
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan
+from tests.awkward_tables import awkward_tables
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, write_table
 
 # These would send rows through Python or pair every row with every other.
 FORBIDDEN_OPERATORS = ("Python", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
+# These judge each record once, by the history or the register as it stands when the record arrives.
+SETTLED_TABLES = {
+    "rejected_jobs_recovery": "labs",
+    "stream_view_lookup": "master_jobs",
+    "unusual_prescription_scores": "master_jobs",
+    "view_upsert_increment": "master_jobs",
+}
+
+
+def assert_allowed(rows) -> None:
+    plan = physical_plan(rows)
+    assert [operator for operator in FORBIDDEN_OPERATORS if operator in plan] == []
+
+
+@contextmanager
+def checking_writes(spark):
+    """Make every write, of a table or a stream, fail if its plan has a forbidden operator."""
+    frame_class = type(spark.range(0))
+
+    def checked(writer: property) -> property:
+        return property(lambda rows: assert_allowed(rows) or writer.fget(rows))
+
+    writers = {name: checked(getattr(frame_class, name)) for name in ("write", "writeStream")}
+    with mock.patch.multiple(frame_class, **writers):
+        yield
+
+
+def comes_first(table: str, number: int, row: tuple) -> bool:
+    """The rows that come later hold a new file in old folders, earlier-named runs, and more of a known run."""
+    if table == "landing_lines":
+        return row[0] != "20240409_124801" and row[1] != "part-00001"
+    if table == "master_jobs":
+        return row[-1] > "20240409" or (row[-1] == "20240408_060000" and number % 2 == 0)
+    if table in ("raw_messages", "job_messages"):
+        return row[-1].hour < 14 and number % 3 > 0
+    return number % 2 == 0
+
+
 @contextmanager
 def run_ahead(request, test, run):
     """Start ``run`` for every query that ``test`` was selected for. Each uses few cores, so they overlap."""
@@ -31,39 +71,57 @@ def data_dir(request) -> str:
 
 
 @pytest.fixture(scope="module")
-def plans_and_results(request, spark, data_dir):
+def results(request, spark, data_dir):
     def run(name: str):
         result = QUERIES[name](spark, data_dir)
-        return physical_plan(result), result.toArrow()
+        assert_allowed(result)
+        return result.toArrow()
 
-    with run_ahead(request, test_query, run) as outcomes:
+    with checking_writes(spark), run_ahead(request, test_query, run) as outcomes:
         yield outcomes
 
 
 @pytest.fixture(scope="module")
-def results_of_two_runs(request, spark, awkward_dir, tmp_path_factory):
-    outputs = tmp_path_factory.mktemp("outputs")
+def results_of_reruns(request, spark, tmp_path_factory):
+    """The results of a run on tables that have grown since the last, and of one more run."""
+    root, tables = tmp_path_factory.mktemp("reruns"), awkward_tables()
 
     def run(name: str):
-        results = [QUERIES[name](spark, awkward_dir, str(outputs / name)).toArrow() for _ in range(2)]
-        assert (outputs / name).is_dir()
-        return results
-
-    with run_ahead(request, test_running_again_in_the_same_folder_changes_nothing, run) as outcomes:
+        folder, found = root / name, []
+        folder.mkdir()
+        for first in (True, False, None):
+            for table, rows in tables.items() if first is not None else ():
+                is_settled = SETTLED_TABLES.get(name) == table
+                chosen = [row for n, row in enumerate(rows) if (is_settled or comes_first(table, n, row)) == first]
+                write_table(folder, table, chosen)
+            found.append(QUERIES[name](spark, str(folder), str(folder / "output")).toArrow())
+        assert (folder / "output").is_dir()
+        return found[1:]
+
+    with run_ahead(request, test_running_again_in_the_same_folder_equals_a_fresh_run, run) as outcomes:
         yield outcomes
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query(plans_and_results, data_dir, name):
-    plan, result = plans_and_results[name].result()
-    assert [operator for operator in FORBIDDEN_OPERATORS if operator in plan] == []
+def test_query(results, data_dir, name):
+    result = results[name].result()
     if name in expected_sql():
         assert_matches_sql(result, name, data_dir)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if stores_output(name)])
-def test_running_again_in_the_same_folder_changes_nothing(results_of_two_runs, name):
-    assert_same_rows(*results_of_two_runs[name].result())
+def test_running_again_in_the_same_folder_equals_a_fresh_run(spark, awkward_dir, results_of_reruns, name):
+    grown, repeated = results_of_reruns[name].result()
+    assert_same_rows(repeated, grown)
+    if name in expected_sql():
+        assert_matches_sql(grown, name, awkward_dir)
+    else:
+        assert_same_rows(grown, QUERIES[name](spark, awkward_dir).toArrow())
+
+
+def test_a_forbidden_operator_in_a_write_is_noticed(spark):
+    with checking_writes(spark), pytest.raises(AssertionError):
+        spark.range(2).crossJoin(spark.range(2)).write.format("noop").mode("append").save()
 
 
 def test_every_statement_belongs_to_a_query():

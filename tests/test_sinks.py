@@ -9,6 +9,7 @@ from lensmill.operators.counts import sum_by
 from lensmill.sinks.batches import BatchLog, UpsertTable
 from lensmill.sinks.folders import Layout, Location, drafting
 from lensmill.sinks.published import PublishedTable
+from lensmill.sinks.sliced import SlicedTable
 from tests.support import CRASH, frame, rows_of
 
 SCHEMA = "lab string, count bigint"
@@ -93,3 +94,22 @@ def test_upserts_stay_exact_through_folds_repeats_and_a_restart(spark, tmp_path)
         assert rows_of(table.read()) == [("Alba", 5 * (batch_id + 1)), *inserted]
     assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"batches=0-7", "batches=8-8"}
     assert "batches=4-4" not in visible(tmp_path) and "batches=0-0" in visible(tmp_path)
+
+
+def test_no_fold_is_wider_than_the_levels_allow(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, lambda rows: rows, fan_in=2, levels=1)
+    for batch_id in range(4):
+        table.upsert(frame(spark, SCHEMA, [("Alba", batch_id)]), batch_id)
+    assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"batches=0-1", "batches=2-3"}
+
+
+def test_a_sliced_table_replaces_only_slices_with_rows_and_frees_only_its_own(spark, tmp_path):
+    SlicedTable(spark, str(tmp_path), SCHEMA).replace(frame(spark, SCHEMA, [("a%20", 0), ("b", 0)]), F.col("lab"), {})
+    table = SlicedTable(spark, str(tmp_path), SCHEMA)
+    table.replace(frame(spark, SCHEMA, [("b", 1), ("c", 1), ("d", 1)]), F.col("lab"), {})
+    for count in range(2, 7):
+        table.replace(frame(spark, SCHEMA, [("b", count)]), F.col("lab"), {"last": count}, dropped=["d"])
+    assert rows_of(table.read()) == [("a%20", 0), ("b", 6), ("c", 1)] and table.contents().about == {"last": 6}
+    assert rows_of(table.read(["c", "unknown"])) == [("c", 1)]
+    assert visible(tmp_path) == [f"edition={number}" for number in (1, 2, 5, 6, 7)]
+    assert (len(visible(tmp_path / "edition=1")), visible(tmp_path / "edition=2")) == (2, ["slice=c"])

@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+import shutil
 from types import SimpleNamespace
 from unittest import mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from lensmill.schemas import TOPIC_RECORD
 from lensmill.session import SHARED_FOLDER_SETTING, shared_folder, work_folder
 from lensmill.sources.landing import LandingZone
 from lensmill.sources.master import MasterData
-from lensmill.sources.topics import FolderTopic, from_kafka_rows, open_topic, to_kafka_rows
+from lensmill.sources.topics import FolderTopic, drop_republished, from_kafka_rows, open_topic, to_kafka_rows
+from lensmill.streaming.enrichment import Enrichment
 from lensmill.streaming.inspection import RecordDump
-from tests.support import CRASH, at, frame, master_job, record, rows_of, survive_crashes
+from tests.support import at, frame, master_job, raw_text, record, rows_of, survive_crashes
 
 LINES = "dir_name string, line_text string"
+EITHER_LANDING = pytest.mark.parametrize("land", [LandingZone.land, LandingZone.land_together])
+
+
+def lines_of(zone: LandingZone) -> list[tuple]:
+    return rows_of(zone.read().select("dir_name", "file_name", "line_text"))
 
 
 def test_work_folders_lie_in_the_folder_that_the_session_names(spark):
@@ -45,12 +54,38 @@ def test_kafka_rows_become_topic_records_and_back(spark):
     records = from_kafka_rows(frame(spark, schema, [(b"Alba", "é".encode(), "jobs", 3, 2**40, at(0))]))
     expected = frame(spark, TOPIC_RECORD, [record(2**40, "é", partition=3, key="Alba")])
     assert (records.dtypes, rows_of(records)) == (expected.dtypes, rows_of(expected))
-    assert to_kafka_rows(records).first().asDict() == {"key": "Alba", "value": "é"}
+    assert to_kafka_rows(records, "stream").drop("headers").first().asDict() == {"key": "Alba", "value": "é"}
+
+
+def test_a_relayed_kafka_topic_is_read_from_its_start_and_without_repeated_batches(spark, tmp_path):
+    options = open_topic(spark, "kafka://one:9092/jobs", is_relayed=True).read_options()
+    assert (options["startingOffsets"], options["includeHeaders"]) == ("earliest", "true")
+
+    resent = frame(spark, TOPIC_RECORD, [record(1, "job"), record(2, "job")])
+    dump = RecordDump(spark, f"{tmp_path}/dump")
+    for partition, (stream_id, total) in enumerate([("first", 2), ("first", 2), ("second", 4)]):
+        place = {"topic": F.lit("jobs"), "partition": F.lit(partition), "offset": F.monotonically_increasing_id()}
+        rows = to_kafka_rows(resent, stream_id).withColumns({**place, "timestamp": F.lit(at(partition))})
+        rows.write.parquet(f"{tmp_path}/broker", mode="append")
+        stream = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/broker")
+        dump.drain(from_kafka_rows(drop_republished(stream)))
+        assert dump.records.read().count() == total
+
+
+def test_a_second_stream_adds_to_a_topic_and_one_without_its_checkpoint_is_refused(spark, tmp_path):
+    raw, jobs = FolderTopic(spark, f"{tmp_path}/raw"), FolderTopic(spark, f"{tmp_path}/jobs")
+    raw.publish(frame(spark, TOPIC_RECORD, [record(1, raw_text())]), "sender", 0)
+    for name in ("first", "second"):
+        Enrichment(spark, f"{tmp_path}/{name}", jobs).drain(raw.stream())
+    assert jobs.read().count() == 2
+    shutil.rmtree(tmp_path / "first" / "checkpoint")
+    with pytest.raises(StreamingQueryException, match="new checkpoint"):
+        Enrichment(spark, f"{tmp_path}/first", jobs).drain(raw.stream())
 
 
 def test_readers_of_a_folder_topic_never_see_an_unfinished_write(spark, tmp_path):
     topic = FolderTopic(spark, f"{tmp_path}/topic")
-    topic.publish(frame(spark, TOPIC_RECORD, [record(1, "published")]), batch_id=0)
+    topic.publish(frame(spark, TOPIC_RECORD, [record(1, "published")]), "sender", 0)
     frame(spark, TOPIC_RECORD, [record(2, "unfinished")]).write.parquet(f"{tmp_path}/topic/_drafts/left")
     dump = RecordDump(spark, f"{tmp_path}/dump")
     dump.drain(topic.stream())
@@ -64,49 +99,56 @@ def test_a_landing_zone_reads_every_data_file_and_no_other(spark, tmp_path):
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_text("line\n")
     files = [("a", "part-0"), ("a", "part-1"), ("b c", "p+1"), ("b c", "pieces")]
-    assert rows_of(LandingZone(spark, str(root)).read()) == [(*file, "line") for file in files]
+    assert lines_of(LandingZone(spark, str(root))) == [(*file, "line") for file in files]
 
 
-def test_a_repeated_micro_batch_lands_nothing_even_after_its_files_were_cleared(spark, tmp_path):
+@EITHER_LANDING
+def test_a_repeated_micro_batch_lands_nothing_even_after_its_files_were_cleared(spark, tmp_path, land):
     zone = LandingZone(spark, str(tmp_path))
-    zone.land(frame(spark, LINES, [("first", "job")]), batch_id=0)
-    zone.clear(rows_of(zone.read().select("dir_name", "file_name")))
-    assert not (tmp_path / "first").exists()
-    LandingZone(spark, str(tmp_path)).land(frame(spark, LINES, [("again", "job")]), batch_id=0)
+    land(zone, frame(spark, LINES, [("first", "job")]), "stream", 0)
+    with zone.clearing():
+        assert [(folder, line) for folder, _, line in lines_of(zone)] == [("first", "job")]
+    assert list(tmp_path.glob("[!_.]*")) == []
+    land(LandingZone(spark, str(tmp_path)), frame(spark, LINES, [("again", "job")]), "stream", 0)
     assert zone.data_files() == []
 
 
-def test_a_stream_that_lost_its_checkpoint_is_refused(spark, tmp_path):
+@EITHER_LANDING
+@pytest.mark.parametrize("last_batch", [0, 7])
+def test_a_stream_that_lost_its_checkpoint_is_refused(spark, tmp_path, land, last_batch):
     lines = frame(spark, LINES, [("first", "job")])
-    LandingZone(spark, str(tmp_path)).land(lines, batch_id=7)
+    land(LandingZone(spark, str(tmp_path)), lines, "old", last_batch)
     with pytest.raises(RuntimeError, match="new checkpoint"):
-        LandingZone(spark, str(tmp_path)).land(lines, batch_id=0)
+        land(LandingZone(spark, str(tmp_path)), lines, "new", 0)
 
 
 def test_a_long_file_is_restored_in_pieces_and_read_as_one(spark, tmp_path):
-    lines = [("a", "part-0", number, f"line {number}") for number in range(1, 41)] + [("a", "part-1", 1, "")]
+    lines = [("a", "part-0", number, f"\ufeffline {number}") for number in range(1, 41)] + [("a", "part-1", 1, "")]
     zone = LandingZone(spark, str(tmp_path))
     with mock.patch("lensmill.sources.landing.LINES_PER_PIECE", 4):
         zone.restore(frame(spark, "landing_lines", lines))
-    assert (tmp_path / "a" / "part-0").is_dir() and (tmp_path / "a" / "part-1").is_file()
-    assert rows_of(zone.read()) == sorted((folder, name, text) for folder, name, _, text in lines)
+    assert len(zone.data_files()) == 11
+    assert lines_of(zone) == sorted((folder, name, text) for folder, name, _, text in lines)
 
 
 def test_clearing_spares_files_that_were_not_taken_in_or_not_written_here(spark, tmp_path):
-    zone = LandingZone(spark, str(tmp_path))
-    lines = [("a", name, 1, "job") for name in ("part-0", "part-1", "other")]
-    zone.restore(frame(spark, "landing_lines", lines))
+    zone, lines = LandingZone(spark, str(tmp_path)), frame(spark, LINES, [("a", "job")])
+    zone.land(lines, "stream", 0)
     (tmp_path / "a" / "part-foreign").write_text("job\n")
-    zone.clear([("a", "part-0"), ("a", "part-foreign"), ("..", "a")])
-    assert sorted(path.name for path in (tmp_path / "a").glob("[!.]*")) == ["other", "part-1", "part-foreign"]
-
-
-def test_an_interrupted_restore_is_finished_and_doubles_nothing(spark, tmp_path):
-    lines = frame(spark, "landing_lines", [(folder, "part-0", 1, "job") for folder in "abc"])
-    with mock.patch.object(LandingZone, "_deliver", side_effect=OSError(CRASH)), pytest.raises(OSError):
-        LandingZone(spark, str(tmp_path)).restore(lines)
-    assert survive_crashes(lambda: LandingZone(spark, str(tmp_path)).restore(lines)) == 2
-    assert rows_of(LandingZone(spark, str(tmp_path)).read()) == rows_of(lines.drop("line_no"))
+    with pytest.raises(OSError), zone.clearing():
+        raise OSError("made-up failure of the intake")
+    assert len(zone.data_files()) == 2
+    with zone.clearing():
+        zone.land(lines, "stream", 1)
+    assert [name for _, name, _ in lines_of(zone)] == ["part-000001", "part-foreign"]
+
+
+def test_restoring_goes_on_after_a_stop_and_adds_only_new_files(spark, tmp_path):
+    files = [(folder, name, 1, "job") for name in ("part-0", "part-1") for folder in "cab"]
+    for known in (2, 6):
+        lines = frame(spark, "landing_lines", files[:known])
+        assert survive_crashes(lambda: LandingZone(spark, str(tmp_path)).restore(lines)) == 1
+        assert lines_of(LandingZone(spark, str(tmp_path))) == rows_of(lines.drop("line_no"))
 
 
 def test_the_master_data_takes_each_origin_once(spark, tmp_path):

@@ -23,8 +23,9 @@ from lensmill.streaming.inspection import RecordDump, StreamPreview
 from lensmill.streaming.interval_landing import IntervalLanding, describe_folders
 from lensmill.streaming.intervals import IndexChangeLog, IntervalPowerCounts, LiveLeaderboards
 from lensmill.streaming.layers import Layers
+from lensmill.streaming.live_dashboard import LiveDashboard
 from lensmill.streaming.monitoring import ClosingBuckets, ProductionTotals, RawMonitoring
-from lensmill.streaming.posts import PostedPoints
+from lensmill.streaming.posts import PointSeries, PostedPoints, SeriesTotals
 from lensmill.streaming.products import ProductCounts
 from lensmill.streaming.resends import ResendFilter
 from lensmill.streaming.sessions import LabSessions
@@ -52,7 +53,8 @@ def after_crashes(spark, tmp_path):
     ("query", "table", "job_class", "result"),
     [
         ("interval_power_counts", "job_messages", IntervalPowerCounts, IntervalPowerCounts.ranked),
-        ("running_index_counts", "job_messages", IndexChangeLog, IndexChangeLog.publish),
+        ("running_index_counts", "job_messages", IndexChangeLog, lambda job: job.log.read()),
+        ("live_dashboard_stream", "raw_messages", LiveDashboard, lambda job: job.history.read()),
         ("leaderboard_score_upsert", "job_messages", LiveLeaderboards, LiveLeaderboards.boards),
         ("speed_views_alternating", "job_messages", AlternatingViews, AlternatingViews.read),
         ("stream_preview", "job_messages", StreamPreview, StreamPreview.read),
@@ -112,10 +114,12 @@ def test_delivery_audit(awkward_dir, file_by_file, after_crashes):
     assert_matches_sql(job.read(), "etl_delivery_audit", awkward_dir)
 
 
-def test_posted_points(spark, awkward_dir, file_by_file, after_crashes):
-    job = after_crashes(PostedPoints, file_by_file("point_posts"))
-    series = job.publish(read_table(spark, awkward_dir, "production_points"))
-    assert_matches_sql(series, "point_posts_upsert", awkward_dir)
+def test_posted_points(spark, awkward_dir, tmp_path, file_by_file, after_crashes):
+    series, totals = PointSeries(spark, f"{tmp_path}/series"), SeriesTotals(spark, f"{tmp_path}/totals")
+    series.merge_log(read_table(spark, awkward_dir, "production_points"))
+    after_crashes(lambda *where: PostedPoints(*where, series, totals), file_by_file("point_posts"))
+    assert_matches_sql(series.read(), "point_posts_upsert", awkward_dir)
+    assert_matches_sql(totals.days.read(), "posts_to_dashboard_run", awkward_dir)
 
 
 def test_resends_are_recognised_across_restarts(spark, awkward_dir, file_by_file, after_crashes):

@@ -14,13 +14,14 @@ from lensmill.sources.landing import LandingZone
 from lensmill.sources.tables import stream_table
 from lensmill.streaming.alternating import AlternatingViews
 from lensmill.streaming.interval_landing import IntervalLanding, describe_folders
-from lensmill.streaming.intervals import LiveLeaderboards
+from lensmill.streaming.intervals import IndexChangeLog, LiveLeaderboards
+from lensmill.streaming.live_dashboard import PIE, LiveDashboard
 from lensmill.streaming.lookup import BatchViewLookup
 from lensmill.streaming.monitoring import ProductionTotals
-from lensmill.streaming.posts import PostedPoints
+from lensmill.streaming.posts import PointSeries, PostedPoints, SeriesTotals
 from lensmill.streaming.resends import ResendFilter
 from lensmill.streaming.sessions import LabSessions
-from tests.support import NOON_MS, NOON_NS, at, frame, job_text, point, record, rows_of, write_table
+from tests.support import NOON_MS, NOON_NS, at, frame, job_text, point, raw_text, record, rows_of, write_table
 
 MINUTE_MS = 60_000
 MINUTE_NS = MINUTE_MS * 10**6
@@ -73,13 +74,13 @@ def test_a_table_may_keep_a_column_in_its_folder_names(spark, tmp_path):
     assert rows_of(job.read().select("lab", "production")) == [("007", 1), ("Alba", 1)]
 
 
-def test_a_busy_interval_is_landed_by_several_tasks_and_a_quiet_one_by_one(wide_spark, tmp_path):
+def test_a_busy_interval_is_landed_by_several_tasks_and_a_quiet_one_by_one(cluster_spark, tmp_path):
     flood = [record(offset, job_text()) for offset in range(200)]
     write_table(tmp_path, "job_messages", flood + [record(200 + more, job_text(), 120) for more in range(10)])
-    landing = LandingZone(wide_spark, f"{tmp_path}/landing")
+    landing = LandingZone(cluster_spark, f"{tmp_path}/landing")
     with mock.patch("lensmill.streaming.interval_landing.LINES_PER_PIECE", 10):
-        job = IntervalLanding(wide_spark, f"{tmp_path}/job", landing)
-        job.drain(stream_table(wide_spark, str(tmp_path), "job_messages"))
+        job = IntervalLanding(cluster_spark, f"{tmp_path}/job", landing)
+        job.drain(stream_table(cluster_spark, str(tmp_path), "job_messages"))
     busy, quiet = "20240409_120200", "20240409_120400"
     assert rows_of(describe_folders(landing)) == [(busy, 200, 1), (quiet, 10, 1)]
     files = Counter(path.split("/")[-2] for path in landing.data_files())
@@ -121,11 +122,11 @@ def test_lookups_follow_a_newly_published_batch_view(spark, tmp_path, feed):
 
 def test_posts_may_come_again_and_out_of_order(spark, tmp_path, feed):
     job = PostedPoints(spark, f"{tmp_path}/job")
-    stored = frame(spark, "production_points", [point(amount=9), point("Bo")])
+    job.series.merge_log(frame(spark, "production_points", [point(amount=9), point("Bo")]))
     for post_id, amount in [(2, 5), (2, 5), (1, 7)]:
         body = f'total_production,lab_id="Alba",index="1.6" value={amount} {NOON_NS}\nnot a point'
         feed(job, "point_posts", [(post_id, at(-60), body)])
-        assert rows_of(job.publish(stored).select("lab_id", "amount")) == [("Alba", 5), ("Bo", 1)]
+        assert rows_of(job.series.read().select("lab_id", "amount")) == [("Alba", 5), ("Bo", 1)]
     assert rows_of(job.bad_lines().select("post_id", "line")) == [(1, "not a point"), (2, "not a point")]
 
 
@@ -137,3 +138,40 @@ def test_the_resend_filter_keeps_digests_and_not_payloads_as_state(spark, tmp_pa
     assert rows_of(job.counts()) == [("1.6", "Alba", 1, 2)]
     (state,) = spark.read.format("statestore").load(f"{tmp_path}/job/checkpoint").collect()
     assert ([len(part) for part in state.key], state.value) == ([32], (3,))
+
+
+def test_a_post_lowers_its_total_and_rewrites_only_its_own_day(spark, tmp_path, feed):
+    series, totals = PointSeries(spark, f"{tmp_path}/series"), SeriesTotals(spark, f"{tmp_path}/totals")
+    log = frame(spark, "production_points", [point(amount=9), point(ts_ns=NOON_NS - 1440 * MINUTE_NS)])
+    series.merge_log(log)
+    totals.refresh(series)
+    before = {*series.read().inputFiles(), *totals.days.read().inputFiles()}
+    body = f'total_production,lab_id="Alba",index="1.6" value=2 {NOON_NS}'
+    feed(PostedPoints(spark, f"{tmp_path}/job", series, totals), "point_posts", [(1, at(0), body)])
+    series.merge_log(log)
+    assert [row[2:] for row in rows_of(totals.days.read())] == [(1, 1, 0), (1, 2, -7)]
+    after = {*series.read().inputFiles(), *totals.days.read().inputFiles()}
+    assert len(before) == 4 and len(before & after) == 2
+
+
+def test_a_late_record_rewrites_the_change_log_from_its_hour_on(spark, tmp_path, feed):
+    job = IndexChangeLog(spark, f"{tmp_path}/job")
+    feed(job, "job_messages", [record(hour, job_text(), hour * 3600) for hour in range(3)])
+    first_hour, *later_hours = sorted(job.log.read().inputFiles())
+    feed(job, "job_messages", [record(9, job_text(), 3600)])
+    assert [row[3:] for row in rows_of(job.log.read())] == [(1, 1, True), (2, 3, False), (1, 4, False)]
+    assert set(job.log.read().inputFiles()) & {first_hour, *later_hours} == {first_hour}
+
+
+def test_a_refresh_shows_what_arrived_before_it_and_was_made_in_its_two_hours(spark, tmp_path, feed):
+    job = LiveDashboard(spark, f"{tmp_path}/job")
+    nearly_gone, ahead = raw_text("Bo", NOON_MS - 119 * MINUTE_MS), raw_text("Cis", NOON_MS + 2 * MINUTE_MS)
+    payloads = [*[raw_text()] * 20, nearly_gone, ahead]
+    feed(job, "raw_messages", [record(*numbered) for numbered in enumerate(payloads)])
+    assert rows_of(job.figures.read(PIE)) == [("Alba", False, 20, 20 / 21, 1), ("Others", True, 1, 1 / 21, 2)]
+    assert [row[2] for row in rows_of(job.figures.read().where("lab = 'Bo'"))] == [1] + [None] * 12
+
+    feed(job, "raw_messages", [record(99, "only moves the clock", 60)])
+    shown = [((us // 1000 - NOON_MS) // MINUTE_MS, lab, jobs) for us, lab, jobs, *_ in rows_of(job.history.read())]
+    assert shown == [(1, "Alba", 20), (1, "Bo", 1), (2, "Alba", 20), (2, "Cis", 1)]
+    assert job.quarantine.read().count() == 1
