@@ -30,6 +30,7 @@ from lensmill.llm.corpus import ids_and_texts, one_row_per_id
 from lensmill.llm.minhash import ShingleSets, Similarity, join_block
 from lensmill.llm.scratch import Store, scratch_tables, stored
 from lensmill.llm.tasks import Batches, map_batches, map_slices
+from lensmill.operators.lookups import as_lookup
 
 BLOCK_BYTES = 4 * 2**20
 
@@ -102,6 +103,8 @@ def _roots(
     members: DataFrame, texts: DataFrame, similarity: Similarity, block_bytes: int, store: Store
 ) -> DataFrame:
     """The connected components of all links between documents that share a home."""
+    # Most documents have no home, and their texts needn't move.
+    texts = store(texts.join(as_lookup(store(members.select("doc_id").distinct())), "doc_id", "left_semi"))
 
     def links(tiles: DataFrame) -> DataFrame:
         rows = tiles.join(texts, "doc_id").select("tile", "side", "doc_id", "root", "text")
