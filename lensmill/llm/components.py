@@ -18,7 +18,7 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """
     links = store(_downwards(links, F.col("node"), F.col("root")))
     while not _are_stars(links):
-        parents = links.groupBy("node").agg(F.min("root").alias("parent"))
+        parents = store(links.groupBy("node").agg(F.min("root").alias("parent")))
         above = parents.select(F.col("node").alias("root"), F.col("parent").alias("above"))
         lifted = links.join(parents, "node").join(above, "root", "left")
         lower = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))

@@ -65,7 +65,7 @@ def _groups(texts: DataFrame, similarity: Similarity, block_bytes: int) -> DataF
         signed = store(map_slices(texts, partial(_sign, similarity), _SIGNED))
         first = [F.min("doc_id").alias("doc_id"), *(F.min_by(x, "doc_id").alias(x) for x in ("bytes", "signature"))]
         distinct = store(signed.where("n_shingles > 0").groupBy("digest").agg(*first))
-        roots = _roots(store(_homes(distinct, similarity)), texts, similarity, block_bytes, store)
+        roots = _roots(_homes(distinct, similarity, store), texts, similarity, block_bytes, store)
         nodes = distinct.select("digest", F.col("doc_id").alias("node"))
         of_set = nodes.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
         component = F.coalesce("root", "doc_id").alias("component_id")
@@ -86,17 +86,17 @@ def _sign(similarity: Similarity, docs: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(columns)
 
 
-def _homes(distinct: DataFrame, similarity: Similarity) -> DataFrame:
+def _homes(distinct: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """A row for each document and ``home``: the first document of a list that is in its prefix."""
     values = distinct.select("doc_id", F.posexplode("signature"))
     postings = values.select("doc_id", F.xxhash64("pos", "col").alias("list_id"))
     lists = postings.groupBy("list_id").agg(F.count("*").alias("length"), F.min("doc_id").alias("home"))
     by_length = F.sort_array(F.collect_list(F.struct("length", "list_id", "home"))).alias("lists")
-    shared = postings.join(lists.where("length > 1"), "list_id").groupBy("doc_id").agg(by_length)
+    shared = postings.join(store(lists.where("length > 1")), "list_id").groupBy("doc_id").agg(by_length)
     # A document's lists of length 1 come first in its prefix, which leaves this many places for shared ones.
     places = F.size("lists") - similarity.min_matches + 1
     homes = F.explode(F.array_distinct(F.slice(F.col("lists.home"), 1, F.greatest(places, F.lit(0)))))
-    return shared.join(distinct, "doc_id").select("doc_id", "bytes", homes.alias("home"))
+    return store(shared.join(distinct, "doc_id").select("doc_id", "bytes", homes.alias("home")))
 
 
 def _roots(
@@ -112,7 +112,7 @@ def _roots(
         return map_batches(rows, partial(_link_tiles, similarity, block_bytes), "node bigint, root bigint")
 
     sizes = members.groupBy("home").agg(F.ceil(F.sum("bytes") / block_bytes).alias("blocks"))
-    members = store(members.join(sizes, "home"))
+    members = store(members.join(store(sizes), "home"))
     cuts = members.select("*", F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2)))).alias("cut"))
     tile = F.xxhash64("home", "cut", _block("blocks", "cut")).alias("tile")
     tiles = cuts.select(tile, F.lit(0).alias("side"), "doc_id", F.col("doc_id").alias("root"))
@@ -120,13 +120,14 @@ def _roots(
     crowded = members.where("blocks > 1")
     if crowded.isEmpty():
         return roots
-    return connected_components(links(_remaining_tiles(crowded, roots, block_bytes)).unionByName(roots), store)
+    further = links(_remaining_tiles(crowded, roots, block_bytes, store))
+    return connected_components(further.unionByName(roots), store)
 
 
-def _remaining_tiles(members: DataFrame, roots: DataFrame, block_bytes: int) -> DataFrame:
+def _remaining_tiles(members: DataFrame, roots: DataFrame, block_bytes: int, store: Store) -> DataFrame:
     """Pair each block of a home's documents outside its largest class, the crowd, with each of its blocks."""
     members = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    members = members.withColumn("root", F.coalesce("root", "doc_id"))
+    members = store(members.withColumn("root", F.coalesce("root", "doc_id")))
     classes = members.groupBy("home", "root").agg(F.sum("bytes").alias("bytes"))
     homes = classes.groupBy("home").agg(
         F.max(F.struct("bytes", "root"))["root"].alias("crowd"),
@@ -137,7 +138,7 @@ def _remaining_tiles(members: DataFrame, roots: DataFrame, block_bytes: int) ->
     in_crowd, outside = F.col("root") == F.col("crowd"), F.col("outside")
     block = F.when(in_crowd, outside + _block("inside")).otherwise(_block("outside"))
     partners = F.sequence(F.lit(0), F.when(in_crowd, outside).otherwise(outside + F.col("inside")) - 1)
-    placed = members.join(homes.where(outside > 0), "home")
+    placed = members.join(store(homes.where(outside > 0)), "home")
     placed = placed.select("home", "doc_id", "root", block.alias("block"), F.explode(partners).alias("partner"))
     tile = F.xxhash64("home", F.least("block", "partner"), F.greatest("block", "partner")).alias("tile")
     side = F.signum(F.col("block") - F.col("partner")).cast("int").alias("side")

@@ -1,4 +1,8 @@
-"""Intermediate tables in the shared folder. They cut the lineage and outlive executors."""
+"""Intermediate tables in the shared folder. They cut the lineage and outlive executors.
+
+An aggregate is also stored before it is joined back to its rows. Otherwise the join would run in the
+aggregate's own stage, where adaptive execution can't split a hot key.
+"""
 
 from __future__ import annotations
 
