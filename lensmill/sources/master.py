@@ -84,7 +84,8 @@ class MasterData:
         sizes = {name: [history_rows[name], day_runs[name]] for name in history_rows | day_runs}
         known = before.about["days"] if before.edition and before.about["history"] == self._history else {}
         changed = {name for name in sizes.keys() | before.slices.keys() if sizes.get(name, 0) != known.get(name)}
-        if changed or not known:
+        about = {"history": self._history, "runs": len(runs), "last_run": max(runs, default=""), "days": sizes}
+        if about != before.about:
             appended = self._read_runs([run for run in runs if run[:_DAY_LENGTH] in changed])
             originals = history.where(day.isin(sorted(changed & history_rows.keys()))).unionByName(appended)
 
@@ -93,7 +94,6 @@ class MasterData:
                 if found != expected:
                     raise CopyMismatch(f"The changed days have {expected} rows but their copy has {found}.")
 
-            about = {"history": self._history, "runs": len(runs), "last_run": max(runs, default=""), "days": sizes}
             self._compacted.replace(originals, day, about, dropped=changed, verify=verify)
         return self._compacted.read().withColumn("run_day", run_day())
 

@@ -119,7 +119,8 @@ def test_removing_all_that_a_cleanup_lists_changes_no_total(spark, tmp_path, lay
         assert path.is_relative_to(tmp_path)
         shutil.rmtree(path) if path.is_dir() else path.unlink()
     restarted.hand_off()
-    assert served(restarted) == [(5, 1)] and cleanup.run().where("is_cleared").isEmpty()
+    cleanup.run()
+    assert served(restarted) == [(5, 1)] and cleanup.removable().isEmpty()
     restarted.run_once(sender.topic.stream())
     assert served(restarted) == [(6, 0)]
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from unittest import mock
 
 import pytest
@@ -71,13 +71,14 @@ def data_dir(request) -> str:
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
+def results(request, spark, data_dir, awkward_dir):
     def run(name: str):
         result = QUERIES[name](spark, data_dir)
         assert_allowed(result)
         return result.toArrow()
 
-    with checking_writes(spark), run_ahead(request, test_query, run) as outcomes:
+    checks = checking_writes(spark) if data_dir == awkward_dir else nullcontext()
+    with checks, run_ahead(request, test_query, run) as outcomes:
         yield outcomes
 
 

@@ -83,7 +83,7 @@ def test_a_busy_interval_is_landed_by_several_tasks_and_a_quiet_one_by_one(clust
         job.drain(stream_table(cluster_spark, str(tmp_path), "job_messages"))
     busy, quiet = "20240409_120200", "20240409_120400"
     assert rows_of(describe_folders(landing)) == [(busy, 200, 1), (quiet, 10, 1)]
-    files = Counter(path.split("/")[-2] for path in landing.data_files())
+    files = Counter(path.split("/")[-3] for path in landing.read().inputFiles())
     assert files[busy] >= 6 and files[quiet] == 1
 
 
