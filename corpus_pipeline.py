@@ -16,7 +16,7 @@ from lensmill.llm.packing import pack_sequences
 from lensmill.llm.quality import train_quality_model
 from lensmill.llm.queries import TOKENIZER, training_labels
 from lensmill.llm.scratch import scratch_tables, stored
-from lensmill.llm.secret_scan import SecretScanner
+from lensmill.llm.secret_scan import PLACEHOLDER, SecretScanner
 from lensmill.llm.tokens import with_token_counts
 
 
@@ -43,9 +43,12 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder, and set ``n_chars`` to the text's length. Every row stays."""
+    """Replace secrets by a placeholder, and bring such a text's ``n_chars`` up to date. Every row stays."""
     redacted = SecretScanner().redact(docs)
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
+    if "n_chars" not in docs.columns:
+        return redacted
+    n_chars = F.when(F.col("text").contains(PLACEHOLDER), F.length("text")).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars)
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ _STEPS_AT_ONCE = 4
 
 @dataclass(frozen=True)
 class Graph:
-    """Layer ``l`` holds the first ``layer_sizes[l]`` vectors, and each is ``degree`` times as small as the last.
+    """The lowest layer holds all vectors, and each higher one the first ``1 / degree`` of the layer below it.
 
     ``links`` has the layers one after the other. A node has ``2 * degree`` slots in the lowest layer and
     ``degree`` in the others, and ``NONE`` in those it doesn't use. Node 0 is the entry point.

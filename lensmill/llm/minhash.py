@@ -115,8 +115,8 @@ def _prefix_collisions(signatures: np.ndarray, min_matches: int) -> Iterator[tup
 
     Rows are posted under their coordinate-value pairs, and all lists are ordered from the shortest. Two rows
     with enough matches must meet in the first ``coordinates - min_matches + 1`` lists of both, their
-    prefixes, so only these lists are merged. Beyond the prefix that ends first, that row has
-    ``min_matches - 1`` lists left and the other no more than lie beyond its last collision.
+    prefixes, so only these lists are merged. An earlier row is skipped if its collisions and all its lists
+    beyond the last of them are too few together.
     """
     rows, coordinates = signatures.shape
     length = coordinates - min_matches + 1

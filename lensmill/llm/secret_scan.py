@@ -13,7 +13,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lensmill.llm.spans import joined_around, let, running, united
+from lensmill.functions.binding import let
+from lensmill.llm.spans import joined_around, running, united
 
 ENTROPY_KIND = "entropy"
 PLACEHOLDER = "<SECRET>"

@@ -35,8 +35,9 @@ def test_a_graph_reaches_its_recall_on_even_and_on_clustered_vectors(spread):
     assert np.mean([np.isin(own, found[:10]) for own, found in zip(exact, graph.search(points, 64))]) > 0.95
     assert [layer.shape for layer in graph.layers()] == [(3_000, 32), (187, 16), (11, 16)]
     for layer in graph.layers():
-        links = [[link for link in row if link != NONE] for row in layer.tolist()]
-        assert all(own and max(own) < len(layer) and len({node, *own}) == len(own) + 1 for node, own in enumerate(links))
+        for node, slots in enumerate(layer):
+            links = slots[slots != NONE]
+            assert links.max() < len(layer) and len({node, *links}) == len(links) + 1
 
 
 def test_results_of_many_shards_and_blocks_are_merged(wide_spark):

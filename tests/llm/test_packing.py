@@ -13,7 +13,6 @@ from lensmill.llm.packing import SEQUENCE_COSTS, best_fit, pack_sequences
 from lensmill.llm.queries import packed_sequences
 from lensmill.llm.tokens import with_token_counts
 from tests.llm.texts import docs_of
-from tests.support import rows_of
 
 COSTS = {4: 5, 8: 9, 16: 20}
 
