@@ -4,32 +4,64 @@ from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from lensmill.llm.arrays import flat_bytes, offsets_of, ranges, row_sums
+from lensmill.llm.arrays import binary_array, flat_bytes, offsets_of, ranges, row_hashes, row_sums
 from lensmill.llm.tasks import per_text
 from lensmill.llm.words import Words
 
-# What the words that a worker remembers may take, counting Python's overhead for each.
-_MEMORY_BYTES = 160 * 2**20
-_BYTES_PER_WORD = 110
-
-_WORDS_PER_CALL = 2_000
+_TEXTS_PER_CALL = 2_000
 
 # A tokenizer that spells this like its words, one by one, is taken to drop white space.
 _PROBE = " It's  4\t2,\r\n\x0bnaïve\x0c 'll "
 
 
+class SpellingCache:
+    """Words and their spellings in about 90 MB, half of what a dictionary would take for as many.
+
+    A word has one slot, by its hash, and is compared with the word found there. Frequent words turn up early,
+    so a slot is never given up and a full cache simply stays as it is.
+    """
+
+    def __init__(self, slot_bits: int = 23, max_bytes: int = 48 * 2**20):
+        self._shift = 64 - slot_bits
+        self._slots = np.zeros(1 << slot_bits, np.int32)
+        # Words and spellings alternate. The first pair, to which free slots point, is empty.
+        self._data, self._offsets, self._size = np.zeros(max_bytes, np.uint8), np.zeros(max_bytes // 8, np.int32), 2
+
+    def spellings(self, words: pa.Array, spell: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The spellings of non-empty words; ``spell`` is asked for those that the cache lacks."""
+        slots = row_hashes(*flat_bytes(words)) >> self._shift
+        entries, known = self._slots[slots], binary_array(self._data, self._offsets[: self._size + 1])
+        is_missing = pc.not_equal(known.take(entries), words)
+        missing = np.flatnonzero(is_missing)
+        found = pc.replace_with_mask(known.take(entries + 1), is_missing, spell(words.take(missing)))
+        new = missing[entries[missing] == 0]
+        self._add(slots[new], pa.concat_arrays([words, found]).take(np.column_stack((new, new + len(words))).ravel()))
+        return found
+
+    def _add(self, slots: np.ndarray, pairs: pa.Array) -> None:
+        data, offsets = flat_bytes(pairs)
+        used, size = self._offsets[self._size], self._size + len(pairs)
+        if len(data) <= len(self._data) - used and size < len(self._offsets):
+            self._data[used : used + len(data)] = data
+            self._offsets[self._size : size + 1] = used + offsets
+            self._slots[slots] = np.arange(self._size, size, 2)
+            self._size = size
+
+
 class TextEncoder:
     """Encodes texts without special tokens, exactly as the tokenizer does.
 
     If the tokenizer drops white space, a word's ids don't depend on its neighbours. Each distinct word is then
-    encoded once and remembered, which is about ten times as fast. Other tokenizers are given whole texts.
+    encoded once and remembered, which is several times as fast. Other tokenizers are given whole texts.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -38,10 +70,9 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, *words = self._spelled([_PROBE.encode(), *_PROBE.encode().split()])
+        whole, *words = self._spelled(pa.array([_PROBE.encode(), *_PROBE.encode().split()])).to_pylist()
         self.by_word = whole == b"".join(words)
-        self._known: dict[bytes, bytes] = {}
-        self._room = _MEMORY_BYTES
+        self._cache = SpellingCache()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ragged array of each text's ids. A null text has none."""
@@ -58,31 +89,21 @@ class TextEncoder:
         """The texts as words or as wholes, and the ragged array of the ids of each distinct one."""
         if self.by_word:
             units = Words.of(texts)
-            spellings = self._remembered(units.vocabulary.to_pylist())
+            spellings = self._cache.spellings(units.vocabulary, self._spelled)
         else:
             units = Words(texts.fill_null("").cast(pa.binary()), np.arange(len(texts)), np.arange(len(texts) + 1))
-            spellings = self._spelled(units.vocabulary.to_pylist())
-        data, offsets = flat_bytes(pa.array(spellings, pa.large_binary()))
+            spellings = self._spelled(units.vocabulary)
+        data, offsets = flat_bytes(spellings)
         return units, data.view(np.uint32), offsets // 4
 
-    def _remembered(self, words: list[bytes]) -> list[bytes]:
-        """Frequent words turn up early, so once the memory is full it simply stays as it is."""
-        spellings = list(map(self._known.get, words))
-        missing = [place for place, spelling in enumerate(spellings) if spelling is None]
-        for place, spelling in zip(missing, self._spelled([words[place] for place in missing])):
-            spellings[place] = spelling
-            if self._room > 0:
-                self._known[words[place]] = spelling
-                self._room -= len(words[place]) + len(spelling) + _BYTES_PER_WORD
-        return spellings
-
-    def _spelled(self, texts: list[bytes]) -> list[bytes]:
+    def _spelled(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids, as the bytes of 32-bit integers."""
         spellings = []
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            some = [text.decode(errors="replace") for text in texts[start : start + _WORDS_PER_CALL]]
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            some = [text.decode(errors="replace") for text in texts[start : start + _TEXTS_PER_CALL].to_pylist()]
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             spellings += [array("I", encoding.ids).tobytes() for encoding in encodings]
-        return spellings
+        return pa.array(spellings, pa.binary())
 
 
 @lru_cache(maxsize=1)

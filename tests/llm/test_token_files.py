@@ -16,7 +16,7 @@ from lensmill.llm.corpus import vocabulary_path
 from lensmill.llm.pfor import BLOCK, PackedInts
 from lensmill.llm.queries import token_file_contents
 from lensmill.llm.token_files import Segment, read_manifest, read_token_files, write_token_files
-from lensmill.llm.tokens import TextEncoder, text_encoder
+from lensmill.llm.tokens import SpellingCache, TextEncoder, text_encoder
 from tests.llm.texts import docs_of, odd_rows, prose
 from tests.support import rows_of
 
@@ -63,6 +63,19 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, tokenizer_
     assert encoder.count(column).tolist() == list(map(len, expected))
 
 
+def test_a_cache_with_shared_slots_and_no_room_stays_exact():
+    cache, asked = SpellingCache(slot_bits=5, max_bytes=400), []
+
+    def doubled(words: pa.Array) -> pa.Array:
+        asked.append(len(words))
+        return pa.array([word * 2 for word in words.to_pylist()], pa.binary())
+
+    for size in (10, 10, 0, 200, 200):
+        words = [b"w%d" % number for number in range(size)]
+        assert cache.spellings(pa.array(words, pa.binary()), doubled).to_pylist() == [word * 2 for word in words]
+    assert asked[0] == 10 and asked[1] < 5 and asked[4] > 150
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     path, text = vocabulary_path("byte_bpe_50k.json"), "two  words\n"
     ids, _ = TextEncoder(path).encode(pa.array([text, None]))
