@@ -37,7 +37,7 @@ BLOCK_BYTES = 4 * 2**20
 # What a document's signature and postings add to its text, when blocks are measured.
 _BYTES_PER_DOCUMENT = 1024
 
-_SIGNED = "doc_id bigint, n_shingles bigint, bytes bigint, digest binary, signature array<bigint>"
+_SIGNED = "doc_id bigint, n_shingles bigint, digest binary, signature array<bigint>"
 
 
 def near_duplicate_groups(
@@ -56,16 +56,19 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The document with the least id of each of the ``near_duplicate_groups``, with its columns unchanged."""
     docs = one_row_per_id(docs)
     groups = _groups(ids_and_texts(docs), similarity, BLOCK_BYTES)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    copies = as_lookup(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
     return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
 
 
 def _groups(texts: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     with scratch_tables(texts.sparkSession, "near-duplicates") as store:
         signed = store(map_slices(texts, partial(_sign, similarity), _SIGNED))
-        first = [F.min("doc_id").alias("doc_id"), *(F.min_by(x, "doc_id").alias(x) for x in ("bytes", "signature"))]
+        first = F.min("doc_id").alias("doc_id"), F.min_by("signature", "doc_id").alias("signature")
         distinct = store(signed.where("n_shingles > 0").groupBy("digest").agg(*first))
-        roots = _roots(_homes(distinct, similarity, store), texts, similarity, block_bytes, store)
+        # Most documents have no home, and their texts needn't move.
+        candidates = texts.join(as_lookup(_homes(distinct, similarity, store)), "doc_id")
+        candidates = store(candidates.withColumn("bytes", F.octet_length("text") + _BYTES_PER_DOCUMENT))
+        roots = _roots(candidates, similarity, block_bytes, store)
         nodes = distinct.select("digest", F.col("doc_id").alias("node"))
         of_set = nodes.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
         component = F.coalesce("root", "doc_id").alias("component_id")
@@ -79,7 +82,6 @@ def _sign(similarity: Similarity, docs: pa.RecordBatch) -> pa.RecordBatch:
     columns = {
         "doc_id": docs["doc_id"],
         "n_shingles": sets.sizes,
-        "bytes": _weights(docs["text"]),
         "digest": binary_array(sets.digests().ravel().view(np.uint8), 16 * rows),
         "signature": list_array(signatures, similarity.coordinates * rows),
     }
@@ -87,7 +89,7 @@ def _sign(similarity: Similarity, docs: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _homes(distinct: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """A row for each document and ``home``: the first document of a list that is in its prefix."""
+    """The documents that have any ``homes``: the first documents of the shared lists in their prefixes."""
     values = distinct.select("doc_id", F.posexplode("signature"))
     postings = values.select("doc_id", F.xxhash64("pos", "col").alias("list_id"))
     lists = postings.groupBy("list_id").agg(F.count("*").alias("length"), F.min("doc_id").alias("home"))
@@ -95,33 +97,28 @@ def _homes(distinct: DataFrame, similarity: Similarity, store: Store) -> DataFra
     shared = postings.join(store(lists.where("length > 1")), "list_id").groupBy("doc_id").agg(by_length)
     # A document's lists of length 1 come first in its prefix, which leaves this many places for shared ones.
     places = F.size("lists") - similarity.min_matches + 1
-    homes = F.explode(F.array_distinct(F.slice(F.col("lists.home"), 1, F.greatest(places, F.lit(0)))))
-    return store(shared.join(distinct, "doc_id").select("doc_id", "bytes", homes.alias("home")))
+    homes = F.array_distinct(F.slice(F.col("lists.home"), 1, places))
+    return store(shared.where(places > 0).select("doc_id", homes.alias("homes")))
 
 
-def _roots(
-    members: DataFrame, texts: DataFrame, similarity: Similarity, block_bytes: int, store: Store
-) -> DataFrame:
+def _roots(candidates: DataFrame, similarity: Similarity, block_bytes: int, store: Store) -> DataFrame:
     """The connected components of all links between documents that share a home."""
-    # Most documents have no home, and their texts needn't move.
-    texts = store(texts.join(as_lookup(store(members.select("doc_id").distinct())), "doc_id", "left_semi"))
 
     def links(tiles: DataFrame) -> DataFrame:
-        rows = tiles.join(texts, "doc_id").select("tile", "side", "doc_id", "root", "text")
-        rows = rows.repartition("tile").sortWithinPartitions("tile")
+        rows = tiles.select("tile", "side", "doc_id", "root", "text").repartition("tile").sortWithinPartitions("tile")
         return map_batches(rows, partial(_link_tiles, similarity, block_bytes), "node bigint, root bigint")
 
+    members = candidates.withColumn("home", F.explode("homes"))
     sizes = members.groupBy("home").agg(F.ceil(F.sum("bytes") / block_bytes).alias("blocks"))
-    members = store(members.join(store(sizes), "home"))
-    cuts = members.select("*", F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2)))).alias("cut"))
-    tile = F.xxhash64("home", "cut", _block("blocks", "cut")).alias("tile")
-    tiles = cuts.select(tile, F.lit(0).alias("side"), "doc_id", F.col("doc_id").alias("root"))
-    roots = connected_components(links(tiles), store)
-    crowded = members.where("blocks > 1")
-    if crowded.isEmpty():
+    crowded = as_lookup(store(sizes.where("blocks > 1")))
+    cuts = members.join(crowded, "home", "left").fillna({"blocks": 1})
+    cuts = cuts.withColumn("cut", F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2)))))
+    tiles = {"tile": F.xxhash64("home", "cut", _block("blocks", "cut")), "side": F.lit(0), "root": F.col("doc_id")}
+    roots = connected_components(links(cuts.withColumns(tiles)), store)
+    if not crowded.count():
         return roots
-    further = links(_remaining_tiles(crowded, roots, block_bytes, store))
-    return connected_components(further.unionByName(roots), store)
+    tiles = _remaining_tiles(members.join(crowded, "home").select("home", "doc_id", "bytes"), roots, block_bytes, store)
+    return connected_components(links(tiles.join(candidates, "doc_id")).unionByName(roots), store)
 
 
 def _remaining_tiles(members: DataFrame, roots: DataFrame, block_bytes: int, store: Store) -> DataFrame:
