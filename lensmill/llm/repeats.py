@@ -48,7 +48,7 @@ _CLEANED = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end
 
 # Hashing makes many passes over its input, so it is given slices that stay in the processor's cache.
 _HASHED_BYTES = 2**16
-_MERGED_BYTES = 2**19
+_MERGED_BYTES = 2**18
 
 
 @dataclass(frozen=True)
@@ -110,7 +110,7 @@ def _shared_stretches(parts: DataFrame, search: RepeatSearch, store: Store) -> D
         anchors = stretches.groupBy("anchor").agg(F.count("*").alias("n"), routes).where("n > 1")
         part_start = (F.col("start") - F.col("start") % search.part_windows).alias("part_start")
         listed = F.sort_array(F.collect_list(F.struct("start", "windows", "anchor", "routes")))
-        shared = stretches.join(anchors, "anchor")
+        shared = stretches.join(store_briefly(anchors.drop("n")), "anchor")
         return store(shared.groupBy("doc_id", part_start).agg(listed.alias("stretches")))
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from lensmill.llm.arrays import opens_run, words_at
 
@@ -14,6 +13,9 @@ MAX_SHARD_BYTES = _POSITION
 
 _LANE_BYTES = 32
 
+# Big-endian, so that labels sort like their bytes.
+_LABEL = np.dtype(">u4")
+
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in the order of their bytes, by Larsson and Sadakane's refinement.
@@ -83,14 +85,16 @@ def merge_runs(
     first, n_runs = first_runs[group], np.diff(np.append(first_runs, len(groups)))[group]
     windows, dropped, span = np.arange(len(starts)), [runs[:0]], 1
     last_run = windows[group == len(first_runs) - 1]
+    padded = np.concatenate((np.zeros(_LABEL.itemsize, np.uint8), data))
+    strings = np.ndarray(len(data) - length + 1, f"S{_LABEL.itemsize + length}", padded, strides=1)
     while len(windows := windows[n_runs[windows] > span]):
         pairs, is_later = np.divmod((runs[windows] - first[windows]) // span, 2)
         pairs, is_later = pairs + first[windows], is_later > 0
         earlier, later = windows[~is_later], windows[is_later]
-        known = _labelled(data, starts[earlier], pairs[~is_later], length)
-        sought = _labelled(data, starts[later], pairs[is_later], length)
+        known = _labelled(strings[starts[earlier]], pairs[~is_later])
+        sought = _labelled(strings[starts[later]], pairs[is_later])
         places = np.searchsorted(known, sought)
-        is_known = known[np.minimum(places, len(known) - 1)] == sought
+        is_known = _are_equal(known.take(places, mode="clip"), sought)
         dropped.append(later[is_known])
         windows = np.insert(earlier, places[~is_known], later[~is_known])
         if n_runs[-1] > span:
@@ -112,9 +116,13 @@ def _packed_prefixes(data: np.ndarray) -> tuple[np.ndarray, int]:
     return keys, depth
 
 
-def _labelled(data: np.ndarray, starts: np.ndarray, labels: np.ndarray, length: int) -> np.ndarray:
-    """Windows as byte strings that begin with their label, so that one search serves all pairs of runs."""
-    rows = np.empty((len(starts), 4 + length), np.uint8)
-    rows[:, :4] = labels.astype(">u4").view(np.uint8).reshape(-1, 4)
-    rows[:, 4:] = sliding_window_view(data, length)[starts]
-    return rows.view(f"S{4 + length}").ravel()
+def _labelled(strings: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Put a label in place of the bytes before each window, so that one search serves all pairs of runs."""
+    np.ndarray(len(strings), _LABEL, strings, strides=strings.itemsize)[:] = labels
+    return strings
+
+
+def _are_equal(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Compare byte strings as integers, which numpy does three times as fast."""
+    unit = f"u{np.gcd(ones.itemsize, 8)}"
+    return (ones.view(unit) == others.view(unit)).reshape(len(ones), -1).all(axis=1)
