@@ -3,6 +3,10 @@
 Texts are normalised to their words: A to Z in lower case, split at every ASCII character that is neither a
 letter nor a digit. The hashes of the benchmark's windows are broadcast, every window of a document is looked
 up where the document lies, and a hit counts only if its words are the same too. Only hits are shuffled.
+
+A window is looked up in two steps. The hash of its opening words tells which lengths of window may start that
+way, mostly none, and only these are cut out and hashed whole. So a word costs about one lookup, however many
+different lengths the benchmark's short items have.
 """
 
 from __future__ import annotations
@@ -19,6 +23,12 @@ from lensmill.operators.lookups import BROADCAST_LIMIT_BYTES, as_lookup
 
 WINDOW_WORDS = 10
 
+_OPENING_WORDS = 4
+
+# Openings are hashed into this many buckets, which bounds their broadcast whatever the size of the benchmark.
+_OPENING_BUCKETS = 2**20
+_BYTES_PER_BUCKET = 64
+
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
 
@@ -37,18 +47,12 @@ def find_contamination(
     measure more than ``broadcast_bytes`` are joined by sort-merge instead, with the same result.
     """
     windows = stored(_benchmark_windows(benchmark, window_words), "benchmark-windows")
-    sizes = sorted(size for (size,) in windows.select(F.size("window")).distinct().collect()) or [window_words]
-
     texts = docs.select("doc_id", _text_hash(docs).alias("text_hash"), "text")
     worded = with_columns_once(texts, words=_words(F.col("text"))).drop("text")
-    sized = worded.select("*", F.size("words").alias("n_words"), F.explode(F.lit(sizes)).alias("size"))
-    # Every document has a row at start 0, so that it is reported even without a hit.
-    starts = F.sequence(F.lit(0), F.greatest(F.col("n_words") - F.col("size"), F.lit(0)))
-    seen = F.slice("words", F.col("start") + 1, F.col("size"))
-    scanned = sized.select("*", F.explode(starts).alias("start")).withColumn("seen", seen).drop("words")
+    scanned = _possible_windows(worded.withColumn("n_words", F.size("words")), windows, broadcast_bytes)
     looked_up = scanned.join(as_lookup(windows, broadcast_bytes), F.xxhash64("seen") == F.col("hash"), "left")
 
-    is_hit = F.col("window").eqNullSafe(F.col("seen"))
+    is_hit = F.col("window") == F.col("seen")
     span = F.struct("start", (F.col("start") + F.size("seen")).alias("end"))
     hits = looked_up.where(is_hit | (F.col("start") == 0)).select(
         "doc_id",
@@ -91,6 +95,32 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return distinct.agg(F.collect_set("item_id").alias("item_ids")).withColumn("hash", F.xxhash64("window"))
 
 
+def _possible_windows(worded: DataFrame, windows: DataFrame, broadcast_bytes: int) -> DataFrame:
+    """Replace ``words`` by a row for each stretch of them, ``seen`` at ``start``, that opens like a window.
+
+    If not even the openings may be broadcast, every stretch of a window's length is possible. Every document has
+    a row at start 0, so that it is reported even without a hit; ``seen`` may be null there.
+    """
+    counts = dict(windows.groupBy(F.size("window")).count().collect())
+    shortest = min(counts, default=1)
+
+    def opening(words: str, start: Column) -> Column:
+        first_words = (F.get(words, start + place) for place in range(min(shortest, _OPENING_WORDS)))
+        return F.pmod(F.xxhash64(*first_words), F.lit(_OPENING_BUCKETS))
+
+    last_start = F.greatest(F.size("words") - shortest, F.lit(0))
+    starts = worded.withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
+    if min(sum(counts.values()), _OPENING_BUCKETS) * _BYTES_PER_BUCKET <= broadcast_bytes:
+        by_opening = windows.groupBy(opening("window", F.lit(0)).alias("opening"))
+        openings = F.broadcast(by_opening.agg(F.collect_set(F.size("window")).alias("sizes")))
+        opened = starts.join(openings, opening("words", F.col("start")) == F.col("opening"), "left")
+    else:
+        opened = starts.withColumn("sizes", F.lit(sorted(counts)))
+    sized = opened.where("sizes IS NOT NULL OR start = 0").withColumn("size", F.explode_outer("sizes"))
+    seen = F.slice("words", F.col("start") + 1, F.col("size"))
+    return sized.withColumn("seen", seen).drop("words", "opening", "sizes", "size")
+
+
 def _contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int, *columns: str) -> DataFrame:
     """The documents with hits. They are broadcast if they are few, so that the texts stay where they are."""
     found = find_contamination(docs, benchmark, window_words).where(F.size("spans") > 0)

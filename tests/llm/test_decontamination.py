@@ -50,6 +50,17 @@ def test_hits_equal_a_plain_search_with_either_join(spark, broadcast_bytes):
     assert ("BroadcastHashJoin" in plan) == (broadcast_bytes > 0) and not re.search("Python|Pandas|InArrow", plan)
 
 
+@pytest.mark.parametrize("shortest", [1, 6])
+def test_items_of_every_length_that_open_alike_are_told_apart(spark, shortest):
+    question = QUESTION.split()
+    items = [(size, " ".join(question[:size])) for size in range(shortest, len(question) + 1)]
+    openings = [" ".join(question[:size]) for size in range(len(question) + 1)]
+    rows = list(enumerate(form.format(text) for text in openings for form in ("{}", "so {}", "{} then", "{0} {0}")))
+    found = find_contamination(docs_of(spark, rows), frame(spark, ITEMS, items)).collect()
+    result = {row.doc_id: (row.n_words, list(map(tuple, row.spans)), row.item_ids) for row in found}
+    assert result == {doc_id: brute_force(text, items, 10) for doc_id, text in rows}
+
+
 def test_documents_or_just_their_spans_are_removed(spark):
     leaked = f"  Quiz: {QUESTION.upper()} Paris, 😀."
     rows = [(20, leaked), (None, QUESTION), (21, "what is the capital of the land north of France")]
