@@ -29,7 +29,8 @@ _OPENING_WORDS = 4
 _OPENING_BUCKETS = 2**20
 _BYTES_PER_BUCKET = 64
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Listed one by one, which Java matches by a table. As negated ranges they cost many times as much.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 
 
 def find_contamination(
