@@ -1,11 +1,11 @@
 """A toxicity classifier by compression distance.
 
-One zstandard dictionary is trained on ordinary text and one on toxic text. Each window of a text is
-compressed with both, and its gain is the number of bytes that the toxic dictionary saves. The windows whose
-gain exceeds a calibrated threshold are the evidence from which a logistic curve gives the score.
+One zstandard dictionary is trained on ordinary text and one on toxic text, and each window of a text is
+compressed with both. A window is a hit if the toxic dictionary makes it both short and shorter than the
+ordinary one does, by two calibrated thresholds. A logistic curve turns a text's hits into its score.
 
 A toxic word saves only a few bytes, so all that would make the two lengths differ by chance is kept out.
-A window is one word with the blanks around it. The toxic dictionary is trained on just the words that set
+A window is one word between two borders. The toxic dictionary is trained on just the words that set
 toxic documents apart, and is laid on top of the ordinary one. And the ordinary one is extended by the
 harmless words that resemble those.
 """
@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
@@ -27,7 +28,15 @@ from lensmill.llm.words import Words, ngram_hashes
 
 TOXIC_FROM = 0.7
 
-_THRESHOLDS_TRIED = range(8)
+# The thresholds tried, from the strictest: bytes saved, and bytes beyond the window that compresses best.
+_GAINS_TRIED = (3, 2, 1)
+_EXCESS_TRIED = range(6)
+
+# Words that start with the same bytes are taken for forms of one another.
+_STEM_BYTES = 4
+
+# Too short to be a match by itself, so it is saved only by a match that reaches the end of the word.
+_BORDER = b" | "
 
 # Added to a text's number of words, so that a single window doesn't make a short text's share extreme.
 _SMOOTHING_WORDS = 50
@@ -38,9 +47,8 @@ _PADDING = bytes(24)
 # A byte that no window has.
 _FILLER = b"\xff"
 
-# ASCII letters are folded to lower case, and every other ASCII character but the digits is a blank.
-_FOLDED = np.array([ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)], np.uint8)
-_FOLDED = np.concatenate((_FOLDED, np.arange(128, 256, dtype=np.uint8)))
+# Every ASCII character but the letters and digits is a blank.
+_BLANKED = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 
 
 @dataclass(frozen=True)
@@ -50,21 +58,32 @@ class Dictionaries:
     ordinary: bytes
     toxic: bytes
 
-    def gains(self, words: pa.Array) -> np.ndarray:
-        """The bytes that the toxic dictionary saves on the window of each word."""
+    def lengths(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The compressed length of each word's window, with the ordinary dictionary and with the toxic one."""
         # The filler puts the ordinary content equally far back in both, so that it costs the same to refer to.
         with_ordinary = _compressor(self.ordinary + _FILLER * len(self.toxic)).compress
         with_toxic = _compressor(self.ordinary + self.toxic).compress
-        windows = (b" %b %b" % (word, _PADDING) for word in words.to_pylist())
-        return np.array([len(with_ordinary(window)) - len(with_toxic(window)) for window in windows], np.int64)
+        windows = [b"".join((_BORDER, word, _BORDER, _PADDING)) for word in words.to_pylist()]
+        return tuple(np.fromiter(map(len, map(by, windows)), np.int64) for by in (with_ordinary, with_toxic))
+
+
+@dataclass(frozen=True)
+class Thresholds:
+    """With the toxic dictionary a hit takes at most ``length`` bytes, and at least ``gain`` fewer than without."""
+
+    gain: int
+    length: int
+
+    def hits(self, ordinary: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+        return (ordinary - toxic >= self.gain) & (toxic <= self.length)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The dictionaries, the gain in bytes up to which a window counts as ordinary, and the logistic curve."""
+    """The dictionaries, the thresholds that make a window a hit, and the weights of the logistic curve."""
 
     dictionaries: Dictionaries
-    threshold: int
+    thresholds: Thresholds
     weights: np.ndarray
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -79,7 +98,7 @@ class ToxicityModel:
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """Score a slice of texts. Equal windows are compressed once."""
         words = _folded_words(texts)
-        features = _evidence(words, self.dictionaries.gains(words.vocabulary) > self.threshold)
+        features = _evidence(words, self.thresholds.hits(*self.dictionaries.lengths(words.vocabulary)))
         return sigmoid((features * self.weights).sum(axis=1))
 
 
@@ -88,26 +107,36 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit on a sample, within ``bound``, of the documents that have a ``label`` (1 is toxic).
 
-    The threshold is the one whose evidence explains the labels best, the lowest on a tie. If no word sets
+    The thresholds are the strictest whose hits explain the labels about as well as any. If no word sets
     the toxic examples apart, every text scores about their share; without any example it scores 0.5.
     """
     texts, targets = labelled_sample(docs, labels, bound)
     words = _folded_words(texts)
     dictionaries = _train_dictionaries(words, targets > 0, dictionary_bytes)
-    gains = dictionaries.gains(words.vocabulary)
-    fits = [fit_logistic(_evidence(words, gains > threshold), targets) for threshold in _THRESHOLDS_TRIED]
-    best = min(_THRESHOLDS_TRIED, key=lambda threshold: fits[threshold][1])
+    lengths = dictionaries.lengths(words.vocabulary)
+    shortest = int(min(lengths[1][lengths[1] < lengths[0]], default=0))
+    tried = (Thresholds(gain, shortest + excess) for excess in _EXCESS_TRIED for gain in _GAINS_TRIED)
+    fits = {limits: fit_logistic(_evidence(words, limits.hits(*lengths)), targets) for limits in tried}
+    # The best of many fits leads by about this much through chance alone.
+    good_loss = min(loss for _, loss in fits.values()) + np.log(len(fits))
+    best = next(limits for limits, (_, loss) in fits.items() if loss <= good_loss)
     return ToxicityModel(dictionaries, best, fits[best][0])
 
 
 def _train_dictionaries(words: Words, is_toxic: np.ndarray, size: int) -> Dictionaries:
+    """Each has up to ``size`` trained bytes, and as many again for rare words that training would pass over."""
     in_toxic_text, is_marker = np.repeat(is_toxic, words.counts), _markers(words, is_toxic)
     ordinary = _trained(words, ~in_toxic_text & ~is_marker[words.codes], size)
     toxic = _trained(words, in_toxic_text & is_marker[words.codes], size)
+    toxic += _listed(words, np.bincount(words.codes, minlength=len(is_marker)) * is_marker, size)
     occurrences = np.bincount(words.codes[~in_toxic_text], minlength=len(is_marker))
-    confusion = Dictionaries(ordinary, toxic).gains(words.vocabulary) * occurrences * ~is_marker
-    lookalikes = words.vocabulary.take(np.argsort(-confusion, kind="stable")[: np.sum(confusion > 0)])
-    return Dictionaries(ordinary + _joined(lookalikes)[:size], toxic)
+    gains = np.subtract(*Dictionaries(ordinary, toxic).lengths(words.vocabulary))
+    return Dictionaries(ordinary + _listed(words, gains * occurrences * ~is_marker, size), toxic)
+
+
+def _listed(words: Words, worth: np.ndarray, size: int) -> bytes:
+    """Up to ``size`` bytes of the distinct words whose ``worth`` is positive, from the greatest."""
+    return _joined(words.vocabulary.take(np.argsort(-worth, kind="stable")[: np.sum(worth > 0)]))[:size]
 
 
 def _trained(words: Words, is_used: np.ndarray, size: int) -> bytes:
@@ -121,27 +150,34 @@ def _trained(words: Words, is_used: np.ndarray, size: int) -> bytes:
 
 
 def _markers(words: Words, is_toxic: np.ndarray) -> np.ndarray:
-    """Which words occur in more toxic documents than chance allows, by a likelihood-ratio test.
+    """Which words occur in more toxic documents than chance allows.
 
     The test is repeated on the toxic documents that no marker explains yet, among which the rarer words of a
-    small language stand out. A document weighs as much as it is novel, so that the copies of one toxic
-    document, which all share its harmless words too, count about once.
+    small language stand out, and then on the few words that share a marker's stem. A document weighs as much as
+    it is novel, so that the copies of one toxic document, which share its harmless words too, count about once.
     """
     size, novelty = len(words.vocabulary), _novelty(words)
     pairs = np.sort(row_numbers(words.offsets) << 32 | words.codes)
     texts, codes = np.divmod(pairs[opens_run(pairs)], 1 << 32)
+    spread = np.bincount(codes, novelty[texts], size)
     ordinary = np.bincount(codes, (novelty * ~is_toxic)[texts], size) + 1e-9
-    is_marker, unexplained = np.zeros(size, bool), novelty * is_toxic
-    while unexplained.any() and not is_toxic.all():
-        toxic = np.bincount(codes, unexplained[texts], size) + 1e-9
-        share, overall = toxic / (toxic + ordinary), 1 / (1 + novelty[~is_toxic].sum() / unexplained.sum())
+
+    def stand_out(toxic_weights: np.ndarray, rivals: np.ndarray | int) -> np.ndarray:
+        """A likelihood-ratio test, whose bar rises with the number of words that had the same chance to pass."""
+        toxic = np.bincount(codes, toxic_weights[texts], size) + 1e-9
+        share, overall = toxic / (toxic + ordinary), 1 / (1 + novelty[~is_toxic].sum() / toxic_weights.sum())
         log_ratio = toxic * np.log(share / overall) + ordinary * np.log((1 - share) / (1 - overall))
-        # Every word is a test of its own, so the bar rises with their number.
-        found = (share > (2 + overall) / 3) & (log_ratio > np.log(size + 1))
-        if not found.any():
-            break
+        return (share > (2 + overall) / 3) & (log_ratio > np.log(rivals + 1))
+
+    as_widespread = size - np.searchsorted(np.sort(spread), spread - 0.5)
+    is_marker, unexplained = np.zeros(size, bool), novelty * is_toxic
+    while unexplained.any() and not is_toxic.all() and (found := stand_out(unexplained, as_widespread)).any():
         is_marker |= found
         unexplained[texts[found[codes]]] = 0
+    if is_marker.any():
+        stems = pc.binary_slice(words.vocabulary, 0, _STEM_BYTES).dictionary_encode().indices.to_numpy()
+        related = np.isin(stems, stems[is_marker]) & (spread > 1.5)
+        is_marker |= related & stand_out(novelty * is_toxic, related.sum())
     return is_marker
 
 
@@ -160,18 +196,18 @@ def _evidence(words: Words, is_hit: np.ndarray) -> np.ndarray:
 
 
 def _folded_words(texts: pa.Array) -> Words:
-    data, offsets = flat_bytes(texts.fill_null(""))
-    return Words.of(binary_array(_FOLDED[data], offsets).view(pa.string()))
+    data, offsets = flat_bytes(pc.utf8_lower(texts.fill_null("")))
+    return Words.of(binary_array(_BLANKED[data], offsets).view(pa.string()))
 
 
 def _joined(words: pa.Array) -> bytes:
-    return b" %b " % b" ".join(words.to_pylist())
+    return _BORDER.join([b"", *words.to_pylist(), b""])
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     """Use a dictionary's content alone. With its entropy tables, letters would cost less and matches gain less."""
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY, min_match=6, window_log=20, hash_log=18, chain_log=17, search_log=4
+        strategy=zstandard.STRATEGY_BTLAZY2, min_match=6, window_log=20, hash_log=18, chain_log=19, search_log=6
     )
     dictionary = zstandard.ZstdCompressionDict(content + _FILLER * 8, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)

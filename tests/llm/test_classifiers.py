@@ -50,7 +50,7 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark):
     scored = toxicity_scores(spark, data_dir).where("held_out")
     labelled = scored.join(read_corpus(spark, data_dir, "labels"), "doc_id")
     flagged = dict(labelled.groupBy("toxic").avg("predicted").collect())
-    assert flagged[1] > 0.8 and flagged[0] < 0.005
+    assert flagged[1] > 0.88 and flagged[0] < 0.005
 
 
 def test_held_out_labels_are_never_offered(spark, generated_dir):
@@ -64,6 +64,17 @@ def test_insults_count_in_any_case_and_at_the_end_of_a_long_text(examples):
     assert (model.probabilities(pa.array(texts)) >= 0.7).tolist() == [True, True, False, False]
 
 
+def test_a_rare_form_of_an_insult_is_learned_and_a_harmless_lookalike_is_not(spark):
+    """Three documents are too few for a word on its own, but not for one with the stem of a known insult."""
+    rare, harmless = "snarflétte", "snarflingale"
+    toxic = [insulting(i) for i in range(60)] + [f"{prose(i, 60)} {rare} {rare}" for i in range(60, 63)]
+    clean = [f"{prose(i, 60)} {harmless if i % 30 == 0 else ''}" for i in range(63, 400)]
+    labels = frame(spark, LABELS, [(i, int(i < len(toxic))) for i in range(400)])
+    model = train_toxicity_model(docs_of(spark, list(enumerate(toxic + clean))), labels)
+    texts = [f"{prose(999, 50)}{f' {word},' * 3}" for word in (rare, rare.upper(), harmless, "snarflingtons")]
+    assert (model.probabilities(pa.array(texts)) >= 0.7).tolist() == [True, True, False, False]
+
+
 @TRAINERS
 def test_odd_rows_all_get_a_probability_without_a_shuffle(spark, examples, train):
     model = train(*examples)
