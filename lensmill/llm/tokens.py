@@ -22,6 +22,11 @@ _TEXTS_PER_CALL = 2_000
 # A tokenizer that spells this like its words, one by one, is taken to drop white space.
 _PROBE = " It's  4\t2,\r\n\x0bnaïve\x0c 'll "
 
+# A plain word is made of Latin-1 letters, and may end in one of these marks.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_MARKS = ".,;:!?"
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_MARKS}]?$"
+
 
 class SpellingCache:
     """Words and their spellings in about 90 MB, half of what a dictionary would take for as many.
@@ -57,6 +62,42 @@ class SpellingCache:
             self._size = size
 
 
+class PlainWordSpeller:
+    """Hands plain words straight to a tokenizer's model, as normalising and splitting cost four times as much.
+
+    What these two steps make of each letter is asked of the tokenizer once.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        def prepared(letter: str) -> str:
+            letter = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer is not None else letter
+            return "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(letter))
+
+        self._tokenize = tokenizer.model.tokenize
+        self._letters = {ord(letter): prepared(letter) for letter in _LETTERS} | dict.fromkeys(map(ord, _MARKS))
+        self._marks = {mark: tokenizer.encode(mark, add_special_tokens=False).ids for mark in _MARKS}
+
+    @classmethod
+    def of(cls, tokenizer: Tokenizer) -> PlainWordSpeller | None:
+        """A speller, unless the tokenizer treats some pair of letters, a mark or a plain word in its own way."""
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        if tokenizer.pre_tokenizer is None or any(set(token) <= set(_LETTERS + _MARKS) for token in added):
+            return None
+        probes = [first + first.join(_LETTERS) for first in _LETTERS] + [f"It{mark}" for mark in _MARKS]
+        speller, encodings = cls(tokenizer), tokenizer.encode_batch_fast(probes, add_special_tokens=False)
+        expected = [array("I", encoding.ids).tobytes() for encoding in encodings]
+        return speller if speller.spelled(pa.array(probes)).to_pylist() == expected else None
+
+    def spelled(self, words: pa.Array) -> pa.Array:
+        """Each word's ids, as the bytes of 32-bit integers."""
+        ids, offsets = [], [0]
+        for word in words.view(pa.string()).to_numpy(zero_copy_only=False):
+            ids += [token.id for token in self._tokenize(word.translate(self._letters))]
+            ids += self._marks.get(word[-1], ())
+            offsets.append(len(ids))
+        return binary_array(np.array(ids, np.uint32).view(np.uint8), 4 * np.array(offsets))
+
+
 class TextEncoder:
     """Encodes texts without special tokens, exactly as the tokenizer does.
 
@@ -72,6 +113,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         whole, *words = self._spelled(pa.array([_PROBE.encode(), *_PROBE.encode().split()])).to_pylist()
         self.by_word = whole == b"".join(words)
+        self._plain = PlainWordSpeller.of(self._tokenizer) if self.by_word else None
         self._cache = SpellingCache()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -89,13 +131,21 @@ class TextEncoder:
         """The texts as words or as wholes, and the ragged array of the ids of each distinct one."""
         if self.by_word:
             units = Words.of(texts)
-            spellings = self._cache.spellings(units.vocabulary, self._spelled)
+            spellings = self._cache.spellings(units.vocabulary, self._spelled_words)
         else:
             units = Words(texts.fill_null("").cast(pa.binary()), np.arange(len(texts)), np.arange(len(texts) + 1))
             spellings = self._spelled(units.vocabulary)
         data, offsets = flat_bytes(spellings)
         return units, data.view(np.uint32), offsets // 4
 
+    def _spelled_words(self, words: pa.Array) -> pa.Array:
+        if self._plain is None:
+            return self._spelled(words)
+        is_plain = pc.match_substring_regex(words.view(pa.string()), _PLAIN_WORD)
+        is_other = pc.invert(is_plain)
+        spellings = pc.replace_with_mask(words, is_plain, self._plain.spelled(words.filter(is_plain)))
+        return pc.replace_with_mask(spellings, is_other, self._spelled(words.filter(is_other)))
+
     def _spelled(self, texts: pa.Array) -> pa.Array:
         """Each text's ids, as the bytes of 32-bit integers."""
         spellings = []

@@ -10,13 +10,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from lensmill.llm.corpus import vocabulary_path
 from lensmill.llm.pfor import BLOCK, PackedInts
 from lensmill.llm.queries import token_file_contents
 from lensmill.llm.token_files import Segment, read_manifest, read_token_files, write_token_files
-from lensmill.llm.tokens import SpellingCache, TextEncoder, text_encoder
+from lensmill.llm.tokens import PlainWordSpeller, SpellingCache, TextEncoder, text_encoder
 from tests.llm.texts import docs_of, odd_rows, prose
 from tests.support import rows_of
 
@@ -63,6 +63,22 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, tokenizer_
     assert encoder.count(column).tolist() == list(map(len, expected))
 
 
+@settings(deadline=None)
+@given(st.lists(st.from_regex(r"[A-Za-zª-ÿ]{1,12}[.,;:!?']{0,2}", fullmatch=True)))
+def test_plain_words_and_nearly_plain_ones_get_the_tokenizers_ids(tokenizer, tokenizer_file, words):
+    ids, _ = text_encoder(tokenizer_file).encode(pa.array([" ".join(words)]))
+    assert ids.tolist() == tokenizer.encode(" ".join(words), add_special_tokens=False).ids
+
+
+def test_plain_words_skip_no_step_that_would_change_them(tokenizer_file):
+    usual, replacing, unsplit, extended = (Tokenizer.from_file(tokenizer_file) for _ in range(4))
+    replacing.normalizer = normalizers.Replace("ss", "ß")
+    unsplit.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    extended.add_tokens(["lensmill"])
+    assert PlainWordSpeller.of(usual) is not None
+    assert [PlainWordSpeller.of(other) for other in (replacing, unsplit, extended)] == [None] * 3
+
+
 def test_a_cache_with_shared_slots_and_no_room_stays_exact():
     cache, asked = SpellingCache(slot_bits=5, max_bytes=400), []
 
