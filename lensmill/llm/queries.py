@@ -112,7 +112,10 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of those of a known form."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those of a known form.
+
+    A span is a whole match, so that of an assignment starts at its keyword.
+    """
 
     def count_of(kind: str) -> Column:
         return _size(F.filter("secrets", lambda x: x["kind"] == kind)).alias(f"n_{kind}")
@@ -120,7 +123,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(secrets: Column) -> Column:
         return F.array_join(F.transform(secrets, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
-    scanned = SecretScanner().scan(read_corpus(spark, data_dir, "documents"))
+    scanned = SecretScanner(whole_matches=True).scan(read_corpus(spark, data_dir, "documents"))
     return scanned.select(
         "doc_id",
         *(count_of(form.kind) for form in KNOWN_FORMS),

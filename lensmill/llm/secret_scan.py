@@ -72,11 +72,15 @@ _FOUND = "array<struct<start: int, end: int, value: string>>"
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """The allow list holds regular expressions. It spares candidates only, never a secret of a known form."""
+    """The allow list holds regular expressions. It spares candidates only, never a secret of a known form.
+
+    With ``whole_matches`` a span also covers what leads up to its secret, such as an assignment's keyword.
+    """
 
     forms: Sequence[Form] = KNOWN_FORMS
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES
     allow_list: Sequence[str] = ALLOW_LIST
+    whole_matches: bool = False
 
     def scan(self, docs: DataFrame) -> DataFrame:
         """Add or replace ``secrets``: the ``kind``, ``start`` and ``end`` of each one in the whole ``text``.
@@ -105,7 +109,9 @@ class SecretScanner:
             return F.transform(found, lambda x: F.struct(x["start"].alias("start"), *labels, x["end"].alias("end")))
 
         text = F.coalesce(text.cast("string"), F.lit(""))
-        known = [ranked(_matches(text, form), rank, form.kind) for rank, form in enumerate(self.forms)]
+        known = [
+            ranked(_matches(text, form, self.whole_matches), rank, form.kind) for rank, form in enumerate(self.forms)
+        ]
         random = F.filter(_matches(text, _CANDIDATE), lambda x: self._looks_random(x["value"]))
         in_order = F.sort_array(F.concat(*known, ranked(random, len(known), ENTROPY_KIND)))
         return F.transform(in_order, lambda x: x.dropFields("rank"))
@@ -161,17 +167,18 @@ def peak_entropy(text: Column, window: Column) -> Column:
     return let(let(F.split(text, ""), numbered), over)
 
 
-def _matches(text: Column, form: Form) -> Column:
+def _matches(text: Column, form: Form, whole: bool = False) -> Column:
     """A form's leftmost matches that don't overlap. Each ends where all matches and gaps so far add up to."""
 
     def located(match: Column, end: Column) -> Column:
         value = F.regexp_extract(match, form.pattern, form.group) if form.group else match
-        return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
+        start = end - F.length(match if whole else value)
+        return F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, form.pattern), 1, F.size(matches))
         ends = running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), add)
-        found = F.filter(F.zip_with(matches, ends, located), lambda x: x["end"] - x["start"] >= form.min_length)
+        found = F.filter(F.zip_with(matches, ends, located), lambda x: F.length(x["value"]) >= form.min_length)
         return F.when(F.size(matches) > 0, found).otherwise(F.array().cast(_FOUND))
 
     return let(F.regexp_extract_all(text, F.lit(form.pattern), 0), locate)

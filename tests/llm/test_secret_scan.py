@@ -25,9 +25,9 @@ FORMS = [("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex
 RANDOM_KEY = "q8Zr2LmX0vTb7KcW4nYh9JdS"
 
 
-def known_secrets(text: str | None) -> list[tuple]:
+def known_secrets(text: str | None, whole_matches: bool = False) -> list[tuple]:
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(0 if whole_matches else group), rank, kind, match.end(group))
         for rank, (kind, pattern, group, least) in enumerate(FORMS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -98,11 +98,26 @@ def test_redaction_replaces_overlapping_secrets_once_and_leaves_odd_rows_alone(s
     assert SecretScanner().redact(docs_of(spark, [])).count() == 0
 
 
+def test_a_reported_assignment_starts_at_its_keyword(spark, tmp_path):
+    cases = [
+        ("😀 Api_Key: 'abcdefgh'", (1, 0, 0), "assign:2:20"),
+        (f'token = "{"a" * 32}"', (1, 0, 1), "assign:0:41,hex:9:41"),
+        (f"secret=AKIA{'B' * 12}", (1, 1, 0), "assign:0:23,access:7:23"),
+        ("password = abcdefg", (0, 0, 0), ""),
+        (None, (0, 0, 0), ""),
+    ]
+    docs_of(spark, list(enumerate(text for text, *_ in cases))).write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows_of(secret_findings(spark, str(tmp_path))) == [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (_, counts, spans) in enumerate(cases)
+    ]
+
+
 def test_the_query_on_the_generated_documents(spark, generated_dir, documents):
     result = secret_findings(spark, generated_dir)
     assert not re.search("Exchange|Python|Pandas|Arrow", physical_plan(result))
     for row, (doc_id, text) in zip(rows_of(result), rows_of(documents.select("doc_id", "text")), strict=True):
-        spans = [f"{kind}:{start}:{end}" for start, kind, end in known_secrets(text)]
+        spans = [f"{kind}:{start}:{end}" for start, kind, end in known_secrets(text, whole_matches=True)]
         counts = [sum(span.startswith(kind) for span in spans) for kind, *_ in FORMS]
         assert row[:5] == (doc_id, *counts, hashlib.sha256(",".join(spans).encode()).hexdigest())
         assert [span for span in row[5].split(",") if span and not span.startswith("entropy")] == spans
