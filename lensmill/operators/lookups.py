@@ -12,8 +12,16 @@ def as_lookup(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> Dat
     """Measure a stored table and mark it for broadcast if it is small, else for a sort-merge join.
 
     With a broadcast the jobs are not shuffled at all. In the sort-merge join adaptive execution
-    splits the partitions of a dominant key. The size is that of the rows as JSON text, which errs
-    on the large side, whereas the size of compressed files errs far on the small side.
+    splits the partitions of a dominant key.
+    """
+    return F.broadcast(table) if fits_broadcast(table, limit_bytes) else table.hint("merge")
+
+
+def fits_broadcast(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether a stored table is small enough for every executor to hold it.
+
+    The size is that of the rows as JSON text, which errs on the large side, whereas the size of
+    compressed files errs far on the small side.
     """
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(table) if size <= limit_bytes else table.hint("merge")
+    return size <= limit_bytes

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lensmill.functions.optics import has_finite_power, index_band, job_meridian, prescription
 from lensmill.operators.counts import INDEX_KEY, index_counts, side_by_side
-from lensmill.operators.lookups import as_lookup
+from lensmill.operators.grouping import aggregate_rare_keys
+from lensmill.operators.lookups import fits_broadcast
 from lensmill.plans.views import index_view_table
 from lensmill.schemas import MASTER_JOB
 from lensmill.session import work_folder
@@ -60,19 +61,18 @@ def drop_copies(master: DataFrame) -> DataFrame:
 
     Jobs have no id, so rows that agree in everything but the run are taken for copies. Without a
     time that would be a guess, and such rows all stay. Copies are counted, never ranked, so the history
-    is shuffled once and a job that was replayed a billion times leaves each task as one row.
+    is shuffled once, to tasks of a bounded size, and a job that was replayed a billion times leaves each
+    scan task as one row.
     """
     has_time, run = F.col("ts_ms").isNotNull(), F.col("run_dir")
-    jobs = (
-        master.where(has_time)
-        .select("*", "prescription.*")
-        .groupBy(*_JOB)
-        .agg(
-            F.min(run).alias("run_dir"),
-            F.min(F.when(F.col("prescription").isNotNull(), run)).alias("first_prescribed"),
-            F.count("*").alias("copies"),
-            F.max(run).alias("last_run"),
-        )
+    prescribed = F.col("prescription").isNotNull().alias("prescribed")
+    jobs = aggregate_rare_keys(
+        master.where(has_time).select("*", "prescription.*", prescribed),
+        _JOB,
+        F.min(run).alias("run_dir"),
+        F.min(F.when(F.col("prescribed"), run)).alias("first_prescribed"),
+        F.count("*").alias("copies"),
+        F.max(run).alias("last_run"),
     )
     values = F.when(F.col("first_prescribed") == run, prescription(*map(F.col, _PRESCRIPTION_FIELDS)))
     kept = jobs.select("lab_id", "ts_ms", values.alias("prescription"), "n_index", run, "copies", "last_run")
@@ -86,16 +86,13 @@ def copies_report(master: DataFrame, cleaned: DataFrame) -> DataFrame:
     in the history again, to count their rows in their first run.
     """
     spans_runs = F.col("last_run") != F.col("run_dir")
-    rows, spanning = (each.select("*", "prescription.*") for each in (master, cleaned.where(spans_runs)))
-    spanning = as_lookup(spanning.select(*_JOB, "run_dir"))
-    of_first_run = rows.join(spanning, [rows[name].eqNullSafe(spanning[name]) for name in spanning.columns], "semi")
     one = F.lit(1).alias("count")
     unreplayed = cleaned.where(~spans_runs).select("run_dir", F.col("copies").alias("count"))
     runs = side_by_side(
         ["run_dir"],
         jobs=master.select("run_dir", one),
         kept=cleaned.select("run_dir", one),
-        unreplayed=unreplayed.unionByName(of_first_run.select("run_dir", one)),
+        unreplayed=unreplayed.unionByName(_first_run_counts(master, cleaned.where(spans_runs))),
     )
     replayed, resent = F.col("jobs") - F.col("unreplayed"), F.col("unreplayed") - F.col("kept")
     return runs.select("run_dir", "jobs", "kept", replayed.alias("replayed"), resent.alias("resent"))
@@ -135,5 +132,25 @@ def master_replay_dedup(spark: SparkSession, data_dir: str, output_dir: str | No
     return copies_report(master, table.publish(drop_copies(master)).read())
 
 
+def _first_run_counts(master: DataFrame, kept: DataFrame) -> DataFrame:
+    """Rows whose ``count`` adds up, per ``run_dir``, to the copies of the ``kept`` jobs in the run that keeps them.
+
+    Jobs that are too many to broadcast are grouped together with the history. The tasks of a sort-merge join
+    would grow with it.
+    """
+    key = [*_JOB, "run_dir"]
+    rows, kept = (each.select("*", "prescription.*") for each in (master, kept))
+    wanted = kept.select(key)
+    if fits_broadcast(wanted):
+        found = rows.join(F.broadcast(wanted), [rows[name].eqNullSafe(wanted[name]) for name in key], "semi")
+        return found.select("run_dir", F.lit(1).alias("count"))
+    last_run = F.col("last_run")
+    both = rows.select(key).unionByName(kept.select(*key, last_run), allowMissingColumns=True)
+    jobs = aggregate_rare_keys(
+        both, key, F.count_if(last_run.isNull()).alias("count"), F.max(last_run).alias("last_run")
+    )
+    return jobs.where(last_run.isNotNull()).select("run_dir", "count")
+
+
 def _is_repairable() -> Column:
     return F.col("lab_id").isNotNull() & has_finite_power()
