@@ -15,7 +15,7 @@ from lensmill.operators.fingerprints import CopyMismatch, fingerprint
 from lensmill.operators.messages import WIRE_JOB, wire_fields
 from lensmill.schemas import MASTER_JOB
 from lensmill.session import work_folder
-from lensmill.sinks.folders import TEXT_LINES, Layout
+from lensmill.sinks.folders import OPEN_FILES, TEXT_LINES, Layout
 from lensmill.sinks.published import PublishedTable
 from lensmill.sources.landing import LandingZone, as_written, data_lines
 from lensmill.sources.tables import read_table
@@ -30,10 +30,16 @@ class JsonExport:
         self._table = PublishedTable(spark, path, self._LAYOUT, set_aside=Layout(MASTER_JOB))
 
     def write(self, master: DataFrame) -> None:
-        """Nothing is shuffled: each task writes a file for every run that it reads, usually just one."""
+        """Each task streams its jobs to a file for every run that it reads, so none are held or shuffled.
+
+        Only if a task reads more runs than it may have open files are the jobs first brought together by run.
+        """
+        jobs = master.where(is_valid_job())
+        per_task = master.groupBy(F.spark_partition_id()).agg(F.count_distinct("run_dir").alias("runs"))
+        if not per_task.where(F.col("runs") >= OPEN_FILES).isEmpty():
+            jobs = jobs.hint("rebalance", "run_dir")
         folder = to_file_name(F.col("run_dir")).alias("run_dir")
-        jobs = master.where(is_valid_job()).select(*wire_fields(), folder)
-        self._table.publish(jobs, set_aside=master.where(~is_valid_job()))
+        self._table.publish(jobs.select(*wire_fields(), folder), set_aside=master.where(~is_valid_job()))
 
     def read(self) -> DataFrame:
         """The jobs of all folders, with the prescription's values as columns."""

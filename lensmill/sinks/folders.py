@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import unquote
@@ -18,6 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
+# A task that writes lines to fewer sub-folders than this keeps a file open in each.
+OPEN_FILES = 128
+
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_LINE_FORMATS = ("json", "text")
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -147,8 +153,14 @@ class Layout:
     partition_by: tuple[str, ...] = ()
 
     def write(self, rows: DataFrame, folder: Location) -> None:
-        """Write a new folder; an existing one is an error."""
-        rows.write.format(self.file_format).partitionBy(*self.partition_by).save(folder.path)
+        """Write a new folder; an existing one is an error.
+
+        Lines go straight to their sub-folders. Parquet rows are sorted by sub-folder first, as each open
+        file would buffer a row group.
+        """
+        streamed = self.partition_by and self.file_format in _LINE_FORMATS
+        with _files_kept_open(rows.sparkSession) if streamed else nullcontext():
+            rows.write.format(self.file_format).partitionBy(*self.partition_by).save(folder.path)
 
     def read(self, spark: SparkSession, folders: Sequence[Location]) -> DataFrame:
         """Read the folders as one table, which is empty if there are none."""
@@ -156,3 +168,14 @@ class Layout:
 
 
 TEXT_LINES = Layout("value string", "text")
+
+
+@contextmanager
+def _files_kept_open(spark: SparkSession) -> Iterator[None]:
+    """Have each task of a write keep a file open per sub-folder, instead of holding all its rows to sort them."""
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)

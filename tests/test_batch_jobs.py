@@ -10,6 +10,7 @@ from random import Random
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lensmill.operators.counts import power_counts
@@ -218,6 +219,24 @@ def test_exported_lines_are_standard_json_in_the_wire_form(spark, tmp_path):
     assert json.loads(file.read_text()) == expected
 
 
+@pytest.mark.parametrize(("runs", "shuffled"), [(5, False), (131, True)])
+def test_an_export_keeps_a_file_open_per_run_instead_of_sorting_what_it_scans(spark, tmp_path, runs, shuffled):
+    setting, save, writes = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.save, []
+
+    def recording_save(writer, path):
+        writes.append((int(spark.conf.get(setting)), physical_plan(writer._df)))
+        save(writer, path)
+
+    jobs = [master_job(ts_ms=number, run=f"run{number % runs}") for number in range(600)]
+    export = exports.JsonExport(spark, str(tmp_path))
+    with mock.patch.object(DataFrameWriter, "save", recording_save):
+        export.write(frame(spark, "master_jobs", jobs).coalesce(1))
+    (open_files, plan), (open_parquet_files, _) = writes
+    assert (open_files > runs, "REBALANCE" in plan) == (not shuffled, shuffled)
+    assert open_parquet_files == int(spark.conf.get(setting)) == 0
+    assert rows_of(export.read().select("ts_ms", "run_dir")) == [(job[1], job[-1]) for job in jobs]
+
+
 def test_copying_no_lines_makes_no_target(spark, tmp_path):
     (tmp_path / "part-0").touch()
     assert exports.copy_text_files(spark, [f"{tmp_path}/part-0"], f"{tmp_path}/copy").isEmpty()
